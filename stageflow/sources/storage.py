@@ -77,13 +77,13 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/stageflow/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a new table in the shared folder, and read them from there.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once into a new table in the shared folder, and read them back, in another session if given.
 
     This cuts lineage in a way that survives lost executors. Unlike a checkpoint, the table also has a
     known size and lets readers skip columns. The folder made here is removed when the application ends.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, "scratch")
     rows.write.parquet(folder)
     files, location = _locate(spark, folder)
