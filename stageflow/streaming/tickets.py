@@ -84,7 +84,7 @@ def stream_workbook_intake(
     """Validate and clean workbooks as they land, and keep the newest row of every ticket, with its route."""
     warehouse = open_target(spark, data_dir, warehouse_dir)
     drain(read_stream(spark, data_dir, WORKBOOKS, files_per_batch), warehouse, NEWEST_WORKBOOK_ROWS, _take_in_workbooks)
-    shown = [name for name in SUMMARY_COLUMNS if name != "assignee_s"]
+    shown = [name for name in SUMMARY_COLUMNS if name not in ("ticket_comments", "assignee_s")]
     destination = route(F.col("ticket_status")).alias("route")
     return warehouse.read(NEWEST_WORKBOOK_ROWS).select(destination, "source_file", "sheet_row", "exported_at", *shown)
 
