@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.measures import total
 from stageflow.functions.rows import stack
-from stageflow.operators.tickets import union_labelled
+from stageflow.operators.unions import union_labelled
 from stageflow.plans.setup import seed_rows
 from stageflow.schemas import (
     ASSOCIATES,

@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import timestamp_literal
 from stageflow.functions.rows import differs, side
-from stageflow.functions.statuses import is_completed, route
+from stageflow.functions.statuses import route
 from stageflow.functions.text import strip_white_space
-from stageflow.operators.cleaning import clean_rows, has_bad_count
-from stageflow.operators.files import parse_file_names, upsert_files, workbook_objects
+from stageflow.operators.cleaning import has_bad_count
+from stageflow.operators.files import file_upserts, parse_file_names, workbook_objects
 from stageflow.operators.joins import lookup
 from stageflow.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED
-from stageflow.operators.tickets import PROGRESS_COLUMNS, is_real_change, latest_tickets, merge_batch, union_labelled
+from stageflow.operators.tickets import PROGRESS_COLUMNS, is_real_change, route_by_status, ticket_batch, ticket_upserts
+from stageflow.operators.unions import union_labelled
 from stageflow.plans.files import new_objects
 from stageflow.plans.marks import read_marks
-from stageflow.schemas import OBJECTS, SHEET, TICKET_DETAILS, TICKET_TABLES, TRACKER, WORK_IN_PROGRESS
+from stageflow.schemas import OBJECTS, SHEET, TICKET_DETAILS, TICKET_TABLES, TRACKER, WORK_COMPLETED, WORK_IN_PROGRESS
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse
 from stageflow.workflow import DEFAULT_RUN_TIME
@@ -29,10 +30,10 @@ def _tally(rows: DataFrame, **conditions: Column) -> DataFrame:
 
 
 def load_counts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT_RUN_TIME) -> DataFrame:
-    """Account for every row of a ticket and file load, by running its merges on the columns that decide them."""
+    """Account for every row of a ticket and file load, by proposing its merges without applying them."""
     source = Warehouse(spark, data_dir)
-    sheet, listing, tracker, completed, in_progress = map(source.read, (SHEET, OBJECTS, TRACKER, *TICKET_TABLES))
-    batch = materialize(latest_tickets(clean_rows(sheet)).select("ticket_id", *PROGRESS_COLUMNS))
+    sheet, listing = source.read(SHEET), source.read(OBJECTS)
+    batch = materialize(ticket_batch(sheet).select("ticket_id", *PROGRESS_COLUMNS))
     objects = new_objects(source, listing)
     every_row = F.lit(True)
 
@@ -45,10 +46,12 @@ def load_counts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT
             "read", "quarantined", "read - quarantined - keyed AS blank_key", "keyed - submitted AS superseded", "submitted"
         )
     )
-    merges = merge_batch(completed, in_progress, batch, run_time) | {TRACKER: upsert_files(tracker, objects, run_time)}
+    routes = route_by_status(batch)
+    proposals = {name: ticket_upserts(source.read(name), rows, run_time) for name, rows in routes.items()}
+    proposals[TRACKER] = file_upserts(source.read(TRACKER), objects, run_time)
     actions = {action: F.col(ACTION) == action for action in (INSERTED, UPDATED, UNCHANGED)}
-    counts = {name: _tally(merged, **actions) for name, merged in merges.items()}
-    deleted = in_progress.join(batch.where(is_completed(F.col("ticket_status"))), "ticket_id", "left_semi")
+    counts = {name: _tally(rows, **actions) for name, rows in proposals.items()}
+    deleted = source.read(WORK_IN_PROGRESS).join(routes[WORK_COMPLETED], "ticket_id", "left_semi")
     counts[WORK_IN_PROGRESS] = counts[WORK_IN_PROGRESS].union(_tally(deleted, deleted=every_row))
     counts[SHEET] = sheet_counts.unpivot([], None, "action", "row_count")
     counts[OBJECTS] = _tally(listing, read=every_row).union(_tally(objects.distinct(), submitted=every_row))
@@ -58,7 +61,7 @@ def load_counts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT
 def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that differ between sheet and warehouse but stay out, because their ticket did not move on."""
     source = Warehouse(spark, data_dir)
-    batch = latest_tickets(clean_rows(source.read(SHEET))).withColumn("table_name", route(F.col("ticket_status")))
+    batch = ticket_batch(source.read(SHEET)).withColumn("table_name", route(F.col("ticket_status")))
     tickets = union_labelled({name: source.read(name) for name in TICKET_TABLES}, "table_name")
     stored, sheet = side("stored"), side("sheet")
 

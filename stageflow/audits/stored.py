@@ -7,7 +7,8 @@ from stageflow.functions.rows import differing_columns, side, stack
 from stageflow.functions.statuses import associate_key
 from stageflow.functions.text import loose_spelling
 from stageflow.operators.facts import FACT_KEY, FACT_VALUES, complete_uploaded_vendors, stage_rows
-from stageflow.operators.tickets import current_tickets, union_labelled
+from stageflow.operators.tickets import current_tickets
+from stageflow.operators.unions import union_labelled
 from stageflow.plans.setup import seed_rows
 from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, MILESTONES, STATUS_LOOKUP, TICKET_TABLES, TRACKER
 from stageflow.sources.warehouse import Warehouse, read_tables

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from stageflow.functions.cells import is_bad_count, parse_count, parse_date
 from stageflow.functions.rows import any_of
 from stageflow.functions.text import empty_to_null
-from stageflow.schemas import COUNT_COLUMNS, MILESTONES, STATUS_COLUMNS, TEXT, TICKET_TYPES
+from stageflow.schemas import ABSENT_COLUMNS, COUNT_COLUMNS, MILESTONES, STATUS_COLUMNS, TEXT, TICKET_TYPES
 from stageflow.workflow import DEFAULT_STATUS
 
 # A later milestone says nothing about when a ticket was handed out, so this date is never guessed.
 NEVER_BACKFILLED = "ticket_assigned_dt"
+FILLED_COLUMNS = (*MILESTONES, *STATUS_COLUMNS, *COUNT_COLUMNS)
 
 
 def _present(sheet: DataFrame, names) -> list[str]:
@@ -48,23 +49,41 @@ def fill_counts(sheet: DataFrame) -> DataFrame:
     return sheet.withColumns({name: parse_count(F.col(name)) for name in _present(sheet, COUNT_COLUMNS)})
 
 
+def keep_absent_columns_null(sheet: DataFrame) -> DataFrame:
+    """In rows from files with different columns, undo the filling of those that a row's own file lacks."""
+    if ABSENT_COLUMNS not in sheet.columns:
+        return sheet
+    supplied = {name: F.when(~F.array_contains(ABSENT_COLUMNS, name), F.col(name)) for name in FILLED_COLUMNS}
+    return sheet.withColumns(supplied).drop(ABSENT_COLUMNS)
+
+
 def has_bad_count(sheet: DataFrame) -> Column:
     """Whether a row must be set aside because one of its counts is not a number."""
     return any_of(is_bad_count(F.col(name)) for name in _present(sheet, COUNT_COLUMNS))
 
 
-def clean_rows(sheet: DataFrame) -> DataFrame:
-    """The typed and filled form of all rows but the ``rejected_rows``."""
+def accepted_rows(sheet: DataFrame) -> DataFrame:
+    """All rows but the ``rejected_rows``, still as text."""
+    return sheet.where(~has_bad_count(sheet))
+
+
+def type_and_fill(accepted: DataFrame) -> DataFrame:
+    """Apply all cleaning rules. They work row by row, so rows that will be discarded can be dropped first."""
     return (
-        sheet.where(~has_bad_count(sheet))
-        .transform(normalize_nulls)
+        accepted.transform(normalize_nulls)
         .transform(parse_dates)
         .transform(backfill_milestones)
         .transform(fill_statuses)
         .transform(fill_counts)
+        .transform(keep_absent_columns_null)
     )
 
 
+def clean_rows(sheet: DataFrame) -> DataFrame:
+    """Every accepted row, typed and filled."""
+    return type_and_fill(accepted_rows(sheet))
+
+
 def rejected_rows(sheet: DataFrame) -> DataFrame:
     """Where each row with a bad count stands, and a ``reason`` that quotes the cells to correct."""
     faults = [

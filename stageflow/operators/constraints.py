@@ -35,6 +35,7 @@ def conform_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def require_unique_key(rows: DataFrame, key: str, table: str) -> None:
     """Raise if a value of the key column is null or occurs twice."""
-    offender = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1)).first()
-    if offender:
-        raise ConstraintError(f"{table} has {offender['count']} row(s) with {key} = {offender[key]!r}")
+    offenders = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
+    number, example = offenders.agg(F.count("*"), F.min(key)).first()
+    if number:
+        raise ConstraintError(f"{table}.{key} has {number} null or repeated value(s), such as {example!r}")

@@ -68,7 +68,7 @@ def add_members(stored: DataFrame, seen: DataFrame, name: str, id_column: str, *
 
 def with_client_name(facts: DataFrame, clients: DataFrame) -> DataFrame:
     """Add ``client_name`` to facts; null for a null or unknown id."""
-    return lookup(facts, clients, "client_id", spread_by="ticket_id")
+    return lookup(facts, clients, "client_id", spread_by="fact_id")
 
 
 def roster_outcomes(roster: DataFrame, associates: DataFrame, teams: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.dates import calendar_attributes, calendar_day, stage_duration, timestamp_literal
@@ -11,7 +11,7 @@ from stageflow.functions.statuses import associate_key, decode, is_successful_fi
 from stageflow.functions.text import title_case
 from stageflow.operators.dimensions import associates_with_teams, by_name
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import ACTION, upsert
+from stageflow.operators.merge import apply_upserts, propose_upserts
 from stageflow.operators.surrogate_keys import assign_surrogate_keys, highest_id
 from stageflow.schemas import KPI, SCHEMAS, TICKET_TABLES
 from stageflow.workflow import COMPLETED_ID, STAGES, TICKET_STATUSES
@@ -95,20 +95,26 @@ def collapse_loads(tickets: DataFrame) -> DataFrame:
     )
 
 
-def upsert_facts(
-    facts: DataFrame, tickets: DataFrame, clients: DataFrame, associates: DataFrame, run_time: datetime
+def new_facts(
+    tickets: DataFrame, clients: DataFrame, associates: DataFrame, run_time: datetime, ids_above: Column
 ) -> DataFrame:
-    """The facts after loading tickets labelled with their ``source_table``.
+    """Whole facts under new ids, for tickets labelled with their ``source_table``.
 
-    A known fact is overwritten but keeps its id and vendor. Ids are handed out per ticket, one for each
-    stage, which numbers a quarter of the rows; those offered to known facts go unused.
+    Ids are handed out per ticket, one for each stage, so only a quarter as many rows have to be numbered.
     """
     numbered = assign_surrogate_keys(collapse_loads(tickets), "ticket_no", ["ticket_id"], above=F.lit(-1))
-    fact_id = highest_id("fact_id", facts) + F.col("ticket_no") * len(STAGES) + F.col("stage_order")
-    batch = stage_rows(numbered, clients, associates, "ticket_no").withColumns(
-        {"fact_id": fact_id, "last_updated_at": timestamp_literal(run_time)}
-    )
-    return upsert(facts, batch, FACT_KEY, insert_only=["fact_id", "vendor_name"]).drop(ACTION)
+    fact_id = ids_above + F.col("ticket_no") * len(STAGES) + F.col("stage_order")
+    stamps = {"fact_id": fact_id, "last_updated_at": timestamp_literal(run_time)}
+    return stage_rows(numbered, clients, associates, "ticket_no").withColumns(stamps).drop("ticket_no")
+
+
+def upsert_facts(
+    facts: DataFrame, tickets: DataFrame, clients: DataFrame, associates: DataFrame, run_time: datetime
+) -> DataFrame:
+    """The facts after loading tickets. A known fact is always overwritten, but keeps its id and its vendor."""
+    batch = new_facts(tickets, clients, associates, run_time, highest_id("fact_id", facts))
+    known = facts.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
+    return apply_upserts(facts, propose_upserts(known, batch, FACT_KEY, insert_only=["fact_id", "vendor_name"]), "fact_id")
 
 
 def complete_uploaded_vendors(facts: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
@@ -125,6 +131,15 @@ def complete_uploaded_vendors(facts: DataFrame, tracker: DataFrame, vendors_from
     return flagged.withColumn("ticstatus_id", completed).select(*facts.columns)
 
 
+def reconcile_facts(facts: DataFrame, tracker: DataFrame) -> DataFrame:
+    """As ``complete_uploaded_vendors``, for facts that are cheap to read twice.
+
+    Most stored facts are completed already, and they bypass the join.
+    """
+    may_change = F.coalesce(F.col("ticstatus_id") != COMPLETED_ID, F.lit(False))
+    return facts.where(~may_change).unionByName(complete_uploaded_vendors(facts.where(may_change), tracker))
+
+
 def kpi_rows(
     facts: DataFrame, clients: DataFrame, associates: DataFrame, team_map: DataFrame, teams: DataFrame
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from stageflow.functions.dates import timestamp_literal
 from stageflow.functions.object_names import file_people, file_vendor, file_version_id, folder_status, is_workbook
 from stageflow.functions.rows import RowVersion, any_of, differs
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import upsert
+from stageflow.operators.merge import propose_upserts
 
 # What tells objects apart, in the order in which those of one file version take effect.
 OBJECT_ORDER = ("name", "updated", "time_created")
@@ -74,7 +74,7 @@ def _replaces_stored_file(old: RowVersion, new: RowVersion) -> Column:
     return took_effect & any_of(differs(old, new, column) for column in FILE_COLUMNS[1:])
 
 
-def upsert_files(tracker: DataFrame, objects: DataFrame, run_time: datetime) -> DataFrame:
-    """The tracker after the objects took effect, with each row's ``action``. ``insert_date`` never changes."""
+def file_upserts(tracker: DataFrame, objects: DataFrame, run_time: datetime) -> DataFrame:
+    """Propose the objects' file versions to the tracker. A known version keeps its ``insert_date``."""
     versions = settle_versions(objects).withColumn("insert_date", timestamp_literal(run_time))
-    return upsert(tracker, versions, ["file_id"], _replaces_stored_file, insert_only=["insert_date"])
+    return propose_upserts(tracker, versions, ["file_id"], _replaces_stored_file, insert_only=["insert_date"])

@@ -1,4 +1,9 @@
-"""Merges as pure functions from a stored table and a batch to the table's next state."""
+"""Merges as functions from a stored table and a batch to the table's next state.
+
+A merge has two halves. Proposing decides what becomes of each batch row, and reads only the stored columns
+that the decision needs. Applying copies the stored table past the keys that change. While those keys are
+few enough for Spark to broadcast, the stored rows go from scan to write without being shuffled.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -6,56 +11,62 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.functions.rows import RowVersion, side
+from stageflow.sources.storage import materialize
 
 ACTION = "action"
-INSERTED, UPDATED, UNCHANGED, ABSENT = "inserted", "updated", "unchanged", "absent"
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
 ChangeTest = Callable[[RowVersion, RowVersion], Column]
 
 
-def upsert(
+def propose_upserts(
     stored: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
     update_if: ChangeTest | None = None,
     insert_only: Sequence[str] = (),
 ) -> DataFrame:
-    """Insert the batch's new keys and update its known ones. The batch holds each key once.
+    """Each batch row as it would be stored, with its ``action``. The batch holds each key once.
 
-    A stored row is updated only where ``update_if(stored_row, batch_row)`` holds, or always without a
-    test. It keeps its ``insert_only`` columns and those that the batch lacks; the test sees the latter as
-    null in the batch. Returns the stored columns and each row's ``action``, which is ``absent`` for a key
-    that is not in the batch.
+    A new key is inserted. A known one is updated where ``update_if(stored_row, batch_row)`` holds, or always
+    without a test. An update keeps the stored ``insert_only`` columns and those that the batch lacks; the
+    test sees the latter as null in the batch.
     """
     supplied = set(batch.columns)
 
     def offered(name: str) -> Column:
         return side("new")(name) if name in supplied else F.lit(None)
 
-    def merged(name: str) -> str:
-        if name in keys:
-            return f"`{name}`"
-        if name not in supplied:
-            return f"old.`{name}`"
-        takes_new = f"{ACTION} = '{INSERTED}'" if name in insert_only else "_written"
-        return f"IF({takes_new}, new.`{name}`, old.`{name}`) AS `{name}`"
-
-    action = (
-        F.when(F.col("_offered").isNull(), ABSENT)
-        .when(F.col("_stored").isNull(), INSERTED)
-        .when(update_if(side("old"), offered) if update_if else F.lit(True), UPDATED)
-        .otherwise(UNCHANGED)
-    )
-    old = stored.withColumn("_stored", F.lit(True)).alias("old")
-    new = batch.withColumn("_offered", F.lit(True)).alias("new")
+    def proposed(name: str) -> str:
+        if name in insert_only:
+            return f"IF(_stored, old.`{name}`, new.`{name}`) AS `{name}`"
+        return f"new.`{name}`" if name in supplied else f"old.`{name}`"
+
+    qualifies = update_if(side("old"), offered) if update_if else F.lit(True)
+    action = F.when(F.col("_stored").isNull(), INSERTED).when(qualifies, UPDATED).otherwise(UNCHANGED)
     return (
-        old.join(new, list(keys), "full_outer")
+        batch.alias("new")
+        .join(stored.withColumn("_stored", F.lit(True)).alias("old"), list(keys), "left")
         .withColumn(ACTION, action)
-        .withColumn("_written", F.col(ACTION).isin(INSERTED, UPDATED))
-        .selectExpr(*[merged(name) for name in stored.columns], ACTION)
+        .selectExpr(*map(proposed, stored.columns), ACTION)
     )
 
 
+def changes_among(proposals: DataFrame) -> DataFrame:
+    """The proposed rows that are to be written."""
+    return proposals.where(F.col(ACTION) != UNCHANGED).drop(ACTION)
+
+
+def apply_upserts(stored: DataFrame, proposals: DataFrame, key: str) -> DataFrame:
+    """The stored table with the proposed inserts and updates made. ``key`` is its primary key."""
+    return replace_keys(stored, materialize(changes_among(proposals)), [key])
+
+
+def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put the batch's rows in place of all stored rows with the same keys, which are never null."""
+    return stored.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch).select(*stored.columns)
+
+
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``other`` lacks. A null key counts as a value, so it is never added twice."""
     same_key = [side("rows")(key).eqNullSafe(side("other")(key)) for key in keys]
@@ -65,8 +76,3 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
 def insert_if_absent(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the batch's rows whose key is new, and leave all stored rows alone. The batch holds each key once."""
     return stored.unionByName(absent_from(batch, stored, keys))
-
-
-def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Put the batch's rows in place of all stored rows with the same keys."""
-    return absent_from(stored, batch, keys).unionByName(batch)

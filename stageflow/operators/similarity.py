@@ -71,6 +71,10 @@ def _deletion_signatures(texts: DataFrame) -> DataFrame:
 
 
 def _verified_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    distance = F.levenshtein("left_text", "right_text", MAX_EDITS).alias("distance")
-    candidates = left.withColumnRenamed("text", "left_text").join(right.withColumnRenamed("text", "right_text"), "signature")
-    return candidates.select("left_text", "right_text", distance).where(F.col("distance") >= 0)
+    """Spark sizes signatures like the texts that they came from, so it is told not to broadcast them."""
+    return (
+        left.withColumnRenamed("text", "left_text")
+        .join(right.withColumnRenamed("text", "right_text").hint("merge"), "signature")
+        .select("left_text", "right_text", F.levenshtein("left_text", "right_text", MAX_EDITS).alias("distance"))
+        .where(F.col("distance") >= 0)
+    )

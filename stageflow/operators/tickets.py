@@ -1,8 +1,6 @@
 """The rules for tickets: which row counts, where it belongs and when it replaces a stored one."""
 
-from collections.abc import Mapping
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +9,10 @@ from stageflow.functions.dates import timestamp_literal
 from stageflow.functions.rows import RowVersion, any_of, differs
 from stageflow.functions.statuses import is_completed, status_or_default
 from stageflow.functions.text import strip_white_space
+from stageflow.operators.cleaning import accepted_rows, type_and_fill
 from stageflow.operators.constraints import require_columns
 from stageflow.operators.dedupe import keep_last
-from stageflow.operators.merge import ChangeTest, upsert
+from stageflow.operators.merge import ChangeTest, propose_upserts
 from stageflow.schemas import REQUIRED_COLUMNS, SHEET_ORDER, TICKET_COLUMNS, WORK_COMPLETED, WORK_IN_PROGRESS
 from stageflow.workflow import STAGES
 
@@ -26,9 +25,10 @@ def clean_ticket_keys(sheet: DataFrame) -> DataFrame:
     return sheet.withColumn("ticket_id", strip_white_space(F.col("ticket_id"))).where(F.col("ticket_id") != "")
 
 
-def latest_tickets(sheet: DataFrame) -> DataFrame:
-    """Each ticket's last row in sheet order."""
-    return keep_last(clean_ticket_keys(sheet), ["ticket_id"], SHEET_ORDER)
+def ticket_batch(sheet: DataFrame) -> DataFrame:
+    """What a raw sheet submits for loading: each ticket's last accepted row in sheet order, cleaned."""
+    latest = keep_last(clean_ticket_keys(accepted_rows(sheet)), ["ticket_id"], SHEET_ORDER)
+    return type_and_fill(latest.drop(*SHEET_ORDER))
 
 
 def ticket_versions(sheet: DataFrame) -> DataFrame:
@@ -54,15 +54,16 @@ def is_real_change(old: RowVersion, new: RowVersion) -> Column:
     return differs(old, new, "ticket_status") | stage_moved
 
 
-def upsert_tickets(
+def ticket_upserts(
     stored: DataFrame, batch: DataFrame, run_time: datetime, update_if: ChangeTest = is_real_change
 ) -> DataFrame:
-    """Merge a batch with any subset of the ticket columns into a ticket table, with each row's ``action``.
+    """Propose a batch with any subset of the ticket columns to a ticket table.
 
     Inserted and updated rows get the run time as ``insert_date``, which puts them in the next fact load.
     """
     require_columns(batch, TICKET_COLUMNS, REQUIRED_COLUMNS)
-    return upsert(stored, batch.withColumn("insert_date", timestamp_literal(run_time)), ["ticket_id"], update_if)
+    stamped = batch.withColumn("insert_date", timestamp_literal(run_time))
+    return propose_upserts(stored, stamped, ["ticket_id"], update_if)
 
 
 def remove_completed(in_progress: DataFrame, completed: DataFrame) -> DataFrame:
@@ -70,21 +71,6 @@ def remove_completed(in_progress: DataFrame, completed: DataFrame) -> DataFrame:
     return in_progress.join(completed.select("ticket_id"), "ticket_id", "left_anti")
 
 
-def merge_batch(completed: DataFrame, in_progress: DataFrame, batch: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
-    """Both ticket tables after a batch with one row per ticket, with each row's ``action``.
-
-    Nothing ever leaves the completed table, so a reopened ticket is in both.
-    """
-    routes = route_by_status(batch.drop(*SHEET_ORDER))
-    stored = {WORK_COMPLETED: completed, WORK_IN_PROGRESS: remove_completed(in_progress, routes[WORK_COMPLETED])}
-    return {name: upsert_tickets(stored[name], rows, run_time) for name, rows in routes.items()}
-
-
 def current_tickets(completed: DataFrame, in_progress: DataFrame) -> DataFrame:
     """One row per stored ticket. For a reopened ticket that is the row in progress."""
     return in_progress.unionByName(completed.join(in_progress.select("ticket_id"), "ticket_id", "left_anti"))
-
-
-def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """The rows of several tables, each with its table's name in a first column called ``label``."""
-    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items()])

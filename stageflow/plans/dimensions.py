@@ -12,7 +12,7 @@ from stageflow.operators.dimensions import (
     team_members,
 )
 from stageflow.operators.merge import insert_if_absent
-from stageflow.operators.tickets import union_labelled
+from stageflow.operators.unions import union_labelled
 from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, ROSTER, TEAM_MAP, TEAMS, TICKET_TABLES
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 

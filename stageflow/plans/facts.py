@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.operators.dimensions import with_client_name
-from stageflow.operators.facts import complete_uploaded_vendors, delta_rows, stage_rows, upsert_facts
+from stageflow.operators.facts import (
+    complete_uploaded_vendors,
+    delta_rows,
+    new_facts,
+    reconcile_facts,
+    stage_rows,
+    upsert_facts,
+)
 from stageflow.operators.joins import lookup
-from stageflow.operators.tickets import union_labelled
+from stageflow.operators.unions import union_labelled
 from stageflow.plans.dimensions import grow_named_dimensions
 from stageflow.plans.marks import read_marks, set_marks
 from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, MARKS, TICKET_TABLES, TRACKER
@@ -23,12 +30,11 @@ def changed_tickets(warehouse: Warehouse) -> DataFrame:
     return union_labelled({name: delta_rows(warehouse.read(name), mark) for name, mark in marks.items()}, "source_table")
 
 
-def load_facts(warehouse: Warehouse, tickets: DataFrame, run_time: datetime) -> None:
-    """Merge tickets into the facts and apply the successful files to all facts, in one write."""
-    stored, clients, associates, tracker = map(warehouse.read_or_empty, (FACTS, CLIENTS, ASSOCIATES, TRACKER))
-    merged = upsert_facts(stored, tickets, clients, associates, run_time)
-    vendors = stored.select("vendor_name").union(tickets.select("vendor_name"))
-    warehouse.write(FACTS, complete_uploaded_vendors(merged, tracker, vendors))
+def load_facts(warehouse: Warehouse, run_time: datetime) -> None:
+    """Merge the changed tickets into the facts and apply the successful files to all facts, in one write."""
+    stored, clients, associates, tracker = map(warehouse.read, (FACTS, CLIENTS, ASSOCIATES, TRACKER))
+    merged = upsert_facts(stored, changed_tickets(warehouse), clients, associates, run_time)
+    warehouse.write(FACTS, reconcile_facts(merged, tracker))
 
 
 def advance_ticket_marks(warehouse: Warehouse, run_time: datetime) -> None:
@@ -49,7 +55,7 @@ def update_facts(
     warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES, FACTS, TRACKER, CLIENTS, ASSOCIATES, MARKS)
     was_stored = F.col("fact_id") <= warehouse.read(FACTS).agg(F.max("fact_id")).scalar()
     with warehouse.transaction():
-        load_facts(warehouse, changed_tickets(warehouse), run_time)
+        load_facts(warehouse, run_time)
         advance_ticket_marks(warehouse, run_time)
     facts = warehouse.read(FACTS)
     return facts.select("fact_id", F.when(was_stored, F.col("fact_id")).alias("stored_fact_id"), *facts.columns[1:])
@@ -59,7 +65,7 @@ def reconcile_with_files(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Complete the facts of vendors with a successful file, and show each fact's status before and after."""
     warehouse = open_target(spark, data_dir, warehouse_dir, FACTS, TRACKER)
     stored = warehouse.read(FACTS).withColumn("old_status_id", F.col("ticstatus_id"))
-    reconciled = materialize(complete_uploaded_vendors(stored, warehouse.read(TRACKER)))
+    reconciled = materialize(reconcile_facts(stored, warehouse.read(TRACKER)))
     warehouse.write(FACTS, reconciled.drop("old_status_id"))
     changed = (~F.col("old_status_id").eqNullSafe(F.col("ticstatus_id"))).alias("changed")
     return reconciled.select(
@@ -79,10 +85,10 @@ def rebuild_facts(
     with warehouse.transaction():
         warehouse.forget(CLIENTS, ASSOCIATES, FACTS)
         grow_named_dimensions(warehouse)
-        load_facts(warehouse, tickets, run_time)
+        clients, associates, tracker = map(warehouse.read, (CLIENTS, ASSOCIATES, TRACKER))
+        fresh = new_facts(tickets, clients, associates, run_time, ids_above=F.lit(0))
+        facts = warehouse.write(FACTS, complete_uploaded_vendors(fresh, tracker, vendors_from=tickets))
         advance_ticket_marks(warehouse, run_time)
-    facts = warehouse.read(FACTS)
-    named = with_client_name(facts, warehouse.read(CLIENTS))
-    named = lookup(named, warehouse.read(ASSOCIATES), "associate_id", spread_by="ticket_id", keys_from=facts)
+    named = lookup(with_client_name(facts, clients), associates, "associate_id", spread_by="fact_id", keys_from=facts)
     shown = {"client_id": "client_name", "associate_id": "associate_name"}
     return named.select(*[shown.get(name, name) for name in facts.columns if name != "last_updated_at"])

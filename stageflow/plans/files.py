@@ -5,8 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.files import parse_file_names, upsert_files, workbook_objects
-from stageflow.operators.merge import ACTION
+from stageflow.operators.files import file_upserts, parse_file_names, workbook_objects
+from stageflow.operators.merge import apply_upserts
 from stageflow.plans.marks import read_marks, set_marks
 from stageflow.schemas import MARKS, OBJECTS, TRACKER
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
@@ -22,7 +22,8 @@ def new_objects(warehouse: Warehouse, listing: DataFrame, prefix: str = "") -> D
 def track_files(warehouse: Warehouse, objects: DataFrame, run_time: datetime) -> None:
     """Merge new objects into the tracker. Without any, it is left alone."""
     if not objects.isEmpty():
-        warehouse.write(TRACKER, upsert_files(warehouse.read(TRACKER), objects, run_time).drop(ACTION))
+        tracker = warehouse.read(TRACKER)
+        warehouse.write(TRACKER, apply_upserts(tracker, file_upserts(tracker, objects, run_time), "file_id"))
 
 
 def advance_file_mark(warehouse: Warehouse, objects: DataFrame) -> None:

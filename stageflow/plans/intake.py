@@ -6,10 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.cleaning import clean_rows, rejected_rows
+from stageflow.operators.cleaning import FILLED_COLUMNS, clean_rows, rejected_rows
 from stageflow.operators.merge import replace_keys
-from stageflow.schemas import COUNT_COLUMNS, MILESTONES, SHEET, SHEET_ORDER, STATUS_COLUMNS, TICKET_COLUMNS, WORKBOOKS
-from stageflow.session import concurrently
+from stageflow.schemas import SHEET, SHEET_ORDER, TICKET_COLUMNS, WORKBOOKS
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.sources.workbooks import decode_workbooks, file_verdicts, rejected_files, sheet_cells, sheet_rows
@@ -19,31 +18,24 @@ QUARANTINED_ROWS = "quarantined_rows"
 QUARANTINED_FILES = "quarantined_files"
 QUARANTINE_KEYS = {QUARANTINED_ROWS: SHEET_ORDER, QUARANTINED_FILES: ("source_file", "modified_at")}
 
-FILLED_COLUMNS = (*MILESTONES, *STATUS_COLUMNS, *COUNT_COLUMNS)
-
 
 class Intake(NamedTuple):
-    """Cleaned sheet rows, and what was set aside on the way, by quarantine table."""
+    """A raw ticket sheet, and what of the input cannot be loaded, by quarantine table."""
 
-    rows: DataFrame
+    sheet: DataFrame
     set_aside: dict[str, DataFrame]
 
 
 def sheet_intake(sheet: DataFrame) -> Intake:
-    """Clean decoded sheet rows."""
-    return Intake(clean_rows(sheet), {QUARANTINED_ROWS: rejected_rows(sheet)})
+    """Take in decoded sheet rows."""
+    return Intake(sheet, {QUARANTINED_ROWS: rejected_rows(sheet)})
 
 
 def workbook_intake(workbooks: DataFrame) -> Intake:
-    """Decode workbooks once, and clean the rows of those that fit the ticket schema.
-
-    A column that a file lacks stays null in its rows: it gets no default and no backfilled date.
-    """
+    """Decode workbooks once, and take in the rows of those that fit the ticket schema."""
     blocks = materialize(decode_workbooks(workbooks))
-    cleaned, set_aside = sheet_intake(sheet_rows(blocks))
-    supplied_only = {name: F.when(~F.array_contains("absent", name), F.col(name)) for name in FILLED_COLUMNS}
-    rows = cleaned.withColumns(supplied_only).drop("absent")
-    return Intake(rows, set_aside | {QUARANTINED_FILES: rejected_files(blocks)})
+    sheet, set_aside = sheet_intake(sheet_rows(blocks))
+    return Intake(sheet, set_aside | {QUARANTINED_FILES: rejected_files(blocks)})
 
 
 def quarantine(warehouse: Warehouse, set_aside: dict[str, DataFrame]) -> None:
@@ -56,11 +48,11 @@ def quarantine(warehouse: Warehouse, set_aside: dict[str, DataFrame]) -> None:
     )
 
 
-def record_intake(warehouse: Warehouse, intake: Intake) -> None:
-    """Quarantine what was set aside, and replace the CSV snapshot of the cleaned rows."""
-    records = [partial(quarantine, warehouse, intake.set_aside), partial(warehouse.export, SNAPSHOT, intake.rows)]
-    with warehouse.transaction():
-        concurrently(warehouse.spark, records)
+def record_intake(warehouse: Warehouse, intake: Intake) -> DataFrame:
+    """Quarantine what was set aside, replace the CSV snapshot of the cleaned rows, and return those rows."""
+    cleaned = clean_rows(intake.sheet)
+    warehouse.together(partial(quarantine, warehouse, intake.set_aside), partial(warehouse.export, SNAPSHOT, cleaned))
+    return cleaned
 
 
 def _filled_columns_and(*others: str) -> list[str]:
@@ -70,15 +62,15 @@ def _filled_columns_and(*others: str) -> list[str]:
 def clean_ticket_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Type and fill every sheet row, keep a snapshot of all columns, and show those that cleaning fills."""
     intake = sheet_intake(read_table(spark, data_dir, SHEET))
-    record_intake(open_target(spark, data_dir, warehouse_dir), intake)
-    return intake.rows.select("source_file", "sheet_row", *_filled_columns_and("client", "ticket_id", "remarks_s"))
+    cleaned = record_intake(open_target(spark, data_dir, warehouse_dir), intake)
+    return cleaned.select("source_file", "sheet_row", *_filled_columns_and("client", "ticket_id", "remarks_s"))
 
 
 def import_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Turn raw workbooks into one cleaned sheet, keep a snapshot of all columns, and show those that cleaning fills."""
     intake = workbook_intake(read_table(spark, data_dir, WORKBOOKS))
-    record_intake(open_target(spark, data_dir, warehouse_dir), intake)
-    return intake.rows.select("source_file", "sheet_row", "exported_at", *_filled_columns_and("ticket_id", "vendor_name"))
+    cleaned = record_intake(open_target(spark, data_dir, warehouse_dir), intake)
+    return cleaned.select("source_file", "sheet_row", "exported_at", *_filled_columns_and("ticket_id", "vendor_name"))
 
 
 def read_workbook_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

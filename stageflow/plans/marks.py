@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.dates import as_utc, timestamp_literal
 from stageflow.operators.facts import delta_rows
 from stageflow.operators.files import OBJECT_ORDER, workbook_objects
-from stageflow.operators.tickets import union_labelled
+from stageflow.operators.unions import union_labelled
 from stageflow.schemas import MARKS, OBJECTS, SCHEMAS, TICKET_TABLES, TRACKER
 from stageflow.sources.literals import literal_table
 from stageflow.sources.storage import materialize

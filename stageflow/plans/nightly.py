@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import as_utc, timestamp_literal
 from stageflow.plans.dimensions import load_dimensions
-from stageflow.plans.facts import advance_ticket_marks, changed_tickets, load_facts
+from stageflow.plans.facts import advance_ticket_marks, load_facts
 from stageflow.plans.files import advance_file_mark, new_objects, track_files
-from stageflow.plans.intake import Intake, record_intake, sheet_intake, workbook_intake
+from stageflow.plans.intake import Intake, quarantine, record_intake, sheet_intake, workbook_intake
 from stageflow.plans.kpi import refresh_kpi
 from stageflow.plans.setup import ALL_TABLES, LOADED_TABLES, initialize
 from stageflow.plans.tickets import load_tickets
 from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, WORKBOOKS
-from stageflow.session import concurrently
 from stageflow.sources.warehouse import Warehouse, open_target, read_tables
 from stageflow.workflow import DEFAULT_RUN_TIME
 
@@ -31,7 +30,7 @@ REPLAYED_THROUGH = "replayed_through"
 class RunInputs(NamedTuple):
     """What one run loads."""
 
-    sheet: Intake
+    intake: Intake
     listing: DataFrame
     roster: DataFrame
 
@@ -46,7 +45,7 @@ def run_nightly(
     warehouse: Warehouse,
     inputs: RunInputs,
     run_time: datetime,
-    refresh: bool = True,
+    deliver: bool = True,
     after_step: Callable[[str], None] | None = None,
 ) -> None:
     """Do one run, creating any table that is missing. A step that fails stops the run with its error.
@@ -54,22 +53,24 @@ def run_nightly(
     Each step is published together with a note that it is done, and each mark moves in a step after its
     data. Started again with the same run time, an unfinished run goes on after its last published step.
     Run times must rise from one input to the next, since they tell the facts which tickets are new.
+    Without ``deliver``, the run leaves out what only people read: the CSV files and the KPI table.
     """
-    objects = partial(new_objects, warehouse, inputs.listing)
+    intake, listing, roster = inputs
+    objects = partial(new_objects, warehouse, listing)
     ticket_writes = [
-        partial(load_tickets, warehouse, inputs.sheet.rows, run_time),
-        partial(record_intake, warehouse, inputs.sheet),
+        partial(load_tickets, warehouse, intake.sheet, run_time, export=deliver),
+        partial(record_intake, warehouse, intake) if deliver else partial(quarantine, warehouse, intake.set_aside),
     ]
     steps = {
         "setup": lambda: initialize(warehouse, tuple(name for name in ALL_TABLES if not warehouse.has(name))),
-        "tickets": lambda: concurrently(warehouse.spark, ticket_writes),
+        "tickets": lambda: warehouse.together(*ticket_writes),
         "tracker": lambda: track_files(warehouse, objects(), run_time),
         "file_mark": lambda: advance_file_mark(warehouse, objects()),
-        "dimensions": lambda: load_dimensions(warehouse, inputs.roster),
-        "facts": lambda: load_facts(warehouse, changed_tickets(warehouse), run_time),
+        "dimensions": lambda: load_dimensions(warehouse, roster),
+        "facts": lambda: load_facts(warehouse, run_time),
         "ticket_marks": lambda: advance_ticket_marks(warehouse, run_time),
     }
-    if refresh:
+    if deliver:
         steps["kpi"] = lambda: refresh_kpi(warehouse)
 
     run = as_utc(run_time).isoformat()
@@ -90,17 +91,19 @@ def run_nightly(
 def replay(warehouse: Warehouse, sheet: DataFrame, listing: DataFrame, roster: DataFrame) -> None:
     """Do one run per export or listing time, oldest first, going on after the last one that finished.
 
-    No run reads the KPI table, so it is refreshed once, at the end.
+    Only the last run delivers CSV files and the KPI table, since it would replace those of the others.
     """
     replayed_through = datetime.fromisoformat(warehouse.progress(REPLAYED_THROUGH, datetime.min.isoformat()))
     times = sheet.select(F.col("exported_at").alias("at")).union(listing.select("listed_at"))
-    missed = times.where(F.col("at") > timestamp_literal(replayed_through)).distinct()
-    for (run_time,) in sorted(missed.collect()):
+    missed = sorted(row.at for row in times.where(F.col("at") > timestamp_literal(replayed_through)).distinct().collect())
+    for run_time in missed:
         export = sheet.where(F.col("exported_at") == timestamp_literal(run_time))
         listed = listing.where(F.col("listed_at") == timestamp_literal(run_time))
-        run_nightly(warehouse, RunInputs(sheet_intake(export), listed, roster), run_time, refresh=False)
+        run_nightly(warehouse, RunInputs(sheet_intake(export), listed, roster), run_time, deliver=run_time == missed[-1])
         warehouse.record(REPLAYED_THROUGH, run_time.isoformat())
-    refresh_kpi(warehouse)
+    if not warehouse.has(KPI):
+        warehouse.write(ROSTER, roster)
+        refresh_kpi(warehouse)
 
 
 def run_etl(

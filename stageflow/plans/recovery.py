@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.tickets import union_labelled
+from stageflow.operators.unions import union_labelled
 from stageflow.plans.nightly import read_inputs, run_nightly
 from stageflow.plans.setup import LOADED_TABLES
 from stageflow.schemas import FACTS, TICKET_TABLES, WORK_COMPLETED, WORK_IN_PROGRESS

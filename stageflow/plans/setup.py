@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.dates import calendar_attributes, each_day
 from stageflow.functions.rows import stack
 from stageflow.operators.merge import absent_from, insert_if_absent
-from stageflow.operators.tickets import union_labelled
+from stageflow.operators.unions import union_labelled
 from stageflow.plans.marks import MARKED_SOURCES
 from stageflow.schemas import (
     ASSOCIATES,

@@ -6,21 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stageflow.operators.cleaning import clean_rows
 from stageflow.operators.constraints import conform_to_schema
-from stageflow.operators.merge import ACTION
-from stageflow.operators.tickets import latest_tickets, merge_batch, route_by_status, union_labelled, upsert_tickets
+from stageflow.operators.merge import ACTION, apply_upserts, changes_among, replace_keys
+from stageflow.operators.tickets import remove_completed, route_by_status, ticket_batch, ticket_upserts
+from stageflow.operators.unions import union_labelled
 from stageflow.plans.intake import quarantine, sheet_intake
 from stageflow.schemas import (
     PERSON_COLUMNS,
     SHEET,
-    SHEET_ORDER,
     TICKET_COLUMNS,
     TICKET_SCHEMA,
     TICKET_TABLES,
+    WORK_COMPLETED,
     WORK_IN_PROGRESS,
 )
-from stageflow.session import concurrently
 from stageflow.sources.csv_files import read_csv
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
@@ -49,23 +48,31 @@ READ_BACK_COLUMNS = (
 
 def export_routes(warehouse: Warehouse, batch: DataFrame) -> None:
     """Replace each route's CSV export with its share of a batch, even if that is empty."""
-    routes = route_by_status(conform_to_schema(batch.drop(*SHEET_ORDER), TICKET_SCHEMA))
-    exports = [partial(warehouse.export, ROUTE_EXPORTS[name], rows) for name, rows in routes.items()]
-    with warehouse.transaction():
-        concurrently(warehouse.spark, exports)
+    routes = route_by_status(conform_to_schema(batch, TICKET_SCHEMA))
+    warehouse.together(*[partial(warehouse.export, ROUTE_EXPORTS[name], rows) for name, rows in routes.items()])
 
 
-def load_tickets(warehouse: Warehouse, cleaned: DataFrame, run_time: datetime) -> None:
-    """Merge each ticket's last cleaned row into the ticket tables, which change together, and export the routes."""
-    batch = materialize(latest_tickets(cleaned))
+def upsert_tickets(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> None:
+    """Merge a batch into both ticket tables, which change together. An empty batch leaves them alone.
 
-    def merge() -> None:
-        if not batch.isEmpty():
-            merged = merge_batch(*map(warehouse.read, TICKET_TABLES), batch, run_time)
-            warehouse.write_all({name: rows.drop(ACTION) for name, rows in merged.items()})
+    Nothing ever leaves the completed table, so a reopened ticket is in both.
+    """
+    routes = route_by_status(batch)
 
-    with warehouse.transaction():
-        concurrently(warehouse.spark, [merge, partial(export_routes, warehouse, batch)])
+    def merge(name: str) -> None:
+        stored = warehouse.read(name)
+        remaining = remove_completed(stored, routes[WORK_COMPLETED]) if name == WORK_IN_PROGRESS else stored
+        warehouse.write(name, apply_upserts(remaining, ticket_upserts(stored, routes[name], run_time), "ticket_id"))
+
+    if not batch.isEmpty():
+        warehouse.together(*[partial(merge, name) for name in TICKET_TABLES])
+
+
+def load_tickets(warehouse: Warehouse, sheet: DataFrame, run_time: datetime, export: bool = True) -> None:
+    """Submit a raw sheet to the ticket tables as one batch, and export its routes."""
+    batch = materialize(ticket_batch(sheet))
+    exports = [partial(export_routes, warehouse, batch)] if export else []
+    warehouse.together(partial(upsert_tickets, warehouse, batch, run_time), *exports)
 
 
 def ticket_summary(warehouse: Warehouse) -> DataFrame:
@@ -79,16 +86,15 @@ def sync_tickets(
 ) -> DataFrame:
     """Load the whole sheet as one batch, and show both ticket tables afterwards."""
     warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES)
-    cleaned, set_aside = sheet_intake(read_table(spark, data_dir, SHEET))
-    with warehouse.transaction():
-        concurrently(spark, [partial(load_tickets, warehouse, cleaned, run_time), partial(quarantine, warehouse, set_aside)])
+    sheet, set_aside = sheet_intake(read_table(spark, data_dir, SHEET))
+    warehouse.together(partial(load_tickets, warehouse, sheet, run_time), partial(quarantine, warehouse, set_aside))
     return ticket_summary(warehouse)
 
 
 def export_route_csvs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export each ticket's last row as one CSV per route, and show the tickets as read back from the files."""
     warehouse = open_target(spark, data_dir, warehouse_dir)
-    export_routes(warehouse, materialize(latest_tickets(clean_rows(read_table(spark, data_dir, SHEET)))))
+    export_routes(warehouse, materialize(ticket_batch(read_table(spark, data_dir, SHEET))))
     exports = {name: read_csv(spark, *warehouse.folders(export), TICKET_SCHEMA) for name, export in ROUTE_EXPORTS.items()}
     return union_labelled(exports, "route").select("route", *READ_BACK_COLUMNS)
 
@@ -102,7 +108,9 @@ def upsert_partial_columns(
 ) -> DataFrame:
     """Merge only some sheet columns into the tickets in progress, and show what happened to each ticket."""
     warehouse = open_target(spark, data_dir, warehouse_dir, WORK_IN_PROGRESS)
-    batch = route_by_status(latest_tickets(clean_rows(read_table(spark, data_dir, SHEET))))[WORK_IN_PROGRESS]
-    merged = materialize(upsert_tickets(warehouse.read(WORK_IN_PROGRESS), batch.select(*columns), run_time))
-    warehouse.write(WORK_IN_PROGRESS, merged.drop(ACTION))
-    return merged.select(ACTION, *SUMMARY_COLUMNS, "insert_date")
+    batch = route_by_status(ticket_batch(read_table(spark, data_dir, SHEET)))[WORK_IN_PROGRESS]
+    stored = warehouse.read(WORK_IN_PROGRESS)
+    proposals = materialize(ticket_upserts(stored, batch.select(*columns), run_time))
+    merged = warehouse.write(WORK_IN_PROGRESS, replace_keys(stored, changes_among(proposals), ["ticket_id"]))
+    described = merged.join(proposals.select("ticket_id", ACTION), "ticket_id", "left").fillna("absent", [ACTION])
+    return described.select(ACTION, *SUMMARY_COLUMNS, "insert_date")

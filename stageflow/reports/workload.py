@@ -125,7 +125,7 @@ def rebalance_open_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     moved = (
         counted.withColumn("block", F.expr(f"slot DIV {SLOTS_PER_BLOCK}"))
-        .join(takers, ["team_name", "block"])
+        .join(takers.hint("merge"), ["team_name", "block"])
         .where(F.col("slot").between(F.col("first_taken"), F.col("last_taken")))
     )
     staying = held.where(F.col("gives") == 0).unionByName(counted.where(F.col("slot").isNull()).select(*held.columns))

@@ -116,6 +116,9 @@ REQUIRED_COLUMNS = ("ticket_id", "ticket_status")
 # Where a sheet row stands. Of two rows for one ticket, the later one counts.
 SHEET_ORDER = ("exported_at", "source_file", "sheet_row")
 
+# An optional column of a raw sheet, which lists the ticket columns that the row's file does not have.
+ABSENT_COLUMNS = "absent"
+
 
 def schema_of(**columns: DataType) -> StructType:
     """A schema with the given nullable columns, in order."""

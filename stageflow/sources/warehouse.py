@@ -13,7 +13,7 @@ yet. There is one writer at a time.
 
 import json
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from uuid import uuid4
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stageflow.operators.constraints import conform_to_schema, require_unique_key
 from stageflow.schemas import PRIMARY_KEYS, SCHEMAS
-from stageflow.session import concurrently
+from stageflow.session import concurrently, tuned
 from stageflow.sources import storage
 from stageflow.sources.csv_files import write_csv
 from stageflow.sources.literals import literal_table
@@ -39,7 +39,7 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, enforce_keys: bool = False):
-        self.spark = spark
+        self.spark = tuned(spark)
         self.root = storage.qualified(spark, str(root))
         self.enforce_keys = enforce_keys
         self._in_transaction = False
@@ -50,7 +50,7 @@ class Warehouse:
             self._folders, self._progress = manifest["folders"], manifest["progress"]
         else:
             tables = [name for name in storage.child_names(spark, self.root) if name.endswith(".parquet")]
-            self._folders = {name.removesuffix(".parquet"): [f"{self.root}/{name}"] for name in tables}
+            self._folders = {name.removesuffix(".parquet"): [name] for name in tables}
             self._progress = {}
 
     def has(self, name: str) -> bool:
@@ -61,7 +61,7 @@ class Warehouse:
         """Where the table or export is stored now. Only appending makes that more than one folder."""
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name}")
-        return self._folders[name]
+        return [folder if ":" in folder else f"{self.root}/{folder}" for folder in self._folders[name]]
 
     def read(self, name: str) -> DataFrame:
         """Scan a table, with its declared schema if it has one."""
@@ -88,15 +88,18 @@ class Warehouse:
         try:
             yield
             if (self._folders, self._progress) != before:
-                manifest = json.dumps({"folders": self._folders, "progress": self._progress}, indent=1)
-                storage.create_text(self.spark, self._manifest_path(self._version + 1), manifest)
-                self._version += 1
+                self._publish()
         except BaseException:
             self._folders, self._progress = before
             raise
         finally:
             self._in_transaction = False
 
+    def together(self, *changes: Callable[[], object]) -> None:
+        """Make independent changes side by side, in one transaction."""
+        with self.transaction():
+            concurrently(self.spark, changes)
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored."""
         with self.transaction():
@@ -105,8 +108,7 @@ class Warehouse:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables together, writing them side by side."""
-        with self.transaction():
-            concurrently(self.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
+        self.together(*[partial(self.write, name, rows) for name, rows in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table without rewriting those that it has."""
@@ -138,11 +140,18 @@ class Warehouse:
 
     def superseded_folders(self) -> list[str]:
         """Earlier versions and abandoned writes, for a retention job to remove while no load is running."""
-        current = {folder for folders in self._folders.values() for folder in folders}
+        current = {folder for name in self._folders for folder in self.folders(name)}
         tables = [f"{self.root}/{name}" for name in self._folders]
         written = {f"{table}/{child}" for table in tables for child in storage.child_names(self.spark, table)}
         return sorted(written - current)
 
+    def _publish(self) -> None:
+        """Own folders are named relative to the root, so that a warehouse can be moved or restored elsewhere."""
+        folders = {name: [path.removeprefix(f"{self.root}/") for path in paths] for name, paths in self._folders.items()}
+        manifest = json.dumps({"folders": folders, "progress": self._progress}, indent=1)
+        storage.create_text(self.spark, self._manifest_path(self._version + 1), manifest)
+        self._version += 1
+
     def _store(self, name: str, rows: DataFrame) -> str:
         folder = self._new_folder(name)
         (conform_to_schema(rows, SCHEMAS[name]) if name in SCHEMAS else rows).write.parquet(folder)

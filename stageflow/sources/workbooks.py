@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 from stageflow.functions.dates import utc_timestamp
 from stageflow.functions.object_names import EXTENSION
 from stageflow.functions.text import normalize_header
-from stageflow.schemas import BIGINT, INT, REQUIRED_COLUMNS, TEXT, TICKET_COLUMNS, TIMESTAMP, schema_of
+from stageflow.schemas import ABSENT_COLUMNS, BIGINT, INT, REQUIRED_COLUMNS, TEXT, TICKET_COLUMNS, TIMESTAMP, schema_of
 from stageflow.sources import xlsx
 from stageflow.sources.storage import qualified
 
@@ -87,7 +87,11 @@ def decode_workbooks(workbooks: DataFrame, tab: int = TICKET_TAB) -> DataFrame:
         for some in batched(blocks, BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    files = workbooks.select("source_file", "modified_at", "content").repartition("source_file")
+    files = workbooks.select("source_file", "modified_at", "content")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # Decoding costs far more than scanning, so input too small to be split is worth a shuffle.
+        files = files.repartition(cores, "source_file")
     return files.mapInArrow(decode, BLOCK_SCHEMA).withColumn("names", F.transform("headers", normalize_header))
 
 
@@ -135,7 +139,7 @@ def _with_verdict(blocks: DataFrame) -> DataFrame:
     )
     return (
         blocks.withColumn("_given", F.sort_array(F.array_compact("names")))
-        .withColumns({"_fault": first_fault, "absent": F.array_except(known, given)})
+        .withColumns({"_fault": first_fault, ABSENT_COLUMNS: F.array_except(known, given)})
         .withColumns({"verdict": F.coalesce("fault", "_fault.verdict", F.lit(OK)), "offending": F.col("_fault.names")})
         .drop("_given", "_fault")
     )
@@ -145,7 +149,7 @@ def file_verdicts(blocks: DataFrame) -> DataFrame:
     """One row per file: whether it may be loaded, why not, and how many columns and rows it has."""
     return (
         _with_verdict(blocks)
-        .groupBy("source_file", "verdict", "offending", F.array_size("absent").alias("absent_columns"))
+        .groupBy("source_file", "verdict", "offending", F.array_size(ABSENT_COLUMNS).alias("absent_columns"))
         .agg(F.sum(F.array_size(F.filter("rows", _is_data_row))).alias("data_rows"))
     )
 
@@ -166,8 +170,8 @@ def sheet_rows(blocks: DataFrame) -> DataFrame:
         _with_verdict(blocks)
         .where(F.col("verdict") == OK)
         .withColumn("positions", positions)
-        .select("source_file", "modified_at", "absent", "positions", F.inline(F.filter("rows", _is_data_row)))
+        .select("source_file", "modified_at", ABSENT_COLUMNS, "positions", F.inline(F.filter("rows", _is_data_row)))
         .withColumn("cells", F.transform("cells", lambda cell: F.when(_has_value(cell), cell)))
     )
     columns = [f"get(cells, positions[{at}]) AS {name}" for at, name in enumerate(TICKET_COLUMNS)]
-    return rows.selectExpr("source_file", "sheet_row", "modified_at AS exported_at", *columns, "absent")
+    return rows.selectExpr("source_file", "sheet_row", "modified_at AS exported_at", *columns, ABSENT_COLUMNS)

@@ -49,8 +49,9 @@ def count_confirmations(completions: DataFrame, uploads: DataFrame) -> DataFrame
     return lookup(completions, counts, ["vendor_name", "exported_at"], spread_by="ticket_id").fillna(0, ["confirmations"])
 
 
-def _match_arrivals(warehouse: Warehouse, arrived: DataFrame) -> None:
+def _match_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Count again for just the vendors that got a completion or a file in this batch."""
+    arrived = materialize(batch, warehouse.spark)
     is_upload = F.col("ticket_id").isNull()
     warehouse.append(SUCCESSFUL_UPLOADS, arrived.where(is_upload).select("vendor_name", "updated"))
     uncounted = {"confirmations": F.lit(0).cast("bigint"), "last_confirmed_at": F.lit(None).cast("timestamp_ntz")}

@@ -30,8 +30,9 @@ def upload_attempts(listing: DataFrame) -> DataFrame:
     return versions.select("updated", file_vendor(F.col("name")).alias("filename"), folder_status(F.col("name")).alias("status"))
 
 
-def _track_objects(warehouse: Warehouse, arrived: DataFrame) -> None:
+def _track_objects(warehouse: Warehouse, batch: DataFrame) -> None:
     """Settle again just the file versions that new objects belong to, from all objects seen for them."""
+    arrived = materialize(batch, warehouse.spark)
     touched = arrived.select("file_id").distinct()
     earlier = lookup(warehouse.read_or_empty(SEEN_OBJECTS, arrived), touched, "file_id", spread_by="name", how="inner")
     settled = materialize(settle_versions(arrived.unionByName(earlier)).drop("contested"))
@@ -50,7 +51,8 @@ def stream_file_tracker(
     return warehouse.read(LIVE_TRACKER)
 
 
-def _store_hours(warehouse: Warehouse, hours: DataFrame) -> None:
+def _store_hours(warehouse: Warehouse, batch: DataFrame) -> None:
+    hours = materialize(batch, warehouse.spark)
     warehouse.write(HOURLY_UPLOADS, replace_keys(warehouse.read_or_empty(HOURLY_UPLOADS, hours), hours, ["hour_start"]))
 
 
@@ -103,8 +105,9 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
     )
 
 
-def _extend_bursts(warehouse: Warehouse, attempts: DataFrame) -> None:
+def _extend_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
     """Merge new attempts, as bursts of one, with their vendors' stored bursts. Old attempts are not needed."""
+    attempts = materialize(batch, warehouse.spark)
     arrived = attempts.select(
         "filename",
         F.col("updated").alias("first_at"),

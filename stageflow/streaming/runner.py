@@ -7,7 +7,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stageflow.schemas import SCHEMAS
-from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse
 
 # No stream drops late rows, so state is never evicted and has to live on disk rather than on the heap.
@@ -59,7 +58,7 @@ def drain(
             batch.write.format("noop").mode("append").save()
             return
         with warehouse.transaction():
-            apply_batch(warehouse, materialize(batch, warehouse.spark))
+            apply_batch(warehouse, batch)
             warehouse.record(progress, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(availableNow=True)

@@ -1,10 +1,13 @@
 """Streams over sheet exports and workbooks."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.statuses import is_completed, is_lost, route
 from stageflow.functions.text import empty_to_null
+from stageflow.operators.cleaning import accepted_rows, clean_rows, type_and_fill
 from stageflow.operators.dedupe import keep_last
 from stageflow.operators.tickets import PROGRESS_COLUMNS, clean_ticket_keys, is_real_change, ticket_versions
 from stageflow.plans.intake import quarantine, sheet_intake, workbook_intake
@@ -50,10 +53,13 @@ def apply_exports(table: str, stored: DataFrame, versions: DataFrame) -> DataFra
 
 
 def _sync_exports(warehouse: Warehouse, sheet: DataFrame) -> None:
-    cleaned, set_aside = sheet_intake(sheet)
-    versions = materialize(ticket_versions(cleaned))
-    quarantine(warehouse, set_aside)
-    warehouse.write_all({name: apply_exports(name, warehouse.read(name), versions) for name in TICKET_TABLES})
+    versions = materialize(type_and_fill(ticket_versions(accepted_rows(sheet))), warehouse.spark)
+
+    def merge(name: str) -> None:
+        warehouse.write(name, apply_exports(name, warehouse.read(name), versions))
+
+    merges = [partial(merge, name) for name in TICKET_TABLES]
+    warehouse.together(*merges, partial(quarantine, warehouse, sheet_intake(sheet).set_aside))
 
 
 def stream_ticket_sync(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -73,9 +79,9 @@ def _keep_newest(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame
 
 
 def _take_in_workbooks(warehouse: Warehouse, workbooks: DataFrame) -> None:
-    cleaned, set_aside = workbook_intake(workbooks)
+    sheet, set_aside = workbook_intake(workbooks)
     quarantine(warehouse, set_aside)
-    _keep_newest(warehouse, NEWEST_WORKBOOK_ROWS, clean_ticket_keys(cleaned))
+    _keep_newest(warehouse, NEWEST_WORKBOOK_ROWS, clean_ticket_keys(clean_rows(sheet)))
 
 
 def stream_workbook_intake(
