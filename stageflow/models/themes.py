@@ -57,6 +57,7 @@ def remark_clauses(tickets: DataFrame) -> DataFrame:
         .select("ticket_id", "status", remarks)
         .select("ticket_id", "status", "step", F.explode(F.array_distinct(clauses)).alias("clause"))
         .where(F.col("clause") != "")
+        .distinct()
     )
 
 

@@ -126,14 +126,15 @@ def schema_of(**columns: DataType) -> StructType:
 
 
 TICKET_SCHEMA = schema_of(**TICKET_TYPES)
+STORED_TICKET_SCHEMA = schema_of(**{"ticket_id": TEXT} | TICKET_TYPES, insert_date=TIMESTAMP)
 
 SCHEMAS = {
     SHEET: schema_of(source_file=TEXT, sheet_row=BIGINT, exported_at=TIMESTAMP, **dict.fromkeys(TICKET_COLUMNS, TEXT)),
     WORKBOOKS: schema_of(source_file=TEXT, modified_at=TIMESTAMP, content=BinaryType()),
     OBJECTS: schema_of(name=TEXT, time_created=TIMESTAMP, updated=TIMESTAMP, listed_at=TIMESTAMP),
     ROSTER: schema_of(line_no=BIGINT, associate_name=TEXT, team_name=TEXT, team_lead=TEXT),
-    WORK_COMPLETED: schema_of(**TICKET_TYPES, insert_date=TIMESTAMP),
-    WORK_IN_PROGRESS: schema_of(**TICKET_TYPES, insert_date=TIMESTAMP),
+    WORK_COMPLETED: STORED_TICKET_SCHEMA,
+    WORK_IN_PROGRESS: STORED_TICKET_SCHEMA,
     TRACKER: schema_of(
         file_id=TEXT,
         filename=TEXT,
