@@ -96,7 +96,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return parent.select(F.col(column).cast("string").alias("orphan_value"))
 
     known = {
-        rule: known_values(table, column) for rules in FOREIGN_KEYS.values() for rule, (_, table, column) in rules.items()
+        rule: known_values(table, column)
+        for rules in FOREIGN_KEYS.values()
+        for rule, (_, table, column) in rules.items()
     }
     return (
         union_labelled({table: used_values(table) for table in FOREIGN_KEYS}, "table_name")

@@ -51,7 +51,8 @@ def sheet_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = (
         sheet.select("exported_at")
         .distinct()
-        .withColumns({"export_before": F.lag("exported_at").over(in_order), "export_after": F.lead("exported_at").over(in_order)})
+        .withColumn("export_before", F.lag("exported_at").over(in_order))
+        .withColumn("export_after", F.lead("exported_at").over(in_order))
     )
     cells = F.struct("exported_at", *[empty_to_null(F.col(name)).alias(name) for name in TICKET_DETAILS])
     timeline = Window.partitionBy("ticket_id").orderBy("exported_at")
@@ -68,9 +69,10 @@ def sheet_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     is_new = ~F.col("last_seen").eqNullSafe(F.col("export_before"))
+    is_edited = F.col("last_seen").isNotNull() & (F.col("edits") != "")
     arrival = {
         "exported_at": F.col("exported_at"),
-        "change_type": F.when(is_new, "added").when(F.col("edits") != "", F.when(F.col("last_seen").isNotNull(), "changed")),
+        "change_type": F.when(is_new, "added").when(is_edited, "changed"),
         "changed_columns": F.when(~is_new, F.col("edits")),
     }
     departure = {

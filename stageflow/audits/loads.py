@@ -42,9 +42,9 @@ def load_counts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT
         sheet.select(has_bad_count(sheet).alias("bad"), strip_white_space(F.col("ticket_id")).alias("key"))
         .agg(F.count("*").alias("read"), F.count_if("bad").alias("quarantined"), F.count_if(keyed).alias("keyed"))
         .withColumn("submitted", batch.agg(F.count("*")).scalar())
-        .selectExpr(
-            "read", "quarantined", "read - quarantined - keyed AS blank_key", "keyed - submitted AS superseded", "submitted"
-        )
+        .withColumn("blank_key", F.col("read") - F.col("quarantined") - F.col("keyed"))
+        .withColumn("superseded", F.col("keyed") - F.col("submitted"))
+        .drop("keyed")
     )
     routes = route_by_status(batch)
     proposals = {name: ticket_upserts(source.read(name), rows, run_time) for name, rows in routes.items()}
@@ -82,7 +82,7 @@ def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def objects_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Workbooks that incremental loading skips for good, because the mark had passed them when they were first listed."""
+    """Workbooks that incremental loading skips for good, because they were first listed behind the mark."""
     source = Warehouse(spark, data_dir)
     stored_mark = timestamp_literal(read_marks(source, TRACKER)[TRACKER])
     listed = workbook_objects(source.read(OBJECTS)).withColumnRenamed("listed_at", "first_listed_at")
@@ -90,7 +90,7 @@ def objects_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     marks = (
         listed.groupBy("first_listed_at")
         .agg(F.max("updated").alias("newest"))
-        .select("first_listed_at", F.greatest(F.max("newest").over(earlier_listings), stored_mark).alias("mark_in_force"))
+        .withColumn("mark_in_force", F.greatest(F.max("newest").over(earlier_listings), stored_mark))
     )
     versions = listed.groupBy("name", "updated").agg(
         F.min("first_listed_at").alias("first_listed_at"), F.min("time_created").alias("time_created")

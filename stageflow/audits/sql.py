@@ -53,7 +53,8 @@ CHECK_FOREIGN_KEYS = f"""
 WITH facts AS (SELECT * FROM fact_catalog_activity)
 SELECT rule, orphan_value, count(*) AS row_count FROM (
     SELECT 'fact_client' AS rule, client_id::VARCHAR AS orphan_value FROM facts ANTI JOIN dim_clients USING (client_id)
-    UNION ALL SELECT 'fact_associate', associate_id::VARCHAR FROM facts ANTI JOIN dim_catalog_associates USING (associate_id)
+    UNION ALL SELECT 'fact_associate', associate_id::VARCHAR FROM facts
+        ANTI JOIN dim_catalog_associates USING (associate_id)
     UNION ALL SELECT 'fact_stage', stage_order::VARCHAR FROM facts WHERE stage_order NOT BETWEEN 1 AND 4
     UNION ALL SELECT 'fact_status', ticstatus_id::VARCHAR FROM facts WHERE ticstatus_id NOT BETWEEN 1 AND 10
     UNION ALL SELECT 'fact_closed_date', closed_date::VARCHAR FROM facts WHERE closed_date NOT {IN_CALENDAR}
@@ -80,7 +81,9 @@ FROM (
 GROUP BY exported_at, column_name
 """
 
-_EDITED_COLUMNS = ", ".join(f"if(ifnull(a.{name}, '') <> ifnull(b.{name}, ''), '{name}', NULL)" for name in TICKET_DETAILS)
+_EDITED_COLUMNS = ", ".join(
+    f"if(ifnull(a.{name}, '') <> ifnull(b.{name}, ''), '{name}', NULL)" for name in TICKET_DETAILS
+)
 
 SHEET_EXPORT_DIFF = f"""
 WITH versions AS ({TICKET_VERSIONS}), steps AS (

@@ -98,7 +98,8 @@ def milestone_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     source = Warehouse(spark, data_dir)
     days = F.array_compact(F.array(*MILESTONES))
     milestones = [
-        F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("name"), F.col(name).alias("day"))) for name in MILESTONES
+        F.when(F.col(name).isNotNull(), F.struct(F.lit(name).alias("name"), F.col(name).alias("day")))
+        for name in MILESTONES
     ]
     return (
         union_labelled({name: source.read(name) for name in TICKET_TABLES}, "table_name")

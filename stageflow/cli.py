@@ -33,12 +33,12 @@ def command_line() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="a warehouse, or a folder of <table>.parquet files")
-        command.add_argument("--output", help="write the whole result to this new Parquet folder instead of previewing it")
+        command.add_argument("--output", help="a new Parquet folder for the whole result, in place of a preview")
         for option in inspect.signature(job).parameters.values():
             if option.default is not option.empty and option.annotation in OPTION_TYPES:
                 default = datetime.now(UTC) if option.name == "run_time" else option.default
-                flag = f"--{option.name.replace('_', '-')}"
-                command.add_argument(flag, type=OPTION_TYPES[option.annotation], default=default, help="default: %(default)s")
+                flag, parse = f"--{option.name.replace('_', '-')}", OPTION_TYPES[option.annotation]
+                command.add_argument(flag, type=parse, default=default, help="default: %(default)s")
     return parser
 
 

@@ -8,7 +8,7 @@ WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
-NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]"
+ALPHANUMERIC, NOT_ALPHANUMERIC = r"[\p{L}\p{N}]", r"[^\p{L}\p{N}]"
 
 
 def strip_white_space(text: Column) -> Column:
@@ -31,7 +31,7 @@ def title_case(text: Column) -> Column:
 
     Spark's ``initcap`` starts a word only after a space.
     """
-    runs = F.split(F.lower(text), f"(?<={NOT_ALPHANUMERIC})")
+    runs = F.regexp_extract_all(F.lower(text), F.lit(f"{ALPHANUMERIC}+|{NOT_ALPHANUMERIC}+"), 0)
     capitalized = F.transform(runs, lambda run: F.concat(F.upper(F.left(run, F.lit(1))), F.substr(run, F.lit(2))))
     return F.array_join(capitalized, "")
 

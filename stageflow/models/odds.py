@@ -51,9 +51,11 @@ def outcome_odds(transitions: DataFrame, steps: int, in_memory_up_to: int = IN_M
     status, outcomes = F.col("ticket_status"), ODDS_SCHEMA.names[1:]
     at_start = [is_completed(status).cast("double"), is_lost(status).cast("double")]
     odds = transitions.select(status, *at_start).distinct().toDF(*ODDS_SCHEMA.names)
+    weighted_means = [F.sum(F.col("chance") * F.col(name)).alias(name) for name in outcomes]
     for _ in range(steps):
-        ahead = lookup(transitions, odds.withColumnRenamed("ticket_status", "next_status"), "next_status", spread_by="ticket_status")
-        odds = materialize(ahead.groupBy(status).agg(*[F.sum(F.col("chance") * F.col(name)).alias(name) for name in outcomes]))
+        successors = odds.withColumnRenamed("ticket_status", "next_status")
+        ahead = lookup(transitions, successors, "next_status", spread_by="ticket_status")
+        odds = materialize(ahead.groupBy(status).agg(*weighted_means))
     return odds
 
 
@@ -71,4 +73,5 @@ def _step_in_memory(edges: list[tuple[str, str, float]], steps: int) -> list[tup
 def status_completion_odds(spark: SparkSession, data_dir: str, steps: int = HORIZON) -> DataFrame:
     """For every status, the chances that a ticket in it is completed, or lost, some exports later."""
     transitions = materialize(status_transitions(read_table(spark, data_dir, SHEET)))
-    return transitions.select("ticket_status", "moves").distinct().join(outcome_odds(transitions, steps), "ticket_status")
+    statuses = transitions.select("ticket_status", "moves").distinct()
+    return statuses.join(outcome_odds(transitions, steps), "ticket_status")

@@ -14,6 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stageflow.functions.measures import total
 from stageflow.functions.statuses import is_completed, is_lost
 from stageflow.functions.text import loose_spelling
 from stageflow.operators.tickets import current_tickets
@@ -47,9 +48,8 @@ def _with_features(rows: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
 
 def _training_set(rows: DataFrame, traits: Mapping[str, Column], label: Column, *split_by: str) -> DataFrame:
     """One row per combination of the traits and the ``split_by`` columns, with its mean ``label`` and ``weight``."""
-    merged = rows.groupBy(*[value.alias(name) for name, value in traits.items()], F.struct(*split_by).alias("split")).agg(
-        F.avg(label).alias("label"), F.count("*").alias("weight")
-    )
+    keys = [*[value.alias(name) for name, value in traits.items()], F.struct(*split_by).alias("split")]
+    merged = rows.groupBy(*keys).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
     return _with_features(materialize(merged.drop("split")), {name: F.col(name) for name in traits})
 
 
@@ -92,10 +92,11 @@ def predict_ticket_outcome(spark: SparkSession, data_dir: str, learn_before: dat
     status, label = F.col("ticket_status"), F.col("label")
     outcome = F.when(is_completed(status), 1).when(is_lost(status), 0)
     tickets = current_tickets(*read_tables(spark, data_dir, *TICKET_TABLES)).withColumn("label", outcome)
-    traits = {name: loose_spelling(F.col(name)) for name in INTAKE_COLUMNS} | {"has_site": F.col("website").contains(".")}
+    traits = {name: loose_spelling(F.col(name)) for name in INTAKE_COLUMNS}
+    traits["has_site"] = F.col("website").contains(".")
     is_past = (label.isNotNull() & (F.col("lead_generation_dt") < learn_before)).eqNullSafe(True)
     training, wanted = _training_set(tickets.where(is_past), traits, label, "label"), tickets.where(~is_past)
-    lost, completed = training.agg(*[F.zeroifnull(F.sum(F.when(label == value, F.col("weight")))) for value in (0, 1)]).first()
+    lost, completed = training.agg(total("weight", where=label == 0), total("weight", where=label == 1)).first()
     score = F.lit((completed + 1) / (completed + lost + 2))
     if lost and completed:
         model = LogisticRegression(regParam=PRIOR_ROWS / (completed + lost), **SOLVER).fit(training)

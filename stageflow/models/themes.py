@@ -48,9 +48,8 @@ MIN_TICKETS, MIN_SHARE = 3, 0.005
 def remark_clauses(tickets: DataFrame) -> DataFrame:
     """The distinct clauses, in lower case and without punctuation, of every remark on a held or rejected ticket."""
     remarks = stack({"step": step, "remark": F.col(column)} for column, step in REMARK_STEPS.items())
-    clauses = F.transform(
-        F.split(F.lower("remark"), CLAUSE_BREAK), lambda text: F.array_join(F.regexp_extract_all(text, F.lit(WORD), 0), " ")
-    )
+    pieces = F.split(F.lower("remark"), CLAUSE_BREAK)
+    clauses = F.transform(pieces, lambda piece: F.array_join(F.regexp_extract_all(piece, F.lit(WORD), 0), " "))
     return (
         tickets.withColumn("status", loose_spelling(F.col("ticket_status")))
         .where(F.col("status").isin(HELD, REJECTED))
@@ -71,12 +70,14 @@ def _phrases(words: Column) -> Column:
     def is_phrase(run: Column) -> Column:
         return ~F.element_at(run, 1).isin(*FILLER_WORDS) & ~F.element_at(run, -1).isin(*FILLER_WORDS)
 
-    return F.transform(F.filter(F.flatten(F.transform(words, runs_from)), is_phrase), lambda run: F.array_join(run, " "))
+    runs = F.flatten(F.transform(words, runs_from))
+    return F.transform(F.filter(runs, is_phrase), lambda run: F.array_join(run, " "))
 
 
 def assign_themes(clauses: DataFrame, min_tickets: float) -> DataFrame:
     """Add each clause's ``theme``: its longest phrase that enough tickets use, the commoner of equally long ones."""
-    phrases = clauses.withColumn("words", F.split("clause", " ")).withColumn("phrase", F.explode_outer(_phrases(F.col("words"))))
+    worded = clauses.withColumn("words", F.split("clause", " "))
+    phrases = worded.withColumn("phrase", F.explode_outer(_phrases(F.col("words"))))
     recurring = (
         phrases.groupBy("phrase")
         .agg(F.count_distinct("ticket_id").alias("tickets"))
@@ -100,7 +101,8 @@ def remark_themes(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     themed = assign_themes(clauses, max(MIN_TICKETS, MIN_SHARE * remarked))
     stored = open_target(spark, data_dir, warehouse_dir).write(THEMED_CLAUSES, themed)
     per_ticket = stored.groupBy("theme", "ticket_id", "status").agg(
-        F.mode("step", deterministic=True).alias("step"), F.min(F.struct(F.length("clause"), "clause")).alias("shortest")
+        F.mode("step", deterministic=True).alias("step"),
+        F.min(F.struct(F.length("clause"), "clause")).alias("shortest"),
     )
     return per_ticket.groupBy("theme").agg(
         F.count("*").alias("tickets"),

@@ -35,7 +35,8 @@ def vendor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     therefore far smaller than the ticket tables.
     """
     tickets = current_tickets(*read_tables(spark, data_dir, *TICKET_TABLES))
-    details = materialize(tickets.select("ticket_id", "vendor_name", F.explode_outer(contact_details()).alias("detail")))
+    detail = F.explode_outer(contact_details()).alias("detail")
+    details = materialize(tickets.select("ticket_id", "vendor_name", detail))
     shared = (
         details.groupBy("detail")
         .agg(F.min("ticket_id").alias("anchor"), F.count("*").alias("tickets"))
@@ -62,12 +63,13 @@ def match_misspelt_files(spark: SparkSession, data_dir: str) -> DataFrame:
     completed, in_progress, tracker = read_tables(spark, data_dir, *TICKET_TABLES, TRACKER)
     names = completed.unionByName(in_progress).select("vendor_name").dropna().distinct()
     vendors = materialize(names.withColumn("right_text", F.lower(F.trim("vendor_name"))))
-    unmatched = (
+    unmatched = materialize(
         tracker.where(F.col("filename").isNotNull())
         .groupBy("filename")
         .agg(F.count("*").alias("files"))
         .join(vendors, F.col("filename") == F.col("vendor_name"), "left_anti")
         .withColumn("left_text", F.lower(F.trim("filename")))
     )
-    pairs = near_pairs(unmatched.selectExpr("left_text AS text").distinct(), vendors.selectExpr("right_text AS text").distinct())
-    return pairs.join(unmatched, "left_text").join(vendors, "right_text").select("filename", "vendor_name", "distance", "files")
+    pairs = near_pairs(unmatched.selectExpr("left_text AS text"), vendors.selectExpr("right_text AS text"))
+    as_stored = pairs.join(unmatched, "left_text").join(vendors, "right_text")
+    return as_stored.select("filename", "vendor_name", "distance", "files")

@@ -36,7 +36,8 @@ def parse_dates(sheet: DataFrame) -> DataFrame:
 def backfill_milestones(sheet: DataFrame) -> DataFrame:
     """Give a missing milestone the date of the next one that its row has, since it was reached by then."""
     chain = _present(sheet, MILESTONES)
-    return sheet.withColumns({name: F.coalesce(*chain[at:]) for at, name in enumerate(chain) if name != NEVER_BACKFILLED})
+    filled = {name: F.coalesce(*chain[at:]) for at, name in enumerate(chain) if name != NEVER_BACKFILLED}
+    return sheet.withColumns(filled)
 
 
 def fill_statuses(sheet: DataFrame) -> DataFrame:

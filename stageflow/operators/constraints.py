@@ -27,10 +27,9 @@ def require_columns(rows: DataFrame, allowed: Collection[str], required: Collect
 def conform_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Match columns to a schema by name and cast them. Absent ones become null; unknown ones are an error."""
     require_columns(rows, schema.names)
-    values = {name: f"`{name}`" for name in rows.columns}
-    return rows.selectExpr(
-        *[f"CAST({values.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) `{field.name}`" for field in schema]
-    )
+    values = dict.fromkeys(schema.names, "NULL") | {name: f"`{name}`" for name in rows.columns}
+    casts = [f"CAST({values[field.name]} AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]
+    return rows.selectExpr(*casts)
 
 
 def require_unique_key(rows: DataFrame, key: str, table: str) -> None:

@@ -11,9 +11,10 @@ from stageflow.functions.statuses import associate_key, decode, is_successful_fi
 from stageflow.functions.text import title_case
 from stageflow.operators.dimensions import associates_with_teams, by_name
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import apply_upserts, propose_upserts
+from stageflow.operators.merge import apply_upserts, propose_upserts, rows_touched
 from stageflow.operators.surrogate_keys import assign_surrogate_keys, highest_id
 from stageflow.schemas import KPI, SCHEMAS, TICKET_TABLES
+from stageflow.sources.storage import materialize
 from stageflow.workflow import COMPLETED_ID, STAGES, TICKET_STATUSES
 
 FACT_KEY = ("ticket_id", "stage_order")
@@ -89,7 +90,8 @@ def collapse_loads(tickets: DataFrame) -> DataFrame:
     """
     loads = Window.partitionBy("ticket_id").orderBy(F.array_position(F.lit(list(TICKET_TABLES)), F.col("source_table")))
     return (
-        tickets.withColumns({"vendor_name": F.first("vendor_name").over(loads), "_next": F.lead("ticket_id").over(loads)})
+        tickets.withColumn("vendor_name", F.first("vendor_name").over(loads))
+        .withColumn("_next", F.lead("ticket_id").over(loads))
         .where(F.col("_next").isNull())
         .drop("_next")
     )
@@ -113,8 +115,9 @@ def upsert_facts(
 ) -> DataFrame:
     """The facts after loading tickets. A known fact is always overwritten, but keeps its id and its vendor."""
     batch = new_facts(tickets, clients, associates, run_time, highest_id("fact_id", facts))
-    known = facts.join(tickets.select("ticket_id"), "ticket_id", "left_semi")
-    return apply_upserts(facts, propose_upserts(known, batch, FACT_KEY, insert_only=["fact_id", "vendor_name"]), "fact_id")
+    known = rows_touched(facts, materialize(tickets.select("ticket_id")), "ticket_id")
+    proposals = propose_upserts(known, batch, FACT_KEY, insert_only=["fact_id", "vendor_name"])
+    return apply_upserts(facts, proposals, "fact_id")
 
 
 def complete_uploaded_vendors(facts: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
@@ -122,10 +125,9 @@ def complete_uploaded_vendors(facts: DataFrame, tracker: DataFrame, vendors_from
 
     ``vendors_from`` is a cheaper frame than ``facts`` in which to look for the very large vendors.
     """
-    uploaded = tracker.where(is_successful_file()).select(F.col("filename").alias("vendor_name")).distinct()
-    flagged = lookup(
-        facts, uploaded.withColumn("_uploaded", F.lit(True)), "vendor_name", spread_by="ticket_id", keys_from=vendors_from
-    )
+    successes = tracker.where(is_successful_file())
+    uploaded = successes.select(F.col("filename").alias("vendor_name"), F.lit(True).alias("_uploaded")).distinct()
+    flagged = lookup(facts, uploaded, "vendor_name", spread_by="ticket_id", keys_from=vendors_from)
     status = F.col("ticstatus_id")
     completed = F.when(F.col("_uploaded") & status.isNotNull(), COMPLETED_ID).otherwise(status)
     return flagged.withColumn("ticstatus_id", completed).select(*facts.columns)

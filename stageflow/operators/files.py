@@ -9,7 +9,8 @@ from stageflow.functions.dates import timestamp_literal
 from stageflow.functions.object_names import file_people, file_vendor, file_version_id, folder_status, is_workbook
 from stageflow.functions.rows import RowVersion, any_of, differs
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import propose_upserts
+from stageflow.operators.merge import propose_upserts, rows_touched
+from stageflow.sources.storage import materialize
 
 # What tells objects apart, in the order in which those of one file version take effect.
 OBJECT_ORDER = ("name", "updated", "time_created")
@@ -76,5 +77,6 @@ def _replaces_stored_file(old: RowVersion, new: RowVersion) -> Column:
 
 def file_upserts(tracker: DataFrame, objects: DataFrame, run_time: datetime) -> DataFrame:
     """Propose the objects' file versions to the tracker. A known version keeps its ``insert_date``."""
-    versions = settle_versions(objects).withColumn("insert_date", timestamp_literal(run_time))
-    return propose_upserts(tracker, versions, ["file_id"], _replaces_stored_file, insert_only=["insert_date"])
+    versions = materialize(settle_versions(objects)).withColumn("insert_date", timestamp_literal(run_time))
+    known = rows_touched(tracker, versions, "file_id")
+    return propose_upserts(known, versions, ["file_id"], _replaces_stored_file, insert_only=["insert_date"])

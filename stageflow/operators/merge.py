@@ -19,6 +19,14 @@ INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 ChangeTest = Callable[[RowVersion, RowVersion], Column]
 
 
+def rows_touched(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose key a batch has, which are all that proposing needs.
+
+    Spark broadcasts the keys of a written batch if they are few, and the other rows are then dropped at the scan.
+    """
+    return stored.join(batch.select(key), key, "left_semi").select(*stored.columns)
+
+
 def propose_upserts(
     stored: DataFrame,
     batch: DataFrame,

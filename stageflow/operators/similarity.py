@@ -20,7 +20,7 @@ CROWDED_ABOVE = 1_000
 
 
 def near_pairs(left: DataFrame, right: DataFrame, crowded_above: int = CROWDED_ABOVE) -> DataFrame:
-    """For two frames of distinct ``text``, each near pair as ``left_text``, ``right_text`` and ``distance``.
+    """For two frames with a ``text``, each distinct near pair as ``left_text``, ``right_text`` and ``distance``.
 
     The left side gets several times more signatures, so it should be the smaller one.
     """
@@ -28,10 +28,17 @@ def near_pairs(left: DataFrame, right: DataFrame, crowded_above: int = CROWDED_A
     crowded = materialize(index.groupBy("signature").count().where(F.col("count") > crowded_above))
     if crowded.isEmpty():
         return _verified_pairs(probes, index).distinct()
-    probes, index = (lookup(signed, crowded, "signature", spread_by="text") for signed in (probes, index))
+    sides = [lookup(signed, crowded, "signature", spread_by="text") for signed in (probes, index)]
     is_crowded = F.col("count").isNotNull()
-    sharper = [_deletion_signatures(signed.where(is_crowded).select("text").distinct()) for signed in (probes, index)]
-    return _verified_pairs(probes.where(~is_crowded), index.where(~is_crowded)).union(_verified_pairs(*sharper)).distinct()
+    by_segments = _verified_pairs(*[signed.where(~is_crowded) for signed in sides])
+    by_deletions = _verified_pairs(*[_deletion_signatures(signed.where(is_crowded)) for signed in sides])
+    return by_segments.union(by_deletions).distinct()
+
+
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """The number of partitions is fixed, because Spark would size them without knowing that each text multiplies."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.select("text").repartition(partitions, "text").distinct()
 
 
 def _segment_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
@@ -50,7 +57,8 @@ def _segment_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame
     middle = f"substr(text, {start_of('first + 1')} + shift + 1, {start_of('second')} - {start_of('first + 1')})"
     tail = f"right(text, size - {start_of('second + 1')})"
     return (
-        texts.selectExpr("text", f"inline(array({structs})) AS (first, second, shift, growth)")
+        _distinct_texts(texts)
+        .selectExpr("text", f"inline(array({structs})) AS (first, second, shift, growth)")
         .withColumn("size", F.length("text") - F.col("growth"))
         .where(F.col("size") >= 0)
         .selectExpr("text", f"xxhash64(size, first, second, {head}, {middle}, {tail}) AS signature")
@@ -60,7 +68,8 @@ def _segment_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame
 def _deletion_signatures(texts: DataFrame) -> DataFrame:
     """A signature for every way to delete up to two characters. A cut past the end deletes nothing."""
     return (
-        texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS cut")
+        _distinct_texts(texts)
+        .selectExpr("text", "explode(sequence(1, length(text) + 1)) AS cut")
         .selectExpr(
             "text",
             "overlay(text PLACING '' FROM cut FOR 1) AS shorter",

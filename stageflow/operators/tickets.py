@@ -12,7 +12,7 @@ from stageflow.functions.text import strip_white_space
 from stageflow.operators.cleaning import accepted_rows, type_and_fill
 from stageflow.operators.constraints import require_columns
 from stageflow.operators.dedupe import keep_last
-from stageflow.operators.merge import ChangeTest, propose_upserts
+from stageflow.operators.merge import ChangeTest, propose_upserts, rows_touched
 from stageflow.schemas import REQUIRED_COLUMNS, SHEET_ORDER, TICKET_COLUMNS, WORK_COMPLETED, WORK_IN_PROGRESS
 from stageflow.workflow import STAGES
 
@@ -63,7 +63,7 @@ def ticket_upserts(
     """
     require_columns(batch, TICKET_COLUMNS, REQUIRED_COLUMNS)
     stamped = batch.withColumn("insert_date", timestamp_literal(run_time))
-    return propose_upserts(stored, stamped, ["ticket_id"], update_if)
+    return propose_upserts(rows_touched(stored, batch, "ticket_id"), stamped, ["ticket_id"], update_if)
 
 
 def remove_completed(in_progress: DataFrame, completed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stageflow.operators.dimensions import with_client_name
 from stageflow.operators.facts import (
+    FACT_KEY,
     complete_uploaded_vendors,
     delta_rows,
     new_facts,
@@ -27,7 +28,8 @@ from stageflow.workflow import DEFAULT_RUN_TIME
 def changed_tickets(warehouse: Warehouse) -> DataFrame:
     """The rows of both ticket tables that are past their table's mark, labelled with their ``source_table``."""
     marks = read_marks(warehouse, *TICKET_TABLES)
-    return union_labelled({name: delta_rows(warehouse.read(name), mark) for name, mark in marks.items()}, "source_table")
+    changed = {name: delta_rows(warehouse.read(name), mark) for name, mark in marks.items()}
+    return union_labelled(changed, "source_table")
 
 
 def load_facts(warehouse: Warehouse, run_time: datetime) -> None:
@@ -68,9 +70,8 @@ def reconcile_with_files(spark: SparkSession, data_dir: str, warehouse_dir: str
     reconciled = materialize(reconcile_facts(stored, warehouse.read(TRACKER)))
     warehouse.write(FACTS, reconciled.drop("old_status_id"))
     changed = (~F.col("old_status_id").eqNullSafe(F.col("ticstatus_id"))).alias("changed")
-    return reconciled.select(
-        "fact_id", "ticket_id", "stage_order", "stage_status", "old_status_id", "ticstatus_id", changed, "last_updated_at"
-    )
+    statuses = ["stage_status", "old_status_id", "ticstatus_id"]
+    return reconciled.select("fact_id", *FACT_KEY, *statuses, changed, "last_updated_at")
 
 
 def rebuild_facts(

@@ -40,12 +40,11 @@ def workbook_intake(workbooks: DataFrame) -> Intake:
 
 def quarantine(warehouse: Warehouse, set_aside: dict[str, DataFrame]) -> None:
     """Add rejected rows or files to their quarantine tables. Rejecting one again does not list it twice."""
-    warehouse.write_all(
-        {
-            name: replace_keys(warehouse.read(name), rejected, QUARANTINE_KEYS[name]) if warehouse.has(name) else rejected
-            for name, rejected in set_aside.items()
-        }
-    )
+    tables = {
+        name: replace_keys(warehouse.read_or_empty(name, like=rejected), rejected, QUARANTINE_KEYS[name])
+        for name, rejected in set_aside.items()
+    }
+    warehouse.write_all(tables)
 
 
 def record_intake(warehouse: Warehouse, intake: Intake) -> DataFrame:

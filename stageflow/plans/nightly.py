@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.dates import as_utc, timestamp_literal
+from stageflow.operators.files import workbook_objects
 from stageflow.plans.dimensions import load_dimensions
 from stageflow.plans.facts import advance_ticket_marks, load_facts
 from stageflow.plans.files import advance_file_mark, new_objects, track_files
@@ -18,7 +19,9 @@ from stageflow.plans.kpi import refresh_kpi
 from stageflow.plans.setup import ALL_TABLES, LOADED_TABLES, initialize
 from stageflow.plans.tickets import load_tickets
 from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, WORKBOOKS
+from stageflow.sources.listing import list_objects
 from stageflow.sources.warehouse import Warehouse, open_target, read_tables
+from stageflow.sources.workbooks import read_workbook_folder
 from stageflow.workflow import DEFAULT_RUN_TIME
 
 log = logging.getLogger(__name__)
@@ -35,10 +38,21 @@ class RunInputs(NamedTuple):
     roster: DataFrame
 
 
-def read_inputs(spark: SparkSession, data_dir: str) -> RunInputs:
-    """The sheet rows, the bucket listing and the roster in a folder."""
-    sheet, listing, roster = read_tables(spark, data_dir, SHEET, OBJECTS, ROSTER)
-    return RunInputs(sheet_intake(sheet), listing, roster)
+def read_inputs(
+    spark: SparkSession, data_dir: str, workbook_dir: str | None = None, bucket: str | None = None, prefix: str = ""
+) -> RunInputs:
+    """The sheet rows, the bucket listing and the roster that ``data_dir`` holds as tables.
+
+    The ``.xlsx`` files under ``workbook_dir`` can take the place of the sheet rows, and a fresh listing of
+    ``bucket`` under ``prefix`` that of the stored listing.
+    """
+    tables = Warehouse(spark, data_dir)
+    if workbook_dir:
+        intake = workbook_intake(read_workbook_folder(spark, workbook_dir))
+    else:
+        intake = sheet_intake(tables.read(SHEET))
+    listing = list_objects(spark, bucket, prefix) if bucket else workbook_objects(tables.read(OBJECTS), prefix=prefix)
+    return RunInputs(intake, listing, tables.read(ROSTER))
 
 
 def run_nightly(
@@ -95,11 +109,13 @@ def replay(warehouse: Warehouse, sheet: DataFrame, listing: DataFrame, roster: D
     """
     replayed_through = datetime.fromisoformat(warehouse.progress(REPLAYED_THROUGH, datetime.min.isoformat()))
     times = sheet.select(F.col("exported_at").alias("at")).union(listing.select("listed_at"))
-    missed = sorted(row.at for row in times.where(F.col("at") > timestamp_literal(replayed_through)).distinct().collect())
+    pending = times.where(F.col("at") > timestamp_literal(replayed_through)).distinct()
+    missed = sorted(row.at for row in pending.collect())
     for run_time in missed:
         export = sheet.where(F.col("exported_at") == timestamp_literal(run_time))
         listed = listing.where(F.col("listed_at") == timestamp_literal(run_time))
-        run_nightly(warehouse, RunInputs(sheet_intake(export), listed, roster), run_time, deliver=run_time == missed[-1])
+        inputs = RunInputs(sheet_intake(export), listed, roster)
+        run_nightly(warehouse, inputs, run_time, deliver=run_time == missed[-1])
         warehouse.record(REPLAYED_THROUGH, run_time.isoformat())
     if not warehouse.has(KPI):
         warehouse.write(ROSTER, roster)
@@ -107,11 +123,20 @@ def replay(warehouse: Warehouse, sheet: DataFrame, listing: DataFrame, roster: D
 
 
 def run_etl(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workbook_dir: str | None = None,
+    bucket: str | None = None,
+    prefix: str = "",
 ) -> DataFrame:
-    """The nightly job: load all input in ``data_dir`` as one run, and show the refreshed KPI table."""
+    """The nightly job: load all input as one run, and show the refreshed KPI table.
+
+    The input is the tables in ``data_dir``, unless a folder of workbooks or a bucket to list is given.
+    """
     warehouse = open_target(spark, data_dir, warehouse_dir, *LOADED_TABLES, enforce_keys=True)
-    run_nightly(warehouse, read_inputs(spark, data_dir), run_time)
+    run_nightly(warehouse, read_inputs(spark, data_dir, workbook_dir, bucket, prefix), run_time)
     return warehouse.read(KPI)
 
 
@@ -120,7 +145,7 @@ def replay_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
     History matters, so the result need not equal that of loading everything as one run.
     """
-    warehouse = open_target(spark, data_dir, warehouse_dir, *LOADED_TABLES)
+    warehouse = open_target(spark, data_dir, warehouse_dir, *LOADED_TABLES, enforce_keys=True)
     replay(warehouse, *read_tables(spark, data_dir, SHEET, OBJECTS, ROSTER))
     return warehouse.read(KPI)
 
@@ -129,7 +154,7 @@ def first_load_from_workbooks(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Set up a new warehouse, do its first run from raw workbooks, and show its KPI table."""
-    warehouse = open_target(spark, data_dir, warehouse_dir)
+    warehouse = open_target(spark, data_dir, warehouse_dir, enforce_keys=True)
     workbooks, listing, roster = read_tables(spark, data_dir, WORKBOOKS, OBJECTS, ROSTER)
     run_nightly(warehouse, RunInputs(workbook_intake(workbooks), listing, roster), run_time)
     return warehouse.read(KPI)

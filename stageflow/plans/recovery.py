@@ -52,12 +52,12 @@ def resume_stopped_run(
 ) -> DataFrame:
     """Stop the nightly run at each risky step, restart it from storage alone, and show where each ticket ends up."""
     root = open_target(spark, data_dir, warehouse_dir, *LOADED_TABLES).root
-    inputs = read_inputs(spark, data_dir)
+    inputs, reopen = read_inputs(spark, data_dir), partial(Warehouse, spark, root, enforce_keys=True)
     for step in RISKY_STEPS:
         try:
-            run_nightly(Warehouse(spark, root), inputs, run_time, after_step=partial(stop_after, step))
+            run_nightly(reopen(), inputs, run_time, after_step=partial(stop_after, step))
         except RunStopped as failure:
             log.warning("%s; restarting it", failure)
-    warehouse = Warehouse(spark, root)
+    warehouse = reopen()
     run_nightly(warehouse, inputs, run_time)
     return ticket_whereabouts(warehouse)

@@ -25,6 +25,7 @@ from stageflow.schemas import (
     TICKET_TABLES,
     TRACKER,
 )
+from stageflow.sources.database import Database
 from stageflow.sources.literals import literal_table
 from stageflow.sources.warehouse import Warehouse, open_target, read_table, read_tables
 from stageflow.workflow import CALENDAR_END, CALENDAR_START, INITIAL_MARK, STAGES, TICKET_STATUSES
@@ -65,6 +66,15 @@ def initialize(warehouse: Warehouse, tables: tuple[str, ...] = ALL_TABLES) -> se
     return created
 
 
+def copy_from_database(warehouse: Warehouse, database: Database) -> None:
+    """Move a warehouse that was kept in a relational database into this one, with its ids and marks."""
+    split_by = PRIMARY_KEYS | dict.fromkeys(MARKED_SOURCES, "insert_date") | {MARKS: "last_loaded_at"}
+    tables = {name: database.read_table(warehouse.spark, name, split_by[name]) for name in LOADED_TABLES}
+    with warehouse.transaction():
+        warehouse.write_all(tables)
+        initialize(warehouse)
+
+
 def init_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Move the tables in ``data_dir`` into a warehouse, complete it, and list every table as read back.
 
@@ -96,7 +106,8 @@ def seed_lookups(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     statuses = warehouse.read(STATUS_LOOKUP).selectExpr(
         "'ticket_status' AS lookup", "ticket_status_id AS id", "ticket_status AS name", "is_final"
     )
-    codes = stack([{"lookup": "stage", "id": F.col("stage_order")}, {"lookup": "ticket_status", "id": F.col("ticstatus_id")}])
+    code_columns = {"stage": "stage_order", "ticket_status": "ticstatus_id"}
+    codes = stack({"lookup": lookup, "id": F.col(column)} for lookup, column in code_columns.items())
     usage = read_table(spark, data_dir, FACTS).select(codes).groupBy("lookup", "id").agg(F.count("*").alias("facts"))
     entries = stages.unionByName(statuses, allowMissingColumns=True)
     return entries.join(usage, ["lookup", "id"], "left").fillna(0, ["facts"])

@@ -200,7 +200,8 @@ WITH stored AS (
 )
 SELECT * FROM stored
 UNION ALL
-SELECT *, NULL FROM seen ANTI JOIN stored ON seen.dimension = stored.dimension AND seen.name IS NOT DISTINCT FROM stored.name
+SELECT *, NULL FROM seen
+ANTI JOIN stored ON seen.dimension = stored.dimension AND seen.name IS NOT DISTINCT FROM stored.name
 """
 
 ASSIGN_TEAMS = f"""
@@ -236,7 +237,8 @@ SELECT table_name AS source_table, insert_date, ticket_id, vendor_name, client A
     if(trim(person, ' ') <> '', trim(person, ' '), 'Unassigned') AS associate_name,
     stage_order,
     array_to_string(
-        list_transform(regexp_extract_all(lower(typed), '[\pL\pN]+|[^\pL\pN]+'), lambda run: upper(run[1]) || run[2:]), ''
+        list_transform(regexp_extract_all(lower(typed), '[\pL\pN]+|[^\pL\pN]+'), lambda run: upper(run[1]) || run[2:]),
+        ''
     ) AS stage_status,
     ticket_status_id AS ticstatus_id, start_date, if(closed {IN_CALENDAR}, closed, NULL) AS closed_date,
     no_of_products, no_of_categories, TRY_CAST((closed - start_date) * 24 AS DECIMAL(8, 2)) AS duration_hrs
@@ -332,7 +334,8 @@ FROM ({KPI_TABLE}) GROUP BY ALL
 
 SEED_LOOKUPS = f"""
 SELECT 'stage' AS lookup, stage_order AS id, stage AS code, stage_name AS name, stage_color AS color,
-    NULL::BOOLEAN AS is_final, (SELECT count(*) FROM fact_catalog_activity f WHERE f.stage_order = s.stage_order) AS facts
+    NULL::BOOLEAN AS is_final,
+    (SELECT count(*) FROM fact_catalog_activity f WHERE f.stage_order = s.stage_order) AS facts
 FROM ({STAGE_LIST}) s
 UNION ALL
 SELECT 'ticket_status', ticket_status_id, NULL, ticket_status, NULL, is_final,
@@ -361,7 +364,8 @@ UNION ALL VALUES
 """
 
 ADVANCE_MARKS = f"""
-SELECT marks.table_name, last_loaded_at AS old_mark, count(changed_at) AS pending_rows, max(changed_at) AS newest_pending,
+SELECT marks.table_name, last_loaded_at AS old_mark,
+    count(changed_at) AS pending_rows, max(changed_at) AS newest_pending,
     if(marks.table_name IN ('work_completed', 'work_in_progress'), {RUN_TIME}, coalesce(newest_pending, old_mark))
         AS new_mark
 FROM etl_metadata marks LEFT JOIN (

@@ -95,7 +95,7 @@ def export_route_csvs(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     """Export each ticket's last row as one CSV per route, and show the tickets as read back from the files."""
     warehouse = open_target(spark, data_dir, warehouse_dir)
     export_routes(warehouse, materialize(ticket_batch(read_table(spark, data_dir, SHEET))))
-    exports = {name: read_csv(spark, *warehouse.folders(export), TICKET_SCHEMA) for name, export in ROUTE_EXPORTS.items()}
+    exports = {name: read_csv(spark, *warehouse.folders(ROUTE_EXPORTS[name]), TICKET_SCHEMA) for name in TICKET_TABLES}
     return union_labelled(exports, "route").select("route", *READ_BACK_COLUMNS)
 
 
@@ -110,7 +110,7 @@ def upsert_partial_columns(
     warehouse = open_target(spark, data_dir, warehouse_dir, WORK_IN_PROGRESS)
     batch = route_by_status(ticket_batch(read_table(spark, data_dir, SHEET)))[WORK_IN_PROGRESS]
     stored = warehouse.read(WORK_IN_PROGRESS)
-    proposals = materialize(ticket_upserts(stored, batch.select(*columns), run_time))
+    proposals = materialize(ticket_upserts(stored, materialize(batch.select(*columns)), run_time))
     merged = warehouse.write(WORK_IN_PROGRESS, replace_keys(stored, changes_among(proposals), ["ticket_id"]))
     described = merged.join(proposals.select("ticket_id", ACTION), "ticket_id", "left").fillna("absent", [ACTION])
     return described.select(ACTION, *SUMMARY_COLUMNS, "insert_date")

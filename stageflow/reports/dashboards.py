@@ -6,6 +6,7 @@ tasks on every dashboard add up to the number of facts.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -126,17 +127,27 @@ def team_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _ticket_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task measures of each ticket per client, associate and team, partitioned by ticket."""
+    kpi = current_kpi_rows(Warehouse(spark, data_dir))
+    return kpi.groupBy("ticket_id", *DASHBOARDS.values()).agg(*task_measures()).repartition("ticket_id")
+
+
+def _cell_totals(shares: DataFrame, *cell: str) -> DataFrame:
+    """Total ``_ticket_shares`` that were repeated for every cell that they count in.
+
+    A ticket's rows still lie in one partition, so tickets are told apart there and the repeats are never shuffled.
+    """
+    per_ticket = shares.groupBy("ticket_id", *cell).agg(*totals(*TASK_MEASURES))
+    return per_ticket.groupBy(*cell).agg(F.count("*").alias("tickets"), *totals(*TASK_MEASURES))
+
+
 def filter_kpis(spark: SparkSession, data_dir: str, settings: Mapping[str, KpiFilter] = SAVED_FILTERS) -> DataFrame:
     """All three dashboards under each of the named filter settings, from one pass over the facts."""
-    passed = F.array_compact(F.array(*[F.when(chosen.condition(), name) for name, chosen in settings.items()]))
+    passed = F.array(*[F.when(chosen.condition(), name) for name, chosen in settings.items()])
     views = stack({"dashboard": dashboard, "name": F.col(column)} for dashboard, column in DASHBOARDS.items())
-    return (
-        current_kpi_rows(Warehouse(spark, data_dir))
-        .withColumn("setting", F.explode(passed))
-        .select("*", views)
-        .groupBy("setting", "dashboard", "name")
-        .agg(F.count_distinct("ticket_id").alias("tickets"), *task_measures())
-    )
+    shares = _ticket_shares(spark, data_dir).withColumn("setting", F.explode(passed)).dropna(subset=["setting"])
+    return _cell_totals(shares.select("*", views), "setting", "dashboard", "name")
 
 
 def kpi_filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -144,11 +155,8 @@ def kpi_filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
     The ``by_`` flags keep a real null name apart from a total over all names.
     """
-    flags = {f"by_{dashboard}": F.grouping(column) == 0 for dashboard, column in DASHBOARDS.items()}
-    cube = (
-        current_kpi_rows(Warehouse(spark, data_dir))
-        .cube(*DASHBOARDS.values())
-        .agg(*[flag.alias(name) for name, flag in flags.items()], F.count_distinct("ticket_id").alias("tickets"), *task_measures())
-        .select(*flags, *DASHBOARDS.values(), "tickets", *TASK_MEASURES)
-    )
+    flags = {f"by_{dashboard}": column for dashboard, column in DASHBOARDS.items()}
+    subsets = stack(dict(zip(flags, chosen, strict=True)) for chosen in product((False, True), repeat=len(flags)))
+    names = {column: F.when(F.col(flag), F.col(column)) for flag, column in flags.items()}
+    cube = _cell_totals(_ticket_shares(spark, data_dir).select("*", subsets).withColumns(names), *flags, *names)
     return open_target(spark, data_dir, warehouse_dir).write(FILTER_TOTALS, cube)

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import month_label, quarter_label
 from stageflow.functions.measures import totals
-from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_failed_file
 from stageflow.schemas import FACTS, TRACKER
 from stageflow.sources.warehouse import open_target, read_table
@@ -40,9 +39,16 @@ def approx_distinct_rollup(spark: SparkSession, data_dir: str, warehouse_dir: st
         )
     )
     stored = open_target(spark, data_dir, warehouse_dir).write(MONTHLY_SKETCHES, monthly)
-    periods = stack({"period": period} for period in (month_label(F.col("month")), F.date_format("month", "yyyy"), "all"))
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in ("tickets", "vendors")]
-    return stored.select("*", periods).groupBy("client_id", "period").agg(*totals("tasks"), *estimates)
+    periods = F.array(month_label(F.col("month")), F.date_format("month", "yyyy"), F.lit("all"))
+    return (
+        stored.withColumn("period", F.explode(periods))
+        .groupBy("client_id", "period")
+        .agg(
+            *totals("tasks"),
+            F.hll_sketch_estimate(F.hll_union_agg("tickets")).alias("approx_tickets"),
+            F.hll_sketch_estimate(F.hll_union_agg("vendors")).alias("approx_vendors"),
+        )
+    )
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ UPLOAD = f"{DONE} AND stage_order = 4"
 PRODUCTS_UPLOADED = f"coalesce(sum(no_of_products) FILTER ({UPLOAD}), 0)::BIGINT AS products_uploaded"
 TASK_TOTALS = f"""count(*) AS tasks, count(*) FILTER ({DONE}) AS done_tasks,
     count(*) FILTER ({UPLOAD}) AS uploads, {PRODUCTS_UPLOADED}"""
-FILE_OUTCOMES = "count(*) FILTER (status = 'Success') AS success_files, count(*) FILTER (status = 'Failed') AS failed_files"
+FILE_OUTCOMES = """count(*) FILTER (status = 'Success') AS success_files,
+    count(*) FILTER (status = 'Failed') AS failed_files"""
 
 CLIENT_FACTS = "fact_catalog_activity LEFT JOIN dim_clients USING (client_id)"
 
@@ -66,7 +67,8 @@ WITH tasks AS (
 )
 SELECT setting, dashboard, name, count(DISTINCT ticket_id) AS tickets, {TASK_TOTALS}
 FROM (
-    SELECT *, unnest(['client', 'associate', 'team']) AS dashboard, unnest([client_name, associate_name, team_name]) AS name
+    SELECT *, unnest(['client', 'associate', 'team']) AS dashboard,
+        unnest([client_name, associate_name, team_name]) AS name
     FROM passing
 )
 GROUP BY setting, dashboard, name
@@ -92,7 +94,9 @@ SELECT *, failed_files / nullif(success_files + failed_files, 0) AS failure_rate
     sum(failed_files) OVER team / nullif(sum(success_files + failed_files) OVER team, 0) AS team_failure_rate
 FROM (
     SELECT team_name, person, role, count(*) AS files, count(DISTINCT filename) AS vendors, {FILE_OUTCOMES}
-    FROM (SELECT *, unnest(['checker', 'uploader']) AS role, unnest([qc_done_by, uploaded_by]) AS person FROM file_tracker)
+    FROM (
+        SELECT *, unnest(['checker', 'uploader']) AS role, unnest([qc_done_by, uploaded_by]) AS person FROM file_tracker
+    )
     LEFT JOIN ({FIRST_ROSTER_LINES}) ON associate_name = person
     GROUP BY team_name, person, role
 )
@@ -202,7 +206,8 @@ FROM (
 
 TICKET_LEAD_TIMES = """
 SELECT category, year(uploaded_date_u) || '-Q' || quarter(uploaded_date_u) AS upload_quarter, count(*) AS tickets,
-    avg(days) AS avg_days, quantile_cont(days::DOUBLE, 0.5) AS median_days, quantile_cont(days::DOUBLE, 0.9) AS p90_days,
+    avg(days) AS avg_days,
+    quantile_cont(days::DOUBLE, 0.5) AS median_days, quantile_cont(days::DOUBLE, 0.9) AS p90_days,
     max(days)::INT AS max_days, avg((days <= 30)::INT) AS within_30_days
 FROM (SELECT *, uploaded_date_u - lead_generation_dt AS days FROM work_completed) WHERE days >= 0 GROUP BY ALL
 """
@@ -265,7 +270,10 @@ WITH flagged AS (
     FROM ({TICKET_VERSIONS})
 ), spells AS (
     SELECT ticket_id, spell_no, status, min(exported_at) AS valid_from, count(*) AS exports
-    FROM (SELECT *, (sum(starts_spell::INT) OVER (PARTITION BY ticket_id ORDER BY exported_at))::INT AS spell_no FROM flagged)
+    FROM (
+        SELECT *, (sum(starts_spell::INT) OVER (PARTITION BY ticket_id ORDER BY exported_at))::INT AS spell_no
+        FROM flagged
+    )
     GROUP BY ALL
 )
 SELECT ticket_id, spell_no, status AS ticket_status, lag(status) OVER history AS previous_status,

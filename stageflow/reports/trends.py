@@ -108,10 +108,11 @@ def daily_stage_backlog(
     """
     start, closed, eve = F.col("start_date"), F.col("closed_date"), first_day - timedelta(days=1)
     still_open = start.isNotNull() & closed.isNull() & F.col("duration_hrs").isNull()
+    ends = stack([{"on": start, "started": 1, "closed": 0}, {"on": closed, "started": 0, "closed": 1}])
     events = (
         read_table(spark, data_dir, FACTS)
         .where((still_open | (closed >= start)) & F.col("stage_order").isin([stage.order for stage in STAGES]))
-        .select("stage_order", stack([{"on": start, "started": 1, "closed": 0}, {"on": closed, "started": 0, "closed": 1}]))
+        .select("stage_order", ends)
         .where(F.col("on") <= last_day)
     )
     days = spark.range(1, numPartitions=1).select(each_day(first_day, last_day).alias("on"))

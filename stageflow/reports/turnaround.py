@@ -16,14 +16,18 @@ from stageflow.sources.warehouse import read_table, read_tables
 
 
 def stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact median and 90th-percentile hours of finished tasks per client and stage, and each client's slowest stage."""
+    """The exact median and 90th-percentile hours of each client's stages, and which stage is the slowest."""
     facts, clients = read_tables(spark, data_dir, FACTS, CLIENTS)
     finished = with_client_name(facts.where(is_done_task() & (F.col("duration_hrs") >= 0)), clients)
     slowest_first = Window.partitionBy("client_name").orderBy(F.desc("median_hrs"), F.desc("p90_hrs"), "stage_order")
     return (
         histogram(finished, ["client_name", "stage_order"], "duration_hrs")
         .groupBy("client_name", "stage_order")
-        .agg(F.sum("frequency").alias("tasks"), nearest_rank(MEDIAN).alias("median_hrs"), nearest_rank(P90).alias("p90_hrs"))
+        .agg(
+            F.sum("frequency").alias("tasks"),
+            nearest_rank(MEDIAN).alias("median_hrs"),
+            nearest_rank(P90).alias("p90_hrs"),
+        )
         .withColumn("is_bottleneck", F.row_number().over(slowest_first) == 1)
     )
 

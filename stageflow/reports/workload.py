@@ -1,6 +1,6 @@
 """Who holds how much work, and how to even it out."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.measures import totals
@@ -86,11 +86,12 @@ def _quotas(loads: DataFrame) -> DataFrame:
     """
     team, held = Window.partitionBy("team_name"), F.col("open_tasks")
     busiest_first = team.orderBy(held.desc(), "associate_id")
-    ranked = loads.withColumns(
-        {"total": F.sum(held).over(team), "members": F.count("*").over(team), "place": F.row_number().over(busiest_first)}
+    shares = (
+        loads.withColumns({"total": F.sum(held).over(team), "members": F.count("*").over(team)})
+        .withColumn("place", F.row_number().over(busiest_first))
+        .withColumn("excess", held - F.expr("(total + members - place) DIV members"))
+        .withColumns({"gives": F.greatest("excess", F.lit(0)), "takes": F.greatest(-F.col("excess"), F.lit(0))})
     )
-    quota = F.expr("(total + members - place) DIV members")
-    shares = ranked.withColumns({"gives": F.greatest(held - quota, F.lit(0)), "takes": F.greatest(quota - held, F.lit(0))})
     return shares.select(
         "team_name",
         "associate_id",
@@ -102,6 +103,10 @@ def _quotas(loads: DataFrame) -> DataFrame:
     )
 
 
+def _block_of(slot: str) -> Column:
+    return F.expr(f"{slot} DIV {SLOTS_PER_BLOCK}")
+
+
 def rebalance_open_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fewest reassignments after which the members of a team hold equally many open tasks, give or take one.
 
@@ -116,15 +121,13 @@ def rebalance_open_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = running_totals(held.where(F.col("gives") > 0), ["associate_id"], lane, ["fact_id"], sums=["tasks"])
     leaves = F.col("tasks_so_far") <= F.col("gives")
     counted = materialize(counted.withColumn("slot", F.when(leaves, F.col("first_given") + F.col("tasks_so_far") - 1)))
-    takers = quotas.where(F.col("takes") > 0).selectExpr(
-        "team_name",
-        "associate_id AS taker",
-        "first_taken",
-        "first_taken + takes - 1 AS last_taken",
-        f"explode(sequence(first_taken DIV {SLOTS_PER_BLOCK}, (first_taken + takes - 1) DIV {SLOTS_PER_BLOCK})) AS block",
+    takers = (
+        quotas.where(F.col("takes") > 0)
+        .selectExpr("team_name", "associate_id AS taker", "first_taken", "first_taken + takes - 1 AS last_taken")
+        .withColumn("block", F.explode(F.sequence(_block_of("first_taken"), _block_of("last_taken"))))
     )
     moved = (
-        counted.withColumn("block", F.expr(f"slot DIV {SLOTS_PER_BLOCK}"))
+        counted.withColumn("block", _block_of("slot"))
         .join(takers.hint("merge"), ["team_name", "block"])
         .where(F.col("slot").between(F.col("first_taken"), F.col("last_taken")))
     )

@@ -30,6 +30,7 @@ from stageflow.sources.literals import literal_table
 log = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
+MAX_FOLDERS_PER_TABLE = 64
 
 
 class Warehouse:
@@ -40,7 +41,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str, enforce_keys: bool = False):
         self.spark = tuned(spark)
-        self.root = storage.qualified(spark, str(root))
+        self.root = storage.qualified(spark, root)
         self.enforce_keys = enforce_keys
         self._in_transaction = False
         manifests = [name for name in storage.child_names(spark, f"{self.root}/{MANIFESTS}") if name.endswith(".json")]
@@ -111,9 +112,12 @@ class Warehouse:
         self.together(*[partial(self.write, name, rows) for name, rows in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting those that it has."""
+        """Add rows to a table without rewriting those that it has, until its folders grow too many."""
+        earlier = self._folders.get(name, [])
+        if len(earlier) >= MAX_FOLDERS_PER_TABLE:
+            earlier, rows = [], self.read(name).unionByName(rows)
         with self.transaction():
-            self._folders[name] = [*self._folders.get(name, []), self._store(name, rows)]
+            self._folders[name] = [*earlier, self._store(name, rows)]
 
     def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
         """Replace a CSV export, and return the folder that holds it and nothing else."""
@@ -124,9 +128,10 @@ class Warehouse:
         return folder
 
     def adopt(self, source: "Warehouse", *names: str) -> None:
-        """Start the named tables, where missing, from the files of another warehouse, without copying them."""
+        """Take over those of the named tables that only the source has. Their files are referred to, not copied."""
+        wanted = [name for name in names if source.has(name) and not self.has(name)]
         with self.transaction():
-            self._folders.update({name: source.folders(name) for name in names if not self.has(name)})
+            self._folders.update({name: source.folders(name) for name in wanted})
 
     def forget(self, *names: str) -> None:
         """Treat tables as missing from now on. Their files stay where they are."""
@@ -147,7 +152,8 @@ class Warehouse:
 
     def _publish(self) -> None:
         """Own folders are named relative to the root, so that a warehouse can be moved or restored elsewhere."""
-        folders = {name: [path.removeprefix(f"{self.root}/") for path in paths] for name, paths in self._folders.items()}
+        own = f"{self.root}/"
+        folders = {name: [path.removeprefix(own) for path in paths] for name, paths in self._folders.items()}
         manifest = json.dumps({"folders": folders, "progress": self._progress}, indent=1)
         storage.create_text(self.spark, self._manifest_path(self._version + 1), manifest)
         self._version += 1

@@ -77,7 +77,8 @@ def decode_workbooks(workbooks: DataFrame, tab: int = TICKET_TAB) -> DataFrame:
             yield {"block_no": 0, "fault": "no_second_sheet" if isinstance(error, xlsx.NoSuchSheet) else "unreadable"}
             return
         headers = next((cells[1:] for number, cells in held if number == 1), [])
-        blocks = batched(({"sheet_row": number, "cells": cells[1:]} for number, cells in rows if number > 1), BLOCK_ROWS)
+        body = ({"sheet_row": number, "cells": cells[1:]} for number, cells in rows if number > 1)
+        blocks = batched(body, BLOCK_ROWS)
         for block_no, block in enumerate(chain([next(blocks, ())], blocks)):
             yield {"block_no": block_no, "headers": headers, "rows": block}
 
@@ -107,7 +108,8 @@ def _is_data_row(row: Column) -> Column:
 
 def sheet_cells(blocks: DataFrame) -> DataFrame:
     """One row per cell that has a value, with its position and the normalized name of its column."""
-    cells = blocks.select("source_file", "names", F.inline("rows")).select("*", F.posexplode("cells").alias("at", "value"))
+    rows = blocks.select("source_file", "names", F.inline("rows"))
+    cells = rows.select("*", F.posexplode("cells").alias("at", "value"))
     return cells.where(_has_value(F.col("value"))).select(
         "source_file",
         "sheet_row",

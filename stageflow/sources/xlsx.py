@@ -100,7 +100,8 @@ class Worksheet:
             return datetime.fromisoformat(stored).replace(tzinfo=None).isoformat(timespec="seconds")
         if kind != "n":
             return stored
-        return _serial_date(float(stored), self._is_1904) if cell.get("s", "0") in self._date_styles else _number(stored)
+        shows_date = cell.get("s", "0") in self._date_styles
+        return _serial_date(float(stored), self._is_1904) if shows_date else _number(stored)
 
 
 def _column_number(address: str) -> int:

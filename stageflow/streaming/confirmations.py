@@ -23,6 +23,7 @@ CONFIRMATIONS = "upload_confirmations"
 # A file confirms a completion if it was uploaded this long before or after it, bounds included.
 LOOK_BACK, LOOK_AHEAD = timedelta(days=14), timedelta(days=2)
 
+# The events on a timeline, in the order in which they count at one instant. The ends double as signs.
 OPENS, UPLOAD, CLOSES = -1, 0, 1
 
 
@@ -32,21 +33,25 @@ def count_confirmations(completions: DataFrame, uploads: DataFrame) -> DataFrame
     Uploads and the two ends of every period go on one timeline per vendor. A period's count is the
     running count at its close less that at its opening, so completions are never paired with uploads.
     """
-    completed_at = F.col("exported_at")
-    ends = stack([{"at": completed_at - F.lit(LOOK_BACK), "event": OPENS}, {"at": completed_at + F.lit(LOOK_AHEAD), "event": CLOSES}])
-    periods = completions.select("vendor_name", "exported_at").dropna().distinct().select("*", ends)
-    moments = uploads.groupBy("vendor_name", "updated").agg(F.count("*").alias("files"))
-    events = periods.unionByName(moments.withColumns({"at": F.col("updated"), "event": F.lit(UPLOAD)}), allowMissingColumns=True)
-    timeline = running_totals(
-        materialize(events), ["vendor_name"], F.to_date("at"), ["at", "event"], sums=["files"], maxima=["updated"]
+    period = ["vendor_name", "exported_at"]
+    offsets = {OPENS: -LOOK_BACK, CLOSES: LOOK_AHEAD}
+    ends = stack({"at": F.col("exported_at") + F.lit(offset), "event": event} for event, offset in offsets.items())
+    periods = completions.select(*period).dropna().distinct().select("*", ends)
+    moments = (
+        uploads.groupBy("vendor_name", "updated")
+        .agg(F.count("*").alias("files"))
+        .withColumns({"at": F.col("updated"), "event": F.lit(UPLOAD)})
     )
+    events = materialize(periods.unionByName(moments, allowMissingColumns=True))
+    day = F.col("at").cast("date")
+    timeline = running_totals(events, ["vendor_name"], day, ["at", "event"], sums=["files"], maxima=["updated"])
     files = F.sum(F.col("event") * F.col("files_so_far"))
     counts = (
         timeline.where(F.col("event") != UPLOAD)
-        .groupBy("vendor_name", "exported_at")
+        .groupBy(*period)
         .agg(files.alias("confirmations"), F.when(files > 0, F.max("updated_so_far")).alias("last_confirmed_at"))
     )
-    return lookup(completions, counts, ["vendor_name", "exported_at"], spread_by="ticket_id").fillna(0, ["confirmations"])
+    return lookup(completions, counts, period, spread_by="ticket_id").fillna(0, ["confirmations"])
 
 
 def _match_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
@@ -74,9 +79,10 @@ def stream_upload_confirmations(
     """
     warehouse = open_target(spark, data_dir, warehouse_dir)
     sheet, listing = (read_stream(spark, data_dir, name, files_per_batch) for name in (SHEET, OBJECTS))
-    completions = clean_ticket_keys(sheet).where(is_completed(F.col("ticket_status")))
+    completed = clean_ticket_keys(sheet).where(is_completed(F.col("ticket_status")))
+    completions = completed.select("ticket_id", "vendor_name", *SHEET_ORDER)
     uploads = upload_attempts(listing).where(is_successful_file()).selectExpr("filename AS vendor_name", "updated")
-    arrivals = completions.select("ticket_id", "vendor_name", *SHEET_ORDER).unionByName(uploads, allowMissingColumns=True)
+    arrivals = completions.unionByName(uploads, allowMissingColumns=True)
     drain(arrivals, warehouse, CONFIRMATIONS, _match_arrivals)
     return warehouse.read(CONFIRMATIONS).selectExpr(
         "ticket_id", "vendor_name", "exported_at AS completed_at", "confirmations", "last_confirmed_at"

@@ -27,7 +27,8 @@ BURST_GAP_MINUTES = 30
 def upload_attempts(listing: DataFrame) -> DataFrame:
     """Each listed workbook version once, however often it is listed, with its vendor and status."""
     versions = workbook_objects(listing).select("name", "updated").dropDuplicates()
-    return versions.select("updated", file_vendor(F.col("name")).alias("filename"), folder_status(F.col("name")).alias("status"))
+    path = F.col("name")
+    return versions.select("updated", file_vendor(path).alias("filename"), folder_status(path).alias("status"))
 
 
 def _track_objects(warehouse: Warehouse, batch: DataFrame) -> None:

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from stageflow.schemas import SCHEMAS
+from stageflow.sources.literals import literal_table
+from stageflow.sources.storage import exists
 from stageflow.sources.warehouse import Warehouse
 
 # No stream drops late rows, so state is never evicted and has to live on disk rather than on the heap.
@@ -51,7 +53,9 @@ def drain(
     transaction as its effects, so one that comes again after a crash is recognized. It is still read to
     its end, which lets stateful operators commit, but it changes no table.
     """
-    progress = f"{job}_batch"
+    spark, progress, checkpoint = warehouse.spark, f"{job}_batch", f"{warehouse.root}/_checkpoints/{job}"
+    if warehouse.progress(progress) is not None and not exists(spark, checkpoint):
+        raise FileNotFoundError(f"{checkpoint} is gone, so it is unknown which input the tables already hold")
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= warehouse.progress(progress, -1):
@@ -62,6 +66,9 @@ def drain(
             warehouse.record(progress, batch_id)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(availableNow=True)
-    with _state_on_disk(warehouse.spark):
-        query = writer.start(checkpointLocation=f"{warehouse.root}/_checkpoints/{job}")
+    with _state_on_disk(spark):
+        query = writer.start(checkpointLocation=checkpoint)
     query.awaitTermination()
+    if warehouse.progress(progress) is None:
+        # No file has landed yet. An empty batch gives the job its tables all the same.
+        apply_batch(warehouse, literal_table(spark, stream.schema))

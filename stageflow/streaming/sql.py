@@ -43,7 +43,8 @@ GROUP BY client
 """
 
 UPLOAD_CONFIRMATIONS = f"""
-SELECT ticket_id, vendor_name, exported_at AS completed_at, count(name) AS confirmations, max(updated) AS last_confirmed_at
+SELECT ticket_id, vendor_name, exported_at AS completed_at,
+    count(name) AS confirmations, max(updated) AS last_confirmed_at
 FROM (
     SELECT * FROM ({KEYED_SHEET}) WHERE ticket_status = 'Completed'
     QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY exported_at, source_file, sheet_row) = 1

@@ -32,12 +32,20 @@ from tests.support.tables import sheet_of
 from tests.support.workbooks import workbook_bytes
 
 TEXTS = [None, None, "", " ", "plain", ' a, "b" ', "two\nlines", "cr\r\nlf", "back\\slash\\", "007", "é😀", "NULL"]
-CLIENT_NAMES = [None, "", "Pelandu Mart", "pelandu mart", " Pelandu Mart", "Købrin Café, Inc.", 'Say "Hi"', "New Client"]
-PEOPLE = [None, "", " ", "-", "42", "Ann", " Ann", "ANN\xa0", " Bob ", "Zoëlin Márvek", "Unassigned", "Иван", "Cy", "Dee"]
+CLIENT_NAMES = [
+    None, "", "Pelandu Mart", "pelandu mart", " Pelandu Mart", "Købrin Café, Inc.", 'Say "Hi"', "New Client"
+]
+PEOPLE = [
+    None, "", " ", "-", "42", "Ann", " Ann", "ANN\xa0", " Bob ", "Zoëlin Márvek", "Unassigned", "Иван", "Cy", "Dee"
+]
 VENDORS = [None, "", "Acme", "Acme", "Acme", "acme", "Acme ", "Bolt_Co (2)", "Élan", "Zed", "😀", "\N{FULLWIDTH TILDE}"]
 TEAM_NAMES = [None, "Team Alder", "Team Alder", "Team Birch", "Team New"]
-TICKET_STATES = [None, "", "Completed", "Completed", "Completed", "completed", "In-progress", "On Hold", "Rejected", "Odd"]
-STAGE_STATES = [None, "", "Completed", "Completed", "Completed", " COMPLETED ", "In-progress", "re-done (2nd pass)", "n'a été"]
+TICKET_STATES = [
+    None, "", "Completed", "Completed", "Completed", "completed", "In-progress", "On Hold", "Rejected", "Odd"
+]
+STAGE_STATES = [
+    None, "", "Completed", "Completed", "Completed", " COMPLETED ", "In-progress", "re-done (2nd pass)", "n'a été"
+]
 FILE_STATES = [None, "", "Success", "Success", "Failed", "success", "Pending"]
 DATE_CELLS = [
     None, "", "5-Jan-24", "05-JAN-24", "29-feb-24", "29-Feb-23", "01-Jan-69", "31-Dec-68", "0-Jan-24", "5-Foo-24",
@@ -47,7 +55,9 @@ DATE_CELLS = [
 GOOD_COUNT_CELLS = [None, "", "0", "7", "007", "3.7", "-3.7", "-0.5", "999999999"]
 BAD_COUNT_CELLS = ["many", " 3", "3\n", "1e3", "1,000", "3.", "1234567890", "٣"]
 DAYS = [
-    None, date(1905, 7, 16), date(2022, 4, 30), date(2022, 5, 1), date(2023, 1, 1), date(2024, 12, 30), date(2025, 3, 4),
+    None, date(1905, 7, 16), date(2022, 4, 30), date(2022, 5, 1), date(2023, 1, 1), date(2024, 12, 30), date(
+        2025, 3, 4
+    ),
     date(2025, 5, 3), date(2025, 5, 25), date(2025, 5, 26), date(2025, 6, 2), date(2025, 6, 30), date(2030, 12, 31),
     date(2031, 1, 1),
 ]
@@ -102,7 +112,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def tracked_file(file_id: str) -> dict:
         people = {"qc_done_by": pick(PEOPLE), "uploaded_by": pick(PEOPLE)}
         days = {"create_date": pick(DAYS), "modified_date": pick(DAYS), "insert_date": EXPORT_TIMES[0]}
-        return {"file_id": file_id, "filename": pick([*VENDORS, "Acne", "Zedd"]), "status": pick(FILE_STATES)} | people | days
+        filename = pick([*VENDORS, "Acne", "Zedd"])
+        return {"file_id": file_id, "filename": filename, "status": pick(FILE_STATES)} | people | days
 
     def fact(fact_id: int, ticket_id: str, stage_order: int) -> dict:
         return {
@@ -125,12 +136,24 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def workbook(number: int) -> dict:
         columns = list(dict.fromkeys([*chance.sample(TICKET_COLUMNS, 50), *REQUIRED_COLUMNS]))
         rows = [[1, *map(sheet_row().get, columns)] for _ in range(pick([0, 5, 12]))]
-        headers = ["No", *(f" {name.replace('_', ' ').title()}." for name in columns), pick([None] * 5 + ["Extra", "TICKET ID"])]
+        headers = [
+            "No",
+            *(f" {name.replace('_', ' ').title()}." for name in columns),
+            pick([None] * 5 + ["Extra", "TICKET ID"]),
+        ]
         content = workbook_bytes([headers, *rows], shared_strings=pick([True, False]))
-        return {"source_file": f"desk/{number}.xlsx", "modified_at": pick(EXPORT_TIMES), "content": content[: pick([None] * 8 + [900])]}
+        return {
+            "source_file": f"desk/{number}.xlsx",
+            "modified_at": pick(EXPORT_TIMES),
+            "content": content[: pick([None] * 8 + [900])],
+        }
 
     objects = [bucket_object() for _ in range(200)]
-    listing = list({(at, row["name"]): row | {"listed_at": at} for at in EXPORT_TIMES[1:] for row in chance.sample(objects, 90)}.values())
+    listing = list(
+        {
+            (at, row["name"]): row | {"listed_at": at} for at in EXPORT_TIMES[1:] for row in chance.sample(objects, 90)
+        }.values()
+    )
     tasks = chance.sample([(name, order) for name in ids for order in (1, 2, 3, 4, 7)], 330)
     file_ids = sorted({f"{pick(VENDORS[1:])}_{pick(UPDATE_TIMES):%Y-%m-%d %H:%M:%S}" for _ in range(40)})
     marks = {WORK_COMPLETED: EXPORT_TIMES[1], WORK_IN_PROGRESS: EXPORT_TIMES[0], TRACKER: FILE_MARK}
@@ -141,7 +164,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         OBJECTS: listing + listing[:20],
         ROSTER: [
             {"line_no": line_no, "associate_name": name, "team_name": pick(TEAM_NAMES), "team_lead": pick(PEOPLE)}
-            for line_no, name in zip(chance.sample(range(100), 31), [*PEOPLE, *PEOPLE, "Idle", "Idle", "Nobody"], strict=True)
+            for line_no, name in zip(
+                chance.sample(range(100), 31), [*PEOPLE, *PEOPLE, "Idle", "Idle", "Nobody"], strict=True
+            )
         ],
         WORK_COMPLETED: stored_tickets(),
         WORK_IN_PROGRESS: stored_tickets(),
@@ -149,6 +174,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         FACTS: [fact(3 * number - 5, *task) for number, task in enumerate(tasks)],
         CLIENTS: [{"client_id": number, "client_name": name} for number, name in enumerate(CLIENT_NAMES[:-1])],
         ASSOCIATES: [{"associate_id": number, "associate_name": name} for number, name in enumerate(members, start=1)],
-        TEAMS: [{"team_id": 1, "team_name": "Team Alder", "team_lead": "Ann"}, {"team_id": 4, "team_name": "Team Birch"}],
+        TEAMS: [
+            {"team_id": 1, "team_name": "Team Alder", "team_lead": "Ann"}, {"team_id": 4, "team_name": "Team Birch"}
+        ],
         MARKS: [{"table_name": name, "last_loaded_at": mark} for name, mark in marks.items()],
     }

@@ -34,7 +34,10 @@ class SqlWarehouse:
 
     def times(self, with_listings: bool = True) -> list[datetime]:
         listings = "UNION SELECT listed_at FROM all_objects" if with_listings else ""
-        return sorted(at for (at,) in self.connection.execute(f"SELECT DISTINCT exported_at FROM ticket_sheet {listings}").fetchall())
+        return sorted(
+            at
+            for (at,) in self.connection.execute(f"SELECT DISTINCT exported_at FROM ticket_sheet {listings}").fetchall()
+        )
 
     def take_sheet_from_workbooks(self) -> None:
         """Make ``cleaned`` hold the rows of the loadable workbooks."""

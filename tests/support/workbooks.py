@@ -12,6 +12,7 @@ from stageflow.schemas import TICKET_COLUMNS
 from stageflow.sources.workbooks import MISSING_TEXTS
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 # Cell styles 1 to 3 show dates; 4 shows a number, although its format has date letters in a literal.
@@ -32,8 +33,10 @@ def _letters(column: int) -> str:
 
 
 def _links(*targets: tuple[str, str]) -> str:
-    links = [f'<Relationship Id="rId{at}" Type="{LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets, 1)]
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(links)}</Relationships>'
+    links = [
+        f'<Relationship Id="rId{at}" Type="{LINKS}/{kind}" Target="{to}"/>' for at, (kind, to) in enumerate(targets, 1)
+    ]
+    return f'<Relationships xmlns="{PACKAGE}">{"".join(links)}</Relationships>'
 
 
 def workbook_bytes(rows: list[list], shared_strings: bool = False, is_1904: bool = False, tabs: int = 2) -> bytes:
@@ -44,8 +47,10 @@ def workbook_bytes(rows: list[list], shared_strings: bool = False, is_1904: bool
         if not isinstance(value, str):
             return value if isinstance(value, RawCell) else RawCell("", f"<v>{value}</v>")
         text = f'<t xml:space="preserve">{escape(value).replace("\r", "&#13;")}</t>'
+        if not shared_strings:
+            return RawCell('t="inlineStr"', f"<is>{text}</is>")
         strings.append(f"<si>{text}</si>")
-        return RawCell('t="s"', f"<v>{len(strings) - 1}</v>") if shared_strings else RawCell('t="inlineStr"', f"<is>{text}</is>")
+        return RawCell('t="s"', f"<v>{len(strings) - 1}</v>")
 
     def row_xml(number: int, values: list) -> str:
         cells = {f"{_letters(column)}{number}": raw(value) for column, value in enumerate(values) if value is not None}

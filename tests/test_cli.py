@@ -21,7 +21,18 @@ def test_every_job_has_help(capsys):
 
 def test_options_reach_the_job_and_a_zoned_run_time_is_stored_as_utc(spark, awkward_dir, tmp_path):
     target, output = str(tmp_path / "target"), str(tmp_path / "output")
-    main(["update_facts", awkward_dir, "--warehouse-dir", target, "--run-time", "2025-08-01T02:00+02:00", "--output", output])
+    main(
+        [
+            "update_facts",
+            awkward_dir,
+            "--warehouse-dir",
+            target,
+            "--run-time",
+            "2025-08-01T02:00+02:00",
+            "--output",
+            output,
+        ]
+    )
     warehouse = Warehouse(spark, target)
     assert read_marks(warehouse, *TICKET_TABLES) == dict.fromkeys(TICKET_TABLES, datetime(2025, 8, 1))
     assert spark.read.parquet(output).count() == warehouse.read(FACTS).count()

@@ -50,7 +50,8 @@ def test_quantiles_are_durations_close_to_the_right_position(spark, data_dir):
 def test_frequent_vendors_are_found_in_a_long_tail(spark, tmp_path):
     names = ["large"] * 9_000 + ["just enough"] * 60 + ["too few"] * 59 + [f"rare{at}" for at in range(20_881)]
     random.Random(6).shuffle(names)
-    files = [{"filename": name, "status": "Failed"} for name in [*names, None]] + [{"filename": "too few", "status": "failed"}]
+    files = [{"filename": name, "status": "Failed"} for name in [*names, None]]
+    files.append({"filename": "too few", "status": "failed"})
     frequent = frequent_file_vendors(spark, write_tables(tmp_path, file_tracker=files))
     assert rows_of(frequent) == [("just enough", 60, 30_000), ("large", 9_000, 30_000)]
 

@@ -40,7 +40,9 @@ TEXT_CASES = {
         **dict.fromkeys(["2024-01-05", "2024-13-01T00:00:00", "2024-01-05T24:00:00", "0000-01-01T00:00:00"]),
     },
     parse_count: {None: 0, "": 0, "3.7": 3, "-3.7": -3, "-0.9": 0, "007": 7, "999999999.99999999999": 999_999_999},
-    is_bad_count: {None: False, "": False, "-1.5": False, **dict.fromkeys([" ", "3\n", "+3", ".5", "1234567890", "٣"], True)},
+    is_bad_count: {
+        None: False, "": False, "-1.5": False, **dict.fromkeys([" ", "3\n", "+3", ".5", "1234567890", "٣"], True)
+    },
     strip_white_space: {None: None, "\xa0 T 1\t\r\n": "T 1", "\N{IDEOGRAPHIC SPACE}": "", "à": "à"},
     title_case: {
         None: None,
@@ -50,10 +52,14 @@ TEXT_CASES = {
         "re-done (2ND pass)": "Re-Done (2nd Pass)",
         "n'a été_fait😀x": "N'A Été_Fait😀X",
     },
-    normalize_header: {" No. of Products (S) ": "no_of_products_s", "E-mail\nAddress": "e_mail_address", "a__b_": "a_b", "#": ""},
+    normalize_header: {
+        " No. of Products (S) ": "no_of_products_s", "E-mail\nAddress": "e_mail_address", "a__b_": "a_b", "#": ""
+    },
     normalize_person_name: {"Ann (2)": "Ann", "A (x) B (y(z))": "A B)", "(a\nb)": "(a\nb)", "\xa0(x)": ""},
     file_vendor: {"x/V (2)$#$Ann.xlsx": "V (2)", "V.xlsx.xlsx": "V", "V$#.xlsx$Ann.xlsx": "V", "x/.xlsx": ""},
-    folder_status: {"p/Success_1_b/a.xlsx": "Success", "Pending/a.xlsx": "Pending", "a.xlsx": "Unknown", "p//a.xlsx": ""},
+    folder_status: {
+        "p/Success_1_b/a.xlsx": "Success", "Pending/a.xlsx": "Pending", "a.xlsx": "Unknown", "p//a.xlsx": ""
+    },
     associate_key: {None: "Unassigned", "  ": "Unassigned", " Bob ": "Bob", "Bob\xa0": "Bob\xa0"},
     route: {"Completed": WORK_COMPLETED, **dict.fromkeys([None, "completed", "Rejected"], WORK_IN_PROGRESS)},
     status_id: {"Completed": 5, "To Do (Mapping)": 9, "completed": None, None: None},
@@ -77,7 +83,9 @@ def test_people_come_from_names_with_two_or_three_pieces(spark):
 
 
 def test_a_version_id_drops_the_fraction_and_ignores_the_session_zone(spark, unhelpful_session):
-    cases = {datetime(2025, 3, 9, 2, 30, 0, 900_000): "V_2025-03-09 02:30:00", datetime(2024, 1, 5): "V_2024-01-05 00:00:00"}
+    cases = {
+        datetime(2025, 3, 9, 2, 30, 0, 900_000): "V_2025-03-09 02:30:00", datetime(2024, 1, 5): "V_2024-01-05 00:00:00"
+    }
     assert evaluate(spark, partial(file_version_id, F.lit("V.xlsx")), cases, TIMESTAMP) == cases
 
 

@@ -38,7 +38,11 @@ def test_identity_groups_follow_chains_of_shared_details(spark, data_dir):
     roots, names = least_reachable(edge for ids in holders.values() for edge in pairwise(ids)), defaultdict(dict)
     for ticket_id, vendor, *_ in tickets:
         names[roots.get(ticket_id, ticket_id)][ticket_id] = vendor
-    expected = [(member, root, len(group), len(set(group.values()) - {None})) for root, group in names.items() for member in group]
+    expected = [
+        (member, root, len(group), len(set(group.values()) - {None}))
+        for root, group in names.items()
+        for member in group
+    ]
     assert rows_of(vendor_identity_groups(spark, data_dir)) == sorted(expected)
 
 
@@ -66,7 +70,12 @@ def test_odds_are_a_power_of_the_transition_matrix(spark, data_dir):
         if leaving[status] and status not in (COMPLETED, *LOST_STATUSES):
             matrix[row] = [moves[status, to] / leaving[status] for to in statuses]
     expected = [
-        (status, leaving[status], float(ends @ np.isin(statuses, COMPLETED)), float(ends @ np.isin(statuses, LOST_STATUSES)))
+        (
+            status,
+            leaving[status],
+            float(ends @ np.isin(statuses, COMPLETED)),
+            float(ends @ np.isin(statuses, LOST_STATUSES)),
+        )
         for status, ends in zip(statuses, np.linalg.matrix_power(matrix, 26), strict=True)
     ]
     assert_same_rows(rows_of(status_completion_odds(spark, data_dir)), expected)
@@ -87,7 +96,8 @@ def test_predicted_durations_beat_the_stage_median_on_later_tasks(spark, samples
 
 
 def test_every_later_task_gets_a_usable_duration(spark, data_dir):
-    later = sql_over(data_dir).execute("SELECT fact_id FROM fact_catalog_activity WHERE start_date >= '2025-01-01'").fetchall()
+    query = "SELECT fact_id FROM fact_catalog_activity WHERE start_date >= '2025-01-01'"
+    later = sql_over(data_dir).execute(query).fetchall()
     predictions = predict_stage_duration(spark, data_dir)
     assert rows_of(predictions, "fact_id") == sorted(later)
     assert all(0 <= hours <= 2_160 for (hours,) in rows_of(predictions, "predicted_hrs"))
@@ -115,7 +125,9 @@ def test_predictions_cope_with_no_or_uniform_history(spark, tmp_path, past, hour
     folder = write_tables(
         tmp_path,
         fact_catalog_activity=[{"fact_id": at, "start_date": day, "duration_hrs": Decimal(72)} for at, day in days],
-        work_completed=[{"ticket_id": str(at), "lead_generation_dt": day, "ticket_status": COMPLETED} for at, day in days],
+        work_completed=[
+            {"ticket_id": str(at), "lead_generation_dt": day, "ticket_status": COMPLETED} for at, day in days
+        ],
     )
     assert rows_of(predict_stage_duration(spark, folder), "predicted_hrs") == [(hours,)]
     assert rows_of(predict_ticket_outcome(spark, folder), "p_completed") == [(score,)]
@@ -132,7 +144,11 @@ def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, samples):
 
 def test_every_region_with_history_gets_four_weeks_of_usable_forecasts(spark, data_dir):
     query = "SELECT DISTINCT region FROM work_completed WHERE uploaded_date_u BETWEEN '2022-05-01' AND '2025-04-30'"
-    days = [(region, date(2025, 5, day)) for (region,) in sql_over(data_dir).execute(query).fetchall() for day in range(1, 29)]
+    days = [
+        (region, date(2025, 5, day))
+        for (region,) in sql_over(data_dir).execute(query).fetchall()
+        for day in range(1, 29)
+    ]
     forecast = forecast_daily_uploads(spark, data_dir)
     assert rows_of(forecast, "region", "forecast_date") == in_order(days)
     assert all(0 <= uploads < math.inf for (uploads,) in rows_of(forecast, "forecast_uploads"))
@@ -152,7 +168,9 @@ def test_remarks_fall_under_their_longest_recurring_phrase(spark, tmp_path):
         ("On Hold", None),
         ("To Do", "price list is blurred"),
     ]
-    tickets = [{"ticket_id": str(at), "ticket_status": status, "remarks_s": text} for at, (status, text) in enumerate(remarks)]
+    tickets = [
+        {"ticket_id": str(at), "ticket_status": status, "remarks_s": text} for at, (status, text) in enumerate(remarks)
+    ]
     assert rows_of(remark_themes(spark, write_tables(tmp_path, work_in_progress=tickets))) == [
         (NO_THEME, 1, 1, 0, 1 / 7, "scrape", "owner on holiday"),
         ("call back", 3, 1, 2, 3 / 7, "scrape", "call back"),
@@ -165,4 +183,6 @@ def test_every_clause_gets_one_theme_that_it_contains(spark, data_dir, tmp_path)
     remark_themes(spark, data_dir, tmp_path)
     themed = read_table(spark, tmp_path, THEMED_CLAUSES)
     assert rows_of(themed.drop("theme")) == rows_of(remark_clauses(read_table(spark, data_dir, WORK_IN_PROGRESS)))
-    assert all(theme == NO_THEME or f" {theme} " in f" {clause} " for clause, theme in rows_of(themed, "clause", "theme"))
+    assert all(
+        theme == NO_THEME or f" {theme} " in f" {clause} " for clause, theme in rows_of(themed, "clause", "theme")
+    )

@@ -45,7 +45,8 @@ from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.workflow import DEFAULT_RUN_TIME, INITIAL_MARK
 from tests.support.awkward_data import EXPORT_TIMES
 from tests.support.sql_warehouse import KPI_WITHOUT_IDS, OPEN_IDS, SqlWarehouse
-from tests.support.tables import assert_matches_sql, rows_of, sheet_of, sql_over, table_of, write_tables
+from tests.support.tables import add_rows, assert_matches_sql, rows_of, sheet_of, sql_over, table_of, write_tables
+from tests.support.workbooks import workbook_bytes
 
 WHEREABOUTS = """
 SELECT ticket_id, ticket_id IN (SELECT ticket_id FROM work_completed) AS in_completed,
@@ -90,6 +91,17 @@ def test_the_first_load_starts_from_nothing(spark, data_dir):
         assert all((member_id is None) == (name is None) for member_id, name in pairs)
 
 
+def test_a_run_can_read_a_workbook_folder_and_list_a_bucket_itself(spark, tmp_path):
+    sheet = [["No", "Ticket ID", "Ticket Status", "Vendor Name"], [1, "T1", "On Hold", "Acme"], [2, "T2", None, "Zed"]]
+    files = {"desk/a.xlsx": workbook_bytes(sheet), "bucket/in/Success_1/Acme.xlsx": b"", "bucket/Success/Zed.xlsx": b""}
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_bytes(content)
+    add_rows(tmp_path / "tables", ROSTER, [])
+    kpi = run_etl(spark, tmp_path / "tables", workbook_dir=tmp_path / "desk", bucket=tmp_path / "bucket", prefix="in/")
+    assert rows_of(kpi, "ticket_id", "ticket_status") == [("T1", "Completed")] * 4 + [("T2", "In-progress")] * 4
+
+
 def test_new_members_do_not_inherit_orphaned_facts(loaded):
     (new_client,) = loaded.read(CLIENTS).where("client_name = 'New Client'").collect()
     (new_associate,) = loaded.read(ASSOCIATES).where("associate_name = 'Dee'").collect()
@@ -109,7 +121,9 @@ def test_a_run_accounts_for_every_sheet_row_and_exports_all_columns(spark, awkwa
 def test_the_team_map_holds_the_first_line_of_each_known_associate(awkward_dir, loaded):
     known = {name for (name,) in rows_of(loaded.read(ASSOCIATES), "associate_name")}
     first_lines = sql_over(awkward_dir).execute(sql.FIRST_ROSTER_LINES).fetchall()
-    assert rows_of(loaded.read(TEAM_MAP)) == sorted((name, team) for name, team in first_lines if name in known and team)
+    assert rows_of(loaded.read(TEAM_MAP)) == sorted(
+        (name, team) for name, team in first_lines if name in known and team
+    )
 
 
 def test_running_again_changes_no_row(spark, awkward_dir, loaded):
@@ -217,7 +231,9 @@ def test_empty_input_leaves_tables_and_marks_alone_but_replaces_the_exports(spar
 def test_initializing_adds_only_what_is_absent(spark, tmp_path):
     warehouse, kept = Warehouse(spark, tmp_path), datetime(2024, 1, 1)
     set_marks(warehouse, {TRACKER: kept, "other_source": kept})
-    warehouse.write(STAGE_LOOKUP, table_of(spark, STAGE_LOOKUP, [{"stage": "S", "stage_order": 1, "stage_color": "pink"}]))
+    warehouse.write(
+        STAGE_LOOKUP, table_of(spark, STAGE_LOOKUP, [{"stage": "S", "stage_order": 1, "stage_color": "pink"}])
+    )
     assert initialize(warehouse) == set(ALL_TABLES) - {MARKS, STAGE_LOOKUP}
     folders = list(map(warehouse.folders, ALL_TABLES))
     assert initialize(warehouse) == set()

@@ -23,7 +23,8 @@ def assert_balanced_with_fewest_moves(spark, folder: str) -> None:
                FROM ({sql.OPEN_TASKS}) JOIN ({sql.TEAM_MEMBERS}) USING (associate_id)"""
     assert_matches_sql(proposal.select(proposal.columns[:3]), connection, held)
     rows = proposal.collect()
-    for team, members in connection.execute(f"SELECT team_name, list(associate_id) FROM ({sql.TEAM_MEMBERS}) GROUP BY ALL").fetchall():
+    teams = connection.execute(f"SELECT team_name, list(associate_id) FROM ({sql.TEAM_MEMBERS}) GROUP BY ALL")
+    for team, members in teams.fetchall():
         tasks = [row for row in rows if row.team_name == team]
         before, after = Counter(row.from_associate_id for row in tasks), Counter(row.to_associate_id for row in tasks)
         moves = sum(row.from_associate_id != row.to_associate_id for row in tasks)
@@ -39,13 +40,23 @@ def test_awkward_and_empty_teams(spark, awkward_dir, empty_dir, unhelpful_sessio
 
 
 def test_teams_with_overloaded_idle_and_even_members(spark, tmp_path):
-    teams = {"hot": [5_000, 900, 3, 0, 0, 0, 1], "two givers": [700, 650, 0], "even": [4, 5, 4], "few": [2, 0, 0, 0], "solo": [9]}
+    teams = {
+        "hot": [5_000, 900, 3, 0, 0, 0, 1],
+        "two givers": [700, 650, 0],
+        "even": [4, 5, 4],
+        "few": [2, 0, 0, 0],
+        "solo": [9],
+    }
     members = list(enumerate((team, load) for team, loads in teams.items() for load in loads))
     holders = [member for member, (_, load) in members for _ in range(load)]
     folder = write_tables(
         tmp_path,
         dim_catalog_associates=[{"associate_id": member, "associate_name": f"P{member}"} for member, _ in members],
-        team_roster=[{"line_no": member, "associate_name": f"P{member}", "team_name": team} for member, (team, _) in members],
-        fact_catalog_activity=[{"fact_id": at, "associate_id": holder, "ticstatus_id": 1} for at, holder in enumerate(holders)],
+        team_roster=[
+            {"line_no": member, "associate_name": f"P{member}", "team_name": team} for member, (team, _) in members
+        ],
+        fact_catalog_activity=[
+            {"fact_id": at, "associate_id": holder, "ticstatus_id": 1} for at, holder in enumerate(holders)
+        ],
     )
     assert_balanced_with_fewest_moves(spark, folder)

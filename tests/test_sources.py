@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from stageflow.operators.constraints import ConstraintError
 from stageflow.operators.joins import fits_broadcast
 from stageflow.plans.kpi import CLIENT_REPORTS, export_client_reports, refresh_kpi_table
+from stageflow.plans.setup import ALL_TABLES, LOADED_TABLES, copy_from_database
 from stageflow.schemas import CLIENTS, KPI, SCHEMAS, TEAMS, TEXT, schema_of
 from stageflow.sources.csv_files import read_csv, write_csv
 from stageflow.sources.database import Database
@@ -29,7 +30,8 @@ def clients(spark, *names: str) -> DataFrame:
 
 
 def failing_halfway(spark) -> DataFrame:
-    return spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost")).alias("team_id"))
+    team_id = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("lost"))
+    return spark.range(100, numPartitions=4).select(team_id.alias("team_id"))
 
 
 def test_tables_change_together_or_not_at_all(spark, tmp_path):
@@ -64,10 +66,21 @@ def test_a_warehouse_can_be_restored_elsewhere(spark, tmp_path):
     assert fits_broadcast(restored.read(CLIENTS))
 
 
+def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("stageflow.sources.warehouse.MAX_FOLDERS_PER_TABLE", 2)
+    warehouse = Warehouse(spark, tmp_path)
+    for name in "abc":
+        warehouse.append(CLIENTS, clients(spark, name))
+    assert len(warehouse.folders(CLIENTS)) == 1
+    assert rows_of(warehouse.read(CLIENTS), "client_name") == [("a",), ("b",), ("c",)]
+
+
 @pytest.mark.parametrize("ids", [[1, 1], [1, None]])
 def test_a_broken_primary_key_is_never_published(spark, tmp_path, ids):
     with pytest.raises(ConstraintError, match="client_id"):
-        Warehouse(spark, tmp_path, enforce_keys=True).write(CLIENTS, table_of(spark, CLIENTS, [{"client_id": one} for one in ids]))
+        Warehouse(spark, tmp_path, enforce_keys=True).write(
+            CLIENTS, table_of(spark, CLIENTS, [{"client_id": one} for one in ids])
+        )
     with pytest.raises(LookupError):
         read_table(spark, tmp_path, CLIENTS)
 
@@ -99,7 +112,9 @@ def test_each_client_folder_holds_its_rows_and_a_new_export_nothing_older(spark,
 @pytest.mark.parametrize("prefix", ["", "a/", "a/old d", "nowhere/"])
 def test_a_listing_has_every_file_under_the_prefix_and_nothing_else(spark, tmp_path, unhelpful_session, prefix):
     root, updated = tmp_path / "the #1 root", datetime(2025, 3, 9, 2, 30)
-    sizes = {"top.xlsx": 3, "a/empty": 0, "a/old desk/é #1 %20.xlsx": 5, "a/old desk/b/c/[x]:1": 1, "_drafts/.hidden": 2}
+    sizes = {
+        "top.xlsx": 3, "a/empty": 0, "a/old desk/é #1 %20.xlsx": 5, "a/old desk/b/c/[x]:1": 1, "_drafts/.hidden": 2
+    }
     for name, size in (sizes | {"a/.empty.crc": 8, "a/_SUCCESS": 0}).items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(bytes(size))
@@ -130,3 +145,13 @@ def test_rows_doubled_by_a_retried_task_never_reach_the_database_table(spark, mo
     database.replace_table("clients", clients(spark, "a", "b"))
     assert len(loads) == 2
     assert rows_of(database.read_table(spark, "clients", "client_id")) == [(0, "a"), (1, "b")]
+
+
+def test_a_warehouse_moves_out_of_a_database_without_loss(spark, awkward_dir, tmp_path):
+    source, database, moved = Warehouse(spark, awkward_dir), Database.in_process(spark), Warehouse(spark, tmp_path)
+    for name in LOADED_TABLES:
+        database.replace_table(name, source.read(name))
+    copy_from_database(moved, database)
+    assert all(map(moved.has, ALL_TABLES))
+    for name in LOADED_TABLES:
+        assert rows_of(moved.read(name)) == rows_of(source.read(name))

@@ -14,7 +14,7 @@ from stageflow.schemas import OBJECTS, SHEET, TICKET_TABLES, WORKBOOKS
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.streaming import sql
 from stageflow.streaming.confirmations import stream_upload_confirmations
-from stageflow.streaming.files import stream_file_tracker, stream_hourly_uploads, stream_reupload_bursts
+from stageflow.streaming.files import BURSTS, stream_file_tracker, stream_hourly_uploads, stream_reupload_bursts
 from stageflow.streaming.tickets import (
     NEWEST_WORKBOOK_ROWS,
     stream_client_progress,
@@ -63,7 +63,7 @@ def test_shuffled_input_over_restarts_gives_the_batch_result(spark, awkward_dir,
     assert sorted(target.glob("_manifests/*")) == published
 
 
-def test_a_batch_that_fails_before_it_is_published_is_applied_once_on_restart(spark, awkward_dir, tmp_path, monkeypatch):
+def test_a_batch_that_failed_unpublished_is_applied_once_on_restart(spark, awkward_dir, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("storage went away")
 
@@ -73,13 +73,28 @@ def test_a_batch_that_fails_before_it_is_published_is_applied_once_on_restart(sp
     assert_matches_sql(stream_reupload_bursts(spark, awkward_dir, tmp_path), sql_over(awkward_dir), sql.REUPLOAD_BURSTS)
 
 
+@pytest.mark.parametrize("job", [*ORDER_FREE_STREAMS, stream_workbook_intake], ids=lambda job: job.__name__)
+def test_a_stream_may_start_before_any_file_has_landed(spark, tmp_path, job):
+    assert job(spark, tmp_path).isEmpty()
+
+
+def test_a_lost_checkpoint_is_an_error_rather_than_a_silent_gap(spark, awkward_dir, tmp_path):
+    Warehouse(spark, tmp_path).record(f"{BURSTS}_batch", 3)
+    with pytest.raises(FileNotFoundError):
+        stream_reupload_bursts(spark, awkward_dir, tmp_path)
+
+
 def test_a_late_attempt_joins_two_bursts_and_leaves_other_vendors_alone(spark, tmp_path):
     source, target, noon = tmp_path / "source", tmp_path / "target", datetime(2025, 6, 1, 12)
     later = noon + timedelta(minutes=50)
-    add_rows(source, OBJECTS, [listed("Failed/A.xlsx", noon), listed("Success/A.xlsx", later), listed("Failed/B.xlsx", noon)])
+    add_rows(
+        source, OBJECTS, [listed("Failed/A.xlsx", noon), listed("Success/A.xlsx", later), listed("Failed/B.xlsx", noon)]
+    )
     assert stream_reupload_bursts(spark, source, target).count() == 3
     add_rows(source, OBJECTS, [listed("Failed/A.xlsx", noon + timedelta(minutes=25))])
-    assert rows_of(stream_reupload_bursts(spark, source, target)) == [("A", noon, later, 3, 2, True), ("B", noon, noon, 1, 1, False)]
+    assert rows_of(stream_reupload_bursts(spark, source, target)) == [
+        ("A", noon, later, 3, 2, True), ("B", noon, noon, 1, 1, False)
+    ]
 
 
 def synced_one_export_at_a_time(folder: str) -> SqlWarehouse:

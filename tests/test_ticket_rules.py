@@ -33,7 +33,8 @@ def raw_sheet(spark, *rows: dict) -> DataFrame:
 
 def test_the_upload_date_fills_every_milestone_but_the_assignment(spark):
     (row,) = clean_rows(raw_sheet(spark, {"uploaded_date_u": "5-Jan-24", "start_dt_c": "TBD"})).collect()
-    assert {name: row[name] for name in MILESTONES} == dict.fromkeys(MILESTONES, date(2024, 1, 5)) | {"ticket_assigned_dt": None}
+    assert row.ticket_assigned_dt is None
+    assert {row[name] for name in MILESTONES if name != "ticket_assigned_dt"} == {date(2024, 1, 5)}
 
 
 def test_cleaning_passes_over_columns_that_a_sheet_lacks(spark):
@@ -87,7 +88,8 @@ def test_one_ticket_becomes_four_facts(spark):
     assert names == [" Bob ", "Ann", "Unassigned", "Zed"]
     associates = literal_table(spark, SCHEMAS[ASSOCIATES], enumerate(names))
     facts = stage_rows(ticket, table_of(spark, CLIENTS, []), associates)
-    assert rows_of(facts, "stage_order", "associate_id", "stage_status", "closed_date", "no_of_products", "duration_hrs") == [
+    shown = ["stage_order", "associate_id", "stage_status", "closed_date", "no_of_products", "duration_hrs"]
+    assert rows_of(facts, *shown) == [
         (1, 1, "Completed", date(2024, 1, 3), 10, 48),
         (2, None, "Completed", date(2024, 1, 6), 0, 72),
         (3, 2, "In-Progress", None, 6, None),
@@ -115,7 +117,9 @@ def test_objects_take_effect_as_if_applied_one_at_a_time(spark):
         file_id = f"{vendor}_{RUN_TIME}"
         current = chance.choice([None, (None, "Stored"), ("Failed", "Stored"), ("Success", "Stored")])
         if current:
-            stored.append({"file_id": file_id, "status": current[0], "qc_done_by": current[1], "insert_date": INITIAL_MARK})
+            stored.append(
+                {"file_id": file_id, "status": current[0], "qc_done_by": current[1], "insert_date": INITIAL_MARK}
+            )
         inserted_at = INITIAL_MARK if current else RUN_TIME
         for turn in range(chance.randint(1, 5)):
             status = chance.choice(["Failed", "Success", "Pending"])

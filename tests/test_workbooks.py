@@ -104,7 +104,9 @@ def test_a_sheet_too_long_to_hold_is_passed_on_whole_or_not_at_all(spark, monkey
 
 
 def test_a_column_that_a_file_lacks_is_never_filled(spark):
-    content = workbook_bytes([[*HEADERS, "Uploaded Date (U)", "Start Dt (S)", "No. of Products (S)"], [1, "T1", None, "5-Jan-24"]])
+    content = workbook_bytes(
+        [[*HEADERS, "Uploaded Date (U)", "Start Dt (S)", "No. of Products (S)"], [1, "T1", None, "5-Jan-24"]]
+    )
     (row,) = clean_rows(sheet_rows(decoded(spark, book=content))).collect()
     assert (row.start_dt_s, row.ticket_status, row.no_of_products_s) == (date(2024, 1, 5), "In-progress", 0)
     assert (row.start_dt_c, row.status_c, row.no_of_products_c) == (None, None, None)
