@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.cells import is_bad_count, parse_date
+from stageflow.functions.dates import stage_duration
 from stageflow.functions.measures import total
 from stageflow.functions.rows import differing_columns, side, stack
 from stageflow.functions.text import empty_to_null, normalize_header, strip_white_space
+from stageflow.operators.cleaning import backfill_milestones, parse_dates
 from stageflow.operators.joins import lookup
-from stageflow.operators.tickets import ticket_versions
+from stageflow.operators.tickets import latest_accepted_rows, ticket_versions
 from stageflow.schemas import COUNT_COLUMNS, MILESTONES, SHEET, TICKET_COLUMNS, TICKET_DETAILS, WORKBOOKS
 from stageflow.sources.warehouse import read_table
 from stageflow.sources.workbooks import decode_workbooks, sheet_headers
+from stageflow.workflow import STAGES
 
 
 def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,34 @@ def sheet_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backfilled_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each stage's durations rest on typed dates and how many on backfilled ones, with their medians.
+
+    A skipped stage gets a later date as both start and close, which pulls the reported durations down.
+    """
+    typed = parse_dates(latest_accepted_rows(read_table(spark, data_dir, SHEET)))
+    filled = backfill_milestones(typed.withColumn("typed", F.struct(*MILESTONES)))
+    stages = stack(
+        {
+            "stage_order": stage.order,
+            "start_backfilled": side("typed")(stage.start).isNull(),
+            "close_backfilled": side("typed")(stage.closed).isNull(),
+            "hours": stage_duration(F.col(stage.start), F.col(stage.closed)),
+        }
+        for stage in STAGES
+    )
+    basis = ["stage_order", "start_backfilled", "close_backfilled"]
+    return (
+        histogram(filled.select(stages).dropna(subset=["hours"]), basis, "hours")
+        .groupBy(*basis)
+        .agg(
+            total("frequency").alias("tasks"),
+            total("frequency", where=F.col("value") == 0).alias("zero_hour_tasks"),
+            nearest_rank(MEDIAN).alias("median_hrs"),
+        )
+    )
+
+
 def sheet_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets added, removed or edited from each export to the next. Null and empty text are equal.
 

@@ -7,19 +7,35 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import timestamp_literal
 from stageflow.functions.rows import differs, side
-from stageflow.functions.statuses import route
+from stageflow.functions.statuses import route, status_or_default
 from stageflow.functions.text import strip_white_space
-from stageflow.operators.cleaning import has_bad_count
+from stageflow.operators.cleaning import has_bad_count, rejection_reason
 from stageflow.operators.files import file_upserts, parse_file_names, workbook_objects
 from stageflow.operators.joins import lookup
 from stageflow.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED
-from stageflow.operators.tickets import PROGRESS_COLUMNS, is_real_change, route_by_status, ticket_batch, ticket_upserts
+from stageflow.operators.tickets import (
+    PROGRESS_COLUMNS,
+    clean_ticket_keys,
+    is_real_change,
+    route_by_status,
+    ticket_batch,
+    ticket_upserts,
+)
 from stageflow.operators.unions import union_labelled
 from stageflow.plans.files import new_objects
 from stageflow.plans.marks import read_marks
-from stageflow.schemas import OBJECTS, SHEET, TICKET_DETAILS, TICKET_TABLES, TRACKER, WORK_COMPLETED, WORK_IN_PROGRESS
+from stageflow.schemas import (
+    OBJECTS,
+    SHEET,
+    SHEET_ORDER,
+    TICKET_DETAILS,
+    TICKET_TABLES,
+    TRACKER,
+    WORK_COMPLETED,
+    WORK_IN_PROGRESS,
+)
 from stageflow.sources.storage import materialize
-from stageflow.sources.warehouse import Warehouse
+from stageflow.sources.warehouse import Warehouse, read_table
 from stageflow.workflow import DEFAULT_RUN_TIME
 
 
@@ -81,6 +97,24 @@ def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def tickets_held_by_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets whose last sheet row is set aside, so that a load falls back on an older row or has none.
+
+    These are the quarantined rows that are worth correcting; a later row has superseded all the others.
+    """
+    sheet = read_table(spark, data_dir, SHEET)
+    status = status_or_default(F.col("ticket_status")).alias("status")
+    row = F.struct(*SHEET_ORDER, status, rejection_reason(sheet).alias("reason"))
+    return (
+        clean_ticket_keys(sheet)
+        .select("ticket_id", row.alias("row"))
+        .groupBy("ticket_id")
+        .agg(F.max("row").alias("last"), F.max(F.when(F.col("row.reason") == "", F.col("row"))).alias("loaded"))
+        .where(F.col("last.reason") != "")
+        .selectExpr("ticket_id", "last.*", "loaded.exported_at AS loaded_from", "loaded.status AS loaded_status")
+    )
+
+
 def objects_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks that incremental loading skips for good, because they were first listed behind the mark."""
     source = Warehouse(spark, data_dir)

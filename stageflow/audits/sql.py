@@ -17,7 +17,7 @@ from stageflow.plans.sql import (
     parsed_date,
     stripped,
 )
-from stageflow.reports.sql import TICKET_VERSIONS
+from stageflow.reports.sql import KEYED_SHEET, TICKET_VERSIONS
 from stageflow.schemas import COUNT_COLUMNS, MILESTONES, TICKET_COLUMNS, TICKET_DETAILS
 
 
@@ -215,3 +215,42 @@ WHERE milestone_date IS NOT NULL
 WINDOW ticket AS (PARTITION BY table_name, ticket_id ORDER BY position)
 QUALIFY days_early > 0
 """
+
+_BAD_CELLS = ", ".join(f"if({bad_count(name)}, '{name} is not a count: ' || {name}, NULL)" for name in COUNT_COLUMNS)
+_LAST_IN_SHEET = "row_number() OVER (PARTITION BY ticket_id ORDER BY (exported_at, source_file, sheet_row) DESC) = 1"
+
+TICKETS_HELD_BY_QUARANTINE = f"""
+SELECT held.*, batch.exported_at AS loaded_from, batch.ticket_status AS loaded_status
+FROM (
+    SELECT ticket_id, exported_at, source_file, sheet_row,
+        coalesce(nullif(ticket_status, ''), 'In-progress') AS status, concat_ws('; ', {_BAD_CELLS}) AS reason
+    FROM ({KEYED_SHEET}) QUALIFY {_LAST_IN_SHEET} AND ({HAS_BAD_COUNT})
+) held LEFT JOIN ({ROUTED_BATCH}) batch USING (ticket_id)
+"""
+
+BACKFILLED_DURATIONS = f"""
+WITH typed AS (SELECT * FROM ({KEYED_SHEET}) WHERE NOT ({HAS_BAD_COUNT}) QUALIFY {_LAST_IN_SHEET})
+SELECT stage_order, {parsed_date("start_cell")} IS NULL AS start_backfilled,
+    {parsed_date("close_cell")} IS NULL AS close_backfilled,
+    count(*) AS tasks, count(*) FILTER (days = 0) AS zero_hour_tasks,
+    (list_sort(list(days))[(tasks + 1) // 2] * 24)::DECIMAL(8, 2) AS median_hrs
+FROM (
+    SELECT unnest([1, 2, 3, 4]) AS stage_order,
+        unnest([t.start_dt_s, t.start_dt_c, t.start_dt_qc, t.start_dt_u]) AS start_cell,
+        unnest([t.closed_dt_s, t.closed_dt_c, t.closed_date_qc, t.uploaded_date_u]) AS close_cell,
+        unnest([
+            b.closed_dt_s - b.start_dt_s, b.closed_dt_c - b.start_dt_c,
+            b.closed_date_qc - b.start_dt_qc, b.uploaded_date_u - b.start_dt_u
+        ]) AS days
+    FROM typed t JOIN ({ROUTED_BATCH}) b USING (ticket_id)
+)
+WHERE abs(days * 24) < 1000000 GROUP BY ALL
+"""
+
+FILE_COMPLETED_TICKETS = f"""
+SELECT ticket_id, client, vendor_name, ticket_status, count(*) AS success_files,
+    max(modified_date) AS last_success_date, bool_and(modified_date < lead_generation_dt) AS predates_lead
+FROM work_in_progress JOIN ({STATUS_LIST}) USING (ticket_status)
+JOIN file_tracker ON filename = vendor_name AND status = 'Success'
+WHERE ticket_status <> 'Completed' GROUP BY ALL
+"""

@@ -4,13 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.rows import differing_columns, side, stack
-from stageflow.functions.statuses import associate_key
+from stageflow.functions.statuses import associate_key, is_successful_file, status_id
 from stageflow.functions.text import loose_spelling
 from stageflow.operators.facts import FACT_KEY, FACT_VALUES, complete_uploaded_vendors, stage_rows
+from stageflow.operators.joins import lookup
 from stageflow.operators.tickets import current_tickets
 from stageflow.operators.unions import union_labelled
 from stageflow.plans.setup import seed_rows
-from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, MILESTONES, STATUS_LOOKUP, TICKET_TABLES, TRACKER
+from stageflow.schemas import (
+    ASSOCIATES,
+    CLIENTS,
+    FACTS,
+    MILESTONES,
+    STATUS_LOOKUP,
+    TICKET_TABLES,
+    TRACKER,
+    WORK_IN_PROGRESS,
+)
 from stageflow.sources.warehouse import Warehouse, read_tables
 from stageflow.workflow import COMPLETED_ID, FIRST_STAGE, STAGES
 
@@ -60,6 +70,29 @@ def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_completed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets that reports count as completed only because their vendor has a successful file.
+
+    ``predates_lead`` marks the doubtful ones: even the vendor's last such file is older than the ticket.
+    """
+    in_progress, tracker = read_tables(spark, data_dir, WORK_IN_PROGRESS, TRACKER)
+    successes = (
+        tracker.where(is_successful_file())
+        .groupBy(F.col("filename").alias("vendor_name"))
+        .agg(F.count("*").alias("success_files"), F.max("modified_date").alias("last_success_date"))
+    )
+    overridable = in_progress.where(status_id(F.col("ticket_status")) != COMPLETED_ID)
+    return lookup(overridable, successes, "vendor_name", spread_by="ticket_id", how="inner").select(
+        "ticket_id",
+        "client",
+        "vendor_name",
+        "ticket_status",
+        "success_files",
+        "last_success_date",
+        (F.col("last_success_date") < F.col("lead_generation_dt")).alias("predates_lead"),
+    )
+
+
 def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client, associate and status spellings that would get no id, each with the name likely meant."""
     completed, in_progress, clients, associates = read_tables(spark, data_dir, *TICKET_TABLES, CLIENTS, ASSOCIATES)

@@ -1,9 +1,15 @@
 """Every job in one place. Each takes a session and a folder of tables, and returns a DataFrame."""
 
 from stageflow.audits.constraints import check_foreign_keys, check_keys
-from stageflow.audits.inputs import sheet_column_profile, sheet_export_diff, workbook_header_drift
-from stageflow.audits.loads import ignored_edits, load_counts, objects_missed_by_mark
-from stageflow.audits.stored import fact_drift_audit, milestone_order_violations, reopened_tickets, unmatched_lookups
+from stageflow.audits.inputs import backfilled_durations, sheet_column_profile, sheet_export_diff, workbook_header_drift
+from stageflow.audits.loads import ignored_edits, load_counts, objects_missed_by_mark, tickets_held_by_quarantine
+from stageflow.audits.stored import (
+    fact_drift_audit,
+    file_completed_tickets,
+    milestone_order_violations,
+    reopened_tickets,
+    unmatched_lookups,
+)
 from stageflow.models.forecast import forecast_daily_uploads
 from stageflow.models.odds import status_completion_odds
 from stageflow.models.predictions import predict_stage_duration, predict_ticket_outcome
@@ -11,7 +17,7 @@ from stageflow.models.themes import remark_themes
 from stageflow.models.vendors import match_misspelt_files, vendor_identity_groups
 from stageflow.plans.dimensions import assign_teams, sync_dimensions
 from stageflow.plans.facts import rebuild_facts, reconcile_with_files, stage_delta_rows, update_facts
-from stageflow.plans.files import extract_file_metadata, upsert_file_tracker
+from stageflow.plans.files import extract_file_metadata, recover_missed_objects, upsert_file_tracker
 from stageflow.plans.intake import clean_ticket_sheet, import_workbooks, read_workbook_sheet, validate_workbooks
 from stageflow.plans.kpi import export_client_reports, publish_kpi_to_database, refresh_kpi_table
 from stageflow.plans.marks import advance_marks
@@ -20,7 +26,7 @@ from stageflow.plans.recovery import resume_stopped_run
 from stageflow.plans.setup import date_dimension, init_warehouse, seed_lookups
 from stageflow.plans.tickets import export_route_csvs, sync_tickets, upsert_partial_columns
 from stageflow.reports.dashboards import associate_kpis, client_kpis, filter_kpis, kpi_filter_cube, team_kpis
-from stageflow.reports.outcomes import product_yield, stage_funnel, ticket_status_history
+from stageflow.reports.outcomes import completion_curve, product_yield, stage_funnel, ticket_status_history
 from stageflow.reports.sketches import approx_distinct_rollup, approx_duration_quantiles, frequent_file_vendors
 from stageflow.reports.trends import calendar_rollup, client_monthly_trend, daily_stage_backlog, monthly_top_associates
 from stageflow.reports.turnaround import open_ticket_aging, stage_bottlenecks, stage_handoffs, ticket_lead_times
@@ -42,6 +48,7 @@ __all__ = [
     "assign_teams",
     "associate_kpis",
     "associate_peak_load",
+    "backfilled_durations",
     "calendar_rollup",
     "check_foreign_keys",
     "check_keys",
@@ -49,12 +56,14 @@ __all__ = [
     "client_file_uploads",
     "client_kpis",
     "client_monthly_trend",
+    "completion_curve",
     "daily_stage_backlog",
     "date_dimension",
     "export_client_reports",
     "export_route_csvs",
     "extract_file_metadata",
     "fact_drift_audit",
+    "file_completed_tickets",
     "filter_kpis",
     "first_load_from_workbooks",
     "forecast_daily_uploads",
@@ -77,6 +86,7 @@ __all__ = [
     "rebalance_open_tasks",
     "rebuild_facts",
     "reconcile_with_files",
+    "recover_missed_objects",
     "refresh_kpi_table",
     "remark_themes",
     "reopened_tickets",
@@ -105,6 +115,7 @@ __all__ = [
     "team_workload_balance",
     "ticket_lead_times",
     "ticket_status_history",
+    "tickets_held_by_quarantine",
     "unmatched_lookups",
     "update_facts",
     "upload_confirmation_lag",

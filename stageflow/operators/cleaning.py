@@ -85,11 +85,16 @@ def clean_rows(sheet: DataFrame) -> DataFrame:
     return type_and_fill(accepted_rows(sheet))
 
 
-def rejected_rows(sheet: DataFrame) -> DataFrame:
-    """Where each row with a bad count stands, and a ``reason`` that quotes the cells to correct."""
+def rejection_reason(sheet: DataFrame) -> Column:
+    """The cells of a row that need correcting, quoted."""
     faults = [
         F.when(is_bad_count(F.col(name)), F.concat(F.lit(f"{name} is not a count: "), name))
         for name in _present(sheet, COUNT_COLUMNS)
     ]
-    reason = F.concat_ws("; ", *faults).alias("reason")
+    return F.concat_ws("; ", *faults)
+
+
+def rejected_rows(sheet: DataFrame) -> DataFrame:
+    """Where each row with a bad count stands, and the ``reason`` why it is set aside."""
+    reason = rejection_reason(sheet).alias("reason")
     return sheet.where(has_bad_count(sheet)).select("source_file", "sheet_row", "exported_at", "ticket_id", reason)

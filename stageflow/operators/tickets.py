@@ -25,10 +25,14 @@ def clean_ticket_keys(sheet: DataFrame) -> DataFrame:
     return sheet.withColumn("ticket_id", strip_white_space(F.col("ticket_id"))).where(F.col("ticket_id") != "")
 
 
+def latest_accepted_rows(sheet: DataFrame) -> DataFrame:
+    """Each ticket's last row in sheet order that is not set aside, still as text."""
+    return keep_last(clean_ticket_keys(accepted_rows(sheet)), ["ticket_id"], SHEET_ORDER)
+
+
 def ticket_batch(sheet: DataFrame) -> DataFrame:
-    """What a raw sheet submits for loading: each ticket's last accepted row in sheet order, cleaned."""
-    latest = keep_last(clean_ticket_keys(accepted_rows(sheet)), ["ticket_id"], SHEET_ORDER)
-    return type_and_fill(latest.drop(*SHEET_ORDER))
+    """What a raw sheet submits for loading: one cleaned row per ticket."""
+    return type_and_fill(latest_accepted_rows(sheet).drop(*SHEET_ORDER))
 
 
 def ticket_versions(sheet: DataFrame) -> DataFrame:

@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.files import file_upserts, parse_file_names, workbook_objects
+from stageflow.functions.dates import timestamp_literal
+from stageflow.operators.files import file_upserts, parse_file_names, settle_versions, workbook_objects
 from stageflow.operators.merge import apply_upserts
 from stageflow.plans.marks import read_marks, set_marks
 from stageflow.schemas import MARKS, OBJECTS, TRACKER
+from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.workflow import DEFAULT_RUN_TIME
 
@@ -48,3 +50,20 @@ def upsert_file_tracker(
     track_files(warehouse, objects, run_time)
     advance_file_mark(warehouse, objects)
     return warehouse.read(TRACKER)
+
+
+def recover_missed_objects(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
+) -> DataFrame:
+    """Track the listed file versions that the mark has passed but the tracker lacks, and show them.
+
+    Run after the nightly load, this picks up objects that were listed late. The mark and the tracked
+    versions stay as they are.
+    """
+    warehouse = open_target(spark, data_dir, warehouse_dir, TRACKER, MARKS)
+    tracker, mark = warehouse.read(TRACKER), read_marks(warehouse, TRACKER)[TRACKER]
+    passed = workbook_objects(read_table(spark, data_dir, OBJECTS)).where(F.col("updated") <= timestamp_literal(mark))
+    missed = settle_versions(passed).drop("contested").join(tracker, "file_id", "left_anti")
+    recovered = materialize(missed.withColumn("insert_date", timestamp_literal(run_time)))
+    warehouse.append(TRACKER, recovered)
+    return recovered

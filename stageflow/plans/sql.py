@@ -171,6 +171,22 @@ FROM applied WHERE turn = 1 OR status IS DISTINCT FROM status_before
 QUALIFY turn = max(turn) OVER (PARTITION BY file_id)
 """
 
+SETTLED_FILE_VERSIONS = f"""
+SELECT file_id, filename, qc_done_by, uploaded_by, create_date, modified_date, status
+FROM (
+    SELECT *, row_number() OVER turns AS turn FROM (SELECT DISTINCT * EXCLUDE (listed_at) FROM ({LISTED_WORKBOOKS}))
+    WINDOW turns AS (PARTITION BY file_id ORDER BY name, updated, time_created)
+    QUALIFY status IS DISTINCT FROM lag(status) OVER turns
+)
+QUALIFY turn = max(turn) OVER (PARTITION BY file_id)
+"""
+
+RECOVER_MISSED_OBJECTS = f"""
+WITH passed AS (SELECT * FROM bucket_objects WHERE updated <= {mark_of("file_tracker")})
+SELECT *, {RUN_TIME} AS insert_date
+FROM (WITH bucket_objects AS (SELECT * FROM passed) {SETTLED_FILE_VERSIONS}) ANTI JOIN file_tracker USING (file_id)
+"""
+
 SEEN_ASSOCIATES = f"""
 SELECT DISTINCT ifnull(person, 'Unassigned') AS name
 FROM (

@@ -1,5 +1,6 @@
 """What becomes of leads, tickets and scraped products."""
 
+from datetime import date
 from itertools import accumulate
 from operator import and_
 
@@ -12,7 +13,7 @@ from stageflow.functions.statuses import is_completed, is_lost
 from stageflow.operators.tickets import current_tickets, status_versions
 from stageflow.schemas import SHEET, TICKET_TABLES, WORK_COMPLETED
 from stageflow.sources.warehouse import open_target, read_table, read_tables
-from stageflow.workflow import COMPLETED, STAGES
+from stageflow.workflow import COMPLETED, REPORT_DATE, STAGES
 
 FUNNEL_STEPS = ("scraped", "cleaned", "checked", "uploaded")
 STATUS_HISTORY = "ticket_status_history"
@@ -34,6 +35,29 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def completion_curve(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, weeks: int = 26) -> DataFrame:
+    """Per source, the share of leads that are completed within one week, two weeks and so on.
+
+    Lead times of completed tickets alone flatter the desk, since the slow tickets are still open. Here each
+    week is judged on all leads that are old enough to have had that long.
+    """
+    took_weeks = F.greatest(F.ceil(F.datediff("uploaded_date_u", "lead_generation_dt") / 7), F.lit(1))
+    is_uploaded = is_completed(F.col("ticket_status")) & (F.col("uploaded_date_u") >= F.col("lead_generation_dt"))
+    age_weeks = F.floor(F.datediff(F.lit(report_date), "lead_generation_dt") / 7).cast("int")
+    cohorts = (
+        current_tickets(*read_tables(spark, data_dir, *TICKET_TABLES))
+        .where(age_weeks >= 1)
+        .groupBy("source", F.least(age_weeks, F.lit(weeks)).alias("age"), F.when(is_uploaded, took_weeks).alias("took"))
+        .count()
+    )
+    return (
+        cohorts.withColumn("week", F.explode(F.sequence(F.lit(1), "age")))
+        .groupBy("source", "week")
+        .agg(total("count").alias("leads"), total("count", where=F.col("took") <= F.col("week")).alias("completed"))
+        .withColumn("completed_share", F.col("completed") / F.col("leads"))
+    )
+
+
 def product_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scraped products survive cleaning, get uploaded and need uploading again, per category and material."""
     counts = {"scraped": "no_of_products_s", "cleaned": "no_of_products_c", "uploaded": "no_of_products_u"}

@@ -253,6 +253,15 @@ FROM (
 GROUP BY lead_month, source
 """
 
+COMPLETION_CURVE = f"""
+SELECT source, week, count(*) AS leads,
+    count(*) FILTER (ticket_status = 'Completed' AND uploaded_date_u - lead_generation_dt BETWEEN 0 AND 7 * week)
+        AS completed,
+    completed / leads AS completed_share
+FROM (SELECT *, unnest(generate_series(1, 26))::INT AS week FROM ({CURRENT_TICKETS}))
+WHERE lead_generation_dt + 7 * week <= DATE '2025-06-02' GROUP BY source, week
+"""
+
 PRODUCT_YIELD = """
 SELECT category, prod_type_s, count(*) AS tickets, sum(no_of_products_s)::BIGINT AS scraped,
     sum(no_of_products_c)::BIGINT AS cleaned, sum(no_of_products_u)::BIGINT AS uploaded,

@@ -13,6 +13,7 @@ from stageflow.operators.joins import lookup
 from stageflow.operators.quantiles import MEDIAN, P90, histogram, interpolated, nearest_rank
 from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, ROSTER, WORK_COMPLETED, WORK_IN_PROGRESS
 from stageflow.sources.warehouse import read_table, read_tables
+from stageflow.workflow import REPORT_DATE
 
 
 def stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def ticket_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def open_ticket_aging(spark: SparkSession, data_dir: str, report_date: date = date(2025, 6, 2)) -> DataFrame:
+def open_ticket_aging(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """How long each client's open tickets have waited since they were assigned, and the oldest in each band."""
     status, age = F.col("ticket_status"), F.col("age")
     band = (

@@ -1,19 +1,11 @@
 """What the streams hold once all input has arrived, stated plainly in DuckDB SQL. The tests compare them with it."""
 
-from stageflow.plans.sql import LISTED_WORKBOOKS, LOST
+from stageflow.plans.sql import LISTED_WORKBOOKS, LOST, SETTLED_FILE_VERSIONS
 from stageflow.reports.sql import FILE_OUTCOMES, KEYED_SHEET
 
 ATTEMPTS = f"SELECT DISTINCT name, updated, filename, status FROM ({LISTED_WORKBOOKS})"
 
-LIVE_FILE_TRACKER = f"""
-SELECT file_id, filename, qc_done_by, uploaded_by, create_date, modified_date, status
-FROM (
-    SELECT *, row_number() OVER turns AS turn FROM (SELECT DISTINCT * EXCLUDE (listed_at) FROM ({LISTED_WORKBOOKS}))
-    WINDOW turns AS (PARTITION BY file_id ORDER BY name, updated, time_created)
-    QUALIFY status IS DISTINCT FROM lag(status) OVER turns
-)
-QUALIFY turn = max(turn) OVER (PARTITION BY file_id)
-"""
+LIVE_FILE_TRACKER = SETTLED_FILE_VERSIONS
 
 HOURLY_UPLOADS = f"""
 SELECT date_trunc('hour', updated) AS hour_start, count(*) AS uploads, {FILE_OUTCOMES},

@@ -114,5 +114,6 @@ CALENDAR_END = date(2030, 12, 31)
 # The high-water mark of a source that was never loaded.
 INITIAL_MARK = datetime(1900, 1, 1)
 
-# Jobs never read the clock, so that a run can be repeated. This is their run time unless one is passed.
+# Jobs never read the clock, so that a run can be repeated. These are their defaults for the present.
 DEFAULT_RUN_TIME = datetime(2025, 7, 1)
+REPORT_DATE = date(2025, 6, 2)

@@ -4,13 +4,19 @@ import pytest
 
 from stageflow.audits import sql as audit_sql
 from stageflow.audits.constraints import check_foreign_keys, check_keys
-from stageflow.audits.inputs import sheet_column_profile, sheet_export_diff
-from stageflow.audits.loads import ignored_edits, load_counts, objects_missed_by_mark
-from stageflow.audits.stored import fact_drift_audit, milestone_order_violations, reopened_tickets, unmatched_lookups
+from stageflow.audits.inputs import backfilled_durations, sheet_column_profile, sheet_export_diff
+from stageflow.audits.loads import ignored_edits, load_counts, objects_missed_by_mark, tickets_held_by_quarantine
+from stageflow.audits.stored import (
+    fact_drift_audit,
+    file_completed_tickets,
+    milestone_order_violations,
+    reopened_tickets,
+    unmatched_lookups,
+)
 from stageflow.plans import sql as plan_sql
 from stageflow.plans.dimensions import assign_teams, sync_dimensions
 from stageflow.plans.facts import rebuild_facts, reconcile_with_files, stage_delta_rows, update_facts
-from stageflow.plans.files import extract_file_metadata, upsert_file_tracker
+from stageflow.plans.files import extract_file_metadata, recover_missed_objects, upsert_file_tracker
 from stageflow.plans.intake import clean_ticket_sheet
 from stageflow.plans.kpi import export_client_reports, publish_kpi_to_database, refresh_kpi_table
 from stageflow.plans.marks import advance_marks
@@ -18,7 +24,7 @@ from stageflow.plans.setup import date_dimension, init_warehouse, seed_lookups
 from stageflow.plans.tickets import export_route_csvs, sync_tickets, upsert_partial_columns
 from stageflow.reports import sql as report_sql
 from stageflow.reports.dashboards import associate_kpis, client_kpis, filter_kpis, kpi_filter_cube, team_kpis
-from stageflow.reports.outcomes import product_yield, stage_funnel, ticket_status_history
+from stageflow.reports.outcomes import completion_curve, product_yield, stage_funnel, ticket_status_history
 from stageflow.reports.trends import calendar_rollup, client_monthly_trend, daily_stage_backlog, monthly_top_associates
 from stageflow.reports.turnaround import open_ticket_aging, stage_bottlenecks, stage_handoffs, ticket_lead_times
 from stageflow.reports.uploads import (
@@ -84,6 +90,11 @@ STATEMENTS = {
     objects_missed_by_mark: audit_sql.OBJECTS_MISSED_BY_MARK,
     ticket_status_history: report_sql.TICKET_STATUS_HISTORY,
     sheet_export_diff: audit_sql.SHEET_EXPORT_DIFF,
+    recover_missed_objects: plan_sql.RECOVER_MISSED_OBJECTS,
+    tickets_held_by_quarantine: audit_sql.TICKETS_HELD_BY_QUARANTINE,
+    backfilled_durations: audit_sql.BACKFILLED_DURATIONS,
+    file_completed_tickets: audit_sql.FILE_COMPLETED_TICKETS,
+    completion_curve: report_sql.COMPLETION_CURVE,
     stream_file_tracker: stream_sql.LIVE_FILE_TRACKER,
     stream_client_progress: stream_sql.CLIENT_PROGRESS,
     stream_hourly_uploads: stream_sql.HOURLY_UPLOADS,
