@@ -10,6 +10,7 @@ from stageflow.functions.rows import differing_columns, side, stack
 from stageflow.functions.text import empty_to_null, normalize_header, strip_white_space
 from stageflow.operators.cleaning import backfill_milestones, parse_dates
 from stageflow.operators.joins import lookup
+from stageflow.operators.quantiles import MEDIAN, histogram, nearest_rank
 from stageflow.operators.tickets import latest_accepted_rows, ticket_versions
 from stageflow.schemas import COUNT_COLUMNS, MILESTONES, SHEET, TICKET_COLUMNS, TICKET_DETAILS, WORKBOOKS
 from stageflow.sources.warehouse import read_table

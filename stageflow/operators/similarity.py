@@ -36,9 +36,9 @@ def near_pairs(left: DataFrame, right: DataFrame, crowded_above: int = CROWDED_A
 
 
 def _distinct_texts(rows: DataFrame) -> DataFrame:
-    """The number of partitions is fixed, because Spark would size them without knowing that each text multiplies."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.select("text").repartition(partitions, "text").distinct()
+    """Texts are spread over all cores, because Spark would size partitions without knowing that each multiplies."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.select("text").repartition(cores, "text").distinct()
 
 
 def _segment_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:

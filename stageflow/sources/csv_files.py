@@ -25,12 +25,8 @@ NULL_MARKER = "\ufdd0null\ufdd0"
 
 
 def write_csv(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write rows to a new folder, optionally with one subfolder per value of a column.
-
-    Rebalancing gathers a small value's rows into one file and still splits a large one over many tasks.
-    """
-    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-    writer.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    """Write rows to a new folder, optionally with one subfolder per value of a column."""
+    rows.write.options(**DIALECT, maxRecordsPerFile=ROWS_PER_FILE).save(folder, "csv", partitionBy=partition_by)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -30,18 +30,15 @@ OPENS, UPLOAD, CLOSES = -1, 0, 1
 def count_confirmations(completions: DataFrame, uploads: DataFrame) -> DataFrame:
     """Add to each completion the number and the latest time of its vendor's uploads around ``exported_at``.
 
-    Uploads and the two ends of every period go on one timeline per vendor. A period's count is the
-    running count at its close less that at its opening, so completions are never paired with uploads.
+    ``uploads`` has the number of ``files`` per vendor and time. They and the two ends of every period go on one
+    timeline per vendor. A period's count is the running count at its close less that at its opening, so
+    completions are never paired with uploads.
     """
     period = ["vendor_name", "exported_at"]
     offsets = {OPENS: -LOOK_BACK, CLOSES: LOOK_AHEAD}
     ends = stack({"at": F.col("exported_at") + F.lit(offset), "event": event} for event, offset in offsets.items())
     periods = completions.select(*period).dropna().distinct().select("*", ends)
-    moments = (
-        uploads.groupBy("vendor_name", "updated")
-        .agg(F.count("*").alias("files"))
-        .withColumns({"at": F.col("updated"), "event": F.lit(UPLOAD)})
-    )
+    moments = uploads.withColumns({"at": F.col("updated"), "event": F.lit(UPLOAD)})
     events = materialize(periods.unionByName(moments, allowMissingColumns=True))
     day = F.col("at").cast("date")
     timeline = running_totals(events, ["vendor_name"], day, ["at", "event"], sums=["files"], maxima=["updated"])
@@ -58,7 +55,8 @@ def _match_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Count again for just the vendors that got a completion or a file in this batch."""
     arrived = materialize(batch, warehouse.spark)
     is_upload = F.col("ticket_id").isNull()
-    warehouse.append(SUCCESSFUL_UPLOADS, arrived.where(is_upload).select("vendor_name", "updated"))
+    new_uploads = arrived.where(is_upload).groupBy("vendor_name", "updated").agg(F.count("*").alias("files"))
+    warehouse.append(SUCCESSFUL_UPLOADS, new_uploads)
     uncounted = {"confirmations": F.lit(0).cast("bigint"), "last_confirmed_at": F.lit(None).cast("timestamp_ntz")}
     completions = arrived.where(~is_upload).drop("updated").withColumns(uncounted)
     candidates = warehouse.read_or_empty(CONFIRMATIONS, completions).unionByName(completions)

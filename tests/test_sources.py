@@ -20,7 +20,7 @@ from stageflow.sources.csv_files import read_csv, write_csv
 from stageflow.sources.database import Database
 from stageflow.sources.listing import list_objects
 from stageflow.sources.literals import literal_table
-from stageflow.sources.storage import child_names, materialize, new_folder
+from stageflow.sources.storage import child_names, materialize, new_folder, shared_folder
 from stageflow.sources.warehouse import Warehouse, read_table
 from tests.support.tables import in_order, rows_of, table_of, write_tables
 
@@ -86,7 +86,7 @@ def test_a_broken_primary_key_is_never_published(spark, tmp_path, ids):
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
+    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
 @settings(max_examples=15, deadline=None, database=None)
