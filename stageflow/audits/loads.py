@@ -12,7 +12,7 @@ from stageflow.functions.text import strip_white_space
 from stageflow.operators.cleaning import has_bad_count, rejection_reason
 from stageflow.operators.files import file_upserts, parse_file_names, workbook_objects
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED
+from stageflow.operators.merge import ACTION, INSERTED, UNCHANGED, UPDATED, rows_touched
 from stageflow.operators.tickets import (
     PROGRESS_COLUMNS,
     clean_ticket_keys,
@@ -77,7 +77,7 @@ def load_counts(spark: SparkSession, data_dir: str, run_time: datetime = DEFAULT
 def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells that differ between sheet and warehouse but stay out, because their ticket did not move on."""
     source = Warehouse(spark, data_dir)
-    batch = ticket_batch(source.read(SHEET)).withColumn("table_name", route(F.col("ticket_status")))
+    batch = materialize(ticket_batch(source.read(SHEET))).withColumn("table_name", route(F.col("ticket_status")))
     tickets = union_labelled({name: source.read(name) for name in TICKET_TABLES}, "table_name")
     stored, sheet = side("stored"), side("sheet")
 
@@ -90,7 +90,8 @@ def ignored_edits(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.when(differs(stored, sheet, column), described)
 
     return (
-        tickets.alias("stored")
+        rows_touched(tickets, batch, "ticket_id")
+        .alias("stored")
         .join(batch.alias("sheet"), ["table_name", "ticket_id"])
         .where(~is_real_change(stored, sheet))
         .select("table_name", "ticket_id", F.inline(F.array_compact(F.array(*map(edit, TICKET_DETAILS)))))

@@ -25,8 +25,11 @@ from stageflow.sources.storage import qualified
 cloudpickle.register_pickle_by_value(xlsx)
 
 TICKET_TAB = 1
-BLOCK_ROWS = 1_000
-BLOCKS_PER_BATCH = 32
+
+# Blocks are short, because Spark reads thousands of them into memory at a time.
+BLOCK_ROWS = 25
+BLOCKS_PER_BATCH = 200
+# The longest sheet that a task holds in memory.
 HELD_ROWS = 50_000
 
 # The texts that spreadsheets and their users write for "no value".
