@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.rows import differing_columns, side, stack
 from stageflow.functions.statuses import associate_key, is_successful_file, status_id
 from stageflow.functions.text import loose_spelling
-from stageflow.operators.facts import FACT_KEY, FACT_VALUES, complete_uploaded_vendors, stage_rows
+from stageflow.operators.facts import FACT_KEY, FACT_VALUES, reconcile_tickets, stage_rows
 from stageflow.operators.joins import lookup
 from stageflow.operators.tickets import current_tickets
 from stageflow.operators.unions import union_labelled
@@ -53,8 +53,9 @@ def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that are missing, surplus or different next to what the ticket tables and the tracker say now."""
     source = Warehouse(spark, data_dir)
     completed, in_progress, clients, associates = map(source.read, (*TICKET_TABLES, CLIENTS, ASSOCIATES))
-    fresh = stage_rows(current_tickets(completed, in_progress), clients, associates)
-    expected = complete_uploaded_vendors(fresh, source.read(TRACKER), completed.unionByName(in_progress))
+    tickets = current_tickets(completed, in_progress)
+    reconciled = reconcile_tickets(tickets, source.read(TRACKER), vendors_from=completed.unionByName(in_progress))
+    expected = stage_rows(reconciled, clients, associates)
     differences = differing_columns(side("expected"), side("stored"), FACT_VALUES)
     one_sided = F.when(F.col("fact_id").isNull(), "missing").when(F.col("is_expected").isNull(), "surplus")
     return (

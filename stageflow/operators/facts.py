@@ -15,7 +15,7 @@ from stageflow.operators.merge import apply_upserts, propose_upserts, rows_touch
 from stageflow.operators.surrogate_keys import assign_surrogate_keys, highest_id
 from stageflow.schemas import KPI, SCHEMAS, TICKET_TABLES
 from stageflow.sources.storage import materialize
-from stageflow.workflow import COMPLETED_ID, STAGES, TICKET_STATUSES
+from stageflow.workflow import COMPLETED, COMPLETED_ID, STAGES, TICKET_STATUSES
 
 FACT_KEY = ("ticket_id", "stage_order")
 FACT_VALUES = (
@@ -100,11 +100,11 @@ def collapse_loads(tickets: DataFrame) -> DataFrame:
 def new_facts(
     tickets: DataFrame, clients: DataFrame, associates: DataFrame, run_time: datetime, ids_above: Column
 ) -> DataFrame:
-    """Whole facts under new ids, for tickets labelled with their ``source_table``.
+    """Whole facts under new ids, for tickets that each have one row.
 
     Ids are handed out per ticket, one for each stage, so only a quarter as many rows have to be numbered.
     """
-    numbered = assign_surrogate_keys(collapse_loads(tickets), "ticket_no", ["ticket_id"], above=F.lit(-1))
+    numbered = assign_surrogate_keys(tickets, "ticket_no", ["ticket_id"], above=F.lit(-1))
     fact_id = ids_above + F.col("ticket_no") * len(STAGES) + F.col("stage_order")
     stamps = {"fact_id": fact_id, "last_updated_at": timestamp_literal(run_time)}
     return stage_rows(numbered, clients, associates, "ticket_no").withColumns(stamps).drop("ticket_no")
@@ -114,32 +114,36 @@ def upsert_facts(
     facts: DataFrame, tickets: DataFrame, clients: DataFrame, associates: DataFrame, run_time: datetime
 ) -> DataFrame:
     """The facts after loading tickets. A known fact is always overwritten, but keeps its id and its vendor."""
-    batch = new_facts(tickets, clients, associates, run_time, highest_id("fact_id", facts))
+    batch = new_facts(collapse_loads(tickets), clients, associates, run_time, highest_id("fact_id", facts))
     known = rows_touched(facts, materialize(tickets.select("ticket_id")), "ticket_id")
     proposals = propose_upserts(known, batch, FACT_KEY, insert_only=["fact_id", "vendor_name"])
     return apply_upserts(facts, proposals, "fact_id")
 
 
-def complete_uploaded_vendors(facts: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
-    """Give every fact of a vendor with a successful file the completed status. A null status stays null.
-
-    ``vendors_from`` is a cheaper frame than ``facts`` in which to look for the very large vendors.
-    """
+def _flag_uploaded(rows: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
+    """Add ``_uploaded``, which is true where the row's vendor has a successful file, however old."""
     successes = tracker.where(is_successful_file())
     uploaded = successes.select(F.col("filename").alias("vendor_name"), F.lit(True).alias("_uploaded")).distinct()
-    flagged = lookup(facts, uploaded, "vendor_name", spread_by="ticket_id", keys_from=vendors_from)
-    status = F.col("ticstatus_id")
-    completed = F.when(F.col("_uploaded") & status.isNotNull(), COMPLETED_ID).otherwise(status)
-    return flagged.withColumn("ticstatus_id", completed).select(*facts.columns)
+    return lookup(rows, uploaded, "vendor_name", spread_by="ticket_id", keys_from=vendors_from)
 
 
-def reconcile_facts(facts: DataFrame, tracker: DataFrame) -> DataFrame:
-    """As ``complete_uploaded_vendors``, for facts that are cheap to read twice.
+def reconcile_facts(facts: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
+    """Give every fact of a vendor with a successful file the completed status. A null status stays null.
 
-    Most stored facts are completed already, and they bypass the join.
+    Most facts are completed already, and they bypass the join. ``vendors_from`` is a cheaper frame than
+    ``facts`` in which to look for the very large vendors.
     """
     may_change = F.coalesce(F.col("ticstatus_id") != COMPLETED_ID, F.lit(False))
-    return facts.where(~may_change).unionByName(complete_uploaded_vendors(facts.where(may_change), tracker))
+    status = F.when(F.col("_uploaded"), COMPLETED_ID).otherwise(F.col("ticstatus_id"))
+    checked = _flag_uploaded(facts.where(may_change), tracker, vendors_from).withColumn("ticstatus_id", status)
+    return facts.where(~may_change).unionByName(checked.drop("_uploaded"))
+
+
+def reconcile_tickets(tickets: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
+    """The rule of ``reconcile_facts`` for tickets that are about to become facts, while they are still one row each."""
+    status = F.col("ticket_status")
+    completed = F.when(F.col("_uploaded") & status_id(status).isNotNull(), COMPLETED).otherwise(status)
+    return _flag_uploaded(tickets, tracker, vendors_from).withColumn("ticket_status", completed).drop("_uploaded")
 
 
 def kpi_rows(

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from stageflow.operators.dimensions import with_client_name
 from stageflow.operators.facts import (
     FACT_KEY,
-    complete_uploaded_vendors,
+    collapse_loads,
     delta_rows,
     new_facts,
     reconcile_facts,
+    reconcile_tickets,
     stage_rows,
     upsert_facts,
 )
@@ -35,8 +36,10 @@ def changed_tickets(warehouse: Warehouse) -> DataFrame:
 def load_facts(warehouse: Warehouse, run_time: datetime) -> None:
     """Merge the changed tickets into the facts and apply the successful files to all facts, in one write."""
     stored, clients, associates, tracker = map(warehouse.read, (FACTS, CLIENTS, ASSOCIATES, TRACKER))
-    merged = upsert_facts(stored, changed_tickets(warehouse), clients, associates, run_time)
-    warehouse.write(FACTS, reconcile_facts(merged, tracker))
+    tickets = changed_tickets(warehouse)
+    merged = upsert_facts(stored, tickets, clients, associates, run_time)
+    vendors = stored.select("vendor_name").union(tickets.select("vendor_name"))
+    warehouse.write(FACTS, reconcile_facts(merged, tracker, vendors))
 
 
 def advance_ticket_marks(warehouse: Warehouse, run_time: datetime) -> None:
@@ -87,8 +90,8 @@ def rebuild_facts(
         warehouse.forget(CLIENTS, ASSOCIATES, FACTS)
         grow_named_dimensions(warehouse)
         clients, associates, tracker = map(warehouse.read, (CLIENTS, ASSOCIATES, TRACKER))
-        fresh = new_facts(tickets, clients, associates, run_time, ids_above=F.lit(0))
-        facts = warehouse.write(FACTS, complete_uploaded_vendors(fresh, tracker, vendors_from=tickets))
+        current = reconcile_tickets(collapse_loads(tickets), tracker, vendors_from=tickets)
+        facts = warehouse.write(FACTS, new_facts(current, clients, associates, run_time, ids_above=F.lit(0)))
         advance_ticket_marks(warehouse, run_time)
     named = lookup(with_client_name(facts, clients), associates, "associate_id", spread_by="fact_id", keys_from=facts)
     shown = {"client_id": "client_name", "associate_id": "associate_name"}

@@ -4,15 +4,15 @@ A task is a fact row. A name that cannot be looked up is null and forms a group
 tasks on every dashboard add up to the number of facts.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import product
+from functools import partial
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.measures import TASK_MEASURES, task_measures, total, totals
-from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_done_task
 from stageflow.operators.dimensions import associates_with_teams, first_assignments, with_client_name
 from stageflow.plans.kpi import current_kpi_rows
@@ -32,12 +32,12 @@ class KpiFilter:
     associates: Sequence[str] | None = None
     teams: Sequence[str] | None = None
 
-    def condition(self) -> Column:
-        """The filter as a condition on KPI rows."""
+    def passes(self, names: Column) -> Column:
+        """Whether a task with this struct of client, associate and team name passes."""
         passes = F.lit(True)
-        for column, names in zip(DASHBOARDS.values(), (self.clients, self.associates, self.teams), strict=True):
-            if names is not None:
-                passes &= F.col(column).isin(*names)
+        for column, listed in zip(DASHBOARDS.values(), (self.clients, self.associates, self.teams), strict=True):
+            if listed is not None:
+                passes &= names[column].isin(*listed)
         return passes
 
 
@@ -127,27 +127,38 @@ def team_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _ticket_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The task measures of each ticket per client, associate and team, partitioned by ticket."""
-    kpi = current_kpi_rows(Warehouse(spark, data_dir))
-    return kpi.groupBy("ticket_id", *DASHBOARDS.values()).agg(*task_measures()).repartition("ticket_id")
+def totals_per_cell(kpi: DataFrame, views: Sequence[Callable[[Column], Column]]) -> DataFrame:
+    """Distinct tickets and task measures for each cell of several views of the KPI rows.
 
-
-def _cell_totals(shares: DataFrame, *cell: str) -> DataFrame:
-    """Total ``_ticket_shares`` that were repeated for every cell that they count in.
-
-    A ticket's rows still lie in one partition, so tickets are told apart there and the repeats are never shuffled.
+    A view maps the struct of a task's names to the cell that it counts in, or to null. Rows are repeated for the
+    views only after their shuffle: measures once they are summed per combination of names, and tickets once
+    each is a single row, within which its distinct cells are found.
     """
-    per_ticket = shares.groupBy("ticket_id", *cell).agg(*totals(*TASK_MEASURES))
-    return per_ticket.groupBy(*cell).agg(F.count("*").alias("tickets"), *totals(*TASK_MEASURES))
+    names = F.struct(*DASHBOARDS.values())
+    per_names = kpi.groupBy(names.alias("names")).agg(*task_measures())
+    per_ticket = kpi.groupBy("ticket_id").agg(F.collect_set(names).alias("names"))
+    task_cells = F.array(*[view(F.col("names")) for view in views])
+    ticket_cells = F.concat(*[F.array_distinct(F.transform("names", view)) for view in views])
+    tasks = per_names.select(F.explode(task_cells).alias("cell"), *TASK_MEASURES)
+    tickets = per_ticket.select(F.explode(ticket_cells).alias("cell"), F.lit(1).alias("tickets"))
+    return (
+        tasks.unionByName(tickets, allowMissingColumns=True)
+        .where(F.col("cell").isNotNull())
+        .groupBy("cell")
+        .agg(*totals("tickets", *TASK_MEASURES))
+        .select("cell.*", "tickets", *TASK_MEASURES)
+    )
 
 
 def filter_kpis(spark: SparkSession, data_dir: str, settings: Mapping[str, KpiFilter] = SAVED_FILTERS) -> DataFrame:
-    """All three dashboards under each of the named filter settings, from one pass over the facts."""
-    passed = F.array(*[F.when(chosen.condition(), name) for name, chosen in settings.items()])
-    views = stack({"dashboard": dashboard, "name": F.col(column)} for dashboard, column in DASHBOARDS.items())
-    shares = _ticket_shares(spark, data_dir).withColumn("setting", F.explode(passed)).dropna(subset=["setting"])
-    return _cell_totals(shares.select("*", views), "setting", "dashboard", "name")
+    """All three dashboards under each of the named filter settings."""
+
+    def cell(setting: str, dashboard: str, names: Column) -> Column:
+        labels = F.lit(setting).alias("setting"), F.lit(dashboard).alias("dashboard")
+        return F.when(settings[setting].passes(names), F.struct(*labels, names[DASHBOARDS[dashboard]].alias("name")))
+
+    views = [partial(cell, setting, dashboard) for setting, dashboard in product(settings, DASHBOARDS)]
+    return totals_per_cell(current_kpi_rows(Warehouse(spark, data_dir)), views)
 
 
 def kpi_filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -155,8 +166,13 @@ def kpi_filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
     The ``by_`` flags keep a real null name apart from a total over all names.
     """
-    flags = {f"by_{dashboard}": column for dashboard, column in DASHBOARDS.items()}
-    subsets = stack(dict(zip(flags, chosen, strict=True)) for chosen in product((False, True), repeat=len(flags)))
-    names = {column: F.when(F.col(flag), F.col(column)) for flag, column in flags.items()}
-    cube = _cell_totals(_ticket_shares(spark, data_dir).select("*", subsets).withColumns(names), *flags, *names)
+
+    def cell(subset: tuple[str, ...], names: Column) -> Column:
+        chosen = {dashboard: F.lit(dashboard in subset) for dashboard in DASHBOARDS}
+        flags = [flag.alias(f"by_{dashboard}") for dashboard, flag in chosen.items()]
+        kept = [F.when(chosen[dashboard], names[column]).alias(column) for dashboard, column in DASHBOARDS.items()]
+        return F.struct(*flags, *kept)
+
+    views = [partial(cell, subset) for size in range(len(DASHBOARDS) + 1) for subset in combinations(DASHBOARDS, size)]
+    cube = totals_per_cell(current_kpi_rows(Warehouse(spark, data_dir)), views)
     return open_target(spark, data_dir, warehouse_dir).write(FILTER_TOTALS, cube)

@@ -62,7 +62,7 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_workbooks(workbooks: DataFrame, tab: int = TICKET_TAB) -> DataFrame:
-    """Decode a tab of every workbook into blocks of rows, without column A.
+    """Decode a tab of every workbook into blocks of rows without column A, each with its file's ``verdict``.
 
     Every file gives a block 0. A file that cannot be read gives only that, with its ``fault``, and does
     not fail the others. A sheet is read to its end before any of it is passed on; one that is too long to
@@ -96,7 +96,30 @@ def decode_workbooks(workbooks: DataFrame, tab: int = TICKET_TAB) -> DataFrame:
     if files.rdd.getNumPartitions() < cores:
         # Decoding costs far more than scanning, so input too small to be split is worth a shuffle.
         files = files.repartition(cores, "source_file")
-    return files.mapInArrow(decode, BLOCK_SCHEMA).withColumn("names", F.transform("headers", normalize_header))
+    decoded = files.mapInArrow(decode, BLOCK_SCHEMA)
+    return _with_verdict(decoded.withColumn("names", F.transform("headers", normalize_header)))
+
+
+def _with_verdict(blocks: DataFrame) -> DataFrame:
+    """Add the first fault of a file's headers as ``verdict``, the names behind it and the absent columns."""
+    given, known = F.col("_given"), F.lit(list(TICKET_COLUMNS))
+    faults = {
+        "duplicate_column": F.array_distinct(F.filter(given, lambda name, at: name == F.get(given, at + 1))),
+        "missing_required": F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), given),
+        "unknown_column": F.array_except(given, known),
+    }
+    first_fault = F.coalesce(
+        *[
+            F.when(F.size(names) > 0, F.struct(F.lit(fault).alias("verdict"), F.array_join(names, ",").alias("names")))
+            for fault, names in faults.items()
+        ]
+    )
+    return (
+        blocks.withColumn("_given", F.sort_array(F.array_compact("names")))
+        .withColumns({"_fault": first_fault, ABSENT_COLUMNS: F.array_except(known, given)})
+        .withColumns({"verdict": F.coalesce("fault", "_fault.verdict", F.lit(OK)), "offending": F.col("_fault.names")})
+        .drop("_given", "_fault")
+    )
 
 
 def _has_value(cell: Column) -> Column:
@@ -128,41 +151,16 @@ def sheet_headers(blocks: DataFrame) -> DataFrame:
     return blocks.where(F.col("block_no") == 0).select("source_file", "modified_at", header)
 
 
-def _with_verdict(blocks: DataFrame) -> DataFrame:
-    """Add the first fault of a file's headers as ``verdict``, the names behind it and the absent columns."""
-    given, known = F.col("_given"), F.lit(list(TICKET_COLUMNS))
-    faults = {
-        "duplicate_column": F.array_distinct(F.filter(given, lambda name, at: name == F.get(given, at + 1))),
-        "missing_required": F.array_except(F.lit(sorted(REQUIRED_COLUMNS)), given),
-        "unknown_column": F.array_except(given, known),
-    }
-    first_fault = F.coalesce(
-        *[
-            F.when(F.size(names) > 0, F.struct(F.lit(fault).alias("verdict"), F.array_join(names, ",").alias("names")))
-            for fault, names in faults.items()
-        ]
-    )
-    return (
-        blocks.withColumn("_given", F.sort_array(F.array_compact("names")))
-        .withColumns({"_fault": first_fault, ABSENT_COLUMNS: F.array_except(known, given)})
-        .withColumns({"verdict": F.coalesce("fault", "_fault.verdict", F.lit(OK)), "offending": F.col("_fault.names")})
-        .drop("_given", "_fault")
-    )
-
-
 def file_verdicts(blocks: DataFrame) -> DataFrame:
     """One row per file: whether it may be loaded, why not, and how many columns and rows it has."""
-    return (
-        _with_verdict(blocks)
-        .groupBy("source_file", "verdict", "offending", F.array_size(ABSENT_COLUMNS).alias("absent_columns"))
-        .agg(F.sum(F.array_size(F.filter("rows", _is_data_row))).alias("data_rows"))
-    )
+    files = blocks.groupBy("source_file", "verdict", "offending", F.array_size(ABSENT_COLUMNS).alias("absent_columns"))
+    return files.agg(F.sum(F.array_size(F.filter("rows", _is_data_row))).alias("data_rows"))
 
 
 def rejected_files(blocks: DataFrame) -> DataFrame:
     """The files that may not be loaded, with the reason."""
-    files = _with_verdict(blocks.where(F.col("block_no") == 0))
-    return files.where(F.col("verdict") != OK).select("source_file", "modified_at", "verdict", "offending")
+    rejected = blocks.where((F.col("block_no") == 0) & (F.col("verdict") != OK))
+    return rejected.select("source_file", "modified_at", "verdict", "offending")
 
 
 def sheet_rows(blocks: DataFrame) -> DataFrame:
@@ -172,8 +170,7 @@ def sheet_rows(blocks: DataFrame) -> DataFrame:
     """
     positions = F.transform(F.lit(list(TICKET_COLUMNS)), lambda name: F.array_position("names", name).cast("int") - 1)
     rows = (
-        _with_verdict(blocks)
-        .where(F.col("verdict") == OK)
+        blocks.where(F.col("verdict") == OK)
         .withColumn("positions", positions)
         .select("source_file", "modified_at", ABSENT_COLUMNS, "positions", F.inline(F.filter("rows", _is_data_row)))
         .withColumn("cells", F.transform("cells", lambda cell: F.when(_has_value(cell), cell)))
