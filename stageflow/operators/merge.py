@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.functions.rows import RowVersion, side
+from stageflow.operators.dedupe import keep_first
 from stageflow.sources.storage import materialize
 
 ACTION = "action"
@@ -27,6 +28,10 @@ def rows_touched(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch.select(key), key, "left_semi").select(*stored.columns)
 
 
+def _rows_untouched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return stored.join(batch.select(*keys), list(keys), "left_anti").select(*stored.columns)
+
+
 def propose_upserts(
     stored: DataFrame,
     batch: DataFrame,
@@ -72,7 +77,17 @@ def apply_upserts(stored: DataFrame, proposals: DataFrame, key: str) -> DataFram
 
 def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the batch's rows in place of all stored rows with the same keys, which are never null."""
-    return stored.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch).select(*stored.columns)
+    return _rows_untouched(stored, batch, keys).unionByName(batch)
+
+
+def merge_by_rank(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """Each key's first row by ``order``, whether stored or in the batch, so the order of batches does not matter."""
+    contenders = keep_first(batch, [key], order)
+    if stored.isEmpty():
+        return contenders
+    contenders = materialize(contenders)
+    winners = keep_first(rows_touched(stored, contenders, key).unionByName(contenders), [key], order)
+    return _rows_untouched(stored, contenders, [key]).unionByName(winners)
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import calendar_attributes, each_day
 from stageflow.functions.rows import stack
+from stageflow.operators.dimensions import MEMBER_LANES
 from stageflow.operators.merge import absent_from, insert_if_absent
+from stageflow.operators.surrogate_keys import assign_surrogate_keys
 from stageflow.operators.unions import union_labelled
 from stageflow.plans.marks import MARKED_SOURCES
 from stageflow.schemas import (
@@ -17,6 +19,7 @@ from stageflow.schemas import (
     FACTS,
     MARKS,
     PRIMARY_KEYS,
+    ROSTER,
     SCHEMAS,
     STAGE_LOOKUP,
     STATUS_LOOKUP,
@@ -67,11 +70,17 @@ def initialize(warehouse: Warehouse, tables: tuple[str, ...] = ALL_TABLES) -> se
 
 
 def copy_from_database(warehouse: Warehouse, database: Database) -> None:
-    """Move a warehouse that was kept in a relational database into this one, with its ids and marks."""
-    split_by = PRIMARY_KEYS | dict.fromkeys(MARKED_SOURCES, "insert_date") | {MARKS: "last_loaded_at"}
-    tables = {name: database.read_table(warehouse.spark, name, split_by[name]) for name in LOADED_TABLES}
+    """Copy a warehouse that was kept in a relational database into this one, with its ids and marks.
+
+    Its team map also becomes the first roster, so that the reports work at once.
+    """
+    split_by = dict.fromkeys(MARKED_SOURCES, "insert_date") | {FACTS: "fact_id"}
+    names = (*LOADED_TABLES, TEAM_MAP)
+    tables = {name: database.read_table(warehouse.spark, name, split_by.get(name)) for name in names}
     with warehouse.transaction():
         warehouse.write_all(tables)
+        lines = warehouse.read(TEAM_MAP).join(warehouse.read(TEAMS).drop("team_id"), "team_name", "left")
+        warehouse.write(ROSTER, assign_surrogate_keys(lines, "line_no", ["associate_name"], F.lit(0), MEMBER_LANES))
         initialize(warehouse)
 
 

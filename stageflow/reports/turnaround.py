@@ -76,7 +76,10 @@ def open_ticket_aging(spark: SparkSession, data_dir: str, report_date: date = RE
 
 
 def stage_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long tickets wait between the close of one stage and the start of the next, per pair of teams."""
+    """How long tickets wait between the close of one stage and the start of the next, per pair of teams.
+
+    Stages meet on the key of the fact table, ticket and stage, so each task has at most one successor.
+    """
     facts, associates, roster = read_tables(spark, data_dir, FACTS, ASSOCIATES, ROSTER)
     teams = team_members(associates, roster).select("associate_id", "team_name")
     tasks = lookup(facts, teams, "associate_id", spread_by="fact_id")

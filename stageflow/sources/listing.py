@@ -2,8 +2,10 @@
 
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and they gather the
 whole listing in one process. Here each level of the folder tree is one Spark job over that level's folders.
+Tasks reach the storage through Arrow's file systems, which take their credentials from the executor's environment.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 from itertools import batched
@@ -28,7 +30,8 @@ BOOKKEEPING_FILE = r"(\A|/)(\.[^/]*\.crc|_SUCCESS|[^/]*_\$folder\$)\z"
 
 def _list_children(folders: DataFrame, root: str) -> DataFrame:
     """The entries directly inside each folder. Names are relative to the root, and those of folders end in ``/``."""
-    arrow_schema, root_uri = to_arrow_schema(ENTRY_SCHEMA), quote(root, safe="/:@")
+    arrow_schema = to_arrow_schema(ENTRY_SCHEMA)
+    root_uri = quote(re.sub("^s3a:", "s3:", root), safe="/:@")
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = FileSystem.from_uri(root_uri)

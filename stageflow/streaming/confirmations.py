@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_completed, is_successful_file
-from stageflow.operators.dedupe import keep_first
 from stageflow.operators.joins import lookup
+from stageflow.operators.merge import merge_by_rank
 from stageflow.operators.running import running_totals
 from stageflow.operators.tickets import clean_ticket_keys
 from stageflow.schemas import OBJECTS, SHEET, SHEET_ORDER
@@ -55,17 +55,19 @@ def _match_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
     """Count again for just the vendors that got a completion or a file in this batch."""
     arrived = materialize(batch, warehouse.spark)
     is_upload = F.col("ticket_id").isNull()
+    touched = arrived.select("vendor_name", F.lit(True).alias("touched")).distinct()
+
     new_uploads = arrived.where(is_upload).groupBy("vendor_name", "updated").agg(F.count("*").alias("files"))
     warehouse.append(SUCCESSFUL_UPLOADS, new_uploads)
+    uploads = lookup(warehouse.read(SUCCESSFUL_UPLOADS), touched, "vendor_name", spread_by="updated", how="inner")
+
     uncounted = {"confirmations": F.lit(0).cast("bigint"), "last_confirmed_at": F.lit(None).cast("timestamp_ntz")}
     completions = arrived.where(~is_upload).drop("updated").withColumns(uncounted)
-    candidates = warehouse.read_or_empty(CONFIRMATIONS, completions).unionByName(completions)
-    touched = arrived.select("vendor_name", F.lit(True).alias("touched")).distinct()
-    first = keep_first(candidates, ["ticket_id"], SHEET_ORDER)
-    first = materialize(lookup(first, touched, "vendor_name", spread_by="ticket_id", keys_from=candidates))
-    uploads = lookup(warehouse.read(SUCCESSFUL_UPLOADS), touched, "vendor_name", spread_by="updated", how="inner")
-    recounted = count_confirmations(first.where("touched").drop(*uncounted), uploads)
-    warehouse.write(CONFIRMATIONS, first.where(F.col("touched").isNull()).unionByName(recounted).drop("touched"))
+    first = merge_by_rank(warehouse.read_or_empty(CONFIRMATIONS, completions), completions, "ticket_id", SHEET_ORDER)
+    flagged = materialize(lookup(first, touched, "vendor_name", spread_by="ticket_id"))
+
+    recounted = count_confirmations(flagged.where("touched").drop(*uncounted), uploads)
+    warehouse.write(CONFIRMATIONS, flagged.where(F.col("touched").isNull()).unionByName(recounted).drop("touched"))
 
 
 def stream_upload_confirmations(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.statuses import is_completed, is_lost, route
 from stageflow.functions.text import empty_to_null
 from stageflow.operators.cleaning import accepted_rows, clean_rows, type_and_fill
-from stageflow.operators.dedupe import keep_last
+from stageflow.operators.merge import merge_by_rank
 from stageflow.operators.tickets import PROGRESS_COLUMNS, clean_ticket_keys, is_real_change, ticket_versions
 from stageflow.plans.intake import quarantine, sheet_intake, workbook_intake
 from stageflow.plans.tickets import SUMMARY_COLUMNS, ticket_summary
@@ -74,8 +74,8 @@ def stream_ticket_sync(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def _keep_newest(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
     """Store each ticket's last row by sheet order, so that an old row that arrives late replaces nothing."""
-    candidates = warehouse.read_or_empty(table, rows).unionByName(rows)
-    return warehouse.write(table, keep_last(candidates, ["ticket_id"], SHEET_ORDER))
+    newest_first = [F.desc(column) for column in SHEET_ORDER]
+    return warehouse.write(table, merge_by_rank(warehouse.read_or_empty(table, rows), rows, "ticket_id", newest_first))
 
 
 def _take_in_workbooks(warehouse: Warehouse, workbooks: DataFrame) -> None:

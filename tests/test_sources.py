@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stageflow.operators.constraints import ConstraintError
+from stageflow.operators.dimensions import first_assignments
 from stageflow.operators.joins import fits_broadcast
 from stageflow.plans.kpi import CLIENT_REPORTS, export_client_reports, refresh_kpi_table
 from stageflow.plans.setup import ALL_TABLES, LOADED_TABLES, copy_from_database
-from stageflow.schemas import CLIENTS, KPI, SCHEMAS, TEAMS, TEXT, schema_of
+from stageflow.reports.dashboards import team_kpis
+from stageflow.schemas import CLIENTS, KPI, ROSTER, SCHEMAS, TEAM_MAP, TEAMS, TEXT, schema_of
 from stageflow.sources.csv_files import read_csv, write_csv
 from stageflow.sources.database import Database
 from stageflow.sources.listing import list_objects
@@ -151,7 +153,9 @@ def test_a_warehouse_moves_out_of_a_database_without_loss(spark, awkward_dir, tm
     source, database, moved = Warehouse(spark, awkward_dir), Database.in_process(spark), Warehouse(spark, tmp_path)
     for name in LOADED_TABLES:
         database.replace_table(name, source.read(name))
+    database.replace_table(TEAM_MAP, first_assignments(source.read(ROSTER)))
     copy_from_database(moved, database)
+    assert rows_of(team_kpis(spark, moved.root)) == rows_of(team_kpis(spark, awkward_dir))
     assert all(map(moved.has, ALL_TABLES))
     for name in LOADED_TABLES:
         assert rows_of(moved.read(name)) == rows_of(source.read(name))
