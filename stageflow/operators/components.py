@@ -32,8 +32,7 @@ def _least_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move the lower end of every link on to that end's own least neighbour."""
     onward = _least_neighbours(links).withColumnRenamed("node", "root")
-    moved = lookup(links, onward, "root", spread_by="node").select("node", F.coalesce("least", "root").alias("root"))
-    return moved.distinct()
+    return lookup(links, onward, "root", spread_by="node").select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -120,11 +120,11 @@ def upsert_facts(
     return apply_upserts(facts, proposals, "fact_id")
 
 
-def _flag_uploaded(rows: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
+def _flag_uploaded(rows: DataFrame, row_key: str, tracker: DataFrame, vendors_from: DataFrame | None) -> DataFrame:
     """Add ``_uploaded``, which is true where the row's vendor has a successful file, however old."""
     successes = tracker.where(is_successful_file())
     uploaded = successes.select(F.col("filename").alias("vendor_name"), F.lit(True).alias("_uploaded")).distinct()
-    return lookup(rows, uploaded, "vendor_name", spread_by="ticket_id", keys_from=vendors_from)
+    return lookup(rows, uploaded, "vendor_name", spread_by=row_key, keys_from=vendors_from)
 
 
 def reconcile_facts(facts: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
@@ -135,15 +135,16 @@ def reconcile_facts(facts: DataFrame, tracker: DataFrame, vendors_from: DataFram
     """
     may_change = F.coalesce(F.col("ticstatus_id") != COMPLETED_ID, F.lit(False))
     status = F.when(F.col("_uploaded"), COMPLETED_ID).otherwise(F.col("ticstatus_id"))
-    checked = _flag_uploaded(facts.where(may_change), tracker, vendors_from).withColumn("ticstatus_id", status)
-    return facts.where(~may_change).unionByName(checked.drop("_uploaded"))
+    flagged = _flag_uploaded(facts.where(may_change), "fact_id", tracker, vendors_from)
+    return facts.where(~may_change).unionByName(flagged.withColumn("ticstatus_id", status).drop("_uploaded"))
 
 
 def reconcile_tickets(tickets: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
     """The rule of ``reconcile_facts`` for tickets that are about to become facts, while they are still one row each."""
     status = F.col("ticket_status")
     completed = F.when(F.col("_uploaded") & status_id(status).isNotNull(), COMPLETED).otherwise(status)
-    return _flag_uploaded(tickets, tracker, vendors_from).withColumn("ticket_status", completed).drop("_uploaded")
+    flagged = _flag_uploaded(tickets, "ticket_id", tracker, vendors_from)
+    return flagged.withColumn("ticket_status", completed).drop("_uploaded")
 
 
 def kpi_rows(
