@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from stageflow.operators.cleaning import FILLED_COLUMNS, clean_rows, rejected_rows
 from stageflow.operators.merge import replace_keys
 from stageflow.schemas import SHEET, SHEET_ORDER, TICKET_COLUMNS, WORKBOOKS
-from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.sources.workbooks import decode_workbooks, file_verdicts, rejected_files, sheet_cells, sheet_rows
 
@@ -32,8 +31,8 @@ def sheet_intake(sheet: DataFrame) -> Intake:
 
 
 def workbook_intake(workbooks: DataFrame) -> Intake:
-    """Decode workbooks once, and take in the rows of those that fit the ticket schema."""
-    blocks = materialize(decode_workbooks(workbooks))
+    """Decode workbooks, and take in the rows of those that fit the ticket schema."""
+    blocks = decode_workbooks(workbooks)
     sheet, set_aside = sheet_intake(sheet_rows(blocks))
     return Intake(sheet, set_aside | {QUARANTINED_FILES: rejected_files(blocks)})
 
@@ -74,7 +73,7 @@ def import_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def read_workbook_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The cells of every workbook's ticket sheet. Files that give none because of a fault are quarantined."""
-    blocks = materialize(decode_workbooks(read_table(spark, data_dir, WORKBOOKS)))
+    blocks = decode_workbooks(read_table(spark, data_dir, WORKBOOKS))
     faulty = rejected_files(blocks.where(F.col("fault").isNotNull()))
     quarantine(open_target(spark, data_dir, warehouse_dir), {QUARANTINED_FILES: faulty})
     return sheet_cells(blocks)
@@ -82,6 +81,6 @@ def read_workbook_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def validate_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Say of every workbook whether it may be loaded, and quarantine those that may not."""
-    blocks = materialize(decode_workbooks(read_table(spark, data_dir, WORKBOOKS)))
+    blocks = decode_workbooks(read_table(spark, data_dir, WORKBOOKS))
     quarantine(open_target(spark, data_dir, warehouse_dir), {QUARANTINED_FILES: rejected_files(blocks)})
     return file_verdicts(blocks)

@@ -5,7 +5,7 @@ Every block of decoded rows carries its file's headers, so no step after decodin
 """
 
 from collections.abc import Iterator
-from itertools import batched, chain, islice
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,9 +17,20 @@ from pyspark.sql.types import ArrayType
 from stageflow.functions.dates import utc_timestamp
 from stageflow.functions.object_names import EXTENSION
 from stageflow.functions.text import normalize_header
-from stageflow.schemas import ABSENT_COLUMNS, BIGINT, INT, REQUIRED_COLUMNS, TEXT, TICKET_COLUMNS, TIMESTAMP, schema_of
+from stageflow.operators.merge import replace_keys
+from stageflow.schemas import (
+    ABSENT_COLUMNS,
+    BIGINT,
+    BOOLEAN,
+    INT,
+    REQUIRED_COLUMNS,
+    TEXT,
+    TICKET_COLUMNS,
+    TIMESTAMP,
+    schema_of,
+)
 from stageflow.sources import xlsx
-from stageflow.sources.storage import qualified
+from stageflow.sources.storage import materialize, qualified
 
 # The unpacker travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(xlsx)
@@ -29,8 +40,10 @@ TICKET_TAB = 1
 # Blocks are short, because Spark reads thousands of them into memory at a time.
 BLOCK_ROWS = 25
 BLOCKS_PER_BATCH = 200
-# The longest sheet that a task holds in memory.
-HELD_ROWS = 50_000
+
+# A workbook is decoded in one share for every so many of its bytes. Each share gets a copy of the file.
+SHARE_BYTES = 2**19
+MAX_SHARES = 32
 
 # The texts that spreadsheets and their users write for "no value".
 MISSING_TEXTS = (
@@ -43,7 +56,8 @@ OK = "ok"
 BLOCK_SCHEMA = schema_of(
     source_file=TEXT,
     modified_at=TIMESTAMP,
-    block_no=INT,
+    shares=INT,
+    is_first=BOOLEAN,
     fault=TEXT,
     headers=ArrayType(TEXT),
     rows=ArrayType(schema_of(sheet_row=BIGINT, cells=ArrayType(TEXT))),
@@ -62,42 +76,49 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_workbooks(workbooks: DataFrame, tab: int = TICKET_TAB) -> DataFrame:
-    """Decode a tab of every workbook into blocks of rows without column A, each with its file's ``verdict``.
+    """Decode a tab of every workbook, once, into blocks of rows without column A, each with its file's ``verdict``.
 
-    Every file gives a block 0. A file that cannot be read gives only that, with its ``fault``, and does
-    not fail the others. A sheet is read to its end before any of it is passed on; one that is too long to
-    hold is then read a second time.
+    Small workbooks are decoded where they are scanned, and the rows of a large one are shared out among tasks.
+    One block of every file ``is_first``. A file that cannot be read in full gives only that block, with its
+    ``fault``, and does not fail the others.
     """
+    needed = F.least(F.floor(F.length("content") / SHARE_BYTES) + 1, F.lit(MAX_SHARES))
+    files = workbooks.select("source_file", "modified_at", "content", needed.alias("shares"))
+    shares = files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+    is_large = F.col("shares") > 1
+    spread = shares.where(is_large).repartition("source_file", "share")
+    decoded = _decode_shares(spread.union(shares.where(~is_large)), tab)
+    blocks = materialize(_with_verdict(decoded.withColumn("names", F.transform("headers", normalize_header))))
+    damaged = blocks.where(is_large & F.col("fault").isNotNull())
+    if damaged.isEmpty():
+        return blocks
+    return replace_keys(blocks, materialize(damaged.distinct()), ["source_file", "modified_at"])
+
+
+def _decode_shares(shares: DataFrame, tab: int) -> DataFrame:
+    """Every share reads the header row, and the shares of a file take turns at its other rows."""
     arrow_schema = to_arrow_schema(BLOCK_SCHEMA)
 
-    def blocks_of(content: bytes) -> Iterator[dict]:
+    def blocks_of(content: bytes, share: int, shares: int) -> Iterator[dict]:
         try:
-            sheet = xlsx.Worksheet(content, tab)
-            unread = sheet.rows()
-            held = list(islice(unread, HELD_ROWS))
-            rows = sheet.rows() if sum(1 for _ in unread) else held
-        except (xlsx.NoSuchSheet, *xlsx.DAMAGE) as error:
-            yield {"block_no": 0, "fault": "no_second_sheet" if isinstance(error, xlsx.NoSuchSheet) else "unreadable"}
-            return
-        headers = next((cells[1:] for number, cells in held if number == 1), [])
-        body = ({"sheet_row": number, "cells": cells[1:]} for number, cells in rows if number > 1)
-        blocks = batched(body, BLOCK_ROWS)
-        for block_no, block in enumerate(chain([next(blocks, ())], blocks)):
-            yield {"block_no": block_no, "headers": headers, "rows": block}
+            rows = dict(xlsx.Worksheet(content, tab).rows(lambda number: number == 1 or number % shares == share))
+        except xlsx.NoSuchSheet:
+            yield {"is_first": True, "fault": "no_second_sheet"}
+        except xlsx.DAMAGE:
+            yield {"is_first": True, "fault": "unreadable"}
+        else:
+            headers = rows.pop(1, [])[1:]
+            body = [{"sheet_row": number, "cells": cells[1:]} for number, cells in rows.items()]
+            for start in range(0, max(len(body), 1), BLOCK_ROWS):
+                yield {"is_first": share == start == 0, "headers": headers, "rows": body[start : start + BLOCK_ROWS]}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = (file for batch in batches for file in batch.to_pylist())
-        blocks = (file | block for file in files for block in blocks_of(file["content"]))
+        blocks = (file | block for file in files for block in blocks_of(file["content"], file["share"], file["shares"]))
         for some in batched(blocks, BLOCKS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    files = workbooks.select("source_file", "modified_at", "content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        # Decoding costs far more than scanning, so input too small to be split is worth a shuffle.
-        files = files.repartition(cores, "source_file")
-    decoded = files.mapInArrow(decode, BLOCK_SCHEMA)
-    return _with_verdict(decoded.withColumn("names", F.transform("headers", normalize_header)))
+    return shares.mapInArrow(decode, BLOCK_SCHEMA)
 
 
 def _with_verdict(blocks: DataFrame) -> DataFrame:
@@ -148,7 +169,7 @@ def sheet_cells(blocks: DataFrame) -> DataFrame:
 def sheet_headers(blocks: DataFrame) -> DataFrame:
     """One row per file and distinct ``header`` text."""
     header = F.explode(F.array_distinct(F.array_compact("headers"))).alias("header")
-    return blocks.where(F.col("block_no") == 0).select("source_file", "modified_at", header)
+    return blocks.where("is_first").select("source_file", "modified_at", header)
 
 
 def file_verdicts(blocks: DataFrame) -> DataFrame:
@@ -159,7 +180,7 @@ def file_verdicts(blocks: DataFrame) -> DataFrame:
 
 def rejected_files(blocks: DataFrame) -> DataFrame:
     """The files that may not be loaded, with the reason."""
-    rejected = blocks.where((F.col("block_no") == 0) & (F.col("verdict") != OK))
+    rejected = blocks.where(F.col("is_first") & (F.col("verdict") != OK))
     return rejected.select("source_file", "modified_at", "verdict", "offending")
 
 

@@ -4,16 +4,21 @@ import io
 import posixpath
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from functools import partial
+from itertools import chain
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
 # The built-in number formats that show a date or a time, and the parts of a custom format that are literal.
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
+CHUNK_BYTES = 2**17
+ROW_START = re.compile(rb'\s*<row r="(\d+)"[^>]*(?<!/)>')
+
 # What a damaged archive can raise on being read.
 DAMAGE = (BadZipFile, ParseError, zlib.error, EOFError, LookupError, OSError, RuntimeError, ValueError)
 
@@ -40,16 +45,16 @@ class Worksheet:
         self._namespace = book.tag.removesuffix("workbook")
         self._is_1904 = any(entry.get("date1904") in ("1", "true") for entry in book.iterfind("{*}workbookPr"))
         self._date_styles = self._read_date_styles(parts["styles"]) if "styles" in parts else set()
-        shared = self._elements(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._elements(self._chunks(parts["sharedStrings"]), "si") if "sharedStrings" in parts else ()
         self._strings = [self._rich_text(item) for item in shared]
 
-    def rows(self) -> Iterator[tuple[int, list[str | None]]]:
-        """Each row that has a value, as its number and its cells from column A on. Rows are streamed."""
+    def rows(self, wanted: Callable[[int], bool]) -> Iterator[tuple[int, list[str | None]]]:
+        """Each row with a wanted number and some value, as that number and its cells from column A on."""
         number = 0
-        for row in self._elements(self._member, "row"):
+        for row in self._elements((_hollow(chunk, wanted) for chunk in self._chunks(self._member)), "row"):
             number = int(row.get("r", number + 1))
             column, cells = 0, {}
-            for cell in row:
+            for cell in row if wanted(number) else ():
                 column = _column_number(cell.get("r", "")) or column + 1
                 if text := self._cell_text(cell):
                     cells[column] = text
@@ -66,12 +71,20 @@ class Worksheet:
             for link in fromstring(self._archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
         }
 
-    def _elements(self, member: str, name: str) -> Iterator[Element]:
-        tag = self._namespace + name
-        for _, element in iterparse(self._archive.open(member)):
-            if element.tag == tag:
-                yield element
-                element.clear()
+    def _chunks(self, member: str) -> Iterator[bytes]:
+        return iter(partial(self._archive.open(member).read, CHUNK_BYTES), b"")
+
+    def _elements(self, chunks: Iterator[bytes], name: str) -> Iterator[Element]:
+        parser, tag = XMLPullParser(), self._namespace + name
+        for chunk in chain(chunks, [None]):
+            if chunk:
+                parser.feed(chunk)
+            else:
+                parser.close()
+            for _, element in parser.read_events():
+                if element.tag == tag:
+                    yield element
+                    element.clear()
 
     def _read_date_styles(self, member: str) -> set[str]:
         styles = fromstring(self._archive.read(member))
@@ -104,6 +117,13 @@ class Worksheet:
         return _serial_date(float(stored), self._is_1904) if shows_date else _number(stored)
 
 
+def _hollow(chunk: bytes, wanted: Callable[[int], bool]) -> bytes:
+    """Empty the unwanted rows that lie wholly in a chunk of XML, which is far cheaper than parsing them."""
+    *rows, rest = chunk.split(b"</row>")
+    kept = [start[0] if (start := ROW_START.match(row)) and not wanted(int(start[1])) else row for row in rows]
+    return b"</row>".join([*kept, rest])
+
+
 def _column_number(address: str) -> int:
     letters = address.rstrip("0123456789")
     if len(letters) > 3:

@@ -3,6 +3,7 @@
 import io
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from html import escape, unescape
 from typing import NamedTuple
@@ -39,7 +40,13 @@ def _links(*targets: tuple[str, str]) -> str:
     return f'<Relationships xmlns="{PACKAGE}">{"".join(links)}</Relationships>'
 
 
-def workbook_bytes(rows: list[list], shared_strings: bool = False, is_1904: bool = False, tabs: int = 2) -> bytes:
+def workbook_bytes(
+    rows: list[list],
+    shared_strings: bool = False,
+    is_1904: bool = False,
+    tabs: int = 2,
+    respell: Callable[[str], str] = str,
+) -> bytes:
     """A workbook whose second tab, stored as ``sheet1.xml``, holds rows of texts, numbers and raw cells."""
     strings = []
 
@@ -69,7 +76,7 @@ def workbook_bytes(rows: list[list], shared_strings: bool = False, is_1904: bool
             ("styles", "styles.xml"),
             ("sharedStrings", "sharedStrings.xml"),
         ),
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": respell(f'<worksheet xmlns="{MAIN}"><sheetData>{data}</sheetData></worksheet>'),
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{MAIN}"><sheetData/></worksheet>',
         "xl/styles.xml": STYLES,
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{"".join(strings)}</sst>',

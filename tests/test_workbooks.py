@@ -1,9 +1,11 @@
 """Decoding, checking and importing workbooks."""
 
 import os
+import re
 from collections import defaultdict
 from datetime import UTC, date, datetime
 
+import pytest
 from pyspark.sql import DataFrame
 
 from stageflow.audits.inputs import workbook_header_drift
@@ -17,6 +19,7 @@ from stageflow.sources.workbooks import (
     decode_workbooks,
     file_verdicts,
     read_workbook_folder,
+    rejected_files,
     sheet_cells,
     sheet_headers,
     sheet_rows,
@@ -93,14 +96,37 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
     assert sheet_cells(blocks).where("source_file < 'f'").isEmpty()
 
 
-def test_a_sheet_too_long_to_hold_is_passed_on_whole_or_not_at_all(spark, monkeypatch):
-    monkeypatch.setattr(workbooks, "HELD_ROWS", 20)
-    monkeypatch.setattr(workbooks, "BLOCK_ROWS", 7)
-    rows = [HEADERS, *[[number, f"T{number}"] for number in range(2, 302)]]
-    blocks = decoded(spark, whole=workbook_bytes(rows), broken=workbook_bytes([*rows, [1, RawCell("", "<v>x</v>")]]))
-    assert rows_of(sheet_rows(blocks), "sheet_row", "ticket_id") == [(number, f"T{number}") for number in range(2, 302)]
-    assert rows_of(file_verdicts(blocks), "verdict", "data_rows") == [("ok", 300), ("unreadable", None)]
-    assert sheet_headers(blocks).count() == 2
+def test_a_workbook_shared_among_tasks_is_passed_on_whole_or_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", 5_000)
+    expected = [(number, f"T{number}") for number in range(2, 4_000)]
+    rows = [HEADERS, *expected]
+    # The damaged files are made up for the test.
+    blocks = decoded(
+        spark,
+        whole=workbook_bytes(rows),
+        one_bad_cell=workbook_bytes([*rows, [1, RawCell("", "<v>x</v>")]]),
+        cut_short=workbook_bytes(rows)[:-40],
+    )
+    assert min(rows_of(blocks, "shares")) > (1,)
+    assert rows_of(sheet_rows(blocks), "sheet_row", "ticket_id") == expected
+    assert rows_of(file_verdicts(blocks), "verdict", "data_rows") == [("ok", 3_998), *[("unreadable", None)] * 2]
+    assert rejected_files(blocks).count() == sheet_headers(blocks).count() == 2
+
+
+@pytest.mark.parametrize(
+    "respell",
+    [
+        lambda xml: re.sub(r' r="\w+"', "", xml),
+        lambda xml: re.sub("<(/?)", r"<\1x:", xml).replace("xmlns=", "xmlns:x="),
+        lambda xml: xml.replace('<row r="4"></row>', '<row r="4"/>').replace("<row", "\n  <row"),
+    ],
+    ids=["no addresses", "prefixed tags", "indented with an empty row"],
+)
+def test_other_spellings_of_a_sheet_give_the_same_rows_in_shares(spark, monkeypatch, respell):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", 700)
+    rows = [HEADERS, *[[] if number == 4 else [number, f"T{number}"] for number in range(2, 12)]]
+    found = sheet_rows(decoded(spark, book=workbook_bytes(rows, respell=respell)))
+    assert rows_of(found, "sheet_row", "ticket_id") == [tuple(row) for row in rows[1:] if row]
 
 
 def test_a_column_that_a_file_lacks_is_never_filled(spark):
