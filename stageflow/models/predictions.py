@@ -1,7 +1,7 @@
 """Regression models for how long a task takes and how a ticket ends.
 
 Features are categories and are hashed, so no vocabulary is gathered and an unseen value simply has no
-effect. Training rows with equal features are merged into one weighted row before fitting.
+effect. Equal training rows are merged into one weighted row before fitting.
 """
 
 from collections.abc import Mapping
@@ -46,11 +46,11 @@ def _with_features(rows: DataFrame, traits: Mapping[str, Column]) -> DataFrame:
     return hashing.transform(rows.withColumn("terms", terms))
 
 
-def _training_set(rows: DataFrame, traits: Mapping[str, Column], label: Column, *split_by: str) -> DataFrame:
-    """One row per combination of the traits and the ``split_by`` columns, with its mean ``label`` and ``weight``."""
-    keys = [*[value.alias(name) for name, value in traits.items()], F.struct(*split_by).alias("split")]
-    merged = rows.groupBy(*keys).agg(F.avg(label).alias("label"), F.count("*").alias("weight"))
-    return _with_features(materialize(merged.drop("split")), {name: F.col(name) for name in traits})
+def _training_set(rows: DataFrame, traits: Mapping[str, Column], label: Column) -> DataFrame:
+    """One row per combination of the traits and the ``label``, with the number of such rows as ``weight``."""
+    alike = rows.groupBy(*[value.alias(name) for name, value in traits.items()], label.alias("label"))
+    merged = materialize(alike.agg(F.count("*").alias("weight")))
+    return _with_features(merged, {name: F.col(name) for name in traits})
 
 
 def _size_class(count: str, per_doubling: int) -> Column:
@@ -95,7 +95,7 @@ def predict_ticket_outcome(spark: SparkSession, data_dir: str, learn_before: dat
     traits = {name: loose_spelling(F.col(name)) for name in INTAKE_COLUMNS}
     traits["has_site"] = F.col("website").contains(".")
     is_past = (label.isNotNull() & (F.col("lead_generation_dt") < learn_before)).eqNullSafe(True)
-    training, wanted = _training_set(tickets.where(is_past), traits, label, "label"), tickets.where(~is_past)
+    training, wanted = _training_set(tickets.where(is_past), traits, label), tickets.where(~is_past)
     lost, completed = training.agg(total("weight", where=label == 0), total("weight", where=label == 1)).first()
     score = F.lit((completed + 1) / (completed + lost + 2))
     if lost and completed:

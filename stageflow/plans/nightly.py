@@ -55,6 +55,16 @@ def read_inputs(
     return RunInputs(intake, listing, tables.read(ROSTER))
 
 
+def load_sources(warehouse: Warehouse, inputs: RunInputs, run_time: datetime, export: bool) -> None:
+    """Load the sheet into the ticket tables and the listing into the tracker. Neither waits for the other."""
+    intake = inputs.intake
+    warehouse.together(
+        partial(load_tickets, warehouse, intake.sheet, run_time, export),
+        partial(track_files, warehouse, new_objects(warehouse, inputs.listing), run_time),
+        partial(record_intake, warehouse, intake) if export else partial(quarantine, warehouse, intake.set_aside),
+    )
+
+
 def run_nightly(
     warehouse: Warehouse,
     inputs: RunInputs,
@@ -69,18 +79,12 @@ def run_nightly(
     Run times must rise from one input to the next, since they tell the facts which tickets are new.
     Without ``deliver``, the run leaves out what only people read: the CSV files and the KPI table.
     """
-    intake, listing, roster = inputs
-    objects = partial(new_objects, warehouse, listing)
-    ticket_writes = [
-        partial(load_tickets, warehouse, intake.sheet, run_time, export=deliver),
-        partial(record_intake, warehouse, intake) if deliver else partial(quarantine, warehouse, intake.set_aside),
-    ]
+    missing = tuple(name for name in ALL_TABLES if not warehouse.has(name))
     steps = {
-        "setup": lambda: initialize(warehouse, tuple(name for name in ALL_TABLES if not warehouse.has(name))),
-        "tickets": lambda: warehouse.together(*ticket_writes),
-        "tracker": lambda: track_files(warehouse, objects(), run_time),
-        "file_mark": lambda: advance_file_mark(warehouse, objects()),
-        "dimensions": lambda: load_dimensions(warehouse, roster),
+        "setup": lambda: initialize(warehouse, missing),
+        "sources": lambda: load_sources(warehouse, inputs, run_time, deliver),
+        "file_mark": lambda: advance_file_mark(warehouse, new_objects(warehouse, inputs.listing)),
+        "dimensions": lambda: load_dimensions(warehouse, inputs.roster),
         "facts": lambda: load_facts(warehouse, run_time),
         "ticket_marks": lambda: advance_ticket_marks(warehouse, run_time),
     }

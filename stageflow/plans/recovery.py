@@ -16,8 +16,8 @@ from stageflow.workflow import DEFAULT_RUN_TIME, UPLOAD_STAGE
 
 log = logging.getLogger(__name__)
 
-# After these steps, data is published while the mark that covers it has not moved yet.
-RISKY_STEPS = ("tracker", "facts")
+# After these steps the tracker, and then the facts, are published while their marks have not moved yet.
+RISKY_STEPS = ("sources", "facts")
 
 
 class RunStopped(RuntimeError):

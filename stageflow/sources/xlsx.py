@@ -16,6 +16,7 @@ from zipfile import BadZipFile, ZipFile
 DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
+LAST_ROW, LAST_COLUMN = 2**31, 16_384
 CHUNK_BYTES = 2**17
 ROW_START = re.compile(rb'\s*<row r="(\d+)"[^>]*(?<!/)>')
 
@@ -58,10 +59,13 @@ class Worksheet:
                 column = _column_number(cell.get("r", "")) or column + 1
                 if text := self._cell_text(cell):
                     cells[column] = text
+            if not 0 < number <= LAST_ROW or max(cells, default=0) > LAST_COLUMN:
+                raise ValueError(f"row {number} lies outside the grid")
             if cells:
                 yield number, list(map(cells.get, range(1, max(cells) + 1)))
 
     def _related(self, member: str) -> dict[str, tuple[str, str]]:
+        """The kind and the archive member of each part that a member links to, by link id."""
         folder, name = posixpath.split(member)
         return {
             link.attrib["Id"]: (
@@ -125,16 +129,14 @@ def _hollow(chunk: bytes, wanted: Callable[[int], bool]) -> bytes:
 
 
 def _column_number(address: str) -> int:
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"not a cell address: {address}")
     number = 0
-    for letter in letters:
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 
 
 def _number(stored: str) -> str:
+    """The shortest plain decimal for a stored number, without exponent, trailing zeros or a signed zero."""
     if stored.lstrip("-").isdigit():
         return str(int(stored))
     return format(Decimal(repr(float(stored) + 0.0)).normalize(), "f")

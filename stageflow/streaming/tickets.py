@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.statuses import is_completed, is_lost, route
 from stageflow.functions.text import empty_to_null
 from stageflow.operators.cleaning import accepted_rows, clean_rows, type_and_fill
-from stageflow.operators.merge import merge_by_rank
+from stageflow.operators.merge import merge_by_rank, rows_touched
 from stageflow.operators.tickets import PROGRESS_COLUMNS, clean_ticket_keys, is_real_change, ticket_versions
 from stageflow.plans.intake import quarantine, sheet_intake, workbook_intake
 from stageflow.plans.tickets import SUMMARY_COLUMNS, ticket_summary
@@ -34,14 +34,16 @@ def apply_exports(table: str, stored: DataFrame, versions: DataFrame) -> DataFra
 
     A ticket's fate depends only on its own versions, one per export. Their progress columns are folded in
     time order to find the version that remains, so the table is rewritten once, however many exports came.
+    The fold starts from the stored row, which has no export time, and ends on null for a ticket that leaves.
     """
     histories = versions.groupBy("ticket_id").agg(
         F.sort_array(F.collect_list(F.struct("exported_at", *PROGRESS_COLUMNS))).alias("history")
     )
     as_stored = F.struct(F.lit(None).cast("timestamp_ntz").alias("exported_at"), *PROGRESS_COLUMNS)
-    remaining = F.aggregate("history", F.col("held"), lambda held, version: _after_export(table, held, version))
+    remaining = F.aggregate("history", F.col("held"), partial(_after_export, table))
+    held = rows_touched(stored, versions, "ticket_id").select("ticket_id", as_stored.alias("held"))
     changes = materialize(
-        histories.join(stored.select("ticket_id", as_stored.alias("held")), "ticket_id", "left")
+        histories.join(held, "ticket_id", "left")
         .withColumn("remaining", remaining)
         .where(~F.col("remaining").eqNullSafe(F.col("held")))
         .select("ticket_id", "remaining.exported_at")

@@ -145,7 +145,7 @@ def test_the_restart_drill_ends_like_an_unbroken_run(spark, awkward_dir, loaded,
 def test_no_mark_is_ahead_of_its_data_and_redoing_steps_is_harmless(spark, awkward_dir, loaded, tmp_path):
     warehouse, inputs = open_target(spark, awkward_dir, tmp_path, *LOADED_TABLES), read_inputs(spark, awkward_dir)
     marks = stored_marks(warehouse)
-    for step, table, waiting in (("tracker", TRACKER, MARKED_SOURCES), ("facts", FACTS, TICKET_TABLES)):
+    for step, table, waiting in (("sources", TRACKER, MARKED_SOURCES), ("facts", FACTS, TICKET_TABLES)):
         with pytest.raises(RunStopped):
             run_nightly(warehouse, inputs, DEFAULT_RUN_TIME, after_step=partial(stop_after, step))
         warehouse = Warehouse(spark, tmp_path)

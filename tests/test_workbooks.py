@@ -79,6 +79,7 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
         b_cut_short=workbook_bytes([HEADERS])[:-40],
         c_bad_xml=workbook_bytes([HEADERS, [1, "T1"], [2, RawCell("", "<v>1")]]),
         d_bad_string=workbook_bytes([HEADERS, [1, RawCell('t="s"', "<v>99</v>")]]),
+        d_off_the_grid=workbook_bytes([HEADERS], respell=lambda xml: xml.replace('"C1"', '"ZZZZZZ1"')),
         e_one_tab=workbook_bytes([HEADERS], tabs=1),
         f_twice=workbook_bytes([["No", "Zip", "zip ", "City", "CITY", "city"]]),
         g_no_key=workbook_bytes([["Ticket ID", "Extra"], [1, "x"]]),
@@ -86,7 +87,7 @@ def test_each_file_gets_the_first_verdict_that_applies(spark):
         i_no_rows=workbook_bytes([HEADERS, [1, "N/A", None, "no header"]]),
     )
     assert [row[1:] for row in rows_of(file_verdicts(blocks))] == [
-        *[("unreadable", None, None, None)] * 4,
+        *[("unreadable", None, None, None)] * 5,
         ("no_second_sheet", None, None, None),
         ("duplicate_column", "city,zip", 62, 0),
         ("missing_required", "ticket_id,ticket_status", 63, 1),
