@@ -1,10 +1,12 @@
 """Key and foreign-key rules, checked after the fact because files enforce none."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.measures import total
-from stageflow.functions.rows import stack
+from stageflow.functions.rows import any_of, stack
 from stageflow.operators.unions import union_labelled
 from stageflow.plans.setup import seed_rows
 from stageflow.schemas import (
@@ -56,23 +58,35 @@ FOREIGN_KEYS = {
 FIXED_TABLES = (STAGE_LOOKUP, STATUS_LOOKUP, CALENDAR)
 
 
+def key_violations(keys: DataFrame) -> DataFrame:
+    """Among rows of key columns, each ``key`` that has a null or occurs twice, as text, with its ``row_count``."""
+    has_null = any_of(F.isnull(column) for column in keys.columns)
+    key = F.array(*[F.col(column).cast("string") for column in keys.columns])
+    return (
+        keys.groupBy(*keys.columns)
+        .agg(F.count("*").alias("row_count"))
+        .where(has_null | (F.col("row_count") > 1))
+        .select(key.alias("key"), has_null.alias("has_null"), "row_count")
+    )
+
+
 def check_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Sum up each key rule, and store the keys that break one. Values compare exactly as stored."""
-    source = Warehouse(spark, data_dir)
-
-    def keys_of(tables: list[str], columns: list[str]) -> DataFrame:
-        key = F.array(*[F.col(column).cast("string") for column in columns]).alias("key")
-        return union_labelled({name: source.read(name) for name in tables}, "table_name").select(key)
-
-    keys = {rule: keys_of(*definition) for rule, definition in KEY_RULES.items()}
-    has_null = F.exists("key", F.isnull)
-    counted = union_labelled(keys, "rule").groupBy("rule", "key").agg(F.count("*").alias("row_count"))
-    target = open_target(spark, data_dir, warehouse_dir)
-    violations = target.write(KEY_VIOLATIONS, counted.where(has_null | (F.col("row_count") > 1)))
-    faults = violations.groupBy("rule").agg(
-        total("row_count", where=has_null).alias("null_rows"),
-        F.count_if(~has_null).alias("repeated_keys"),
-        (total("row_count", where=~has_null) - F.count_if(~has_null)).alias("surplus_rows"),
+    source, target = Warehouse(spark, data_dir), open_target(spark, data_dir, warehouse_dir)
+    keys = {
+        rule: reduce(DataFrame.union, [source.read(name).select(*columns) for name in tables])
+        for rule, (tables, columns) in KEY_RULES.items()
+    }
+    violations = union_labelled({rule: key_violations(rows) for rule, rows in keys.items()}, "rule")
+    has_null = F.col("has_null")
+    faults = (
+        target.write(KEY_VIOLATIONS, violations)
+        .groupBy("rule")
+        .agg(
+            total("row_count", where=has_null).alias("null_rows"),
+            F.count_if(~has_null).alias("repeated_keys"),
+            (total("row_count", where=~has_null) - F.count_if(~has_null)).alias("surplus_rows"),
+        )
     )
     sizes = union_labelled({rule: rows.agg(F.count("*").alias("checked_rows")) for rule, rows in keys.items()}, "rule")
     passed = (F.col("null_rows") == 0) & (F.col("repeated_keys") == 0)

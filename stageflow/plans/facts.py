@@ -21,7 +21,6 @@ from stageflow.operators.unions import union_labelled
 from stageflow.plans.dimensions import grow_named_dimensions
 from stageflow.plans.marks import read_marks, set_marks
 from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, MARKS, TICKET_TABLES, TRACKER
-from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target
 from stageflow.workflow import DEFAULT_RUN_TIME
 
@@ -70,7 +69,7 @@ def reconcile_with_files(spark: SparkSession, data_dir: str, warehouse_dir: str
     """Complete the facts of vendors with a successful file, and show each fact's status before and after."""
     warehouse = open_target(spark, data_dir, warehouse_dir, FACTS, TRACKER)
     stored = warehouse.read(FACTS).withColumn("old_status_id", F.col("ticstatus_id"))
-    reconciled = materialize(reconcile_facts(stored, warehouse.read(TRACKER)))
+    reconciled = reconcile_facts(stored, warehouse.read(TRACKER))
     warehouse.write(FACTS, reconciled.drop("old_status_id"))
     changed = (~F.col("old_status_id").eqNullSafe(F.col("ticstatus_id"))).alias("changed")
     statuses = ["stage_status", "old_status_id", "ticstatus_id"]

@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 # No result depends on any of these settings.
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # One run generates several hundred classes, and replays and streams use them again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -7,9 +7,11 @@ import pytest
 
 from stageflow.operators.cleaning import clean_rows
 from stageflow.plans import nightly, sql
-from stageflow.plans.facts import load_facts, stage_delta_rows, update_facts
+from stageflow.plans.dimensions import sync_dimensions
+from stageflow.plans.facts import load_facts, rebuild_facts, stage_delta_rows, update_facts
 from stageflow.plans.files import extract_file_metadata, upsert_file_tracker
 from stageflow.plans.intake import QUARANTINED_ROWS, SNAPSHOT, sheet_intake
+from stageflow.plans.kpi import refresh_kpi_table
 from stageflow.plans.marks import MARKED_SOURCES, MissingMark, read_marks, set_marks, stored_marks
 from stageflow.plans.nightly import (
     UNFINISHED_RUN,
@@ -39,6 +41,7 @@ from stageflow.schemas import (
     TICKET_SCHEMA,
     TICKET_TABLES,
     TRACKER,
+    WORK_IN_PROGRESS,
 )
 from stageflow.sources.csv_files import read_csv
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
@@ -218,6 +221,34 @@ def test_a_missing_mark_stops_the_job(spark, tmp_path, job):
         job(spark, write_tables(tmp_path, etl_metadata=[]))
 
 
+@pytest.mark.parametrize(
+    ("job", "last_table"),
+    [
+        (sync_tickets, WORK_IN_PROGRESS),
+        (sync_dimensions, TEAM_MAP),
+        (update_facts, MARKS),
+        (rebuild_facts, MARKS),
+        (refresh_kpi_table, KPI),
+    ],
+)
+def test_a_job_whose_last_write_fails_changes_nothing(
+    spark, awkward_dir, loaded, tmp_path, monkeypatch, job, last_table
+):
+    tables, write = (*ALL_TABLES, KPI), Warehouse.write
+    before = open_target(spark, awkward_dir, tmp_path, *LOADED_TABLES)
+    before.adopt(loaded, *tables)
+
+    def fail_on_last_table(warehouse, name, rows):
+        if name == last_table:
+            raise OSError("storage went away")
+        return write(warehouse, name, rows)
+
+    monkeypatch.setattr(Warehouse, "write", fail_on_last_table)
+    with pytest.raises(OSError, match="storage went away"):
+        job(spark, awkward_dir, tmp_path)
+    assert list(map(Warehouse(spark, tmp_path).folders, tables)) == list(map(before.folders, tables))
+
+
 def test_empty_input_leaves_tables_and_marks_alone_but_replaces_the_exports(spark, awkward_dir, empty_dir, tmp_path):
     before = open_target(spark, awkward_dir, tmp_path, *LOADED_TABLES)
     sync_tickets(spark, empty_dir, tmp_path)

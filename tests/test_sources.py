@@ -3,6 +3,7 @@
 import os
 import shutil
 from datetime import UTC, datetime
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given, settings
@@ -24,7 +25,7 @@ from stageflow.sources.listing import list_objects
 from stageflow.sources.literals import literal_table
 from stageflow.sources.storage import child_names, materialize, new_folder, shared_folder
 from stageflow.sources.warehouse import Warehouse, read_table
-from tests.support.tables import in_order, rows_of, table_of, write_tables
+from tests.support.tables import in_order, rows_of, session_settings, table_of, write_tables
 
 
 def clients(spark, *names: str) -> DataFrame:
@@ -91,6 +92,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_setting_chosen_by_the_owner_of_the_session_is_kept(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.codegen.maxFields": "77"}):
+        assert Warehouse(spark, tmp_path).spark.conf.get("spark.sql.codegen.maxFields") == "77"
+
+
 @settings(max_examples=15, deadline=None, database=None)
 @given(st.lists(st.tuples(*[st.none() | st.text(' ,"\\\n\r\t#é😀\0\xa0', max_size=6)] * 3), max_size=40))
 def test_any_text_survives_a_csv_round_trip(spark, rows):

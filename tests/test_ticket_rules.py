@@ -7,6 +7,7 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
+from stageflow.audits.constraints import KEY_VIOLATIONS, check_keys
 from stageflow.functions.rows import differs
 from stageflow.operators.cleaning import clean_rows, rejected_rows
 from stageflow.operators.constraints import ConstraintError
@@ -15,12 +16,14 @@ from stageflow.operators.facts import stage_rows
 from stageflow.operators.files import file_upserts
 from stageflow.operators.merge import ACTION, apply_upserts
 from stageflow.operators.tickets import ticket_batch, ticket_upserts
-from stageflow.plans.facts import stage_delta_rows
-from stageflow.plans.files import extract_file_metadata
+from stageflow.plans.facts import reconcile_with_files, stage_delta_rows
+from stageflow.plans.files import extract_file_metadata, recover_missed_objects
 from stageflow.plans.kpi import refresh_kpi_table
+from stageflow.plans.marks import stored_marks
 from stageflow.reports.dashboards import KpiFilter, filter_kpis
-from stageflow.schemas import ASSOCIATES, CLIENTS, MILESTONES, OBJECTS, SCHEMAS, SHEET, TRACKER, WORK_IN_PROGRESS
+from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, MILESTONES, OBJECTS, SCHEMAS, SHEET, TRACKER, WORK_IN_PROGRESS
 from stageflow.sources.literals import literal_table
+from stageflow.sources.warehouse import Warehouse, read_table
 from stageflow.workflow import INITIAL_MARK
 from tests.support.tables import in_order, listed, rows_of, sheet_of, table_of, write_tables
 
@@ -142,3 +145,30 @@ def test_an_empty_filter_list_passes_nothing_and_an_absent_one_everything(spark,
     shown = filter_kpis(spark, awkward_dir, filters).where("dashboard = 'associate'")
     assert rows_of(shown.where("setting <> 'everybody'"), "setting", "name") == [("ann", "Ann")]
     assert (None,) in rows_of(shown, "name")
+
+
+def test_the_keys_that_break_a_rule_are_stored(spark, tmp_path):
+    roster = [{"line_no": at, "associate_name": name} for at, name in enumerate(["Ann", "Ann", "Ann ", "", None])]
+    check_keys(spark, write_tables(tmp_path / "source", team_roster=roster), tmp_path / "target")
+    violations = read_table(spark, tmp_path / "target", KEY_VIOLATIONS)
+    assert rows_of(violations, "row_count", "rule", "key") == [
+        (1, "roster_associate", [None]),
+        (2, "roster_associate", ["Ann"]),
+    ]
+
+
+def test_reconciling_stores_only_new_statuses_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    shown = reconcile_with_files(spark, awkward_dir, tmp_path)
+    before, after = (read_table(spark, folder, FACTS) for folder in (awkward_dir, tmp_path))
+    assert rows_of(after.drop("ticstatus_id")) == rows_of(before.drop("ticstatus_id"))
+    assert rows_of(after, "fact_id", "ticstatus_id") == rows_of(shown, "fact_id", "ticstatus_id")
+    assert reconcile_with_files(spark, awkward_dir, tmp_path).where("changed").isEmpty()
+
+
+def test_recovered_files_are_tracked_once_and_the_mark_stays(spark, awkward_dir, tmp_path):
+    recovered = recover_missed_objects(spark, awkward_dir, tmp_path)
+    assert not recovered.isEmpty()
+    assert recover_missed_objects(spark, awkward_dir, tmp_path).isEmpty()
+    before, after = Warehouse(spark, awkward_dir), Warehouse(spark, tmp_path)
+    assert rows_of(after.read(TRACKER)) == rows_of(before.read(TRACKER).union(recovered))
+    assert stored_marks(after) == stored_marks(before)
