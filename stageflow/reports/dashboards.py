@@ -127,6 +127,11 @@ def team_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _without_repeats(ordered: Column) -> Column:
+    """The distinct structs of a sorted array. ``array_distinct`` would compare every pair of them."""
+    return F.filter(ordered, lambda item, at: ~item.eqNullSafe(F.get(ordered, at - 1)))
+
+
 def totals_per_cell(kpi: DataFrame, views: Sequence[Callable[[Column], Column]]) -> DataFrame:
     """Distinct tickets and task measures for each cell of several views of the KPI rows.
 
@@ -138,7 +143,8 @@ def totals_per_cell(kpi: DataFrame, views: Sequence[Callable[[Column], Column]])
     per_names = kpi.groupBy(names.alias("names")).agg(*task_measures())
     per_ticket = kpi.groupBy("ticket_id").agg(F.collect_set(names).alias("names"))
     task_cells = F.array(*[view(F.col("names")) for view in views])
-    ticket_cells = F.concat(*[F.array_distinct(F.transform("names", view)) for view in views])
+    sorted_cells = F.array(*[F.sort_array(F.transform("names", view)) for view in views])
+    ticket_cells = F.flatten(F.transform(sorted_cells, _without_repeats))
     tasks = per_names.select(F.explode(task_cells).alias("cell"), *TASK_MEASURES)
     tickets = per_ticket.select(F.explode(ticket_cells).alias("cell"), F.lit(1).alias("tickets"))
     return (

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.dates import quarter_label
-from stageflow.functions.measures import total
+from stageflow.functions.measures import total, totals
+from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_completed, is_done_task, is_lost
 from stageflow.operators.dimensions import team_members, with_client_name
 from stageflow.operators.joins import lookup
@@ -15,6 +16,8 @@ from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, ROSTER, WORK_COMPLETED
 from stageflow.sources.warehouse import read_table, read_tables
 from stageflow.workflow import REPORT_DATE
 
+HANDOFF = ("ticket_id", "from_stage")
+
 
 def stage_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and 90th-percentile hours of each client's stages, and which stage is the slowest."""
@@ -75,30 +78,68 @@ def open_ticket_aging(spark: SparkSession, data_dir: str, report_date: date = RE
     )
 
 
+def _handoff_ends(facts: DataFrame) -> DataFrame:
+    """Per ticket, earlier stage, person and day number: the tasks that close that stage or start the next."""
+    stage = F.col("stage_order")
+    ends = [
+        {"from_stage": stage, "day": F.unix_date("closed_date"), "closes": 1, "starts": 0},
+        {"from_stage": stage - 1, "day": F.unix_date("start_date"), "closes": 0, "starts": 1},
+    ]
+    return (
+        facts.select("ticket_id", "associate_id", stack(ends))
+        .dropna(subset=["day"])
+        .groupBy(*HANDOFF, "associate_id", "day")
+        .agg(*totals("closes", "starts"))
+    )
+
+
+def _closings_by_receiver(ends: DataFrame) -> DataFrame:
+    """Each closing once per team that starts the next stage, with totals over that team's starts."""
+    day, starts, team = F.col("day"), F.col("starts"), F.col("team_name")
+    person = Window.partitionBy(*HANDOFF, "associate_id")
+    own_starts = F.when(F.col("associate_id").isNotNull(), F.sum(starts).over(person))
+    receivers = F.collect_set(F.when(starts > 0, F.struct(team.alias("to_team")))).over(Window.partitionBy(*HANDOFF))
+
+    is_receiver = team.eqNullSafe(F.col("to_team"))
+    received = F.when(is_receiver, starts).otherwise(0)
+    from_this_day_on = Window.partitionBy(*HANDOFF, "to_team").orderBy(day.desc())
+    on_any_day = from_this_day_on.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    start_totals = {
+        "all_starts": F.sum(received).over(on_any_day),
+        "own_starts": F.when(is_receiver, F.col("own_starts")),
+        "later_starts": F.sum(received).over(from_this_day_on),
+        "wait_days": F.sum(received * day).over(from_this_day_on) - F.sum(received).over(from_this_day_on) * day,
+        "longest_wait": F.max(F.when(received > 0, day)).over(from_this_day_on) - day,
+    }
+    return (
+        ends.withColumns({"own_starts": own_starts, "receivers": receivers})
+        .select("*", F.inline("receivers"))
+        .withColumns(start_totals)
+        .where(F.col("closes") > 0)
+    )
+
+
 def stage_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long tickets wait between the close of one stage and the start of the next, per pair of teams.
 
-    Stages meet on the key of the fact table, ticket and stage, so each task has at most one successor.
+    Closings read running sums over the starts. A join of the two would pair all the facts of a ticket that,
+    by some fault, has its stages many times.
     """
     facts, associates, roster = read_tables(spark, data_dir, FACTS, ASSOCIATES, ROSTER)
     teams = team_members(associates, roster).select("associate_id", "team_name")
-    tasks = lookup(facts, teams, "associate_id", spread_by="fact_id")
-    closing = tasks.where(F.col("closed_date").isNotNull()).selectExpr(
-        "ticket_id", "stage_order AS from_stage", "team_name AS from_team", "associate_id AS giver", "closed_date"
-    )
-    starting = tasks.where(F.col("start_date").isNotNull()).selectExpr(
-        "ticket_id", "stage_order - 1 AS from_stage", "team_name AS to_team", "associate_id AS taker", "start_date"
-    )
-    gap = F.datediff("start_date", "closed_date")
-    wait = F.when(gap >= 0, gap)
+    ends = lookup(_handoff_ends(facts), teams, "associate_id", spread_by="ticket_id", keys_from=facts)
+
+    def over_closings(column: str) -> Column:
+        return F.zeroifnull(F.sum(F.col("closes") * F.col(column)))
+
     return (
-        closing.join(starting, ["ticket_id", "from_stage"])
-        .groupBy("from_stage", "from_team", "to_team")
+        _closings_by_receiver(ends)
+        .groupBy("from_stage", F.col("team_name").alias("from_team"), "to_team")
         .agg(
-            F.count("*").alias("handoffs"),
-            F.count_if(F.col("giver") == F.col("taker")).alias("same_person"),
-            F.count_if(gap < 0).alias("early_starts"),
-            F.avg(wait).alias("avg_wait_days"),
-            F.max(wait).alias("max_wait_days"),
+            over_closings("all_starts").alias("handoffs"),
+            over_closings("own_starts").alias("same_person"),
+            (over_closings("all_starts") - over_closings("later_starts")).alias("early_starts"),
+            F.try_divide(over_closings("wait_days"), over_closings("later_starts")).alias("avg_wait_days"),
+            F.max("longest_wait").alias("max_wait_days"),
         )
     )

@@ -34,11 +34,13 @@ from stageflow.reports.uploads import (
     vendor_file_coverage,
 )
 from stageflow.reports.workload import associate_peak_load, team_workload_balance
+from stageflow.schemas import FACTS
 from stageflow.streaming import sql as stream_sql
 from stageflow.streaming.confirmations import stream_upload_confirmations
 from stageflow.streaming.files import stream_file_tracker, stream_hourly_uploads, stream_reupload_bursts
 from stageflow.streaming.tickets import stream_client_progress
-from tests.support.tables import assert_matches_sql, rows_of, sql_over
+from tests.support.awkward_data import awkward_tables
+from tests.support.tables import assert_matches_sql, rows_of, sql_over, write_tables
 
 STATEMENTS = {
     clean_ticket_sheet: plan_sql.CLEAN_TICKET_SHEET,
@@ -108,6 +110,14 @@ def test_job_matches_its_statement(spark, data_dir, job):
     assert_matches_sql(job(spark, data_dir), sql_over(data_dir), STATEMENTS[job])
 
 
+@pytest.mark.parametrize("job", [stage_handoffs, client_kpis, kpi_filter_cube, check_keys])
+def test_reports_hold_when_a_few_tickets_have_each_stage_many_times(spark, tmp_path, job):
+    tables = awkward_tables(seed=8)
+    tables[FACTS] = [fact | {"ticket_id": f"T{at % 3}"} for at, fact in enumerate(tables[FACTS])]
+    folder = write_tables(tmp_path, **tables)
+    assert_matches_sql(job(spark, folder), sql_over(folder), STATEMENTS[job])
+
+
 def assert_ids_are_kept_or_new(pairs: list[tuple[int, int | None]]) -> None:
     stored = [before for _, before in pairs if before is not None]
     assert len({now for now, _ in pairs}) == len(pairs)
