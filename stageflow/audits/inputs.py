@@ -75,8 +75,7 @@ def backfilled_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 def sheet_export_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickets added, removed or edited from each export to the next. Null and empty text are equal.
 
-    Each version of a ticket is compared with its neighbours in time, which reads and shuffles the wide
-    rows once where a join of the sheet with itself would do so twice.
+    Each version of a ticket is compared with its neighbours in time, so the wide sheet is never joined with itself.
     """
     sheet = read_table(spark, data_dir, SHEET)
     in_order = Window.orderBy("exported_at")

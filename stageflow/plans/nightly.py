@@ -16,9 +16,10 @@ from stageflow.plans.facts import advance_ticket_marks, load_facts
 from stageflow.plans.files import advance_file_mark, new_objects, track_files
 from stageflow.plans.intake import Intake, quarantine, record_intake, sheet_intake, workbook_intake
 from stageflow.plans.kpi import refresh_kpi
+from stageflow.plans.marks import read_marks
 from stageflow.plans.setup import ALL_TABLES, LOADED_TABLES, initialize
 from stageflow.plans.tickets import load_tickets
-from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, WORKBOOKS
+from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, TICKET_TABLES, WORKBOOKS
 from stageflow.sources.listing import list_objects
 from stageflow.sources.warehouse import Warehouse, open_target, read_tables
 from stageflow.sources.workbooks import read_workbook_folder
@@ -57,7 +58,11 @@ def read_inputs(
 
 def load_sources(warehouse: Warehouse, inputs: RunInputs, run_time: datetime, export: bool) -> None:
     """Load the sheet into the ticket tables and the listing into the tracker. Neither waits for the other."""
-    intake = inputs.intake
+    intake, loaded_through = inputs.intake, max(read_marks(warehouse, *TICKET_TABLES).values())
+    if as_utc(run_time) <= loaded_through:
+        log.warning(
+            "facts are loaded through %s, so tickets changed at %s may not reach them", loaded_through, run_time
+        )
     warehouse.together(
         partial(load_tickets, warehouse, intake.sheet, run_time, export),
         partial(track_files, warehouse, new_objects(warehouse, inputs.listing), run_time),

@@ -30,7 +30,7 @@ from stageflow.schemas import (
 )
 from stageflow.sources.database import Database
 from stageflow.sources.literals import literal_table
-from stageflow.sources.warehouse import Warehouse, open_target, read_table, read_tables
+from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.workflow import CALENDAR_END, CALENDAR_START, INITIAL_MARK, STAGES, TICKET_STATUSES
 
 # The tables that hold what earlier runs loaded. The others can be made again from code and the roster.
@@ -85,13 +85,13 @@ def copy_from_database(warehouse: Warehouse, database: Database) -> None:
 
 
 def init_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Move the tables in ``data_dir`` into a warehouse, complete it, and list every table as read back.
+    """Copy the tables in ``data_dir`` into a warehouse, complete it, and list every table as read back.
 
     Initializing runs twice, so the listing also shows that repeating it doubles nothing.
     """
-    warehouse = open_target(spark, data_dir, warehouse_dir)
-    wanted = [name for name in LOADED_TABLES if not warehouse.has(name)]
-    warehouse.write_all(dict(zip(wanted, read_tables(spark, data_dir, *wanted), strict=True)))
+    source, warehouse = Warehouse(spark, data_dir), open_target(spark, data_dir, warehouse_dir)
+    wanted = [name for name in LOADED_TABLES if source.has(name) and not warehouse.has(name)]
+    warehouse.write_all({name: source.read(name) for name in wanted})
     created = initialize(warehouse) | initialize(warehouse)
 
     def describe(name: str) -> DataFrame:

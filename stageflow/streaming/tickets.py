@@ -68,6 +68,7 @@ def stream_ticket_sync(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Keep both ticket tables current as whole exports arrive in time order.
 
     Each export counts as a load of its own, with its own time as run time, even if several arrive together.
+    A fact load that follows should therefore take the last export's time as its run time, not the present.
     """
     warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES)
     drain(read_stream(spark, data_dir, SHEET), warehouse, "ticket_sync", _sync_exports)

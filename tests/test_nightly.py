@@ -129,8 +129,9 @@ def test_the_team_map_holds_the_first_line_of_each_known_associate(awkward_dir,
     )
 
 
-def test_running_again_changes_no_row(spark, awkward_dir, loaded):
+def test_running_again_changes_no_row_but_warns_of_the_stale_run_time(spark, awkward_dir, loaded, caplog):
     run_etl(spark, awkward_dir, loaded.root)
+    assert "may not reach them" in caplog.text
     assert contents(Warehouse(spark, loaded.root)) == contents(loaded)
 
 
