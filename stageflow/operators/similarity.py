@@ -42,7 +42,10 @@ def _distinct_texts(rows: DataFrame) -> DataFrame:
 
 
 def _segment_signatures(texts: DataFrame, growths: tuple[int, ...]) -> DataFrame:
-    """A signature for every choice of two edited segments and of how much each has grown in this text."""
+    """A signature for every choice of two edited segments and of how much each has grown in this text.
+
+    ``size`` is the length before the edits, ``shift`` the growth of the first segment and ``growth`` that of both.
+    """
     layouts = {
         (first, second, shift if second > first + 1 else 0, shift + later)
         for first, second in combinations(range(SEGMENTS), 2)

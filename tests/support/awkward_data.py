@@ -55,11 +55,10 @@ DATE_CELLS = [
 GOOD_COUNT_CELLS = [None, "", "0", "7", "007", "3.7", "-3.7", "-0.5", "999999999"]
 BAD_COUNT_CELLS = ["many", " 3", "3\n", "1e3", "1,000", "3.", "1234567890", "٣"]
 DAYS = [
-    None, date(1905, 7, 16), date(2022, 4, 30), date(2022, 5, 1), date(2023, 1, 1), date(2024, 12, 30), date(
-        2025, 3, 4
-    ),
-    date(2025, 5, 3), date(2025, 5, 25), date(2025, 5, 26), date(2025, 6, 2), date(2025, 6, 30), date(2030, 12, 31),
-    date(2031, 1, 1),
+    None,
+    date(1905, 7, 16), date(2022, 4, 30), date(2022, 5, 1), date(2023, 1, 1), date(2024, 12, 30),
+    date(2025, 3, 4), date(2025, 5, 3), date(2025, 5, 25), date(2025, 5, 26), date(2025, 6, 2), date(2025, 6, 30),
+    date(2030, 12, 31), date(2031, 1, 1),
 ]
 COUNTS = [None, 0, -4, 1, 30, 2_147_483_647]
 HOURS_TAKEN = [None, *map(Decimal, ("0.00", "-24.00", "24.00", "48.00", "0.01", "999999.99"))]
@@ -149,11 +148,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     objects = [bucket_object() for _ in range(200)]
-    listing = list(
-        {
-            (at, row["name"]): row | {"listed_at": at} for at in EXPORT_TIMES[1:] for row in chance.sample(objects, 90)
-        }.values()
-    )
+    sightings = [row | {"listed_at": at} for at in EXPORT_TIMES[1:] for row in chance.sample(objects, 90)]
+    listing = list({(row["listed_at"], row["name"]): row for row in sightings}.values())
     tasks = chance.sample([(name, order) for name in ids for order in (1, 2, 3, 4, 7)], 330)
     file_ids = sorted({f"{pick(VENDORS[1:])}_{pick(UPDATE_TIMES):%Y-%m-%d %H:%M:%S}" for _ in range(40)})
     marks = {WORK_COMPLETED: EXPORT_TIMES[1], WORK_IN_PROGRESS: EXPORT_TIMES[0], TRACKER: FILE_MARK}
