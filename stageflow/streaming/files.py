@@ -14,7 +14,7 @@ from stageflow.operators.merge import replace_keys
 from stageflow.schemas import OBJECTS
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target
-from stageflow.streaming.runner import drain, read_stream
+from stageflow.streaming.runner import drain, first_sightings, read_stream
 
 SEEN_OBJECTS = "seen_objects"
 LIVE_TRACKER = "live_file_tracker"
@@ -26,7 +26,7 @@ BURST_GAP_MINUTES = 30
 
 def upload_attempts(listing: DataFrame) -> DataFrame:
     """Each listed workbook version once, however often it is listed, with its vendor and status."""
-    versions = workbook_objects(listing).select("name", "updated").dropDuplicates()
+    versions = first_sightings(workbook_objects(listing).select("name", "updated"))
     path = F.col("name")
     return versions.select("updated", file_vendor(path).alias("filename"), folder_status(path).alias("status"))
 
@@ -47,14 +47,23 @@ def stream_file_tracker(
     """Keep a file tracker current without a mark, so that no object is lost for being listed late."""
     warehouse = open_target(spark, data_dir, warehouse_dir)
     objects = workbook_objects(read_stream(spark, data_dir, OBJECTS, files_per_batch)).select(*OBJECT_ORDER)
-    unseen = objects.dropDuplicates().withColumn("file_id", file_version_id(F.col("name"), F.col("updated")))
+    unseen = first_sightings(objects).withColumn("file_id", file_version_id(F.col("name"), F.col("updated")))
     drain(unseen, warehouse, LIVE_TRACKER, _track_objects)
     return warehouse.read(LIVE_TRACKER)
 
 
-def _store_hours(warehouse: Warehouse, batch: DataFrame) -> None:
-    hours = materialize(batch, warehouse.spark)
-    warehouse.write(HOURLY_UPLOADS, replace_keys(warehouse.read_or_empty(HOURLY_UPLOADS, hours), hours, ["hour_start"]))
+def _count_hours(warehouse: Warehouse, attempts: DataFrame) -> None:
+    """Add the new attempts to the stored counts of their hours."""
+    per_hour = attempts.groupBy(F.window("updated", "1 hour")).agg(*file_measures())
+    counts = per_hour.selectExpr("window.start AS hour_start", "files AS uploads", "success_files", "failed_files")
+    hours = (
+        warehouse.read_or_empty(HOURLY_UPLOADS, counts)
+        .select(*counts.columns)
+        .union(counts)
+        .groupBy("hour_start")
+        .agg(*totals("uploads", "success_files", "failed_files"))
+    )
+    warehouse.write(HOURLY_UPLOADS, hours.withColumn("failure_rate", failure_rate()))
 
 
 def stream_hourly_uploads(
@@ -62,19 +71,8 @@ def stream_hourly_uploads(
 ) -> DataFrame:
     """Keep uploads and failures per UTC hour. There is no watermark: a late upload corrects its hour."""
     warehouse = open_target(spark, data_dir, warehouse_dir)
-    hours = (
-        upload_attempts(read_stream(spark, data_dir, OBJECTS, files_per_batch))
-        .groupBy(F.window("updated", "1 hour"))
-        .agg(*file_measures())
-        .select(
-            F.col("window.start").alias("hour_start"),
-            F.col("files").alias("uploads"),
-            "success_files",
-            "failed_files",
-            failure_rate().alias("failure_rate"),
-        )
-    )
-    drain(hours, warehouse, HOURLY_UPLOADS, _store_hours, output_mode="update")
+    attempts = upload_attempts(read_stream(spark, data_dir, OBJECTS, files_per_batch))
+    drain(attempts, warehouse, HOURLY_UPLOADS, _count_hours)
     return warehouse.read(HOURLY_UPLOADS)
 
 

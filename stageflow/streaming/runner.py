@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stageflow.schemas import SCHEMAS
 from stageflow.sources.literals import literal_table
@@ -15,6 +16,8 @@ from stageflow.sources.warehouse import Warehouse
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+BatchHandler = Callable[[Warehouse, DataFrame], None]
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that land in ``<data_dir>/<name>.parquet``, with the table's declared schema.
@@ -28,6 +31,21 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{folder}/{name}[.]parquet")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch in which it first arrives.
+
+    A stream's ``dropDuplicates`` sends all copies of a row to one task. An aggregation combines them before
+    the shuffle. It keeps the times of the first and the last batch with the row, which are equal only at first.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Choose the state store for a query started in the block, unless the session has chosen one."""
@@ -40,13 +58,7 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(STATE_STORE_SETTING)
 
 
-def drain(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    job: str,
-    apply_batch: Callable[[Warehouse, DataFrame], None],
-    output_mode: str = "append",
-) -> None:
+def drain(stream: DataFrame, warehouse: Warehouse, job: str, apply_batch: BatchHandler) -> None:
     """Apply all input that has arrived since the job last ran, then stop.
 
     Spark's checkpoint hands a batch out at least once. The batch's number is published in the same
@@ -65,7 +77,7 @@ def drain(
             apply_batch(warehouse, batch)
             warehouse.record(progress, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once).trigger(availableNow=True)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
     with _state_on_disk(spark):
         query = writer.start(checkpointLocation=checkpoint)
     query.awaitTermination()
