@@ -1 +1,8 @@
 """A Spark warehouse for vendor-catalogue tickets that move through scrape, clean, check and upload."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Task code travels with its tasks, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -38,7 +38,7 @@ def lookup(
     how: str = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join rows to a table that holds each key at most once. Null matches nothing.
+    """Join rows to a table that holds each key once, or only a few times. Null matches nothing.
 
     The table is broadcast only if it is measured to be small: by the files that it comes from or, failing
     that, by writing it out. Otherwise the join is shuffled, and the rows of each hot key are spread over

@@ -8,7 +8,6 @@ from collections.abc import Iterator
 from itertools import batched
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -32,9 +31,6 @@ from stageflow.schemas import (
 from stageflow.sources import xlsx
 from stageflow.sources.storage import materialize, qualified
 
-# The unpacker travels with the task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
-
 TICKET_TAB = 1
 
 # Blocks are short, because Spark reads thousands of them into memory at a time.
