@@ -12,13 +12,15 @@ from stageflow.workflow import CALENDAR_START
 
 # A day this long ago counts half as much as the last day of the history.
 HALF_LIFE_DAYS = 56
+# Trend and weekly rhythm can be told apart only once every weekday has come twice.
+MIN_HISTORY_DAYS = 14
 
 
 def overall_forecast(history: np.ndarray, weights: np.ndarray, horizon: int) -> np.ndarray:
     """Continue a daily series by its weighted linear trend, scaled for each weekday by how that day compares."""
     past, ahead = np.arange(len(history)), np.arange(len(history), len(history) + horizon)
-    if len(history) < 14 or not history.any():
-        return np.full(horizon, history.mean())
+    if not history.any():
+        return np.zeros(horizon)
     weekday_mean = np.bincount(past % 7, history * weights) / np.bincount(past % 7, weights)
     trend = np.polynomial.Polynomial.fit(past, history, 1, w=np.sqrt(weights))
     return trend(ahead).clip(min=0) * (weekday_mean / weekday_mean.mean())[ahead % 7]
@@ -37,6 +39,8 @@ def forecast_daily_uploads(
     which has one number per day. Each region gets its recent share of it.
     """
     days_of_history = (learn_through - learn_from).days + 1
+    if days_of_history < MIN_HISTORY_DAYS:
+        raise ValueError(f"a forecast needs a learning period of at least {MIN_HISTORY_DAYS} days")
     day, uploads = F.col("day"), F.col("count")
     daily = (
         read_table(spark, data_dir, WORK_COMPLETED)

@@ -80,7 +80,7 @@ def predict_stage_duration(spark: SparkSession, data_dir: str, learn_before: dat
         model = LinearRegression(regParam=PRIOR_ROWS / rows, **SOLVER).fit(training)
         wanted = model.transform(_with_features(wanted, traits))
         whole_days = F.rint((F.exp("prediction") - LOG_SHIFT_HRS) / 24)
-        predicted = F.when(whole_days > 0, F.least(whole_days * 24, F.lit(LONGEST_PLAUSIBLE_HRS))).otherwise(0.0)
+        predicted = F.when(whole_days > 0, whole_days * 24).otherwise(0.0)
     return wanted.select("fact_id", "stage_order", hours.alias("actual_hrs"), predicted.alias("predicted_hrs"))
 
 

@@ -1,11 +1,12 @@
 """The recurring reasons in the remarks on held and rejected tickets.
 
-Remarks are cut into clauses, since one remark often gives several reasons. A clause's theme is the longest
-phrase in it that recurs across enough tickets. With many remarks, themes are as specific as "price list is
-blurred"; with few, they fall back to "price list" or "blurred".
+Remarks are cut into clauses, since one remark often gives several reasons. A clause names a thing and then says
+what is the matter with it, so clauses are grouped by their last telling word, and a theme is named by the ending
+that all its clauses share: "price list is blurred" and "logo is blurred" both fall under "is blurred". Themes
+depend on the wordings and their shares alone, not on the size of the table.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.rows import stack
@@ -33,20 +34,22 @@ REMARK_STEPS = {
 
 CLAUSE_BREAK = r"(?U)[,;!?\r\n]|\.(\s|\z)|\s\p{Pd}+\s"
 WORD = r"[\p{L}\p{M}\p{N}\p{Sc}]+"
-PHRASE_WORDS = 6
 
-# Words that say nothing at the start or end of a phrase.
+# Words that say nothing at the end of a clause.
 FILLER_WORDS = (
     "a", "an", "and", "are", "as", "at", "be", "but", "by", "for", "from", "has", "have", "in", "is", "it",
     "of", "on", "or", "that", "the", "this", "to", "was", "were", "with",
 )
 
-# A phrase recurs if it is on this many tickets, and on this share of those that have remarks.
-MIN_TICKETS, MIN_SHARE = 3, 0.005
+# A reason recurs if it is on this share of the tickets that have remarks.
+MIN_SHARE = 0.01
 
 
 def remark_clauses(tickets: DataFrame) -> DataFrame:
-    """The distinct clauses, in lower case and without punctuation, of every remark on a held or rejected ticket."""
+    """The distinct clauses, in lower case and without punctuation, of every remark on a held or rejected ticket.
+
+    A clause that ``opens`` a remark tends to be the cause, and a later one what is to be done about it.
+    """
     remarks = stack({"step": step, "remark": F.col(column)} for column, step in REMARK_STEPS.items())
     pieces = F.split(F.lower("remark"), CLAUSE_BREAK)
     clauses = F.transform(pieces, lambda piece: F.array_join(F.regexp_extract_all(piece, F.lit(WORD), 0), " "))
@@ -54,61 +57,52 @@ def remark_clauses(tickets: DataFrame) -> DataFrame:
         tickets.withColumn("status", loose_spelling(F.col("ticket_status")))
         .where(F.col("status").isin(HELD, REJECTED))
         .select("ticket_id", "status", remarks)
-        .select("ticket_id", "status", "step", F.explode(F.array_distinct(clauses)).alias("clause"))
-        .where(F.col("clause") != "")
-        .distinct()
+        .select("ticket_id", "status", "step", F.posexplode(F.array_remove(clauses, "")).alias("at", "clause"))
+        .groupBy("ticket_id", "status", "step", "clause")
+        .agg((F.min("at") == 0).alias("opens"))
     )
 
 
-def _phrases(words: Column) -> Column:
-    """Every run of up to ``PHRASE_WORDS`` words that neither starts nor ends with a filler."""
-
-    def runs_from(_: Column, at: Column) -> Column:
-        lengths = F.sequence(F.lit(1), F.least(F.lit(PHRASE_WORDS), F.size(words) - at))
-        return F.transform(lengths, lambda length: F.slice(words, at + 1, length))
-
-    def is_phrase(run: Column) -> Column:
-        return ~F.element_at(run, 1).isin(*FILLER_WORDS) & ~F.element_at(run, -1).isin(*FILLER_WORDS)
-
-    runs = F.flatten(F.transform(words, runs_from))
-    return F.transform(F.filter(runs, is_phrase), lambda run: F.array_join(run, " "))
-
-
 def assign_themes(clauses: DataFrame, min_tickets: float) -> DataFrame:
-    """Add each clause's ``theme``: its longest phrase that enough tickets use, the commoner of equally long ones."""
-    worded = clauses.withColumn("words", F.split("clause", " "))
-    phrases = worded.withColumn("phrase", F.explode_outer(_phrases(F.col("words"))))
-    recurring = (
-        phrases.groupBy("phrase")
-        .agg(F.count_distinct("ticket_id").alias("tickets"))
-        .where(F.col("tickets") >= min_tickets)
-        .select("phrase", F.struct(F.size(F.split("phrase", " ")).alias("length"), "tickets", "phrase").alias("merit"))
-    )
-    return (
-        lookup(phrases, recurring, "phrase", spread_by="ticket_id")
-        .groupBy(*clauses.columns)
-        .agg(F.coalesce(F.max("merit")["phrase"], F.lit(NO_THEME)).alias("theme"))
-    )
-
-
-def remark_themes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Add each clause's ``theme``, or ``NO_THEME`` if fewer than ``min_tickets`` give its reason."""
+    words = F.reverse(F.split("clause", " "))
+    reason = F.get(F.array_except(words, F.lit(list(FILLER_WORDS))), 0)
+    from_reason = F.slice(words, F.array_position(words, reason).cast("int"), F.size(words))
+    worded = clauses.withColumns({"reason": reason, "backwards": from_reason})
+
+    # What the first and the last of sorted lists have in common at their start, all of them have.
+    first, last = F.min("backwards"), F.max("backwards")
+    is_shared = F.array_append(F.zip_with(first, last, lambda one, other: one.eqNullSafe(other)), False)
+    ending = F.array_join(F.reverse(F.slice(first, 1, F.array_position(is_shared, False).cast("int") - 1)), " ")
+    reasons = worded.groupBy("reason").agg(ending.alias("theme"), F.count_distinct("ticket_id").alias("tickets"))
+    themed = lookup(worded, reasons.where(F.col("tickets") >= min_tickets), "reason", spread_by="ticket_id")
+    return themed.select(*clauses.columns, F.coalesce("theme", F.lit(NO_THEME)).alias("theme"))
+
+
+def remark_themes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, min_share: float = MIN_SHARE
+) -> DataFrame:
     """One row per theme: its held and rejected tickets, their share of those with remarks, and where it comes up.
 
-    Every clause is also stored with its ticket and theme, for drilling down.
+    Themes are listed by their ``opening_tickets``, on which a remark starts with them, so causes come before
+    follow-ups. Every clause is also stored with its ticket and theme, for drilling down.
     """
     clauses = materialize(remark_clauses(read_table(spark, data_dir, WORK_IN_PROGRESS)))
     remarked = clauses.select("ticket_id").distinct().count()
-    themed = assign_themes(clauses, max(MIN_TICKETS, MIN_SHARE * remarked))
+    themed = assign_themes(clauses, min_share * remarked)
     stored = open_target(spark, data_dir, warehouse_dir).write(THEMED_CLAUSES, themed)
     per_ticket = stored.groupBy("theme", "ticket_id", "status").agg(
+        F.bool_or("opens").alias("opens"),
         F.mode("step", deterministic=True).alias("step"),
         F.min(F.struct(F.length("clause"), "clause")).alias("shortest"),
     )
-    return per_ticket.groupBy("theme").agg(
+    themes = per_ticket.groupBy("theme").agg(
         F.count("*").alias("tickets"),
+        F.count_if("opens").alias("opening_tickets"),
         F.count_if(F.col("status") == HELD).alias("held_tickets"),
         F.count_if(F.col("status") == REJECTED).alias("rejected_tickets"),
         (F.count("*") / remarked).alias("ticket_share"),
         F.mode("step", deterministic=True).alias("main_step"),
         F.min("shortest")["clause"].alias("example"),
     )
+    return themes.orderBy(F.desc("opening_tickets"), "theme")

@@ -83,7 +83,7 @@ def test_odds_are_a_power_of_the_transition_matrix(spark, data_dir):
 
 def test_odds_are_the_same_when_there_are_too_many_statuses_for_memory(spark, awkward_dir):
     transitions = materialize(status_transitions(read_table(spark, awkward_dir, SHEET)))
-    assert_same_rows(rows_of(outcome_odds(transitions, 4, in_memory_up_to=3)), rows_of(outcome_odds(transitions, 4)))
+    assert_same_rows(rows_of(outcome_odds(transitions, 26, in_memory_up_to=3)), rows_of(outcome_odds(transitions, 26)))
 
 
 def test_predicted_durations_beat_the_stage_median_on_later_tasks(spark, samples):
@@ -154,28 +154,38 @@ def test_every_region_with_history_gets_four_weeks_of_usable_forecasts(spark, da
     assert all(0 <= uploads < math.inf for (uploads,) in rows_of(forecast, "forecast_uploads"))
 
 
-def test_remarks_fall_under_their_longest_recurring_phrase(spark, tmp_path):
+def test_a_forecast_from_under_two_weeks_is_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="at least 14 days"):
+        forecast_daily_uploads(spark, empty_dir, learn_from=date(2025, 4, 18))
+
+
+@pytest.mark.parametrize("copies", [1, 10])
+def test_remarks_fall_under_their_shared_reason_at_any_size(spark, tmp_path, copies):
     # The remarks are made up for the test.
     remarks = [
         ("On Hold", "Price list is blurred; call back"),
-        ("on hold ", "the price list is BLURRED!"),
+        ("on hold ", "the size chart is BLURRED!"),
         ("Rejected", f"{' '.join(f'word{number}' for number in range(3_000))} price list is blurred"),
-        ("Rejected", "logo missing. Call back"),
-        ("Rejected", "photos missing, call back, call back"),
+        ("Rejected", "price list missing. Call back"),
+        ("Rejected", "photos missing from it, call back, call back"),
         ("On Hold", "brochure missing 🙂"),
         ("On Hold", "owner on holiday"),
         ("On Hold", " - "),
         ("On Hold", None),
         ("To Do", "price list is blurred"),
-    ]
+    ] * copies
     tickets = [
         {"ticket_id": str(at), "ticket_status": status, "remarks_s": text} for at, (status, text) in enumerate(remarks)
     ]
-    assert rows_of(remark_themes(spark, write_tables(tmp_path, work_in_progress=tickets))) == [
-        (NO_THEME, 1, 1, 0, 1 / 7, "scrape", "owner on holiday"),
-        ("call back", 3, 1, 2, 3 / 7, "scrape", "call back"),
-        ("missing", 3, 1, 2, 3 / 7, "scrape", "logo missing"),
-        ("price list is blurred", 3, 2, 1, 3 / 7, "scrape", "price list is blurred"),
+    expected = [
+        ("is blurred", (3, 3, 2, 1), 3 / 7, "price list is blurred"),
+        ("missing", (3, 3, 1, 2), 3 / 7, "brochure missing"),
+        (NO_THEME, (1, 1, 1, 0), 1 / 7, "owner on holiday"),
+        ("call back", (3, 0, 1, 2), 3 / 7, "call back"),
+    ]
+    assert remark_themes(spark, write_tables(tmp_path, work_in_progress=tickets), min_share=0.2).collect() == [
+        (theme, *[copies * count for count in counts], share, "scrape", example)
+        for theme, counts, share, example in expected
     ]
 
 
