@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.measures import total
 from stageflow.functions.rows import any_of, stack
 from stageflow.operators.unions import union_labelled
-from stageflow.plans.setup import seed_rows
+from stageflow.plans.setup import lookup_table
 from stageflow.schemas import (
     ASSOCIATES,
     CALENDAR,
@@ -106,7 +106,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         return source.read(table).select(values)
 
     def known_values(table: str, column: str) -> DataFrame:
-        parent = seed_rows(spark, table) if table in FIXED_TABLES else source.read(table)
+        parent = lookup_table(source, table) if table in FIXED_TABLES else source.read(table)
         return parent.select(F.col(column).cast("string").alias("orphan_value"))
 
     known = {

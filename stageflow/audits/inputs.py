@@ -123,7 +123,7 @@ def workbook_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header spellings that offices use, the column that each maps to, and when each was seen."""
     name = normalize_header(F.col("header"))
     return (
-        sheet_headers(decode_workbooks(read_table(spark, data_dir, WORKBOOKS)))
+        sheet_headers(decode_workbooks(read_table(spark, data_dir, WORKBOOKS), keep_cells=False))
         .groupBy("header")
         .agg(
             name.alias("column_name"),

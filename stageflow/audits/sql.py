@@ -247,10 +247,12 @@ FROM (
 WHERE abs(days * 24) < 1000000 GROUP BY ALL
 """
 
-FILE_COMPLETED_TICKETS = f"""
-SELECT ticket_id, client, vendor_name, ticket_status, count(*) AS success_files,
+FILE_COMPLETED_TICKETS = """
+SELECT ticket_id, client, reported.vendor_name, ticket_status, count(*) AS success_files,
     max(modified_date) AS last_success_date, bool_and(modified_date < lead_generation_dt) AS predates_lead
-FROM work_in_progress JOIN ({STATUS_LIST}) USING (ticket_status)
-JOIN file_tracker ON filename = vendor_name AND status = 'Success'
-WHERE ticket_status <> 'Completed' GROUP BY ALL
+FROM work_in_progress JOIN (
+    SELECT DISTINCT ticket_id, vendor_name FROM fact_catalog_activity WHERE stage_order = 1 AND ticstatus_id = 5
+) reported USING (ticket_id)
+JOIN file_tracker ON filename = reported.vendor_name AND status = 'Success'
+WHERE ticket_status IS DISTINCT FROM 'Completed' GROUP BY ALL
 """

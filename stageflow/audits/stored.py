@@ -4,23 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.functions.rows import differing_columns, side, stack
-from stageflow.functions.statuses import associate_key, is_successful_file, status_id
+from stageflow.functions.statuses import associate_key, is_completed, is_successful_file
 from stageflow.functions.text import loose_spelling
-from stageflow.operators.facts import FACT_KEY, FACT_VALUES, reconcile_tickets, stage_rows
+from stageflow.operators.facts import FACT_KEY, FACT_VALUES, stage_rows
 from stageflow.operators.joins import lookup
 from stageflow.operators.tickets import current_tickets
 from stageflow.operators.unions import union_labelled
-from stageflow.plans.setup import seed_rows
-from stageflow.schemas import (
-    ASSOCIATES,
-    CLIENTS,
-    FACTS,
-    MILESTONES,
-    STATUS_LOOKUP,
-    TICKET_TABLES,
-    TRACKER,
-    WORK_IN_PROGRESS,
-)
+from stageflow.plans.setup import current_dimensions
+from stageflow.schemas import FACTS, MILESTONES, TICKET_TABLES, TRACKER, WORK_IN_PROGRESS
 from stageflow.sources.warehouse import Warehouse, read_tables
 from stageflow.workflow import COMPLETED_ID, FIRST_STAGE, STAGES
 
@@ -52,10 +43,8 @@ def reopened_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts that are missing, surplus or different next to what the ticket tables and the tracker say now."""
     source = Warehouse(spark, data_dir)
-    completed, in_progress, clients, associates = map(source.read, (*TICKET_TABLES, CLIENTS, ASSOCIATES))
-    tickets = current_tickets(completed, in_progress)
-    reconciled = reconcile_tickets(tickets, source.read(TRACKER), vendors_from=completed.unionByName(in_progress))
-    expected = stage_rows(reconciled, clients, associates)
+    tickets = current_tickets(*map(source.read, TICKET_TABLES))
+    expected = stage_rows(tickets, current_dimensions(source), tracker=source.read(TRACKER))
     differences = differing_columns(side("expected"), side("stored"), FACT_VALUES)
     one_sided = F.when(F.col("fact_id").isNull(), "missing").when(F.col("is_expected").isNull(), "surplus")
     return (
@@ -74,16 +63,19 @@ def fact_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_completed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickets that reports count as completed only because their vendor has a successful file.
 
+    Files complete facts by the vendor name that the facts were first loaded with, so that is the name shown.
     ``predates_lead`` marks the doubtful ones: even the vendor's last such file is older than the ticket.
     """
-    in_progress, tracker = read_tables(spark, data_dir, WORK_IN_PROGRESS, TRACKER)
+    in_progress, facts, tracker = read_tables(spark, data_dir, WORK_IN_PROGRESS, FACTS, TRACKER)
     successes = (
         tracker.where(is_successful_file())
         .groupBy(F.col("filename").alias("vendor_name"))
         .agg(F.count("*").alias("success_files"), F.max("modified_date").alias("last_success_date"))
     )
-    overridable = in_progress.where(status_id(F.col("ticket_status")) != COMPLETED_ID)
-    return lookup(overridable, successes, "vendor_name", spread_by="ticket_id", how="inner").select(
+    reported = facts.where((F.col("stage_order") == FIRST_STAGE.order) & (F.col("ticstatus_id") == COMPLETED_ID))
+    unfinished = in_progress.where(~is_completed(F.col("ticket_status"))).drop("vendor_name")
+    doubted = unfinished.join(reported.select("ticket_id", "vendor_name").distinct(), "ticket_id")
+    return lookup(doubted, successes, "vendor_name", spread_by="ticket_id", how="inner", keys_from=reported).select(
         "ticket_id",
         "client",
         "vendor_name",
@@ -96,7 +88,9 @@ def file_completed_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The client, associate and status spellings that would get no id, each with the name likely meant."""
-    completed, in_progress, clients, associates = read_tables(spark, data_dir, *TICKET_TABLES, CLIENTS, ASSOCIATES)
+    source = Warehouse(spark, data_dir)
+    completed, in_progress = map(source.read, TICKET_TABLES)
+    clients, associates, statuses, _ = current_dimensions(source)
     looked_up = [
         {"lookup": "client", "value": F.col("client")},
         {"lookup": "status", "value": F.col("ticket_status")},
@@ -104,7 +98,7 @@ def unmatched_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     names = {
         "client": clients.selectExpr("client_name AS value"),
-        "status": seed_rows(spark, STATUS_LOOKUP).selectExpr("ticket_status AS value"),
+        "status": statuses.selectExpr("ticket_status AS value"),
         "associate": associates.selectExpr("associate_name AS value"),
     }
     known, spelling = union_labelled(names, "lookup"), loose_spelling(F.col("value"))

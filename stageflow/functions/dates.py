@@ -21,11 +21,6 @@ def timestamp_literal(moment: datetime) -> Column:
     return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
-def utc_timestamp(instant: Column) -> Column:
-    """A zoned timestamp as the zoneless UTC time that the tables hold."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), timestamp_literal(datetime(1970, 1, 1)))
-
-
 def each_day(first: date, last: date) -> Column:
     """A generator of one row per day, both ends included."""
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
@@ -36,11 +31,6 @@ def in_calendar(day: Column) -> Column:
     return day.between(CALENDAR_START, CALENDAR_END)
 
 
-def calendar_day(day: Column) -> Column:
-    """The day if the reporting calendar has it, else null."""
-    return F.when(in_calendar(day), day)
-
-
 def month_label(day: Column) -> Column:
     """The month of a day, such as ``2024-03``."""
     return F.date_format(day, "yyyy-MM")

@@ -14,7 +14,6 @@ from stageflow.workflow import (
     FILE_SUCCESS,
     LOST_STATUSES,
     OPEN_STATUS_IDS,
-    TICKET_STATUSES,
     UNASSIGNED,
     UPLOAD_STAGE,
 )
@@ -30,11 +29,6 @@ def status_or_default(status: Column) -> Column:
     return F.when(status != "", status).otherwise(DEFAULT_STATUS)
 
 
-def status_id(status: Column) -> Column:
-    """The id of a ticket status that is spelled exactly as listed, else null."""
-    return decode(status, {listed.name: listed.id for listed in TICKET_STATUSES})
-
-
 def is_completed(status: Column) -> Column:
     """Whether a status is exactly ``Completed``; never null."""
     return status.eqNullSafe(COMPLETED)

@@ -55,7 +55,7 @@ def keep_absent_columns_null(sheet: DataFrame) -> DataFrame:
     if ABSENT_COLUMNS not in sheet.columns:
         return sheet
     supplied = {name: F.when(~F.array_contains(ABSENT_COLUMNS, name), F.col(name)) for name in FILLED_COLUMNS}
-    return sheet.withColumns(supplied).drop(ABSENT_COLUMNS)
+    return sheet.withColumns(supplied)
 
 
 def has_bad_count(sheet: DataFrame) -> Column:
@@ -82,7 +82,7 @@ def type_and_fill(accepted: DataFrame) -> DataFrame:
 
 def clean_rows(sheet: DataFrame) -> DataFrame:
     """Every accepted row, typed and filled."""
-    return type_and_fill(accepted_rows(sheet))
+    return type_and_fill(accepted_rows(sheet)).drop(ABSENT_COLUMNS)
 
 
 def rejection_reason(sheet: DataFrame) -> Column:

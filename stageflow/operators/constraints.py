@@ -1,6 +1,7 @@
 """The rules that a database enforces on write and that files do not."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,3 +39,20 @@ def require_unique_key(rows: DataFrame, key: str, table: str) -> None:
     number, example = offenders.agg(F.count("*"), F.min(key)).first()
     if number:
         raise ConstraintError(f"{table}.{key} has {number} null or repeated value(s), such as {example!r}")
+
+
+def require_no_new_repeats(
+    kept: DataFrame, replaced: DataFrame, written: DataFrame, keys: Sequence[str], table: str
+) -> None:
+    """Raise if putting ``written`` in place of ``replaced`` makes a key repeat, or repeat more than it did.
+
+    Tables that were taken over may repeat a key already, and that must not stop every later load.
+    """
+    neighbours = kept.join(written.select(*keys), list(keys), "left_semi")
+    parts = [(neighbours, 1, 1), (replaced, 1, 0), (written, 0, 1)]
+    rows = [part.selectExpr(*keys, f"{before} AS before", f"{after} AS after") for part, before, after in parts]
+    is_worse = (F.sum("after") > F.greatest(F.sum("before"), F.lit(1))).alias("is_worse")
+    offenders = reduce(DataFrame.union, rows).dropna().groupBy(*keys).agg(is_worse).where("is_worse")
+    (example,) = offenders.agg(F.min(F.struct(*keys))).first()
+    if example:
+        raise ConstraintError(f"{table} would repeat its natural key {example.asDict()}")

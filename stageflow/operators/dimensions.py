@@ -10,6 +10,7 @@ from stageflow.operators.joins import lookup
 from stageflow.operators.merge import absent_from
 from stageflow.operators.surrogate_keys import assign_surrogate_keys, highest_id
 from stageflow.schemas import PERSON_COLUMNS
+from stageflow.sources.storage import materialize
 from stageflow.workflow import UNASSIGNED
 
 # New members are few next to new facts, so fewer lanes do and keep their ids short.
@@ -39,9 +40,15 @@ def first_assignments(roster: DataFrame) -> DataFrame:
     return people.agg(F.min_by("team_name", "line_no").alias("team_name"))
 
 
-def team_members(associates: DataFrame, roster: DataFrame) -> DataFrame:
+def last_assignments(roster: DataFrame) -> DataFrame:
+    """Each person's last roster line that names a team."""
+    people = roster.dropna(subset=["associate_name", "team_name"]).groupBy("associate_name")
+    return people.agg(F.max_by("team_name", "line_no").alias("team_name"))
+
+
+def team_members(associates: DataFrame, team_map: DataFrame) -> DataFrame:
     """The known associates who have a team, with its name."""
-    return associates.join(first_assignments(roster).where(F.col("team_name").isNotNull()), "associate_name")
+    return associates.join(team_map.where(F.col("team_name").isNotNull()), "associate_name")
 
 
 def by_name(dimension: DataFrame, name: str, id_column: str) -> DataFrame:
@@ -56,14 +63,14 @@ def associates_with_teams(associates: DataFrame, team_map: DataFrame, teams: Dat
     return associates.join(placed, "associate_name", "left")
 
 
-def add_members(stored: DataFrame, seen: DataFrame, name: str, id_column: str, *referrers: DataFrame) -> DataFrame:
-    """A dimension with the ``seen`` members that it lacked, under new ids. Stored members never change.
+def new_members(stored: DataFrame, seen: DataFrame, name: str, id_column: str, *referrers: DataFrame) -> DataFrame:
+    """The ``seen`` members that a dimension lacks, under new ids.
 
     New ids also lie above those used in the ``referrers``, so that no newcomer inherits orphaned rows.
     """
-    newcomers = absent_from(seen, stored, [name])
+    newcomers = materialize(absent_from(seen, stored, [name]))
     above = highest_id(id_column, stored, *referrers)
-    return stored.unionByName(assign_surrogate_keys(newcomers, id_column, [name], above, MEMBER_LANES))
+    return assign_surrogate_keys(newcomers, id_column, [name], above, MEMBER_LANES)
 
 
 def with_client_name(facts: DataFrame, clients: DataFrame) -> DataFrame:

@@ -1,23 +1,24 @@
 """From tickets to facts, one per ticket and stage, and from facts to the rows of the KPI table."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stageflow.functions.dates import calendar_attributes, calendar_day, stage_duration, timestamp_literal
+from stageflow.functions.dates import stage_duration, timestamp_literal
 from stageflow.functions.rows import stack
-from stageflow.functions.statuses import associate_key, decode, is_successful_file, status_id
+from stageflow.functions.statuses import associate_key, decode, is_successful_file
 from stageflow.functions.text import title_case
-from stageflow.operators.dimensions import associates_with_teams, by_name
+from stageflow.operators.dimensions import by_name
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import apply_upserts, propose_upserts, rows_touched
+from stageflow.operators.merge import ACTION, propose_upserts, rows_touched
 from stageflow.operators.surrogate_keys import assign_surrogate_keys, highest_id
-from stageflow.schemas import KPI, SCHEMAS, TICKET_TABLES
+from stageflow.schemas import FACTS, KPI, NATURAL_KEYS, SCHEMAS, TICKET_TABLES
 from stageflow.sources.storage import materialize
-from stageflow.workflow import COMPLETED, COMPLETED_ID, STAGES, TICKET_STATUSES
+from stageflow.workflow import COMPLETED_ID, STAGES
 
-FACT_KEY = ("ticket_id", "stage_order")
+FACT_KEY = NATURAL_KEYS[FACTS]
 FACT_VALUES = (
     "vendor_name",
     "client_id",
@@ -32,6 +33,15 @@ FACT_VALUES = (
 )
 
 
+class Dimensions(NamedTuple):
+    """The tables that facts refer to."""
+
+    clients: DataFrame
+    associates: DataFrame
+    statuses: DataFrame
+    calendar: DataFrame
+
+
 def delta_rows(tickets: DataFrame, mark: datetime) -> DataFrame:
     """The tickets inserted or updated strictly after a mark. The filter reaches the scan."""
     return tickets.where(F.col("insert_date") > timestamp_literal(mark))
@@ -54,19 +64,27 @@ def unpivot_stages(tickets: DataFrame, *carried: str) -> DataFrame:
     return tickets.select(*carried, stages).withColumn("associate_name", associate_key(F.col("person")))
 
 
-def stage_rows(tickets: DataFrame, clients: DataFrame, associates: DataFrame, *carried: str) -> DataFrame:
+def stage_rows(
+    tickets: DataFrame, dimensions: Dimensions, *carried: str, tracker: DataFrame | None = None
+) -> DataFrame:
     """The four facts of each ticket, without their own ids and times. A failed lookup gives a null id.
 
-    People are looked up trimmed among names that are stored untrimmed. A closing date outside the
-    calendar becomes null, though the duration is still measured to it.
+    People are looked up trimmed among names that are stored untrimmed. A closing date outside the calendar
+    becomes null, though the duration is still measured to it. With a ``tracker``, its files complete tickets.
     """
-    client_ids = by_name(clients, "client_name", "client_id").withColumnRenamed("client_name", "client")
-    associate_ids = by_name(associates, "associate_name", "associate_id")
-    coded = lookup(tickets, client_ids, "client", spread_by="ticket_id")
-    coded = coded.withColumn("ticstatus_id", status_id(F.col("ticket_status")))
+    clients = by_name(dimensions.clients, "client_name", "client_id").withColumnRenamed("client_name", "client")
+    statuses = dimensions.statuses.groupBy("ticket_status").agg(F.min("ticket_status_id").alias("ticstatus_id"))
+    associates = by_name(dimensions.associates, "associate_name", "associate_id")
+    days = dimensions.calendar.selectExpr("date_id AS closed_on", "date_id AS closed_date")
+
+    coded = lookup(tickets, clients, "client", spread_by="ticket_id")
+    coded = lookup(coded, statuses, "ticket_status", spread_by="ticket_id", keys_from=tickets)
+    if tracker is not None:
+        coded = _complete_uploaded(coded, "ticket_id", tracker, vendors_from=tickets)
     stages = unpivot_stages(coded, *carried, "ticket_id", "vendor_name", "client_id", "ticstatus_id")
-    staffed = lookup(stages, associate_ids, "associate_name", spread_by="ticket_id")
-    return staffed.select(
+    stages = lookup(stages, associates, "associate_name", spread_by="ticket_id", keys_from=unpivot_stages(tickets))
+    stages = lookup(stages, days, "closed_on", spread_by="ticket_id", keys_from=unpivot_stages(tickets))
+    return stages.select(
         *carried,
         "ticket_id",
         "vendor_name",
@@ -76,7 +94,7 @@ def stage_rows(tickets: DataFrame, clients: DataFrame, associates: DataFrame, *c
         title_case(F.col("status")).alias("stage_status"),
         "ticstatus_id",
         "start_date",
-        calendar_day(F.col("closed_on")).alias("closed_date"),
+        "closed_date",
         "no_of_products",
         "no_of_categories",
         stage_duration(F.col("start_date"), F.col("closed_on")).alias("duration_hrs"),
@@ -98,7 +116,7 @@ def collapse_loads(tickets: DataFrame) -> DataFrame:
 
 
 def new_facts(
-    tickets: DataFrame, clients: DataFrame, associates: DataFrame, run_time: datetime, ids_above: Column
+    tickets: DataFrame, dimensions: Dimensions, run_time: datetime, ids_above: Column, tracker: DataFrame | None = None
 ) -> DataFrame:
     """Whole facts under new ids, for tickets that each have one row.
 
@@ -107,67 +125,71 @@ def new_facts(
     numbered = assign_surrogate_keys(tickets, "ticket_no", ["ticket_id"], above=F.lit(-1))
     fact_id = ids_above + F.col("ticket_no") * len(STAGES) + F.col("stage_order")
     stamps = {"fact_id": fact_id, "last_updated_at": timestamp_literal(run_time)}
-    return stage_rows(numbered, clients, associates, "ticket_no").withColumns(stamps).drop("ticket_no")
+    return stage_rows(numbered, dimensions, "ticket_no", tracker=tracker).withColumns(stamps).drop("ticket_no")
 
 
-def upsert_facts(
-    facts: DataFrame, tickets: DataFrame, clients: DataFrame, associates: DataFrame, run_time: datetime
+def fact_changes(
+    facts: DataFrame, tickets: DataFrame, dimensions: Dimensions, tracker: DataFrame, run_time: datetime
 ) -> DataFrame:
-    """The facts after loading tickets. A known fact is always overwritten, but keeps its id and its vendor."""
-    batch = new_facts(collapse_loads(tickets), clients, associates, run_time, highest_id("fact_id", facts))
-    known = rows_touched(facts, materialize(tickets.select("ticket_id")), "ticket_id")
-    proposals = propose_upserts(known, batch, FACT_KEY, insert_only=["fact_id", "vendor_name"])
-    return apply_upserts(facts, proposals, "fact_id")
-
+    """What a load writes, as one change set: the tickets' facts, and the other facts that files now complete.
 
-def _flag_uploaded(rows: DataFrame, row_key: str, tracker: DataFrame, vendors_from: DataFrame | None) -> DataFrame:
-    """Add ``_uploaded``, which is true where the row's vendor has a successful file, however old."""
-    successes = tracker.where(is_successful_file())
-    uploaded = successes.select(F.col("filename").alias("vendor_name"), F.lit(True).alias("_uploaded")).distinct()
-    return lookup(rows, uploaded, "vendor_name", spread_by=row_key, keys_from=vendors_from)
+    A known fact of a loaded ticket is always overwritten, but keeps its id and its vendor.
+    """
+    loaded = materialize(tickets.select("ticket_id"))
+    batch = new_facts(collapse_loads(tickets), dimensions, run_time, highest_id("fact_id", facts))
+    known = rows_touched(facts, loaded, "ticket_id")
+    proposals = propose_upserts(known, batch, FACT_KEY, insert_only=["fact_id", "vendor_name"])
 
+    is_proposed = (F.col("ticket_id") == F.col("loaded")) & F.col("stage_order").isin([stage.order for stage in STAGES])
+    others = _unfinished(facts).join(loaded.toDF("loaded"), is_proposed, "left_anti")
+    vendors = _unfinished(facts).select("vendor_name").union(tickets.select("vendor_name"))
+    candidates = proposals.unionByName(others, allowMissingColumns=True)
+    changes = _complete_uploaded(candidates, "fact_id", tracker, vendors).where(f"{ACTION} IS NOT NULL OR uploaded")
+    return changes.select(*facts.columns)
 
-def reconcile_facts(facts: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
-    """Give every fact of a vendor with a successful file the completed status. A null status stays null.
 
-    Most facts are completed already, and they bypass the join. ``vendors_from`` is a cheaper frame than
-    ``facts`` in which to look for the very large vendors.
-    """
-    may_change = F.coalesce(F.col("ticstatus_id") != COMPLETED_ID, F.lit(False))
-    status = F.when(F.col("_uploaded"), COMPLETED_ID).otherwise(F.col("ticstatus_id"))
-    flagged = _flag_uploaded(facts.where(may_change), "fact_id", tracker, vendors_from)
-    return facts.where(~may_change).unionByName(flagged.withColumn("ticstatus_id", status).drop("_uploaded"))
+def completed_by_files(facts: DataFrame, tracker: DataFrame) -> DataFrame:
+    """The facts whose status a successful file changes, with their new status."""
+    return _complete_uploaded(_unfinished(facts), "fact_id", tracker).where("uploaded").select(*facts.columns)
 
 
-def reconcile_tickets(tickets: DataFrame, tracker: DataFrame, vendors_from: DataFrame | None = None) -> DataFrame:
-    """The rule of ``reconcile_facts`` for tickets that are about to become facts, while they are still one row each."""
-    status = F.col("ticket_status")
-    completed = F.when(F.col("_uploaded") & status_id(status).isNotNull(), COMPLETED).otherwise(status)
-    flagged = _flag_uploaded(tickets, "ticket_id", tracker, vendors_from)
-    return flagged.withColumn("ticket_status", completed).drop("_uploaded")
+def _unfinished(facts: DataFrame) -> DataFrame:
+    """Most facts are completed already, and they bypass the join with the files."""
+    return facts.where(F.col("ticstatus_id") != COMPLETED_ID)
 
 
-def kpi_rows(
-    facts: DataFrame, clients: DataFrame, associates: DataFrame, team_map: DataFrame, teams: DataFrame
+def _complete_uploaded(
+    rows: DataFrame, row_key: str, tracker: DataFrame, vendors_from: DataFrame | None = None
 ) -> DataFrame:
-    """One denormalized row per fact. A failed lookup leaves all its columns null, its id included.
+    """Complete the rows whose vendor has a successful file, however old, and flag them ``uploaded``.
 
-    Stages, statuses and calendar days are fixed, so they are computed in place and need no join.
+    A null status stays null. ``vendors_from`` is a cheaper frame in which to look for the very large vendors.
     """
-    people = associates_with_teams(associates, team_map, teams).withColumn("_associate", F.col("associate_id"))
+    successes = tracker.where(is_successful_file())
+    uploaded = successes.select(F.col("filename").alias("vendor_name"), F.lit(True).alias("uploaded")).distinct()
+    status = F.col("ticstatus_id")
+    completed = F.when(F.col("uploaded") & status.isNotNull(), COMPLETED_ID).otherwise(status)
+    flagged = lookup(rows, uploaded, "vendor_name", spread_by=row_key, keys_from=vendors_from)
+    return flagged.withColumn("ticstatus_id", completed)
+
+
+def named_tasks(facts: DataFrame, clients: DataFrame, people: DataFrame) -> DataFrame:
+    """Facts with the columns of their client and their person. A failed lookup leaves all null, its id included."""
     keyed = facts.withColumnsRenamed({"client_id": "_client", "associate_id": "_associate"})
-    joined = lookup(keyed, clients.withColumn("_client", F.col("client_id")), "_client", spread_by="fact_id")
-    joined = lookup(joined, people, "_associate", spread_by="fact_id", keys_from=keyed)
-    order, code = F.col("stage_order"), F.col("ticstatus_id")
-    described = joined.withColumns(
-        {
-            "stage": decode(order, {stage.order: stage.code for stage in STAGES}),
-            "stage_name": decode(order, {stage.order: stage.name for stage in STAGES}),
-            "ticket_status_id": F.when(code.isin([status.id for status in TICKET_STATUSES]), code),
-            "ticket_status": decode(code, {status.id: status.name for status in TICKET_STATUSES}),
-            "is_final": decode(code, {status.id: status.is_final for status in TICKET_STATUSES}),
-            "closed_date_id": calendar_day(F.col("closed_date")),
-            "closed_date_actual": F.col("closed_date"),
-        }
-    )
-    return described.withColumns(calendar_attributes(F.col("closed_date_id"))).select(*SCHEMAS[KPI].names)
+    named = lookup(keyed, clients.withColumn("_client", F.col("client_id")), "_client", spread_by="fact_id")
+    people = people.withColumn("_associate", F.col("associate_id"))
+    return lookup(named, people, "_associate", spread_by="fact_id", keys_from=keyed)
+
+
+def kpi_rows(tasks: DataFrame, statuses: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One denormalized row for each of the ``named_tasks``. Stages are fixed, so they need no join."""
+    statuses = statuses.withColumn("ticstatus_id", F.col("ticket_status_id"))
+    calendar = calendar.withColumns(dict.fromkeys(["closed_date", "closed_date_id"], F.col("date_id")))
+    joined = lookup(tasks, statuses, "ticstatus_id", spread_by="fact_id")
+    joined = lookup(joined, calendar, "closed_date", spread_by="fact_id", keys_from=tasks)
+    described = {
+        "stage": decode(F.col("stage_order"), {stage.order: stage.code for stage in STAGES}),
+        "stage_name": decode(F.col("stage_order"), {stage.order: stage.name for stage in STAGES}),
+        "closed_date_actual": F.col("closed_date"),
+    }
+    return joined.withColumns(described).select(*SCHEMAS[KPI].names)

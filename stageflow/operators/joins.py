@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stageflow.sources.storage import file_size, materialize
+from stageflow.sources.storage import estimated_bytes, file_size, materialize
 
 # A key with this share of the rows is salted. Adaptive execution splits the milder skew that remains.
 HOT_SHARE = 0.005
@@ -23,10 +23,11 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table comes from files that together are within the session's broadcast limit."""
+    """Whether the table's files, or its rows if they are given in code, are within the session's broadcast limit."""
     spark, files = table.sparkSession, table.inputFiles()
     limit = broadcast_limit(spark)
-    return bool(files) and all(size <= limit for size in accumulate(file_size(spark, unquote(uri)) for uri in files))
+    sizes = (file_size(spark, unquote(uri)) for uri in files) if files else [estimated_bytes(table)]
+    return all(so_far <= limit for so_far in accumulate(sizes))
 
 
 def lookup(

@@ -1,8 +1,7 @@
-"""Merges as functions from a stored table and a batch to the table's next state.
+"""Merges as change sets: functions from a stored table and a batch to the rows that are to be written.
 
-A merge has two halves. Proposing decides what becomes of each batch row, and reads only the stored columns
-that the decision needs. Applying copies the stored table past the keys that change. While those keys are
-few enough for Spark to broadcast, the stored rows go from scan to write without being shuffled.
+Working them out reads only the stored rows that the batch touches, and of those only the columns that the
+decision needs. ``Warehouse.upsert`` then applies a change set to the files that it concerns.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.rows import RowVersion, side
 from stageflow.operators.dedupe import keep_first
+from stageflow.schemas import ABSENT_COLUMNS
 from stageflow.sources.storage import materialize
 
 ACTION = "action"
@@ -28,10 +28,6 @@ def rows_touched(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return stored.join(batch.select(key), key, "left_semi").select(*stored.columns)
 
 
-def _rows_untouched(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return stored.join(batch.select(*keys), list(keys), "left_anti").select(*stored.columns)
-
-
 def propose_upserts(
     stored: DataFrame,
     batch: DataFrame,
@@ -42,8 +38,8 @@ def propose_upserts(
     """Each batch row as it would be stored, with its ``action``. The batch holds each key once.
 
     A new key is inserted. A known one is updated where ``update_if(stored_row, batch_row)`` holds, or always
-    without a test. An update keeps the stored ``insert_only`` columns and those that the batch lacks; the
-    test sees the latter as null in the batch.
+    without a test. An update keeps the stored ``insert_only`` columns, and those that the batch lacks or that a
+    row lists as ``absent``. The test sees the latter two as null in the batch.
     """
     supplied = set(batch.columns)
 
@@ -53,6 +49,8 @@ def propose_upserts(
     def proposed(name: str) -> str:
         if name in insert_only:
             return f"IF(_stored, old.`{name}`, new.`{name}`) AS `{name}`"
+        if {name, ABSENT_COLUMNS} <= supplied:
+            return f"IF(array_contains(new.{ABSENT_COLUMNS}, '{name}'), old.`{name}`, new.`{name}`) AS `{name}`"
         return f"new.`{name}`" if name in supplied else f"old.`{name}`"
 
     qualifies = update_if(side("old"), offered) if update_if else F.lit(True)
@@ -70,24 +68,20 @@ def changes_among(proposals: DataFrame) -> DataFrame:
     return proposals.where(F.col(ACTION) != UNCHANGED).drop(ACTION)
 
 
-def apply_upserts(stored: DataFrame, proposals: DataFrame, key: str) -> DataFrame:
-    """The stored table with the proposed inserts and updates made. ``key`` is its primary key."""
-    return replace_keys(stored, materialize(changes_among(proposals)), [key])
-
-
 def replace_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Put the batch's rows in place of all stored rows with the same keys, which are never null."""
-    return _rows_untouched(stored, batch, keys).unionByName(batch)
+    return stored.join(batch.select(*keys), list(keys), "left_anti").select(*stored.columns).unionByName(batch)
+
 
+def outranking(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
+    """The batch's rows that come first for their key by ``order``, also before the stored one.
 
-def merge_by_rank(stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str | Column]) -> DataFrame:
-    """Each key's first row by ``order``, whether stored or in the batch, so the order of batches does not matter."""
-    contenders = keep_first(batch, [key], order)
-    if stored.isEmpty():
-        return contenders
-    contenders = materialize(contenders)
-    winners = keep_first(rows_touched(stored, contenders, key).unionByName(contenders), [key], order)
-    return _rows_untouched(stored, contenders, [key]).unionByName(winners)
+    Storing just these gives the same table in whatever order batches arrive.
+    """
+    contenders = materialize(keep_first(batch, [key], order), stored.sparkSession)
+    held = rows_touched(stored, contenders, key).withColumn("_is_new", F.lit(False))
+    both = held.unionByName(contenders.withColumn("_is_new", F.lit(True)))
+    return keep_first(both, [key], [*order, "_is_new"]).where("_is_new").drop("_is_new")
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,7 +13,14 @@ from stageflow.operators.cleaning import accepted_rows, type_and_fill
 from stageflow.operators.constraints import require_columns
 from stageflow.operators.dedupe import keep_last
 from stageflow.operators.merge import ChangeTest, propose_upserts, rows_touched
-from stageflow.schemas import REQUIRED_COLUMNS, SHEET_ORDER, TICKET_COLUMNS, WORK_COMPLETED, WORK_IN_PROGRESS
+from stageflow.schemas import (
+    ABSENT_COLUMNS,
+    REQUIRED_COLUMNS,
+    SHEET_ORDER,
+    TICKET_COLUMNS,
+    WORK_COMPLETED,
+    WORK_IN_PROGRESS,
+)
 from stageflow.workflow import STAGES
 
 # The columns that ``is_real_change`` looks at.
@@ -31,7 +38,7 @@ def latest_accepted_rows(sheet: DataFrame) -> DataFrame:
 
 
 def ticket_batch(sheet: DataFrame) -> DataFrame:
-    """What a raw sheet submits for loading: one cleaned row per ticket."""
+    """What a raw sheet submits for loading: one cleaned row per ticket, still with any ``absent`` columns."""
     return type_and_fill(latest_accepted_rows(sheet).drop(*SHEET_ORDER))
 
 
@@ -65,16 +72,11 @@ def ticket_upserts(
 
     Inserted and updated rows get the run time as ``insert_date``, which puts them in the next fact load.
     """
-    require_columns(batch, TICKET_COLUMNS, REQUIRED_COLUMNS)
+    require_columns(batch, (*TICKET_COLUMNS, ABSENT_COLUMNS), REQUIRED_COLUMNS)
     stamped = batch.withColumn("insert_date", timestamp_literal(run_time))
     return propose_upserts(rows_touched(stored, batch, "ticket_id"), stamped, ["ticket_id"], update_if)
 
 
-def remove_completed(in_progress: DataFrame, completed: DataFrame) -> DataFrame:
-    """Take the tickets that a batch completes out of those in progress."""
-    return in_progress.join(completed.select("ticket_id"), "ticket_id", "left_anti")
-
-
 def current_tickets(completed: DataFrame, in_progress: DataFrame) -> DataFrame:
     """One row per stored ticket. For a reopened ticket that is the row in progress."""
     return in_progress.unionByName(completed.join(in_progress.select("ticket_id"), "ticket_id", "left_anti"))

@@ -1,43 +1,67 @@
 """Growing the client, associate and team dimensions. Members are only ever added."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.operators.dimensions import (
-    add_members,
     distinct_associates,
     distinct_clients,
+    first_assignments,
+    new_members,
     roster_outcomes,
     roster_teams,
     team_members,
 )
-from stageflow.operators.merge import insert_if_absent
+from stageflow.operators.merge import absent_from
 from stageflow.operators.unions import union_labelled
-from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, ROSTER, TEAM_MAP, TEAMS, TICKET_TABLES
+from stageflow.schemas import (
+    ASSOCIATES,
+    CLIENTS,
+    FACTS,
+    NATURAL_KEYS,
+    PRIMARY_KEYS,
+    ROSTER,
+    TEAM_MAP,
+    TEAMS,
+    TICKET_TABLES,
+)
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 
 
+def current_team_map(source: Warehouse) -> DataFrame:
+    """Who is in which team: the stored map alone if there is one, and otherwise the roster's first lines."""
+    return source.read(TEAM_MAP) if source.has(TEAM_MAP) else first_assignments(source.read(ROSTER))
+
+
+def current_team_members(source: Warehouse) -> DataFrame:
+    """The known associates who have a team, with its name."""
+    return team_members(source.read(ASSOCIATES), current_team_map(source))
+
+
+def _grow(warehouse: Warehouse, table: str, seen: DataFrame, *referrers: DataFrame) -> None:
+    stored = warehouse.read_or_empty(table)
+    warehouse.append(table, new_members(stored, seen, *NATURAL_KEYS[table], PRIMARY_KEYS[table], *referrers))
+
+
 def grow_named_dimensions(warehouse: Warehouse) -> None:
     """Add the clients and associates that the ticket tables name."""
-    tickets = DataFrame.unionByName(*map(warehouse.read, TICKET_TABLES))
-    clients, associates, facts = map(warehouse.read_or_empty, (CLIENTS, ASSOCIATES, FACTS))
-    warehouse.write_all(
-        {
-            CLIENTS: add_members(clients, distinct_clients(tickets), "client_name", "client_id", facts),
-            ASSOCIATES: add_members(associates, distinct_associates(tickets), "associate_name", "associate_id", facts),
-        }
+    tickets, facts = DataFrame.unionByName(*map(warehouse.read, TICKET_TABLES)), warehouse.read_or_empty(FACTS)
+    warehouse.together(
+        partial(_grow, warehouse, CLIENTS, distinct_clients(tickets), facts),
+        partial(_grow, warehouse, ASSOCIATES, distinct_associates(tickets), facts),
     )
 
 
 def register_teams(warehouse: Warehouse, roster: DataFrame) -> None:
-    """Add the roster's teams, and map each known associate to one. An associate's first team is final."""
-    assigned = team_members(warehouse.read(ASSOCIATES).select("associate_name").distinct(), roster)
-    warehouse.write_all(
-        {
-            TEAMS: add_members(warehouse.read_or_empty(TEAMS), roster_teams(roster), "team_name", "team_id"),
-            TEAM_MAP: insert_if_absent(warehouse.read_or_empty(TEAM_MAP), assigned, ["associate_name"]),
-            ROSTER: roster,
-        }
+    """Add the roster's teams, and map the known associates that the stored map lacks. No stored row changes."""
+    assigned = team_members(warehouse.read(ASSOCIATES).select("associate_name").distinct(), first_assignments(roster))
+    unmapped = absent_from(assigned, warehouse.read_or_empty(TEAM_MAP), ["associate_name"])
+    warehouse.together(
+        partial(_grow, warehouse, TEAMS, roster_teams(roster)),
+        partial(warehouse.append, TEAM_MAP, unmapped),
+        partial(warehouse.write, ROSTER, roster),
     )
 
 
@@ -51,7 +75,7 @@ def load_dimensions(warehouse: Warehouse, roster: DataFrame) -> None:
 def sync_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Grow the dimensions, and list every member. ``stored_id`` is null for those just added."""
     dimensions = {"associate": ASSOCIATES, "client": CLIENTS, "team": TEAMS}
-    warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES, *dimensions.values())
+    warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES, *dimensions.values(), TEAM_MAP)
     before = {kind: warehouse.read(table) for kind, table in dimensions.items()}
     load_dimensions(warehouse, read_table(spark, data_dir, ROSTER))
 
@@ -68,7 +92,7 @@ def sync_dimensions(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 def assign_teams(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Register the roster's teams and assignments, and say what each roster line achieved."""
-    warehouse = open_target(spark, data_dir, warehouse_dir, ASSOCIATES, TEAMS)
+    warehouse = open_target(spark, data_dir, warehouse_dir, ASSOCIATES, TEAMS, TEAM_MAP)
     roster = read_table(spark, data_dir, ROSTER)
     outcomes = roster_outcomes(roster, warehouse.read(ASSOCIATES), warehouse.read(TEAMS))
     register_teams(warehouse, roster)

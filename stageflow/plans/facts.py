@@ -2,43 +2,55 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.operators.dimensions import with_client_name
+from stageflow.functions.dates import timestamp_literal
 from stageflow.operators.facts import (
     FACT_KEY,
     collapse_loads,
+    completed_by_files,
     delta_rows,
+    fact_changes,
+    named_tasks,
     new_facts,
-    reconcile_facts,
-    reconcile_tickets,
     stage_rows,
-    upsert_facts,
 )
-from stageflow.operators.joins import lookup
+from stageflow.operators.merge import rows_touched
 from stageflow.operators.unions import union_labelled
 from stageflow.plans.dimensions import grow_named_dimensions
-from stageflow.plans.marks import read_marks, set_marks
-from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, MARKS, TICKET_TABLES, TRACKER
+from stageflow.plans.marks import RELOAD_QUEUES, read_marks, set_marks
+from stageflow.plans.setup import ALL_TABLES, LOOKUP_TABLES, current_dimensions
+from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, TICKET_TABLES, TRACKER
 from stageflow.sources.warehouse import Warehouse, open_target
 from stageflow.workflow import DEFAULT_RUN_TIME
 
 
 def changed_tickets(warehouse: Warehouse) -> DataFrame:
-    """The rows of both ticket tables that are past their table's mark, labelled with their ``source_table``."""
-    marks = read_marks(warehouse, *TICKET_TABLES)
-    changed = {name: delta_rows(warehouse.read(name), mark) for name, mark in marks.items()}
+    """The rows of both ticket tables that are past their table's mark or queued, with their ``source_table``."""
+    changed = {}
+    for name, mark in read_marks(warehouse, *TICKET_TABLES).items():
+        tickets = warehouse.read(name)
+        changed[name] = delta_rows(tickets, mark)
+        if warehouse.has(RELOAD_QUEUES[name]):
+            passed = tickets.where(F.col("insert_date") <= timestamp_literal(mark))
+            changed[name] = changed[name].union(rows_touched(passed, warehouse.read(RELOAD_QUEUES[name]), "ticket_id"))
     return union_labelled(changed, "source_table")
 
 
 def load_facts(warehouse: Warehouse, run_time: datetime) -> None:
     """Merge the changed tickets into the facts and apply the successful files to all facts, in one write."""
-    stored, clients, associates, tracker = map(warehouse.read, (FACTS, CLIENTS, ASSOCIATES, TRACKER))
-    tickets = changed_tickets(warehouse)
-    merged = upsert_facts(stored, tickets, clients, associates, run_time)
-    vendors = stored.select("vendor_name").union(tickets.select("vendor_name"))
-    warehouse.write(FACTS, reconcile_facts(merged, tracker, vendors))
+    stored, tickets, dimensions = warehouse.read(FACTS), changed_tickets(warehouse), current_dimensions(warehouse)
+    changes = fact_changes(stored, tickets, dimensions, warehouse.read(TRACKER), run_time)
+    with warehouse.transaction():
+        warehouse.upsert(FACTS, changes, ["fact_id"])
+        warehouse.forget(*RELOAD_QUEUES.values())
+
+
+def stored_fact_id(warehouse: Warehouse) -> Column:
+    """A fact's id if the warehouse has it now, and null for the facts that later loads add."""
+    was_stored = F.col("fact_id") <= warehouse.read(FACTS).agg(F.max("fact_id")).scalar()
+    return F.when(was_stored, F.col("fact_id")).alias("stored_fact_id")
 
 
 def advance_ticket_marks(warehouse: Warehouse, run_time: datetime) -> None:
@@ -49,31 +61,36 @@ def advance_ticket_marks(warehouse: Warehouse, run_time: datetime) -> None:
 def stage_delta_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next fact load will merge: four stage rows for each ticket changed since its table's mark."""
     source = Warehouse(spark, data_dir)
-    return stage_rows(changed_tickets(source), source.read(CLIENTS), source.read(ASSOCIATES), "source_table")
+    return stage_rows(changed_tickets(source), current_dimensions(source), "source_table")
 
 
 def update_facts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Load the changed tickets and advance their marks. Shows all facts; ``stored_fact_id`` is null for new ones."""
-    warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES, FACTS, TRACKER, CLIENTS, ASSOCIATES, MARKS)
-    was_stored = F.col("fact_id") <= warehouse.read(FACTS).agg(F.max("fact_id")).scalar()
+    warehouse = open_target(spark, data_dir, warehouse_dir, *ALL_TABLES)
+    earlier_id = stored_fact_id(warehouse)
     with warehouse.transaction():
         load_facts(warehouse, run_time)
         advance_ticket_marks(warehouse, run_time)
     facts = warehouse.read(FACTS)
-    return facts.select("fact_id", F.when(was_stored, F.col("fact_id")).alias("stored_fact_id"), *facts.columns[1:])
+    return facts.select("fact_id", earlier_id, *facts.columns[1:])
 
 
 def reconcile_with_files(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Complete the facts of vendors with a successful file, and show each fact's status before and after."""
     warehouse = open_target(spark, data_dir, warehouse_dir, FACTS, TRACKER)
-    stored = warehouse.read(FACTS).withColumn("old_status_id", F.col("ticstatus_id"))
-    reconciled = reconcile_facts(stored, warehouse.read(TRACKER))
-    warehouse.write(FACTS, reconciled.drop("old_status_id"))
-    changed = (~F.col("old_status_id").eqNullSafe(F.col("ticstatus_id"))).alias("changed")
-    statuses = ["stage_status", "old_status_id", "ticstatus_id"]
-    return reconciled.select("fact_id", *FACT_KEY, *statuses, changed, "last_updated_at")
+    stored = warehouse.read(FACTS)
+    completed = warehouse.upsert(FACTS, completed_by_files(stored, warehouse.read(TRACKER)), ["fact_id"])
+    return stored.join(completed.selectExpr("fact_id", "ticstatus_id AS new_status_id"), "fact_id", "left").select(
+        "fact_id",
+        *FACT_KEY,
+        "stage_status",
+        F.col("ticstatus_id").alias("old_status_id"),
+        F.coalesce("new_status_id", "ticstatus_id").alias("ticstatus_id"),
+        F.col("new_status_id").isNotNull().alias("changed"),
+        "last_updated_at",
+    )
 
 
 def rebuild_facts(
@@ -83,15 +100,14 @@ def rebuild_facts(
 
     All ids are new, so the facts are shown with names in their place.
     """
-    warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES, TRACKER)
+    warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES, TRACKER, *LOOKUP_TABLES)
     tickets = union_labelled({name: warehouse.read(name) for name in TICKET_TABLES}, "source_table")
     with warehouse.transaction():
         warehouse.forget(CLIENTS, ASSOCIATES, FACTS)
         grow_named_dimensions(warehouse)
-        clients, associates, tracker = map(warehouse.read, (CLIENTS, ASSOCIATES, TRACKER))
-        current = reconcile_tickets(collapse_loads(tickets), tracker, vendors_from=tickets)
-        facts = warehouse.write(FACTS, new_facts(current, clients, associates, run_time, ids_above=F.lit(0)))
+        dimensions, tracker = current_dimensions(warehouse), warehouse.read(TRACKER)
+        facts = warehouse.write(FACTS, new_facts(collapse_loads(tickets), dimensions, run_time, F.lit(0), tracker))
         advance_ticket_marks(warehouse, run_time)
-    named = lookup(with_client_name(facts, clients), associates, "associate_id", spread_by="fact_id", keys_from=facts)
+    named = named_tasks(facts, dimensions.clients, dimensions.associates)
     shown = {"client_id": "client_name", "associate_id": "associate_name"}
     return named.select(*[shown.get(name, name) for name in facts.columns if name != "last_updated_at"])

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import timestamp_literal
 from stageflow.operators.files import file_upserts, parse_file_names, settle_versions, workbook_objects
-from stageflow.operators.merge import apply_upserts
+from stageflow.operators.merge import changes_among
 from stageflow.plans.marks import read_marks, set_marks
 from stageflow.schemas import MARKS, OBJECTS, TRACKER
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.workflow import DEFAULT_RUN_TIME
 
+TRACKED_THROUGH = "tracked_through"
+
 
 def new_objects(warehouse: Warehouse, listing: DataFrame, prefix: str = "") -> DataFrame:
     """The listed workbooks that were updated after the file mark, repeats included."""
@@ -22,17 +24,21 @@ def new_objects(warehouse: Warehouse, listing: DataFrame, prefix: str = "") -> D
 
 
 def track_files(warehouse: Warehouse, objects: DataFrame, run_time: datetime) -> None:
-    """Merge new objects into the tracker. Without any, it is left alone."""
-    if not objects.isEmpty():
-        tracker = warehouse.read(TRACKER)
-        warehouse.write(TRACKER, apply_upserts(tracker, file_upserts(tracker, objects, run_time), "file_id"))
-
-
-def advance_file_mark(warehouse: Warehouse, objects: DataFrame) -> None:
-    """Move the file mark to the latest update among objects that are tracked by now, if there are any."""
+    """Merge new objects into the tracker, and note with it the latest of their updates."""
     (latest_update,) = objects.agg(F.max("updated")).first()
     if latest_update is not None:
-        set_marks(warehouse, {TRACKER: latest_update})
+        changes = changes_among(file_upserts(warehouse.read(TRACKER), objects, run_time))
+        with warehouse.transaction():
+            warehouse.upsert(TRACKER, changes, ["file_id"])
+            warehouse.record(TRACKED_THROUGH, latest_update.isoformat())
+
+
+def advance_file_mark(warehouse: Warehouse) -> None:
+    """Move the file mark to the update noted with the tracker. A new listing could show files that it lacks."""
+    if tracked_through := warehouse.progress(TRACKED_THROUGH):
+        with warehouse.transaction():
+            set_marks(warehouse, {TRACKER: datetime.fromisoformat(tracked_through)})
+            warehouse.record(TRACKED_THROUGH, None)
 
 
 def extract_file_metadata(spark: SparkSession, data_dir: str, prefix: str = "") -> DataFrame:
@@ -46,9 +52,8 @@ def upsert_file_tracker(
 ) -> DataFrame:
     """Track the newly uploaded files, then advance the file mark, and show the whole tracker."""
     warehouse = open_target(spark, data_dir, warehouse_dir, TRACKER, MARKS)
-    objects = new_objects(warehouse, read_table(spark, data_dir, OBJECTS))
-    track_files(warehouse, objects, run_time)
-    advance_file_mark(warehouse, objects)
+    track_files(warehouse, new_objects(warehouse, read_table(spark, data_dir, OBJECTS)), run_time)
+    advance_file_mark(warehouse)
     return warehouse.read(TRACKER)
 
 

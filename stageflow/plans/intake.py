@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.operators.cleaning import FILLED_COLUMNS, clean_rows, rejected_rows
-from stageflow.operators.merge import replace_keys
 from stageflow.schemas import SHEET, SHEET_ORDER, TICKET_COLUMNS, WORKBOOKS
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.sources.workbooks import decode_workbooks, file_verdicts, rejected_files, sheet_cells, sheet_rows
@@ -39,11 +38,8 @@ def workbook_intake(workbooks: DataFrame) -> Intake:
 
 def quarantine(warehouse: Warehouse, set_aside: dict[str, DataFrame]) -> None:
     """Add rejected rows or files to their quarantine tables. Rejecting one again does not list it twice."""
-    tables = {
-        name: replace_keys(warehouse.read_or_empty(name, like=rejected), rejected, QUARANTINE_KEYS[name])
-        for name, rejected in set_aside.items()
-    }
-    warehouse.write_all(tables)
+    upserts = [partial(warehouse.upsert, name, rejected, QUARANTINE_KEYS[name]) for name, rejected in set_aside.items()]
+    warehouse.together(*upserts)
 
 
 def record_intake(warehouse: Warehouse, intake: Intake) -> DataFrame:
@@ -81,6 +77,6 @@ def read_workbook_sheet(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def validate_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Say of every workbook whether it may be loaded, and quarantine those that may not."""
-    blocks = decode_workbooks(read_table(spark, data_dir, WORKBOOKS))
+    blocks = decode_workbooks(read_table(spark, data_dir, WORKBOOKS), keep_cells=False)
     quarantine(open_target(spark, data_dir, warehouse_dir), {QUARANTINED_FILES: rejected_files(blocks)})
     return file_verdicts(blocks)

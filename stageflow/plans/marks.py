@@ -18,6 +18,9 @@ from stageflow.workflow import DEFAULT_RUN_TIME
 
 MARKED_SOURCES = (*TICKET_TABLES, TRACKER)
 
+# For each ticket table, the ids that the next fact load takes although the mark has passed their rows.
+RELOAD_QUEUES = {name: f"{name}_to_reload" for name in TICKET_TABLES}
+
 
 class MissingMark(LookupError):
     """A source has no mark. Loading it anyway would silently treat all its history as new."""
@@ -44,6 +47,12 @@ def set_marks(warehouse: Warehouse, marks: Mapping[str, datetime]) -> None:
         warehouse.write(MARKS, literal_table(warehouse.spark, SCHEMAS[MARKS], after.items()).coalesce(1))
 
 
+def queue_for_reload(warehouse: Warehouse, table: str, tickets: DataFrame) -> None:
+    """Have the next fact load take these rows of a ticket table, whatever its mark says."""
+    if not tickets.isEmpty():
+        warehouse.append(RELOAD_QUEUES[table], tickets.select("ticket_id"))
+
+
 def pending_work(warehouse: Warehouse, listing: DataFrame) -> DataFrame:
     """For each mark, how many rows wait behind it and the time of the newest."""
     marks = dict.fromkeys(MARKED_SOURCES, datetime.max) | stored_marks(warehouse)

@@ -14,13 +14,13 @@ from stageflow.operators.files import workbook_objects
 from stageflow.plans.dimensions import load_dimensions
 from stageflow.plans.facts import advance_ticket_marks, load_facts
 from stageflow.plans.files import advance_file_mark, new_objects, track_files
-from stageflow.plans.intake import Intake, quarantine, record_intake, sheet_intake, workbook_intake
+from stageflow.plans.intake import Intake, record_intake, sheet_intake, workbook_intake
 from stageflow.plans.kpi import refresh_kpi
-from stageflow.plans.marks import read_marks
-from stageflow.plans.setup import ALL_TABLES, LOADED_TABLES, initialize
+from stageflow.plans.setup import ALL_TABLES, complete_tables
 from stageflow.plans.tickets import load_tickets
-from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, TICKET_TABLES, WORKBOOKS
+from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, WORKBOOKS
 from stageflow.sources.listing import list_objects
+from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_tables
 from stageflow.sources.workbooks import read_workbook_folder
 from stageflow.workflow import DEFAULT_RUN_TIME
@@ -56,17 +56,12 @@ def read_inputs(
     return RunInputs(intake, listing, tables.read(ROSTER))
 
 
-def load_sources(warehouse: Warehouse, inputs: RunInputs, run_time: datetime, export: bool) -> None:
+def load_sources(warehouse: Warehouse, inputs: RunInputs, run_time: datetime) -> None:
     """Load the sheet into the ticket tables and the listing into the tracker. Neither waits for the other."""
-    intake, loaded_through = inputs.intake, max(read_marks(warehouse, *TICKET_TABLES).values())
-    if as_utc(run_time) <= loaded_through:
-        log.warning(
-            "facts are loaded through %s, so tickets changed at %s may not reach them", loaded_through, run_time
-        )
     warehouse.together(
-        partial(load_tickets, warehouse, intake.sheet, run_time, export),
+        partial(load_tickets, warehouse, inputs.intake.sheet, run_time),
         partial(track_files, warehouse, new_objects(warehouse, inputs.listing), run_time),
-        partial(record_intake, warehouse, intake) if export else partial(quarantine, warehouse, intake.set_aside),
+        partial(record_intake, warehouse, inputs.intake),
     )
 
 
@@ -74,28 +69,24 @@ def run_nightly(
     warehouse: Warehouse,
     inputs: RunInputs,
     run_time: datetime,
-    deliver: bool = True,
     after_step: Callable[[str], None] | None = None,
+    deliver: Callable[[Warehouse], object] = refresh_kpi,
 ) -> None:
     """Do one run, creating any table that is missing. A step that fails stops the run with its error.
 
     Each step is published together with a note that it is done, and each mark moves in a step after its
-    data. Started again with the same run time, an unfinished run goes on after its last published step.
-    Run times must rise from one input to the next, since they tell the facts which tickets are new.
-    Without ``deliver``, the run leaves out what only people read: the CSV files and the KPI table.
+    data. Started again with the same run time, an unfinished run goes on after its last published step, and
+    input that has arrived meanwhile waits for the next run. The last step is to ``deliver`` the KPI table.
     """
-    missing = tuple(name for name in ALL_TABLES if not warehouse.has(name))
     steps = {
-        "setup": lambda: initialize(warehouse, missing),
-        "sources": lambda: load_sources(warehouse, inputs, run_time, deliver),
-        "file_mark": lambda: advance_file_mark(warehouse, new_objects(warehouse, inputs.listing)),
+        "setup": lambda: complete_tables(warehouse),
+        "sources": lambda: load_sources(warehouse, inputs, run_time),
+        "file_mark": lambda: advance_file_mark(warehouse),
         "dimensions": lambda: load_dimensions(warehouse, inputs.roster),
         "facts": lambda: load_facts(warehouse, run_time),
         "ticket_marks": lambda: advance_ticket_marks(warehouse, run_time),
+        "kpi": lambda: deliver(warehouse),
     }
-    if deliver:
-        steps["kpi"] = lambda: refresh_kpi(warehouse)
-
     run = as_utc(run_time).isoformat()
     done = warehouse.progress(UNFINISHED_RUN, {}).get(run, [])
     for name, step in steps.items():
@@ -112,19 +103,13 @@ def run_nightly(
 
 
 def replay(warehouse: Warehouse, sheet: DataFrame, listing: DataFrame, roster: DataFrame) -> None:
-    """Do one run per export or listing time, oldest first, going on after the last one that finished.
-
-    Only the last run delivers CSV files and the KPI table, since it would replace those of the others.
-    """
-    replayed_through = datetime.fromisoformat(warehouse.progress(REPLAYED_THROUGH, datetime.min.isoformat()))
-    times = sheet.select(F.col("exported_at").alias("at")).union(listing.select("listed_at"))
-    pending = times.where(F.col("at") > timestamp_literal(replayed_through)).distinct()
-    missed = sorted(row.at for row in pending.collect())
-    for run_time in missed:
+    """Do one whole run per export or listing time, oldest first, going on after the last one that finished."""
+    times = materialize(sheet.select(F.col("exported_at").alias("at")).union(listing.select("listed_at")).distinct())
+    run_time = datetime.fromisoformat(warehouse.progress(REPLAYED_THROUGH, datetime.min.isoformat()))
+    while run_time := times.where(F.col("at") > timestamp_literal(run_time)).agg(F.min("at")).first()[0]:
         export = sheet.where(F.col("exported_at") == timestamp_literal(run_time))
         listed = listing.where(F.col("listed_at") == timestamp_literal(run_time))
-        inputs = RunInputs(sheet_intake(export), listed, roster)
-        run_nightly(warehouse, inputs, run_time, deliver=run_time == missed[-1])
+        run_nightly(warehouse, RunInputs(sheet_intake(export), listed, roster), run_time)
         warehouse.record(REPLAYED_THROUGH, run_time.isoformat())
     if not warehouse.has(KPI):
         warehouse.write(ROSTER, roster)
@@ -144,7 +129,7 @@ def run_etl(
 
     The input is the tables in ``data_dir``, unless a folder of workbooks or a bucket to list is given.
     """
-    warehouse = open_target(spark, data_dir, warehouse_dir, *LOADED_TABLES, enforce_keys=True)
+    warehouse = open_target(spark, data_dir, warehouse_dir, *ALL_TABLES, enforce_keys=True)
     run_nightly(warehouse, read_inputs(spark, data_dir, workbook_dir, bucket, prefix), run_time)
     return warehouse.read(KPI)
 
@@ -154,7 +139,7 @@ def replay_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
     History matters, so the result need not equal that of loading everything as one run.
     """
-    warehouse = open_target(spark, data_dir, warehouse_dir, *LOADED_TABLES, enforce_keys=True)
+    warehouse = open_target(spark, data_dir, warehouse_dir, *ALL_TABLES, enforce_keys=True)
     replay(warehouse, *read_tables(spark, data_dir, SHEET, OBJECTS, ROSTER))
     return warehouse.read(KPI)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stageflow.operators.unions import union_labelled
 from stageflow.plans.nightly import read_inputs, run_nightly
-from stageflow.plans.setup import LOADED_TABLES
+from stageflow.plans.setup import ALL_TABLES
 from stageflow.schemas import FACTS, TICKET_TABLES, WORK_COMPLETED, WORK_IN_PROGRESS
 from stageflow.sources.warehouse import Warehouse, open_target
 from stageflow.workflow import DEFAULT_RUN_TIME, UPLOAD_STAGE
@@ -51,13 +51,13 @@ def resume_stopped_run(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, run_time: datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
     """Stop the nightly run at each risky step, restart it from storage alone, and show where each ticket ends up."""
-    root = open_target(spark, data_dir, warehouse_dir, *LOADED_TABLES).root
-    inputs, reopen = read_inputs(spark, data_dir), partial(Warehouse, spark, root, enforce_keys=True)
+    root = open_target(spark, data_dir, warehouse_dir, *ALL_TABLES).root
+    reopen = partial(Warehouse, spark, root, enforce_keys=True)
     for step in RISKY_STEPS:
         try:
-            run_nightly(reopen(), inputs, run_time, after_step=partial(stop_after, step))
+            run_nightly(reopen(), read_inputs(spark, data_dir), run_time, after_step=partial(stop_after, step))
         except RunStopped as failure:
             log.warning("%s; restarting it", failure)
     warehouse = reopen()
-    run_nightly(warehouse, inputs, run_time)
+    run_nightly(warehouse, read_inputs(spark, data_dir), run_time)
     return ticket_whereabouts(warehouse)

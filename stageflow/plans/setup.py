@@ -1,14 +1,17 @@
 """Creating a warehouse and filling its fixed tables. Every step can be repeated over existing data."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stageflow.functions.dates import calendar_attributes, each_day
+from stageflow.functions.dates import calendar_attributes
 from stageflow.functions.rows import stack
 from stageflow.operators.dimensions import MEMBER_LANES
-from stageflow.operators.merge import absent_from, insert_if_absent
+from stageflow.operators.facts import Dimensions
+from stageflow.operators.merge import absent_from
 from stageflow.operators.surrogate_keys import assign_surrogate_keys
 from stageflow.operators.unions import union_labelled
 from stageflow.plans.marks import MARKED_SOURCES
@@ -18,6 +21,7 @@ from stageflow.schemas import (
     CLIENTS,
     FACTS,
     MARKS,
+    NATURAL_KEYS,
     PRIMARY_KEYS,
     ROSTER,
     SCHEMAS,
@@ -33,14 +37,16 @@ from stageflow.sources.literals import literal_table
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.workflow import CALENDAR_END, CALENDAR_START, INITIAL_MARK, STAGES, TICKET_STATUSES
 
-# The tables that hold what earlier runs loaded. The others can be made again from code and the roster.
+# The tables that hold what earlier runs loaded. The others start from code and the roster.
 LOADED_TABLES = (*TICKET_TABLES, TRACKER, FACTS, CLIENTS, ASSOCIATES, TEAMS, MARKS)
-ALL_TABLES = (*LOADED_TABLES, TEAM_MAP, STAGE_LOOKUP, STATUS_LOOKUP, CALENDAR)
+LOOKUP_TABLES = (STAGE_LOOKUP, STATUS_LOOKUP, CALENDAR)
+ALL_TABLES = (*LOADED_TABLES, TEAM_MAP, *LOOKUP_TABLES)
 
 
 def calendar_days(spark: SparkSession, first: date = CALENDAR_START, last: date = CALENDAR_END) -> DataFrame:
     """One row per day with its calendar attributes."""
-    days = spark.range(1, numPartitions=1).select(each_day(first, last).alias("date_id"))
+    offsets = spark.range((last - first).days + 1, numPartitions=1)
+    days = offsets.select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_id"))
     return days.withColumns(calendar_attributes(F.col("date_id")))
 
 
@@ -56,19 +62,39 @@ def seed_rows(spark: SparkSession, name: str) -> DataFrame:
     return literal_table(spark, SCHEMAS[name], rows.get(name, ())).coalesce(1)
 
 
-def initialize(warehouse: Warehouse, tables: tuple[str, ...] = ALL_TABLES) -> set[str]:
+def lookup_table(source: Warehouse, name: str) -> DataFrame:
+    """A lookup as it is stored, whatever it holds, or its seed rows if it has not been stored."""
+    return source.read(name) if source.has(name) else seed_rows(source.spark, name)
+
+
+def current_dimensions(source: Warehouse) -> Dimensions:
+    """The tables in which facts look up their clients, people, statuses and days."""
+    statuses, calendar = lookup_table(source, STATUS_LOOKUP), lookup_table(source, CALENDAR)
+    return Dimensions(source.read(CLIENTS), source.read(ASSOCIATES), statuses, calendar)
+
+
+def add_absent_rows(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
+    """Add the rows whose keys a table lacks, creating it if it is missing. ``rows`` has each key once."""
+    if warehouse.has(name):
+        for keys in {(PRIMARY_KEYS[name],), NATURAL_KEYS.get(name)} - {None}:
+            rows = absent_from(rows, warehouse.read(name), keys)
+    warehouse.append(name, rows)
+
+
+def initialize(warehouse: Warehouse, tables: Sequence[str] = ALL_TABLES) -> set[str]:
     """Create the missing tables and add the missing seed rows. Returns the names of the tables created."""
-    created, changes = {name for name in tables if not warehouse.has(name)}, {}
-    for name in tables:
-        seeds, key = seed_rows(warehouse.spark, name), [PRIMARY_KEYS[name]]
-        if name in created:
-            changes[name] = seeds
-        elif not absent_from(seeds, warehouse.read(name), key).isEmpty():
-            changes[name] = insert_if_absent(warehouse.read(name), seeds, key)
-    warehouse.write_all(changes)
+    created, seeds = {name for name in tables if not warehouse.has(name)}, partial(seed_rows, warehouse.spark)
+    warehouse.together(*[partial(add_absent_rows, warehouse, name, seeds(name)) for name in tables])
     return created
 
 
+def complete_tables(warehouse: Warehouse) -> None:
+    """Let every missing table exist ahead of a load. Only those that start with rows are written."""
+    with warehouse.transaction():
+        initialize(warehouse, [name for name in (MARKS, *LOOKUP_TABLES) if not warehouse.has(name)])
+        warehouse.declare(*ALL_TABLES)
+
+
 def copy_from_database(warehouse: Warehouse, database: Database) -> None:
     """Copy a warehouse that was kept in a relational database into this one, with its ids and marks.
 
@@ -90,7 +116,7 @@ def init_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     Initializing runs twice, so the listing also shows that repeating it doubles nothing.
     """
     source, warehouse = Warehouse(spark, data_dir), open_target(spark, data_dir, warehouse_dir)
-    wanted = [name for name in LOADED_TABLES if source.has(name) and not warehouse.has(name)]
+    wanted = [name for name in ALL_TABLES if source.has(name) and not warehouse.has(name)]
     warehouse.write_all({name: source.read(name) for name in wanted})
     created = initialize(warehouse) | initialize(warehouse)
 

@@ -4,6 +4,7 @@ Where a job hands out new ids, whose values are open, the statement leaves them
 """
 
 from stageflow.schemas import COUNT_COLUMNS, MILESTONES, STATUS_COLUMNS, TICKET_COLUMNS, TICKET_DETAILS
+from stageflow.workflow import STAGES
 
 RUN_TIME = "TIMESTAMP '2025-07-01 00:00:00'"
 IN_CALENDAR = "BETWEEN DATE '2022-05-01' AND DATE '2030-12-31'"
@@ -75,17 +76,11 @@ SELECT 'work_completed' AS table_name, * FROM work_completed
 UNION ALL SELECT 'work_in_progress', * FROM work_in_progress
 """
 
-MOVED_ON = """(
-    s.ticket_status IS DISTINCT FROM b.ticket_status OR list_bool_or(list_transform(
-        list_zip(
-            [s.status_s, s.status_c, s.status_qc, s.status_u],
-            [b.status_s, b.status_c, b.status_qc, b.status_u],
-            [s.closed_dt_s, s.closed_dt_c, s.closed_date_qc, s.uploaded_date_u],
-            [b.closed_dt_s, b.closed_dt_c, b.closed_date_qc, b.uploaded_date_u]
-        ),
-        lambda stage: stage[1] IS DISTINCT FROM stage[2] AND stage[3] IS DISTINCT FROM stage[4]
-    ))
-)"""
+_STAGES_MOVED = [
+    f"s.{stage.status} IS DISTINCT FROM b.{stage.status} AND s.{stage.closed} IS DISTINCT FROM b.{stage.closed}"
+    for stage in STAGES
+]
+MOVED_ON = f"(s.ticket_status IS DISTINCT FROM b.ticket_status OR {' OR '.join(_STAGES_MOVED)})"
 
 SUMMARY = """client, ticket_id, vendor_name, ticket_status, ticket_comments, catalogue_associate,
     status_s, assignee_s, start_dt_s, closed_dt_s, no_of_products_s, no_of_categories_s,
@@ -390,3 +385,50 @@ FROM etl_metadata marks LEFT JOIN (
 ) waiting ON waiting.table_name = marks.table_name AND changed_at > last_loaded_at
 GROUP BY marks.table_name, last_loaded_at
 """
+
+MIGRATION_OUTCOMES = f"""
+WITH members AS (
+    SELECT *, name IS NULL OR row_id = min(row_id) OVER (PARTITION BY table_name, name) AS admitted FROM (
+        SELECT 'dim_clients' AS table_name, client_id AS row_id, client_name AS name FROM dim_clients
+        UNION ALL SELECT 'dim_catalog_associates', associate_id, associate_name FROM dim_catalog_associates
+        UNION ALL SELECT 'dim_teams', team_id, team_name FROM dim_teams
+    )
+), clients AS (FROM members WHERE admitted AND table_name = 'dim_clients'),
+people AS (FROM members WHERE admitted AND table_name = 'dim_catalog_associates'),
+referrers AS (
+    SELECT 'team_roster' AS table_name, line_no AS row_id, [associate_name] AS natural_key, concat_ws(',',
+        if(associate_name IS NULL, 'null_key', NULL),
+        if(associate_name IS NOT NULL AND associate_name NOT IN (SELECT name FROM people), 'associate', NULL),
+        if(team_name IS NOT NULL AND team_name NOT IN (SELECT team_name FROM dim_teams), 'team', NULL)) AS faults
+    FROM team_roster
+    UNION ALL SELECT 'fact_catalog_activity', fact_id, [ticket_id, stage_order::TEXT], concat_ws(',',
+        if(client_id IS NOT NULL AND client_id NOT IN (SELECT row_id FROM clients), 'client', NULL),
+        if(associate_id IS NOT NULL AND associate_id NOT IN (SELECT row_id FROM people), 'associate', NULL),
+        if(stage_order NOT BETWEEN 1 AND 4, 'stage', NULL),
+        if(ticstatus_id NOT BETWEEN 1 AND 10, 'status', NULL),
+        if(closed_date NOT {IN_CALENDAR}, 'closed_date', NULL))
+    FROM fact_catalog_activity
+)
+SELECT table_name, row_id, if(admitted, NULL, 'duplicate') AS violations, admitted FROM members
+UNION ALL SELECT table_name, row_id,
+    CASE WHEN faults <> '' THEN faults
+         WHEN row_id > min(row_id) OVER (PARTITION BY table_name, natural_key, faults) THEN 'duplicate'
+    END AS violations, violations IS NULL
+FROM referrers
+"""
+
+FACTS_AFTER_TRANSFERS = f"""
+SELECT fact_id, ticket_id, stage_order, client_name, people.associate_name, first_line.team_name AS previous_team,
+    last_line.team_name, team_lead
+FROM fact_catalog_activity
+LEFT JOIN dim_clients USING (client_id)
+LEFT JOIN dim_catalog_associates people USING (associate_id)
+LEFT JOIN ({FIRST_ROSTER_LINES}) first_line USING (associate_name)
+LEFT JOIN (
+    SELECT associate_name, arg_max(team_name, line_no) AS team_name FROM team_roster GROUP BY associate_name
+) last_line USING (associate_name)
+LEFT JOIN (
+    SELECT team_name, team_lead FROM (FROM dim_teams UNION ALL BY NAME FROM ({FIRST_TEAM_LINES}))
+    QUALIFY row_number() OVER (PARTITION BY team_name ORDER BY team_id NULLS LAST) = 1
+) teams ON teams.team_name = last_line.team_name
+"""

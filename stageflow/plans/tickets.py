@@ -5,24 +5,34 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from stageflow.functions.dates import timestamp_literal
+from stageflow.operators.cleaning import accepted_rows, type_and_fill
 from stageflow.operators.constraints import conform_to_schema
-from stageflow.operators.merge import ACTION, apply_upserts, changes_among, replace_keys
-from stageflow.operators.tickets import remove_completed, route_by_status, ticket_batch, ticket_upserts
+from stageflow.operators.dedupe import keep_last
+from stageflow.operators.merge import ACTION, changes_among
+from stageflow.operators.successive import numbered_versions, successive_changes
+from stageflow.operators.tickets import clean_ticket_keys, route_by_status, ticket_batch, ticket_upserts
 from stageflow.operators.unions import union_labelled
-from stageflow.plans.intake import quarantine, sheet_intake
+from stageflow.plans.intake import quarantine, record_intake, sheet_intake, workbook_intake
+from stageflow.plans.marks import queue_for_reload, stored_marks
 from stageflow.schemas import (
+    ABSENT_COLUMNS,
     PERSON_COLUMNS,
     SHEET,
+    SHEET_ORDER,
     TICKET_COLUMNS,
     TICKET_SCHEMA,
     TICKET_TABLES,
     WORK_COMPLETED,
     WORK_IN_PROGRESS,
+    WORKBOOKS,
 )
 from stageflow.sources.csv_files import read_csv
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
+from stageflow.sources.workbooks import read_workbook_folder
 from stageflow.workflow import DEFAULT_RUN_TIME, STAGES
 
 ROUTE_EXPORTS = {name: f"{name}_csv" for name in TICKET_TABLES}
@@ -33,6 +43,16 @@ _SHOWN = {"client", "ticket_id", "vendor_name", "ticket_status", "ticket_comment
 )
 SUMMARY_COLUMNS = tuple(name for name in TICKET_COLUMNS if name in _SHOWN)
 
+# What is shown after a merge of workbooks, which includes columns that field offices often leave out.
+MERGE_REPORT_COLUMNS = (
+    "client", "vendor_name", "gst_details", "remarks_bd", "ticket_status", "catalogue_associate",
+    "status_s", "start_dt_s", "closed_dt_s", "no_of_products_s",
+    "status_c", "assignee_c", "start_dt_c", "closed_dt_c", "no_of_products_c",
+    "status_qc", "assignee_qc", "start_dt_qc", "closed_date_qc",
+    "status_u", "assignee_u", "start_dt_u", "uploaded_date_u", "no_of_products_u", "no_of_categories_u",
+    "insert_date",
+)
+
 # What the upload desk reports.
 UPLOAD_PROGRESS_COLUMNS = ("ticket_id", "ticket_status", "status_u", "uploaded_date_u", "no_of_products_u")
 
@@ -48,31 +68,48 @@ READ_BACK_COLUMNS = (
 
 def export_routes(warehouse: Warehouse, batch: DataFrame) -> None:
     """Replace each route's CSV export with its share of a batch, even if that is empty."""
-    routes = route_by_status(conform_to_schema(batch, TICKET_SCHEMA))
+    routes = route_by_status(conform_to_schema(batch.drop(ABSENT_COLUMNS), TICKET_SCHEMA))
     warehouse.together(*[partial(warehouse.export, ROUTE_EXPORTS[name], rows) for name, rows in routes.items()])
 
 
-def upsert_tickets(warehouse: Warehouse, batch: DataFrame, run_time: datetime) -> None:
-    """Merge a batch into both ticket tables, which change together. An empty batch leaves them alone.
+def store_tickets(warehouse: Warehouse, table: str, changes: DataFrame, removed: DataFrame | None = None) -> None:
+    """Write changed tickets. Those stamped at or before the table's mark are queued, so they still reach the facts."""
+    with warehouse.transaction():
+        written = warehouse.upsert(table, changes, ["ticket_id"], removed)
+        if mark := stored_marks(warehouse).get(table):
+            queue_for_reload(warehouse, table, written.where(F.col("insert_date") <= timestamp_literal(mark)))
+
 
-    Nothing ever leaves the completed table, so a reopened ticket is in both.
+def load_tickets(warehouse: Warehouse, sheet: DataFrame, run_time: datetime) -> None:
+    """Submit a raw sheet to both ticket tables as one batch, and export its routes. All change together.
+
+    The tickets that it completes leave the table of those in progress. Nothing ever leaves the completed
+    table, so a reopened ticket is in both.
     """
+    batch = materialize(ticket_batch(sheet))
     routes = route_by_status(batch)
 
     def merge(name: str) -> None:
-        stored = warehouse.read(name)
-        remaining = remove_completed(stored, routes[WORK_COMPLETED]) if name == WORK_IN_PROGRESS else stored
-        warehouse.write(name, apply_upserts(remaining, ticket_upserts(stored, routes[name], run_time), "ticket_id"))
+        changes = changes_among(ticket_upserts(warehouse.read(name), routes[name], run_time))
+        store_tickets(warehouse, name, changes, routes[WORK_COMPLETED] if name == WORK_IN_PROGRESS else None)
 
-    if not batch.isEmpty():
-        warehouse.together(*[partial(merge, name) for name in TICKET_TABLES])
+    warehouse.together(*[partial(merge, name) for name in TICKET_TABLES], partial(export_routes, warehouse, batch))
 
 
-def load_tickets(warehouse: Warehouse, sheet: DataFrame, run_time: datetime, export: bool = True) -> None:
-    """Submit a raw sheet to the ticket tables as one batch, and export its routes."""
-    batch = materialize(ticket_batch(sheet))
-    exports = [partial(export_routes, warehouse, batch)] if export else []
-    warehouse.together(partial(upsert_tickets, warehouse, batch, run_time), *exports)
+def merge_in_turn(warehouse: Warehouse, versions: DataFrame) -> dict[str, DataFrame]:
+    """Merge cleaned rows into both ticket tables as if each came in a batch of its own, in sheet order.
+
+    Each row brings its ``insert_date``. Returns each table's ``successive_changes``.
+    """
+    numbered, written = materialize(numbered_versions(versions), warehouse.spark), {}
+
+    def merge(name: str) -> None:
+        stored = warehouse.read(name)
+        written[name], removed = successive_changes(name, stored, numbered)
+        store_tickets(warehouse, name, written[name].select(*stored.columns), removed)
+
+    warehouse.together(*[partial(merge, name) for name in TICKET_TABLES])
+    return written
 
 
 def ticket_summary(warehouse: Warehouse) -> DataFrame:
@@ -91,11 +128,44 @@ def sync_tickets(
     return ticket_summary(warehouse)
 
 
+def merge_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+    workbook_dir: str | None = None,
+) -> DataFrame:
+    """Merge workbooks into the ticket tables in the order they were saved, and show both tables afterwards.
+
+    The workbooks are those under ``workbook_dir``, or else the table in ``data_dir``. Each supplies only the
+    columns that it has. ``source_file`` is the one that last wrote a row, and ``kept_values`` counts the
+    stored values which that write kept because the file lacked their columns.
+    """
+    warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES, enforce_keys=True)
+    workbooks = read_workbook_folder(spark, workbook_dir) if workbook_dir else read_table(spark, data_dir, WORKBOOKS)
+    intake = workbook_intake(workbooks)
+    per_file = keep_last(clean_ticket_keys(accepted_rows(intake.sheet)), ["ticket_id", "source_file"], ["sheet_row"])
+    versions = materialize(type_and_fill(per_file))
+    with warehouse.transaction():
+        written = merge_in_turn(warehouse, versions.withColumn("insert_date", timestamp_literal(run_time)))
+        last_rows = keep_last(versions, ["ticket_id"], SHEET_ORDER).drop(*SHEET_ORDER)
+        warehouse.together(partial(record_intake, warehouse, intake), partial(export_routes, warehouse, last_rows))
+
+    def traced(name: str) -> DataFrame:
+        origins = written[name].select("ticket_id", "source_file", ABSENT_COLUMNS)
+        return warehouse.read(name).join(origins, "ticket_id", "left")
+
+    filled = F.array(*[F.when(F.col(name).isNotNull(), name) for name in TICKET_COLUMNS])
+    kept_values = F.array_size(F.array_intersect(ABSENT_COLUMNS, filled)).alias("kept_values")
+    tickets = union_labelled({name: traced(name) for name in TICKET_TABLES}, "table_name")
+    return tickets.select("table_name", "ticket_id", "source_file", kept_values, *MERGE_REPORT_COLUMNS)
+
+
 def export_route_csvs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Export each ticket's last row as one CSV per route, and show the tickets as read back from the files."""
     warehouse = open_target(spark, data_dir, warehouse_dir)
     export_routes(warehouse, materialize(ticket_batch(read_table(spark, data_dir, SHEET))))
-    exports = {name: read_csv(spark, *warehouse.folders(ROUTE_EXPORTS[name]), TICKET_SCHEMA) for name in TICKET_TABLES}
+    exports = {name: read_csv(spark, *warehouse.paths(ROUTE_EXPORTS[name]), TICKET_SCHEMA) for name in TICKET_TABLES}
     return union_labelled(exports, "route").select("route", *READ_BACK_COLUMNS)
 
 
@@ -111,6 +181,7 @@ def upsert_partial_columns(
     batch = route_by_status(ticket_batch(read_table(spark, data_dir, SHEET)))[WORK_IN_PROGRESS]
     stored = warehouse.read(WORK_IN_PROGRESS)
     proposals = materialize(ticket_upserts(stored, materialize(batch.select(*columns)), run_time))
-    merged = warehouse.write(WORK_IN_PROGRESS, replace_keys(stored, changes_among(proposals), ["ticket_id"]))
+    store_tickets(warehouse, WORK_IN_PROGRESS, changes_among(proposals))
+    merged = warehouse.read(WORK_IN_PROGRESS)
     described = merged.join(proposals.select("ticket_id", ACTION), "ticket_id", "left").fillna("absent", [ACTION])
     return described.select(ACTION, *SUMMARY_COLUMNS, "insert_date")

@@ -13,16 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stageflow.functions.measures import TASK_MEASURES, task_measures, total, totals
+from stageflow.functions.rows import any_of
 from stageflow.functions.statuses import is_done_task
-from stageflow.operators.dimensions import associates_with_teams, first_assignments, with_client_name
-from stageflow.plans.kpi import current_kpi_rows
-from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, ROSTER, TEAMS
+from stageflow.operators.dimensions import with_client_name
+from stageflow.operators.facts import named_tasks
+from stageflow.plans.kpi import current_people, current_tasks
+from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS
 from stageflow.sources.warehouse import Warehouse, open_target, read_tables
 from stageflow.workflow import COMPLETED_ID, OPEN_STATUS_IDS
 
 DASHBOARDS = {"client": "client_name", "associate": "associate_name", "team": "team_name"}
 FILTER_TOTALS = "kpi_filter_totals"
 
+# A filter that stands for more ids than this is applied after the lookups instead of in the scan.
+MAX_PUSHED_IDS = 1000
+
 
 @dataclass(frozen=True)
 class KpiFilter:
@@ -40,6 +45,21 @@ class KpiFilter:
                 passes &= names[column].isin(*listed)
         return passes
 
+    def may_pass(self, clients: DataFrame, people: DataFrame) -> Column:
+        """A condition on the ids of a fact that holds for all tasks that pass, and that a scan can apply."""
+        condition = F.lit(True)
+        if self.clients is not None:
+            condition &= _among(clients.where(F.col("client_name").isin(*self.clients)), "client_id")
+        if self.associates is not None or self.teams is not None:
+            chosen = KpiFilter(None, self.associates, self.teams).passes(F.struct("associate_name", "team_name"))
+            condition &= _among(people.where(chosen), "associate_id")
+        return condition
+
+
+def _among(members: DataFrame, id_column: str) -> Column:
+    ids = [member_id for (member_id,) in members.select(id_column).take(MAX_PUSHED_IDS + 1)]
+    return F.col(id_column).isin(ids) if len(ids) <= MAX_PUSHED_IDS else F.lit(True)
+
 
 # The saved views that the dashboards open with.
 KEY_CLIENTS = ("Pelandu Mart", "Welevra Bazaar", "Købrin Café, Inc.")
@@ -108,15 +128,14 @@ def associate_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output, uploads and efficiency per team. Efficiency looks only at tasks that took some time."""
-    facts, associates, roster, teams = read_tables(spark, data_dir, FACTS, ASSOCIATES, ROSTER, TEAMS)
-    took_time = F.col("duration_hrs") > 0
-    per_id = facts.groupBy("associate_id").agg(
+    source, took_time = Warehouse(spark, data_dir), F.col("duration_hrs") > 0
+    per_id = source.read(FACTS).groupBy("associate_id").agg(
         *task_measures(),
         total("duration_hrs", where=took_time).alias("hours"),
         total("no_of_products", where=took_time).alias("timed_products"),
     )
     return (
-        per_id.join(associates_with_teams(associates, first_assignments(roster), teams), "associate_id", "left")
+        per_id.join(current_people(source), "associate_id", "left")
         .groupBy("team_name", "team_lead")
         .agg(
             F.count_distinct("associate_name").alias("associates"),
@@ -157,14 +176,22 @@ def totals_per_cell(kpi: DataFrame, views: Sequence[Callable[[Column], Column]])
 
 
 def filter_kpis(spark: SparkSession, data_dir: str, settings: Mapping[str, KpiFilter] = SAVED_FILTERS) -> DataFrame:
-    """All three dashboards under each of the named filter settings."""
+    """All three dashboards under each of the named filter settings.
+
+    Facts that pass no setting are dropped in the scan, by their ids, and never reach a shuffle.
+    """
 
     def cell(setting: str, dashboard: str, names: Column) -> Column:
         labels = F.lit(setting).alias("setting"), F.lit(dashboard).alias("dashboard")
         return F.when(settings[setting].passes(names), F.struct(*labels, names[DASHBOARDS[dashboard]].alias("name")))
 
     views = [partial(cell, setting, dashboard) for setting, dashboard in product(settings, DASHBOARDS)]
-    return totals_per_cell(current_kpi_rows(Warehouse(spark, data_dir)), views)
+    source = Warehouse(spark, data_dir)
+    facts, clients, people = source.read(FACTS), source.read(CLIENTS), current_people(source)
+    if KpiFilter() not in settings.values():
+        facts = facts.where(any_of(setting.may_pass(clients, people) for setting in settings.values()))
+    passes = any_of(setting.passes(F.struct(*DASHBOARDS.values())) for setting in settings.values())
+    return totals_per_cell(named_tasks(facts, clients, people).where(passes), views)
 
 
 def kpi_filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -180,5 +207,5 @@ def kpi_filter_cube(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         return F.struct(*flags, *kept)
 
     views = [partial(cell, subset) for size in range(len(DASHBOARDS) + 1) for subset in combinations(DASHBOARDS, size)]
-    cube = totals_per_cell(current_kpi_rows(Warehouse(spark, data_dir)), views)
+    cube = totals_per_cell(current_tasks(Warehouse(spark, data_dir)), views)
     return open_target(spark, data_dir, warehouse_dir).write(FILTER_TOTALS, cube)

@@ -9,11 +9,12 @@ from stageflow.functions.dates import quarter_label
 from stageflow.functions.measures import total, totals
 from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_completed, is_done_task, is_lost
-from stageflow.operators.dimensions import team_members, with_client_name
+from stageflow.operators.dimensions import with_client_name
 from stageflow.operators.joins import lookup
 from stageflow.operators.quantiles import MEDIAN, P90, histogram, interpolated, nearest_rank
-from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, ROSTER, WORK_COMPLETED, WORK_IN_PROGRESS
-from stageflow.sources.warehouse import read_table, read_tables
+from stageflow.plans.dimensions import current_team_members
+from stageflow.schemas import CLIENTS, FACTS, WORK_COMPLETED, WORK_IN_PROGRESS
+from stageflow.sources.warehouse import Warehouse, read_table, read_tables
 from stageflow.workflow import REPORT_DATE
 
 HANDOFF = ("ticket_id", "from_stage")
@@ -125,8 +126,8 @@ def stage_handoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     Closings read running sums over the starts. A join of the two would pair all the facts of a ticket that,
     by some fault, has its stages many times.
     """
-    facts, associates, roster = read_tables(spark, data_dir, FACTS, ASSOCIATES, ROSTER)
-    teams = team_members(associates, roster).select("associate_id", "team_name")
+    source = Warehouse(spark, data_dir)
+    facts, teams = source.read(FACTS), current_team_members(source).select("associate_id", "team_name")
     ends = lookup(_handoff_ends(facts), teams, "associate_id", spread_by="ticket_id", keys_from=facts)
 
     def over_closings(column: str) -> Column:

@@ -12,10 +12,12 @@ from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_completed, is_successful_file
 from stageflow.operators.dimensions import first_assignments, with_client_name
 from stageflow.operators.joins import first_on_or_after, lookup
+from stageflow.operators.merge import insert_if_absent
 from stageflow.operators.tickets import current_tickets
+from stageflow.plans.dimensions import current_team_map
 from stageflow.schemas import CLIENTS, FACTS, ROSTER, TICKET_TABLES, TRACKER, WORK_COMPLETED
 from stageflow.sources.storage import materialize
-from stageflow.sources.warehouse import read_tables
+from stageflow.sources.warehouse import Warehouse, read_tables
 from stageflow.workflow import FILE_SUCCESS
 
 ROLES = {"checker": "qc_done_by", "uploader": "uploaded_by"}
@@ -44,13 +46,16 @@ def client_file_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_file_management(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that each person checked and uploaded, with their failure rate next to their team's."""
-    tracker, roster = read_tables(spark, data_dir, TRACKER, ROSTER)
+    source = Warehouse(spark, data_dir)
+    # The team map has only people named on tickets. For those named only on files, the roster decides.
+    team_map = insert_if_absent(current_team_map(source), first_assignments(source.read(ROSTER)), ["associate_name"])
     roles = stack({"person": F.col(column), "role": role} for role, column in ROLES.items())
     people = materialize(
-        tracker.select("filename", "status", roles)
+        source.read(TRACKER)
+        .select("filename", "status", roles)
         .groupBy("person", "role")
         .agg(F.count_distinct("filename").alias("vendors"), *file_measures())
-        .join(first_assignments(roster).withColumnRenamed("associate_name", "person"), "person", "left")
+        .join(team_map.withColumnRenamed("associate_name", "person"), "person", "left")
         .withColumn("team_role", F.struct("team_name", "role"))
     )
     teams = people.groupBy("team_role").agg(*totals(*FILE_MEASURES))

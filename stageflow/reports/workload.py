@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from stageflow.functions.measures import totals
 from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_open_task
-from stageflow.operators.dimensions import team_members
 from stageflow.operators.joins import lookup
 from stageflow.operators.running import running_totals
-from stageflow.schemas import ASSOCIATES, FACTS, ROSTER
+from stageflow.plans.dimensions import current_team_members
+from stageflow.schemas import ASSOCIATES, FACTS
 from stageflow.sources.storage import materialize
-from stageflow.sources.warehouse import read_tables
+from stageflow.sources.warehouse import Warehouse, read_tables
 
 # One person's tasks are counted off in this many parallel lanes.
 TASK_LANES = 1_024
@@ -54,20 +54,21 @@ def associate_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return associates.join(per_person, "associate_id")
 
 
-def member_loads(facts: DataFrame, associates: DataFrame, roster: DataFrame) -> DataFrame:
+def member_loads(source: Warehouse) -> DataFrame:
     """Every team member, idle ones included, with their number of open tasks and the start of the oldest."""
     held = (
-        facts.where(is_open_task())
+        source.read(FACTS)
+        .where(is_open_task())
         .groupBy("associate_id")
         .agg(F.count("*").alias("open_tasks"), F.min("start_date").alias("oldest_start"))
     )
-    return team_members(associates, roster).join(held, "associate_id", "left").fillna(0, ["open_tasks"])
+    return current_team_members(source).join(held, "associate_id", "left").fillna(0, ["open_tasks"])
 
 
 def team_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's open tasks next to their team's average, and the surplus above it."""
     team, held = Window.partitionBy("team_name"), F.col("open_tasks")
-    return member_loads(*read_tables(spark, data_dir, FACTS, ASSOCIATES, ROSTER)).select(
+    return member_loads(Warehouse(spark, data_dir)).select(
         "team_name",
         "associate_id",
         "associate_name",
@@ -113,8 +114,8 @@ def rebalance_open_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     Each team's moves are numbered. Givers fill consecutive slots with their tasks and takers own consecutive
     slots, so tasks meet their new holders in an equi-join on blocks of slots.
     """
-    facts, associates, roster = read_tables(spark, data_dir, FACTS, ASSOCIATES, ROSTER)
-    quotas = materialize(_quotas(member_loads(facts, associates, roster)))
+    source = Warehouse(spark, data_dir)
+    facts, quotas = source.read(FACTS), materialize(_quotas(member_loads(source)))
     tasks = facts.where(is_open_task()).select("fact_id", "associate_id", F.lit(1).alias("tasks"))
     held = lookup(tasks, quotas.drop("takes", "first_taken"), "associate_id", spread_by="fact_id", how="inner")
     lane = F.pmod(F.hash("fact_id"), F.lit(TASK_LANES))

@@ -32,6 +32,7 @@ STATUS_LOOKUP = "dim_ticket_status"
 CALENDAR = "dim_dates"
 MARKS = "etl_metadata"
 KPI = "kpi_table"
+KPI_CHANGES = "kpi_changes"
 
 # In load order: for a ticket that is in both, the later table has the last word.
 TICKET_TABLES = (WORK_COMPLETED, WORK_IN_PROGRESS)
@@ -220,3 +221,13 @@ PRIMARY_KEYS = {
     MARKS: "table_name",
     KPI: "fact_id",
 }
+
+# What must be unique besides the primary key. Rows with a null in it never collide.
+NATURAL_KEYS = {
+    FACTS: ("ticket_id", "stage_order"),
+    CLIENTS: ("client_name",),
+    ASSOCIATES: ("associate_name",),
+    TEAMS: ("team_name",),
+    STAGE_LOOKUP: ("stage",),
+    STATUS_LOOKUP: ("ticket_status",),
+}

@@ -6,36 +6,25 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on any of these settings.
-STARTUP_SETTINGS = {
+# No result depends on any of these settings, and a session that the caller brings is left as it is.
+SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split a skewed join even where the next operator then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Fused over all ticket columns, a stage becomes one huge method that the JVM is slow to compile.
+    "spark.sql.codegen.maxFields": "24",
     # One run generates several hundred classes, and replays and streams use them again and again.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-TUNING = {
-    # Fused over all ticket columns, a stage becomes one huge method that the JVM is slow to compile.
-    # Compiling each operator on its own makes the wide stages about twice as fast.
-    "spark.sql.codegen.maxFields": "24",
-    # Split a skewed join even where the next operator then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session for these jobs. On a cluster, leave ``master`` and all sizing to ``spark-submit``."""
-    builder = SparkSession.builder.appName("stageflow").config(map=STARTUP_SETTINGS | (settings or {}))
-    return tuned((builder.master(master) if master else builder).getOrCreate())
-
-
-def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session those of the ``TUNING`` settings that its owner has not chosen."""
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    builder = SparkSession.builder.appName("stageflow").config(map=SETTINGS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -1,4 +1,4 @@
-"""Listing a storage folder on the executors, without opening any file.
+"""Listing a storage folder, and reading the listed files, on the executors.
 
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and they gather the
 whole listing in one process. Here each level of the folder tree is one Spark job over that level's folders.
@@ -16,6 +16,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from stageflow.schemas import BIGINT, BOOLEAN, TEXT, TIMESTAMP, schema_of
 from stageflow.sources.literals import literal_table
@@ -28,10 +29,14 @@ ENTRIES_PER_BATCH = 10_000
 BOOKKEEPING_FILE = r"(\A|/)(\.[^/]*\.crc|_SUCCESS|[^/]*_\$folder\$)\z"
 
 
+def _arrow_uri(root: str) -> str:
+    return quote(re.sub("^s3a:", "s3:", root), safe="/:@")
+
+
 def _list_children(folders: DataFrame, root: str) -> DataFrame:
     """The entries directly inside each folder. Names are relative to the root, and those of folders end in ``/``."""
     arrow_schema = to_arrow_schema(ENTRY_SCHEMA)
-    root_uri = quote(re.sub("^s3a:", "s3:", root), safe="/:@")
+    root_uri = _arrow_uri(root)
 
     def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = FileSystem.from_uri(root_uri)
@@ -70,3 +75,22 @@ def list_objects(spark: SparkSession, root: str, prefix: str = "") -> DataFrame:
         .where(~F.col("is_folder") & name.startswith(prefix) & ~name.rlike(BOOKKEEPING_FILE))
         .select("name", "size_bytes", F.col("updated").alias("time_created"), "updated")
     )
+
+
+def with_content(objects: DataFrame, root: str) -> DataFrame:
+    """Add to listed files their bytes as ``content``, which is null for a file that has gone since the listing."""
+    root_uri = _arrow_uri(qualified(objects.sparkSession, root))
+
+    def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, base = FileSystem.from_uri(root_uri)
+        for file in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            try:
+                with storage.open_input_file(f"{base}/{file['name'][0]}") as opened:
+                    content = opened.read()
+            except FileNotFoundError:
+                content = None
+            yield file.append_column("content", pa.array([content], pa.binary()))
+
+    schema = StructType([*objects.schema, StructField("content", BinaryType())])
+    tasks = objects.sparkSession.sparkContext.defaultParallelism
+    return objects.repartition(tasks, "name").mapInArrow(read_files, schema)

@@ -60,6 +60,19 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a new path, which must be free."""
+    files, location = _locate(spark, target)
+    files.mkdirs(location.getParent())
+    if files.exists(location) or not files.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of a table: that of its files or of its literal rows, and huge if it is unknown."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a one-process session may do without the setting."""
     context = spark.sparkContext

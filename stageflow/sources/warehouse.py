@@ -1,28 +1,35 @@
 """A folder of named Parquet tables and CSV exports that can change together.
 
 Spark cannot overwrite a table that it is reading, and it cannot write two tables as one. So every
-write goes to a new folder, and a small numbered manifest, written last, says which folders are current::
+write goes to a new folder, and a small numbered manifest, written last, says which files are current::
 
     <root>/work_completed/<id>/part-*.parquet
     <root>/_manifests/0000000012.json
+    <root>/published/kpi_table/part-*.parquet
 
-A folder that no manifest names is never read, which makes half-written output harmless. Nothing is
-overwritten or deleted. A plain folder of ``<table>.parquet`` files is a warehouse too, without a manifest
-yet. There is one writer at a time.
+A file that no manifest names is never read, which makes half-written output harmless. What people and other
+tools read is then moved to its fixed place under ``published``, and the version before it goes back among the
+superseded ones. Nothing is overwritten or deleted. A plain folder of ``<table>.parquet`` files is a warehouse
+too, without a manifest yet. There is one writer at a time.
 """
 
 import json
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import deepcopy
+from dataclasses import asdict, dataclass, field
 from functools import partial
+from posixpath import dirname
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stageflow.operators.constraints import conform_to_schema, require_unique_key
-from stageflow.schemas import PRIMARY_KEYS, SCHEMAS
-from stageflow.session import concurrently, tuned
+from stageflow.operators.constraints import conform_to_schema, require_no_new_repeats, require_unique_key
+from stageflow.schemas import KPI, KPI_CHANGES, NATURAL_KEYS, PRIMARY_KEYS, SCHEMAS
+from stageflow.session import concurrently
 from stageflow.sources import storage
 from stageflow.sources.csv_files import write_csv
 from stageflow.sources.literals import literal_table
@@ -30,43 +37,59 @@ from stageflow.sources.literals import literal_table
 log = logging.getLogger(__name__)
 
 MANIFESTS = "_manifests"
-MAX_FOLDERS_PER_TABLE = 64
+PUBLISHED = "published"
+PUBLISHED_TABLES = (KPI, KPI_CHANGES)
+
+# Once a table has this many small files, the next change gathers them.
+MAX_SMALL_FILES = 24
+SMALL_FILE_BYTES = 4 * 2**20
+
+
+@dataclass
+class Manifest:
+    """Each table's folders or files, the jobs' notes, the names that have a fixed place, and whether keys hold."""
+
+    folders: dict[str, list[str]]
+    progress: dict[str, object] = field(default_factory=dict)
+    published: dict[str, str] = field(default_factory=dict)
+    enforce_keys: bool = False
 
 
 class Warehouse:
     """The tables under ``root`` as they were when it was opened, plus the changes made through this object.
 
-    With ``enforce_keys``, a table is published only if its primary key is unique and never null.
+    With ``enforce_keys``, a write is refused if its rows have a null or repeated primary key or newly repeat a
+    natural key. A warehouse that was once changed with it keeps that rule for all later writers.
     """
 
     def __init__(self, spark: SparkSession, root: str, enforce_keys: bool = False):
-        self.spark = tuned(spark)
+        self.spark = spark
         self.root = storage.qualified(spark, root)
-        self.enforce_keys = enforce_keys
         self._in_transaction = False
         manifests = [name for name in storage.child_names(spark, f"{self.root}/{MANIFESTS}") if name.endswith(".json")]
         self._version = int(max(manifests, default="0").removesuffix(".json"))
         if self._version:
-            manifest = json.loads(storage.read_text(spark, self._manifest_path(self._version)))
-            self._folders, self._progress = manifest["folders"], manifest["progress"]
+            self._manifest = Manifest(**json.loads(storage.read_text(spark, self._manifest_path(self._version))))
         else:
             tables = [name for name in storage.child_names(spark, self.root) if name.endswith(".parquet")]
-            self._folders = {name.removesuffix(".parquet"): [name] for name in tables}
-            self._progress = {}
+            self._manifest = Manifest({name.removesuffix(".parquet"): [name] for name in tables})
+        self._manifest.enforce_keys |= enforce_keys
 
     def has(self, name: str) -> bool:
         """Whether the table or export exists."""
-        return name in self._folders
+        return name in self._manifest.folders
 
-    def folders(self, name: str) -> list[str]:
-        """Where the table or export is stored now. Only appending makes that more than one folder."""
+    def paths(self, name: str) -> list[str]:
+        """The folders, and the single files, that hold the table or export now."""
         if not self.has(name):
             raise LookupError(f"{self.root} has no table {name}")
-        return [folder if ":" in folder else f"{self.root}/{folder}" for folder in self._folders[name]]
+        if name in self._manifest.published and not self._is_staged(name):
+            return [self._absolute(self._manifest.published[name])]
+        return [self._absolute(path) for path in self._manifest.folders[name]]
 
     def read(self, name: str) -> DataFrame:
         """Scan a table, with its declared schema if it has one."""
-        return self._scan(name, self.folders(name))
+        return self._scan(name, self.paths(name))
 
     def read_or_empty(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """Scan a table. One that is missing has no rows, and its declared columns or those of ``like``."""
@@ -76,7 +99,7 @@ class Warehouse:
 
     def progress(self, job: str, default=None):
         """What the job last recorded about how far it got."""
-        return self._progress.get(job, default)
+        return self._manifest.progress.get(job, default)
 
     @contextmanager
     def transaction(self) -> Iterator[None]:
@@ -84,27 +107,33 @@ class Warehouse:
         if self._in_transaction:
             yield
             return
-        before = dict(self._folders), dict(self._progress)
-        self._in_transaction = True
+        before, self._in_transaction = deepcopy(self._manifest), True
         try:
             yield
-            if (self._folders, self._progress) != before:
-                self._publish()
+            if self._manifest != before:
+                manifest = json.dumps(asdict(self._manifest), indent=1)
+                storage.create_text(self.spark, self._manifest_path(self._version + 1), manifest)
+                self._version += 1
         except BaseException:
-            self._folders, self._progress = before
+            self._manifest = before
             raise
         finally:
             self._in_transaction = False
+        self._move_into_place()
 
     def together(self, *changes: Callable[[], object]) -> None:
         """Make independent changes side by side, in one transaction."""
         with self.transaction():
             concurrently(self.spark, changes)
 
+    def declare(self, *names: str) -> None:
+        """Let missing tables exist without rows, and without writing any file for them."""
+        with self.transaction():
+            self._manifest.folders.update({name: [] for name in names if not self.has(name)})
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, and return it as stored."""
-        with self.transaction():
-            self._folders[name] = [self._store(name, rows)]
+        self._store(name, rows, kept=[], replaced=self._paths_or_none(name))
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -112,67 +141,122 @@ class Warehouse:
         self.together(*[partial(self.write, name, rows) for name, rows in tables.items()])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table without rewriting those that it has, until its folders grow too many."""
-        earlier = self._folders.get(name, [])
-        if len(earlier) >= MAX_FOLDERS_PER_TABLE:
-            earlier, rows = [], self.read(name).unionByName(rows)
-        with self.transaction():
-            self._folders[name] = [*earlier, self._store(name, rows)]
-
-    def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> str:
-        """Replace a CSV export, and return the folder that holds it and nothing else."""
+        """Add rows with new primary keys to a table. They are read twice, and adding none writes nothing."""
+        kept, replaced = self._paths_or_none(name), []
+        if kept and rows.isEmpty():
+            return
+        if len(kept) >= MAX_SMALL_FILES:
+            kept, replaced = self._sort_files(name, outdated=None)
+        self._store(name, rows.unionByName(self._scan(name, replaced)) if replaced else rows, kept, replaced)
+
+    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], removed: DataFrame | None = None) -> DataFrame:
+        """Put rows in place of all stored ones with their keys, drop those with a ``removed`` key, return the rows.
+
+        Only the files that hold such a key are rewritten, so the cost follows the change and not the table.
+        """
+        if not self._paths_or_none(name):
+            return self.write(name, rows)
+        rows = storage.materialize(rows, self.spark)
+        outdated = rows.select(*keys) if removed is None else rows.select(*keys).union(removed.select(*keys))
+        kept, replaced = self._sort_files(name, outdated)
+        if replaced:
+            remaining = self._scan(name, replaced).join(outdated, list(keys), "left_anti")
+            self._store(name, rows.unionByName(remaining), kept, replaced)
+        elif not rows.isEmpty():
+            self._store(name, rows, kept, replaced)
+        return rows
+
+    def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Replace a CSV export. Its fixed folder holds nothing of earlier ones."""
         folder = self._new_folder(name)
-        with self.transaction():
-            write_csv(rows, folder, partition_by)
-            self._folders[name] = [folder]
-        return folder
+        write_csv(rows, folder, partition_by)
+        self._set_paths(name, [folder], is_published=True)
 
     def adopt(self, source: "Warehouse", *names: str) -> None:
         """Take over those of the named tables that only the source has. Their files are referred to, not copied."""
         wanted = [name for name in names if source.has(name) and not self.has(name)]
         with self.transaction():
-            self._folders.update({name: source.folders(name) for name in wanted})
+            self._manifest.folders.update({name: source.paths(name) for name in wanted})
 
     def forget(self, *names: str) -> None:
         """Treat tables as missing from now on. Their files stay where they are."""
         with self.transaction():
-            self._folders = {name: folders for name, folders in self._folders.items() if name not in names}
+            for name in names:
+                self._manifest.folders.pop(name, None)
+                self._manifest.published.pop(name, None)
 
     def record(self, job: str, progress) -> None:
         """Note how far a job got, as a JSON value. In a transaction, the note is published with the data."""
         with self.transaction():
-            self._progress[job] = progress
+            self._manifest.progress[job] = progress
 
     def superseded_folders(self) -> list[str]:
         """Earlier versions and abandoned writes, for a retention job to remove while no load is running."""
-        current = {folder for name in self._folders for folder in self.folders(name)}
-        tables = [f"{self.root}/{name}" for name in self._folders]
+        current = {path for name in self._manifest.folders for path in self.paths(name)}
+        tables = [f"{self.root}/{name}" for name in self._manifest.folders]
         written = {f"{table}/{child}" for table in tables for child in storage.child_names(self.spark, table)}
-        return sorted(written - current)
-
-    def _publish(self) -> None:
-        """Own folders are named relative to the root, so that a warehouse can be moved or restored elsewhere."""
-        own = f"{self.root}/"
-        folders = {name: [path.removeprefix(own) for path in paths] for name, paths in self._folders.items()}
-        manifest = json.dumps({"folders": folders, "progress": self._progress}, indent=1)
-        storage.create_text(self.spark, self._manifest_path(self._version + 1), manifest)
-        self._version += 1
-
-    def _store(self, name: str, rows: DataFrame) -> str:
+        return sorted(written - current - set(map(dirname, current)))
+
+    def _sort_files(self, name: str, outdated: DataFrame | None) -> tuple[list[str], list[str]]:
+        """The paths that a change keeps, and the files that it replaces. Only key columns are read to find them."""
+        table, is_outdated = self.read(name), F.lit(False)
+        files = table.select("*", "_metadata.file_path", "_metadata.file_size")
+        if outdated is not None:
+            files = files.join(outdated.withColumn("_outdated", F.lit(True)), outdated.columns, "left")
+            is_outdated = F.col("_outdated").isNotNull()
+        found = sorted(files.groupBy("file_path", "file_size").agg(F.bool_or(is_outdated)).collect())
+        is_crowded = sum(size < SMALL_FILE_BYTES for _, size, _ in found) >= MAX_SMALL_FILES
+        kept, replaced = [], []
+        for uri, size, has_outdated in found:
+            (replaced if has_outdated or is_crowded and size < SMALL_FILE_BYTES else kept).append(unquote(uri))
+        whole = set(self.paths(name)) - set(map(dirname, replaced))
+        return sorted({dirname(path) if dirname(path) in whole else path for path in kept}), replaced
+
+    def _store(self, name: str, rows: DataFrame, kept: list[str], replaced: list[str]) -> None:
         folder = self._new_folder(name)
+        log.info("writing %s to %s, next to %d kept paths", name, folder, len(kept))
         (conform_to_schema(rows, SCHEMAS[name]) if name in SCHEMAS else rows).write.parquet(folder)
-        if self.enforce_keys and name in PRIMARY_KEYS:
-            require_unique_key(self._scan(name, [folder]), PRIMARY_KEYS[name], name)
-        return folder
-
-    def _scan(self, name: str, folders: list[str]) -> DataFrame:
+        if self._manifest.enforce_keys and name in PRIMARY_KEYS:
+            written = self._scan(name, [folder])
+            checks = [partial(require_unique_key, written, PRIMARY_KEYS[name], name)]
+            if name in NATURAL_KEYS:
+                before = self._scan(name, kept), self._scan(name, replaced)
+                checks.append(partial(require_no_new_repeats, *before, written, NATURAL_KEYS[name], name))
+            concurrently(self.spark, checks)
+        self._set_paths(name, [*kept, folder], is_published=name in PUBLISHED_TABLES)
+
+    def _set_paths(self, name: str, paths: list[str], is_published: bool) -> None:
+        """Own paths are named relative to the root, so that a warehouse can be moved or restored elsewhere."""
+        with self.transaction():
+            self._manifest.folders[name] = [path.removeprefix(f"{self.root}/") for path in paths]
+            if is_published:
+                self._manifest.published[name] = f"{PUBLISHED}/{name}"
+
+    def _is_staged(self, name: str) -> bool:
+        return storage.exists(self.spark, self._absolute(self._manifest.folders[name][0]))
+
+    def _move_into_place(self) -> None:
+        """If the process dies before this is done, the next transaction finishes it."""
+        for name in filter(self._is_staged, self._manifest.published):
+            fixed = self._absolute(self._manifest.published[name])
+            if storage.exists(self.spark, fixed):
+                storage.move(self.spark, fixed, self._new_folder(name))
+            storage.move(self.spark, *self.paths(name), fixed)
+
+    def _scan(self, name: str, paths: list[str]) -> DataFrame:
+        if not paths:
+            return literal_table(self.spark, SCHEMAS[name])
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
-        return reader.parquet(*folders)
+        return reader.parquet(*paths)
+
+    def _paths_or_none(self, name: str) -> list[str]:
+        return self.paths(name) if self.has(name) else []
+
+    def _absolute(self, path: str) -> str:
+        return path if ":" in path else f"{self.root}/{path}"
 
     def _new_folder(self, name: str) -> str:
-        folder = f"{self.root}/{name}/{uuid4().hex}"
-        log.info("writing %s to %s", name, folder)
-        return folder
+        return f"{self.root}/{name}/{uuid4().hex}"
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/{MANIFESTS}/{version:010d}.json"

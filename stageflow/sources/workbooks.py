@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from stageflow.functions.dates import utc_timestamp
-from stageflow.functions.object_names import EXTENSION
+from stageflow.functions.object_names import is_workbook
 from stageflow.functions.text import normalize_header
 from stageflow.operators.merge import replace_keys
 from stageflow.schemas import (
@@ -29,7 +28,8 @@ from stageflow.schemas import (
     schema_of,
 )
 from stageflow.sources import xlsx
-from stageflow.sources.storage import materialize, qualified
+from stageflow.sources.listing import list_objects, with_content
+from stageflow.sources.storage import estimated_bytes, materialize
 
 TICKET_TAB = 1
 
@@ -37,9 +37,8 @@ TICKET_TAB = 1
 BLOCK_ROWS = 25
 BLOCKS_PER_BATCH = 200
 
-# A workbook is decoded in one share for every so many of its bytes. Each share gets a copy of the file.
+# A share of a workbook stands for at least this many of its bytes, since each gets a copy of the file.
 SHARE_BYTES = 2**19
-MAX_SHARES = 32
 
 # The texts that spreadsheets and their users write for "no value".
 MISSING_TEXTS = (
@@ -61,31 +60,32 @@ BLOCK_SCHEMA = schema_of(
 
 
 def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The workbooks under a folder, at any depth, as ``source_file``, ``modified_at`` and ``content``."""
-    root = qualified(spark, folder).rstrip("/") + "/"
-    files = spark.read.load(root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{EXTENSION}")
-    return files.select(
-        F.substr("path", F.lit(len(root) + 1)).alias("source_file"),
-        utc_timestamp(F.col("modificationTime")).alias("modified_at"),
-        "content",
-    )
+    """Every workbook under a folder, whatever its depth, name or size, read once into a table of workbooks."""
+    files = with_content(list_objects(spark, folder).where(is_workbook(F.col("name"))), folder)
+    return materialize(files.selectExpr("name AS source_file", "updated AS modified_at", "content"))
+
 
+def decode_workbooks(workbooks: DataFrame, tab: int = TICKET_TAB, keep_cells: bool = True) -> DataFrame:
+    """Decode a tab of every workbook into blocks of ``rows`` without column A, each with its file's ``verdict``.
 
-def decode_workbooks(workbooks: DataFrame, tab: int = TICKET_TAB) -> DataFrame:
-    """Decode a tab of every workbook, once, into blocks of rows without column A, each with its file's ``verdict``.
+    Small workbooks are decoded where they are scanned, and larger ones are dealt out whole. Only one that is
+    more than a core's part of all the bytes, and would outlast the other tasks, has its rows shared among several.
 
-    Small workbooks are decoded where they are scanned, and the rows of a large one are shared out among tasks.
     One block of every file ``is_first``. A file that cannot be read in full gives only that block, with its
-    ``fault``, and does not fail the others.
+    ``fault``, and does not fail the others. Without ``keep_cells``, a block has just the number of its rows.
     """
-    needed = F.least(F.floor(F.length("content") / SHARE_BYTES) + 1, F.lit(MAX_SHARES))
-    files = workbooks.select("source_file", "modified_at", "content", needed.alias("shares"))
+    size, cores = F.zeroifnull(F.length("content")), workbooks.sparkSession.sparkContext.defaultParallelism
+    needed = F.floor(size / float(max(estimated_bytes(workbooks) // cores, SHARE_BYTES))) + 1
+    files = workbooks.select("source_file", "modified_at", "content", F.least(needed, F.lit(cores)).alias("shares"))
     shares = files.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-    is_large = F.col("shares") > 1
-    spread = shares.where(is_large).repartition("source_file", "share")
-    decoded = _decode_shares(spread.union(shares.where(~is_large)), tab)
-    blocks = materialize(_with_verdict(decoded.withColumn("names", F.transform("headers", normalize_header))))
-    damaged = blocks.where(is_large & F.col("fault").isNotNull())
+    dealt = shares.where(size >= SHARE_BYTES).repartition("source_file", "share")
+    decoded = _decode_shares(dealt.union(shares.where(size < SHARE_BYTES)), tab)
+    judged = _with_verdict(decoded.withColumn("names", F.transform("headers", normalize_header)))
+    if keep_cells:
+        blocks = _with_row_count(materialize(judged))
+    else:
+        blocks = materialize(_with_row_count(judged).drop("rows"))
+    damaged = blocks.where((F.col("shares") > 1) & F.col("fault").isNotNull())
     if damaged.isEmpty():
         return blocks
     return replace_keys(blocks, materialize(damaged.distinct()), ["source_file", "modified_at"])
@@ -149,6 +149,10 @@ def _is_data_row(row: Column) -> Column:
     return F.exists(under_headers, _has_value)
 
 
+def _with_row_count(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("data_rows", F.array_size(F.filter("rows", _is_data_row)))
+
+
 def sheet_cells(blocks: DataFrame) -> DataFrame:
     """One row per cell that has a value, with its position and the normalized name of its column."""
     rows = blocks.select("source_file", "names", F.inline("rows"))
@@ -171,7 +175,7 @@ def sheet_headers(blocks: DataFrame) -> DataFrame:
 def file_verdicts(blocks: DataFrame) -> DataFrame:
     """One row per file: whether it may be loaded, why not, and how many columns and rows it has."""
     files = blocks.groupBy("source_file", "verdict", "offending", F.array_size(ABSENT_COLUMNS).alias("absent_columns"))
-    return files.agg(F.sum(F.array_size(F.filter("rows", _is_data_row))).alias("data_rows"))
+    return files.agg(F.sum("data_rows").alias("data_rows"))
 
 
 def rejected_files(blocks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stageflow.functions.rows import stack
 from stageflow.functions.statuses import is_completed, is_successful_file
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import merge_by_rank
+from stageflow.operators.merge import outranking, replace_keys
 from stageflow.operators.running import running_totals
 from stageflow.operators.tickets import clean_ticket_keys
 from stageflow.schemas import OBJECTS, SHEET, SHEET_ORDER
@@ -52,22 +52,26 @@ def count_confirmations(completions: DataFrame, uploads: DataFrame) -> DataFrame
 
 
 def _match_arrivals(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Count again for just the vendors that got a completion or a file in this batch."""
+    """Count again for just the new first completions, and the stored ones whose period a new file may fall in."""
     arrived = materialize(batch, warehouse.spark)
     is_upload = F.col("ticket_id").isNull()
-    touched = arrived.select("vendor_name", F.lit(True).alias("touched")).distinct()
-
     new_uploads = arrived.where(is_upload).groupBy("vendor_name", "updated").agg(F.count("*").alias("files"))
     warehouse.append(SUCCESSFUL_UPLOADS, new_uploads)
-    uploads = lookup(warehouse.read(SUCCESSFUL_UPLOADS), touched, "vendor_name", spread_by="updated", how="inner")
 
     uncounted = {"confirmations": F.lit(0).cast("bigint"), "last_confirmed_at": F.lit(None).cast("timestamp_ntz")}
     completions = arrived.where(~is_upload).drop("updated").withColumns(uncounted)
-    first = merge_by_rank(warehouse.read_or_empty(CONFIRMATIONS, completions), completions, "ticket_id", SHEET_ORDER)
-    flagged = materialize(lookup(first, touched, "vendor_name", spread_by="ticket_id"))
+    stored = warehouse.read_or_empty(CONFIRMATIONS, completions)
+    reach = new_uploads.groupBy("vendor_name").agg(
+        (F.min("updated") - F.lit(LOOK_AHEAD)).alias("reach_from"),
+        (F.max("updated") + F.lit(LOOK_BACK)).alias("reach_to"),
+    )
+    near = lookup(stored, reach, "vendor_name", spread_by="ticket_id", how="inner")
+    near = near.where("exported_at BETWEEN reach_from AND reach_to").select(*stored.columns)
+    due = materialize(replace_keys(near, outranking(stored, completions, "ticket_id", SHEET_ORDER), ["ticket_id"]))
 
-    recounted = count_confirmations(flagged.where("touched").drop(*uncounted), uploads)
-    warehouse.write(CONFIRMATIONS, flagged.where(F.col("touched").isNull()).unionByName(recounted).drop("touched"))
+    vendors = due.select("vendor_name").distinct()
+    uploads = lookup(warehouse.read(SUCCESSFUL_UPLOADS), vendors, "vendor_name", spread_by="updated", how="inner")
+    warehouse.upsert(CONFIRMATIONS, count_confirmations(due.drop(*uncounted), uploads), ["ticket_id"])
 
 
 def stream_upload_confirmations(

@@ -5,12 +5,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stageflow.functions.dates import timestamp_literal
 from stageflow.functions.measures import failure_rate, file_measures, totals
 from stageflow.functions.object_names import file_vendor, file_version_id, folder_status
 from stageflow.functions.statuses import is_failed_file, is_successful_file
 from stageflow.operators.files import OBJECT_ORDER, settle_versions, workbook_objects
 from stageflow.operators.joins import lookup
-from stageflow.operators.merge import replace_keys
 from stageflow.schemas import OBJECTS
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target
@@ -35,9 +35,12 @@ def _track_objects(warehouse: Warehouse, batch: DataFrame) -> None:
     """Settle again just the file versions that new objects belong to, from all objects seen for them."""
     arrived = materialize(batch, warehouse.spark)
     touched = arrived.select("file_id").distinct()
-    earlier = lookup(warehouse.read_or_empty(SEEN_OBJECTS, arrived), touched, "file_id", spread_by="name", how="inner")
-    settled = materialize(settle_versions(arrived.unionByName(earlier)).drop("contested"))
-    warehouse.write(LIVE_TRACKER, replace_keys(warehouse.read_or_empty(LIVE_TRACKER, settled), settled, ["file_id"]))
+    seen = warehouse.read_or_empty(SEEN_OBJECTS, arrived)
+    if warehouse.has(SEEN_OBJECTS) and (oldest := arrived.agg(F.min("updated")).first()[0]):
+        # The objects of a version share its second, so the scan can skip files that are older than the batch.
+        seen = seen.where(F.col("updated") >= timestamp_literal(oldest.replace(microsecond=0)))
+    earlier = lookup(seen, touched, "file_id", spread_by="name", how="inner")
+    warehouse.upsert(LIVE_TRACKER, settle_versions(arrived.unionByName(earlier)).drop("contested"), ["file_id"])
     warehouse.append(SEEN_OBJECTS, arrived)
 
 
@@ -105,7 +108,7 @@ def merge_bursts(bursts: DataFrame) -> DataFrame:
 
 
 def _extend_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
-    """Merge new attempts, as bursts of one, with their vendors' stored bursts. Old attempts are not needed."""
+    """Merge new attempts, as bursts of one, with the stored bursts in their reach. Old attempts are not needed."""
     attempts = materialize(batch, warehouse.spark)
     arrived = attempts.select(
         "filename",
@@ -115,10 +118,13 @@ def _extend_bursts(warehouse: Warehouse, batch: DataFrame) -> None:
         is_failed_file().cast("bigint").alias("failed_attempts"),
         is_successful_file().alias("succeeded"),
     )
-    touched = attempts.select("filename", F.lit(True).alias("touched")).distinct()
-    stored = lookup(warehouse.read_or_empty(BURSTS, arrived), touched, "filename", spread_by="first_at")
-    merged = merge_bursts(stored.where("touched").drop("touched").unionByName(arrived))
-    warehouse.write(BURSTS, stored.where(F.col("touched").isNull()).drop("touched").unionByName(merged))
+    gap, keys = F.lit(timedelta(minutes=BURST_GAP_MINUTES)), ["filename", "first_at"]
+    reach = attempts.groupBy("filename").agg(
+        (F.min("updated") - gap).alias("reach_from"), (F.max("updated") + gap).alias("reach_to")
+    )
+    stored = lookup(warehouse.read_or_empty(BURSTS, arrived), reach, "filename", spread_by="first_at", how="inner")
+    near = materialize(stored.where("last_at >= reach_from AND first_at <= reach_to").select(*arrived.columns))
+    warehouse.upsert(BURSTS, merge_bursts(near.unionByName(arrived)), keys, removed=near)
 
 
 def stream_reupload_bursts(

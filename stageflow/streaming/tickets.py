@@ -2,18 +2,18 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stageflow.functions.measures import totals
 from stageflow.functions.statuses import is_completed, is_lost, route
 from stageflow.functions.text import empty_to_null
 from stageflow.operators.cleaning import accepted_rows, clean_rows, type_and_fill
-from stageflow.operators.merge import merge_by_rank, rows_touched
-from stageflow.operators.tickets import PROGRESS_COLUMNS, clean_ticket_keys, is_real_change, ticket_versions
+from stageflow.operators.merge import outranking, rows_touched
+from stageflow.operators.tickets import clean_ticket_keys, ticket_versions
 from stageflow.plans.intake import quarantine, sheet_intake, workbook_intake
-from stageflow.plans.tickets import SUMMARY_COLUMNS, ticket_summary
-from stageflow.schemas import SHEET, SHEET_ORDER, TICKET_COLUMNS, TICKET_TABLES, WORK_IN_PROGRESS, WORKBOOKS
-from stageflow.sources.storage import materialize
+from stageflow.plans.tickets import SUMMARY_COLUMNS, merge_in_turn, ticket_summary
+from stageflow.schemas import SHEET, SHEET_ORDER, TICKET_TABLES, WORKBOOKS
 from stageflow.sources.warehouse import Warehouse, open_target
 from stageflow.streaming.runner import drain, read_stream
 
@@ -22,53 +22,16 @@ TICKET_STANDINGS = "ticket_standings"
 CLIENT_PROGRESS = "client_progress"
 
 
-def _after_export(table: str, held: Column, version: Column) -> Column:
-    """The version of a ticket that a table holds once an export with the given version is applied."""
-    belongs_here = route(version["ticket_status"]) == table
-    accepted = F.when(held.isNull() | is_real_change(held.getField, version.getField), version).otherwise(held)
-    return F.when(belongs_here, accepted).otherwise(None if table == WORK_IN_PROGRESS else held)
-
-
-def apply_exports(table: str, stored: DataFrame, versions: DataFrame) -> DataFrame:
-    """A ticket table after several exports were merged into it in turn, each at its own time.
-
-    A ticket's fate depends only on its own versions, one per export. Their progress columns are folded in
-    time order to find the version that remains, so the table is rewritten once, however many exports came.
-    The fold starts from the stored row, which has no export time, and ends on null for a ticket that leaves.
-    """
-    histories = versions.groupBy("ticket_id").agg(
-        F.sort_array(F.collect_list(F.struct("exported_at", *PROGRESS_COLUMNS))).alias("history")
-    )
-    as_stored = F.struct(F.lit(None).cast("timestamp_ntz").alias("exported_at"), *PROGRESS_COLUMNS)
-    remaining = F.aggregate("history", F.col("held"), partial(_after_export, table))
-    held = rows_touched(stored, versions, "ticket_id").select("ticket_id", as_stored.alias("held"))
-    changes = materialize(
-        histories.join(held, "ticket_id", "left")
-        .withColumn("remaining", remaining)
-        .where(~F.col("remaining").eqNullSafe(F.col("held")))
-        .select("ticket_id", "remaining.exported_at")
-    )
-    written = versions.join(changes, ["ticket_id", "exported_at"], "left_semi")
-    return stored.join(changes, "ticket_id", "left_anti").unionByName(
-        written.select(*TICKET_COLUMNS, F.col("exported_at").alias("insert_date"))
-    )
-
-
 def _sync_exports(warehouse: Warehouse, sheet: DataFrame) -> None:
-    versions = materialize(type_and_fill(ticket_versions(accepted_rows(sheet))), warehouse.spark)
-
-    def merge(name: str) -> None:
-        warehouse.write(name, apply_exports(name, warehouse.read(name), versions))
-
-    merges = [partial(merge, name) for name in TICKET_TABLES]
-    warehouse.together(*merges, partial(quarantine, warehouse, sheet_intake(sheet).set_aside))
+    versions = type_and_fill(ticket_versions(accepted_rows(sheet))).withColumn("insert_date", F.col("exported_at"))
+    set_aside = sheet_intake(sheet).set_aside
+    warehouse.together(partial(merge_in_turn, warehouse, versions), partial(quarantine, warehouse, set_aside))
 
 
 def stream_ticket_sync(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep both ticket tables current as whole exports arrive in time order.
 
     Each export counts as a load of its own, with its own time as run time, even if several arrive together.
-    A fact load that follows should therefore take the last export's time as its run time, not the present.
     """
     warehouse = open_target(spark, data_dir, warehouse_dir, *TICKET_TABLES)
     drain(read_stream(spark, data_dir, SHEET), warehouse, "ticket_sync", _sync_exports)
@@ -76,9 +39,9 @@ def stream_ticket_sync(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def _keep_newest(warehouse: Warehouse, table: str, rows: DataFrame) -> DataFrame:
-    """Store each ticket's last row by sheet order, so that an old row that arrives late replaces nothing."""
-    newest_first = [F.desc(column) for column in SHEET_ORDER]
-    return warehouse.write(table, merge_by_rank(warehouse.read_or_empty(table, rows), rows, "ticket_id", newest_first))
+    """Store and return the rows that are now their ticket's last, so that an old row that is late replaces nothing."""
+    newest = outranking(warehouse.read_or_empty(table, rows), rows, "ticket_id", list(map(F.desc, SHEET_ORDER)))
+    return warehouse.upsert(table, newest, ["ticket_id"])
 
 
 def _take_in_workbooks(warehouse: Warehouse, workbooks: DataFrame) -> None:
@@ -98,19 +61,19 @@ def stream_workbook_intake(
     return warehouse.read(NEWEST_WORKBOOK_ROWS).select(destination, "source_file", "sheet_row", "exported_at", *shown)
 
 
+def _signed_counts(standings: DataFrame, sign: int) -> DataFrame:
+    completed, lost = is_completed(F.col("ticket_status")), is_lost(F.col("ticket_status"))
+    counted = {"tickets": F.lit(True), "completed": completed, "lost": lost, "still_open": ~completed & ~lost}
+    return standings.select("client", *[(sign * holds.cast("bigint")).alias(name) for name, holds in counted.items()])
+
+
 def _count_progress(warehouse: Warehouse, rows: DataFrame) -> None:
-    status = F.col("ticket_status")
-    counts = (
-        _keep_newest(warehouse, TICKET_STANDINGS, rows)
-        .groupBy("client")
-        .agg(
-            F.count("*").alias("tickets"),
-            F.count_if(is_completed(status)).alias("completed"),
-            F.count_if(is_lost(status)).alias("lost"),
-        )
-        .withColumn("still_open", F.col("tickets") - F.col("completed") - F.col("lost"))
-    )
-    warehouse.write(CLIENT_PROGRESS, counts)
+    """Add the new standings to the stored counts, and take off those that they replace."""
+    before = warehouse.read_or_empty(TICKET_STANDINGS, rows)
+    newest = _keep_newest(warehouse, TICKET_STANDINGS, rows)
+    deltas = _signed_counts(newest, 1).union(_signed_counts(rows_touched(before, newest, "ticket_id"), -1))
+    both = warehouse.read_or_empty(CLIENT_PROGRESS, deltas).unionByName(deltas)
+    warehouse.write(CLIENT_PROGRESS, both.groupBy("client").agg(*totals(*deltas.columns[1:])).where("tickets > 0"))
 
 
 def stream_client_progress(

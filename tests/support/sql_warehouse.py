@@ -21,6 +21,7 @@ from tests.support.workbooks import naive_sheet
 
 OPEN_IDS = ("fact_id", "client_id", "associate_id", "team_id")
 KPI_WITHOUT_IDS = f"SELECT * EXCLUDE ({', '.join(OPEN_IDS)}) FROM ({sql.KPI_TABLE})"
+CHANGED_BY_THIS_RUN = "(source_table, ticket_id) IN (SELECT (table_name, ticket_id) FROM changed)"
 
 
 class SqlWarehouse:
@@ -57,6 +58,7 @@ class SqlWarehouse:
     def sync_tickets(self, only: datetime | None = None) -> None:
         batch = f"FROM cleaned WHERE exported_at = '{only}'" if only else "FROM cleaned"
         self._store("synced", sql.SYNCED_TICKET_TABLES.replace(sql.CLEANED_ROWS, batch), only)
+        self._store("changed", f"FROM synced EXCEPT FROM ({sql.STORED_TICKETS})")
         for name in TICKET_TABLES:
             self._store(name, f"SELECT * EXCLUDE (table_name) FROM synced WHERE table_name = '{name}'")
 
@@ -72,7 +74,8 @@ class SqlWarehouse:
             values = f"{self._new_id(kind, table)}, name{', team_lead' if kind == 'team' else ''}"
             self.connection.execute(f"INSERT INTO {table} SELECT {values} FROM members WHERE dimension = '{kind}'")
         fact_id = f"coalesce(stored_fact_id, {self._new_id('fact', FACTS)}) AS fact_id"
-        self._store(FACTS, f"SELECT {fact_id}, * EXCLUDE (stored_fact_id) FROM ({sql.UPDATED_FACTS})", only)
+        facts = sql.UPDATED_FACTS.replace(sql.STAGE_DELTA_ROWS, f"{sql.STAGE_DELTA_ROWS} OR {CHANGED_BY_THIS_RUN}")
+        self._store(FACTS, f"SELECT {fact_id}, * EXCLUDE (stored_fact_id) FROM ({facts})", only)
         self._set_marks(f"TIMESTAMP '{only}'" if only else sql.RUN_TIME, "work_%")
 
     @staticmethod

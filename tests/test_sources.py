@@ -19,13 +19,14 @@ from stageflow.plans.kpi import CLIENT_REPORTS, export_client_reports, refresh_k
 from stageflow.plans.setup import ALL_TABLES, LOADED_TABLES, copy_from_database
 from stageflow.reports.dashboards import team_kpis
 from stageflow.schemas import CLIENTS, KPI, ROSTER, SCHEMAS, TEAM_MAP, TEAMS, TEXT, schema_of
+from stageflow.sources import storage
 from stageflow.sources.csv_files import read_csv, write_csv
 from stageflow.sources.database import Database
 from stageflow.sources.listing import list_objects
 from stageflow.sources.literals import literal_table
-from stageflow.sources.storage import child_names, materialize, new_folder, shared_folder
+from stageflow.sources.storage import materialize, new_folder, shared_folder
 from stageflow.sources.warehouse import Warehouse, read_table
-from tests.support.tables import in_order, rows_of, session_settings, table_of, write_tables
+from tests.support.tables import in_order, rows_of, table_of, write_tables
 
 
 def clients(spark, *names: str) -> DataFrame:
@@ -53,7 +54,7 @@ def test_a_reader_keeps_its_snapshot_and_a_second_writer_is_refused(spark, tmp_p
     rival = Warehouse(spark, tmp_path)
     writer.write(CLIENTS, writer.read(CLIENTS).replace("old", "new"))
     assert rows_of(rival.read(CLIENTS)) == [(0, "old")]
-    assert writer.superseded_folders() == rival.folders(CLIENTS)
+    assert writer.superseded_folders() == rival.paths(CLIENTS)
     with pytest.raises(FileExistsError):
         rival.write(CLIENTS, clients(spark, "rival"))
     assert rows_of(read_table(spark, tmp_path, CLIENTS)) == [(0, "new")]
@@ -64,17 +65,17 @@ def test_a_warehouse_can_be_restored_elsewhere(spark, tmp_path):
     original.append(CLIENTS, clients(spark, "a"))
     original.append(CLIENTS, clients(spark, "b"))
     restored = Warehouse(spark, shutil.copytree(tmp_path / "here", tmp_path / "the #2 copy"))
-    assert all(folder.startswith(restored.root) for folder in restored.folders(CLIENTS))
+    assert all(folder.startswith(restored.root) for folder in restored.paths(CLIENTS))
     assert rows_of(restored.read(CLIENTS), "client_name") == [("a",), ("b",)]
     assert fits_broadcast(restored.read(CLIENTS))
 
 
 def test_many_appends_are_gathered_into_one_folder(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("stageflow.sources.warehouse.MAX_FOLDERS_PER_TABLE", 2)
+    monkeypatch.setattr("stageflow.sources.warehouse.MAX_SMALL_FILES", 2)
     warehouse = Warehouse(spark, tmp_path)
     for name in "abc":
         warehouse.append(CLIENTS, clients(spark, name))
-    assert len(warehouse.folders(CLIENTS)) == 1
+    assert len(warehouse.paths(CLIENTS)) == 1
     assert rows_of(warehouse.read(CLIENTS), "client_name") == [("a",), ("b",), ("c",)]
 
 
@@ -88,6 +89,30 @@ def test_a_broken_primary_key_is_never_published(spark, tmp_path, ids):
         read_table(spark, tmp_path, CLIENTS)
 
 
+def test_a_natural_key_may_stay_repeated_but_never_become_so(spark, tmp_path):
+    Warehouse(spark, tmp_path).write(CLIENTS, clients(spark, "twice", "twice", "once"))
+    Warehouse(spark, tmp_path, enforce_keys=True).upsert(CLIENTS, clients(spark, "twice"), ["client_id"])
+    later_writer = Warehouse(spark, tmp_path)
+    later_writer.append(CLIENTS, table_of(spark, CLIENTS, [{"client_id": 7}, {"client_id": 8}]))
+    for name in ("once", "twice"):
+        with pytest.raises(ConstraintError, match=name):
+            later_writer.append(CLIENTS, table_of(spark, CLIENTS, [{"client_id": 9, "client_name": name}]))
+    assert read_table(spark, tmp_path, CLIENTS).count() == 5
+
+
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path / "the #1 root")
+    files = set(warehouse.write(CLIENTS, clients(spark, *"abcdefgh").repartitionByRange(4, "client_id")).inputFiles())
+    warehouse.upsert(CLIENTS, clients(spark), ["client_id"])
+    assert set(warehouse.read(CLIENTS).inputFiles()) == files and len(files) == 4
+    warehouse.upsert(CLIENTS, clients(spark, "A"), ["client_id"])
+    assert len(files - set(warehouse.read(CLIENTS).inputFiles())) == 1
+    warehouse.upsert(CLIENTS, clients(spark), ["client_id"], removed=table_of(spark, CLIENTS, [{"client_id": 7}]))
+    assert len(files - set(warehouse.read(CLIENTS).inputFiles())) == 2
+    assert rows_of(read_table(spark, warehouse.root, CLIENTS)) == list(enumerate("Abcdefg"))
+    assert warehouse.superseded_folders() == []
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
 
@@ -98,9 +123,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_a_setting_chosen_by_the_owner_of_the_session_is_kept(spark, tmp_path):
-    with session_settings(spark, {"spark.sql.codegen.maxFields": "77"}):
-        assert Warehouse(spark, tmp_path).spark.conf.get("spark.sql.codegen.maxFields") == "77"
+def test_reading_leaves_the_callers_session_alone(spark, empty_dir):
+    session = spark.newSession()
+    for name in ("spark.sql.codegen.maxFields", "spark.sql.adaptive.forceOptimizeSkewedJoin"):
+        session.conf.unset(name)
+    before = session.conf.getAll
+    read_table(session, empty_dir, CLIENTS)
+    assert session.conf.getAll == before
 
 
 @settings(max_examples=15, deadline=None, database=None)
@@ -115,12 +144,30 @@ def test_any_text_survives_a_csv_round_trip(spark, rows):
 def test_each_client_folder_holds_its_rows_and_a_new_export_nothing_older(spark, awkward_dir, tmp_path):
     target, kpi = tmp_path / "target", refresh_kpi_table(spark, awkward_dir)
     export_client_reports(spark, awkward_dir, target)
-    (export,) = Warehouse(spark, target).folders(CLIENT_REPORTS)
+    export = target / "published" / CLIENT_REPORTS
+    earlier_files = set(export.rglob("*.csv"))
     for folder, owner in {"client=2": "client_id = 2", "client=none": "client_id IS NULL"}.items():
         assert rows_of(read_csv(spark, f"{export}/{folder}", SCHEMAS[KPI])) == rows_of(kpi.where(owner))
     export_client_reports(spark, write_tables(tmp_path / "next", fact_catalog_activity=[{"fact_id": 1}]), target)
-    (export,) = Warehouse(spark, target).folders(CLIENT_REPORTS)
-    assert [name for name in child_names(spark, export) if name.startswith("client=")] == ["client=none"]
+    (only_file,) = (target / "published").rglob("*.csv")
+    assert only_file.parent == export / "client=none" and only_file not in earlier_files
+
+
+def test_an_export_that_a_crash_kept_from_its_fixed_place_gets_there_later(spark, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("storage went away")
+
+    def exported(folder: str) -> list[tuple]:
+        return rows_of(read_csv(spark, folder, SCHEMAS[CLIENTS]))
+
+    Warehouse(spark, tmp_path).export("names", clients(spark, "old"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage went away"):
+        patch.setattr(storage, "move", crash)
+        Warehouse(spark, tmp_path).export("names", clients(spark, "new"))
+    reopened = Warehouse(spark, tmp_path)
+    assert exported(*reopened.paths("names")) == [(0, "new")]
+    reopened.record("any_job", 1)
+    assert exported(f"{tmp_path}/published/names") == [(0, "new")]
 
 
 @pytest.mark.parametrize("prefix", ["", "a/", "a/old d", "nowhere/"])

@@ -10,20 +10,36 @@ from pyspark.errors import StreamingQueryException
 from stageflow.operators.cleaning import rejected_rows
 from stageflow.plans import sql as plan_sql
 from stageflow.plans.intake import QUARANTINED_FILES, QUARANTINED_ROWS
-from stageflow.schemas import OBJECTS, SHEET, TICKET_TABLES, WORKBOOKS
+from stageflow.schemas import OBJECTS, SHEET, TICKET_TABLES, WORK_COMPLETED, WORKBOOKS
 from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.streaming import sql
-from stageflow.streaming.confirmations import stream_upload_confirmations
-from stageflow.streaming.files import BURSTS, stream_file_tracker, stream_hourly_uploads, stream_reupload_bursts
+from stageflow.streaming.confirmations import CONFIRMATIONS, stream_upload_confirmations
+from stageflow.streaming.files import (
+    BURSTS,
+    LIVE_TRACKER,
+    stream_file_tracker,
+    stream_hourly_uploads,
+    stream_reupload_bursts,
+)
 from stageflow.streaming.tickets import (
     NEWEST_WORKBOOK_ROWS,
+    TICKET_STANDINGS,
     stream_client_progress,
     stream_ticket_sync,
     stream_workbook_intake,
 )
 from tests.support.awkward_data import EXPORT_TIMES
 from tests.support.sql_warehouse import SqlWarehouse
-from tests.support.tables import add_rows, assert_matches_sql, listed, read_rows, rows_of, sql_over
+from tests.support.tables import (
+    add_rows,
+    assert_matches_sql,
+    listed,
+    read_rows,
+    rows_of,
+    sheet_of,
+    sql_over,
+    write_tables,
+)
 from tests.support.workbooks import naive_sheet
 
 ORDER_FREE_STREAMS = {
@@ -97,6 +113,27 @@ def test_a_late_attempt_joins_two_bursts_and_leaves_other_vendors_alone(spark, t
     ]
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (stream_file_tracker, LIVE_TRACKER),
+        (stream_reupload_bursts, BURSTS),
+        (stream_client_progress, TICKET_STANDINGS),
+        (stream_upload_confirmations, CONFIRMATIONS),
+        (stream_ticket_sync, WORK_COMPLETED),
+    ],
+)
+def test_a_batch_of_new_keys_rewrites_no_stored_file(spark, tmp_path, job, table):
+    source, target, files = write_tables(tmp_path / "source"), tmp_path / "target", []
+    for moment in (datetime(2025, 1, 1), datetime(2025, 6, 1)):
+        ticket = {"ticket_id": f"T{moment.month}", "ticket_status": "Completed", "vendor_name": "Acme"}
+        add_rows(source, SHEET, sheet_of(moment, ticket))
+        add_rows(source, OBJECTS, [listed("Success/Acme.xlsx", moment)])
+        job(spark, source, target)
+        files.append(set(rows_of(read_table(spark, target, table), "_metadata.file_path")))
+    assert files[0] < files[1]
+
+
 def synced_one_export_at_a_time(folder: str) -> SqlWarehouse:
     expected = SqlWarehouse(folder)
     for exported_at in expected.times(with_listings=False):

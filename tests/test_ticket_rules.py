@@ -8,20 +8,34 @@ import pytest
 from pyspark.sql import DataFrame
 
 from stageflow.audits.constraints import KEY_VIOLATIONS, check_keys
+from stageflow.audits.stored import file_completed_tickets
 from stageflow.functions.rows import differs
 from stageflow.operators.cleaning import clean_rows, rejected_rows
 from stageflow.operators.constraints import ConstraintError
 from stageflow.operators.dimensions import distinct_associates
-from stageflow.operators.facts import stage_rows
+from stageflow.operators.facts import Dimensions, stage_rows
 from stageflow.operators.files import file_upserts
-from stageflow.operators.merge import ACTION, apply_upserts
+from stageflow.operators.merge import ACTION, changes_among, replace_keys
 from stageflow.operators.tickets import ticket_batch, ticket_upserts
 from stageflow.plans.facts import reconcile_with_files, stage_delta_rows
 from stageflow.plans.files import extract_file_metadata, recover_missed_objects
 from stageflow.plans.kpi import refresh_kpi_table
 from stageflow.plans.marks import stored_marks
+from stageflow.plans.setup import seed_rows
 from stageflow.reports.dashboards import KpiFilter, filter_kpis
-from stageflow.schemas import ASSOCIATES, CLIENTS, FACTS, MILESTONES, OBJECTS, SCHEMAS, SHEET, TRACKER, WORK_IN_PROGRESS
+from stageflow.schemas import (
+    ASSOCIATES,
+    CALENDAR,
+    CLIENTS,
+    FACTS,
+    MILESTONES,
+    OBJECTS,
+    SCHEMAS,
+    SHEET,
+    STATUS_LOOKUP,
+    TRACKER,
+    WORK_IN_PROGRESS,
+)
 from stageflow.sources.literals import literal_table
 from stageflow.sources.warehouse import Warehouse, read_table
 from stageflow.workflow import INITIAL_MARK
@@ -90,7 +104,8 @@ def test_one_ticket_becomes_four_facts(spark):
     names = [name for (name,) in rows_of(distinct_associates(ticket))]
     assert names == [" Bob ", "Ann", "Unassigned", "Zed"]
     associates = literal_table(spark, SCHEMAS[ASSOCIATES], enumerate(names))
-    facts = stage_rows(ticket, table_of(spark, CLIENTS, []), associates)
+    statuses, calendar = seed_rows(spark, STATUS_LOOKUP), seed_rows(spark, CALENDAR)
+    facts = stage_rows(ticket, Dimensions(table_of(spark, CLIENTS, []), associates, statuses, calendar))
     shown = ["stage_order", "associate_id", "stage_status", "closed_date", "no_of_products", "duration_hrs"]
     assert rows_of(facts, *shown) == [
         (1, 1, "Completed", date(2024, 1, 3), 10, 48),
@@ -131,7 +146,8 @@ def test_objects_take_effect_as_if_applied_one_at_a_time(spark):
         expected.append((file_id, *current, inserted_at))
     chance.shuffle(objects)
     tracker = table_of(spark, TRACKER, stored)
-    merged = apply_upserts(tracker, file_upserts(tracker, table_of(spark, OBJECTS, objects), RUN_TIME), "file_id")
+    changes = changes_among(file_upserts(tracker, table_of(spark, OBJECTS, objects), RUN_TIME))
+    merged = replace_keys(tracker, changes, ["file_id"])
     assert rows_of(merged, "file_id", "status", "qc_done_by", "insert_date") == in_order(expected)
 
 
@@ -172,3 +188,29 @@ def test_recovered_files_are_tracked_once_and_the_mark_stays(spark, awkward_dir,
     before, after = Warehouse(spark, awkward_dir), Warehouse(spark, tmp_path)
     assert rows_of(after.read(TRACKER)) == rows_of(before.read(TRACKER).union(recovered))
     assert stored_marks(after) == stored_marks(before)
+
+
+def test_files_complete_tickets_by_the_vendor_name_in_their_facts(spark, tmp_path):
+    # Each ticket's present vendor, and the vendor and status id of its fact if it has one.
+    cases = {
+        "renamed since": ("Acme Ltd", "Acme", 5),
+        "renamed to": ("Acme", "Other", 2),
+        "no facts": ("Acme",),
+        "not reconciled yet": ("Acme", "Acme", 2),
+        "no successful file": ("Zed", "Zed", 5),
+    }
+    held = {"ticket_status": "On Hold", "lead_generation_dt": date(2025, 2, 1)}
+    facts = [
+        {"fact_id": at, "ticket_id": ticket, "stage_order": 1, "vendor_name": case[1], "ticstatus_id": case[2]}
+        for at, (ticket, case) in enumerate(cases.items())
+        if case[1:]
+    ]
+    files = [
+        {"file_id": vendor, "filename": vendor, "status": status, "modified_date": date(2025, 1, 1)}
+        for vendor, status in {"Acme": "Success", "Zed": "Failed"}.items()
+    ]
+    tickets = [held | {"ticket_id": ticket, "vendor_name": case[0]} for ticket, case in cases.items()]
+    folder = write_tables(tmp_path, work_in_progress=tickets, fact_catalog_activity=facts, file_tracker=files)
+    assert rows_of(file_completed_tickets(spark, folder)) == [
+        ("renamed since", None, "Acme", "On Hold", 1, date(2025, 1, 1), True)
+    ]

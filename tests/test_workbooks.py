@@ -1,6 +1,7 @@
 """Decoding, checking and importing workbooks."""
 
 import os
+import random
 import re
 from collections import defaultdict
 from datetime import UTC, date, datetime
@@ -149,6 +150,26 @@ def test_workbooks_are_read_from_a_folder_tree(spark, tmp_path, unhelpful_sessio
     assert rows_of(rows, "source_file", "exported_at", "ticket_id") == [("old desk/Tracker #1.xlsx", MODIFIED, "T1")]
 
 
+def test_every_workbook_in_a_folder_is_loaded_or_quarantined(spark, tmp_path):
+    names = [".hidden.xlsx", "_c.xlsx", "_north/b.xlsx", "a.xlsx"]
+    (tmp_path / "_north").mkdir()
+    (tmp_path / "empty.xlsx").touch()
+    for name in names:
+        (tmp_path / name).write_bytes(workbook_bytes([HEADERS, [1, "T1"]]))
+    blocks = decode_workbooks(read_workbook_folder(spark, str(tmp_path)))
+    assert rows_of(sheet_rows(blocks), "source_file") == [(name,) for name in names]
+    assert rows_of(rejected_files(blocks), "source_file", "verdict") == [("empty.xlsx", "unreadable")]
+
+
+def test_many_workbooks_of_like_size_are_each_decoded_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workbooks, "SHARE_BYTES", 1_000)
+    chance = random.Random(1)
+    for number in range(4 * spark.sparkContext.defaultParallelism):
+        rows = [[row, chance.randbytes(40).hex()] for row in range(100)]
+        (tmp_path / f"{number}.xlsx").write_bytes(workbook_bytes([HEADERS, *rows]))
+    assert set(rows_of(decode_workbooks(read_workbook_folder(spark, str(tmp_path))), "shares")) == {(1,)}
+
+
 def test_cells_and_headers_match_a_naive_reader(spark, data_dir):
     cells, sightings = [], defaultdict(dict)
     for file in read_rows(data_dir, WORKBOOKS):
