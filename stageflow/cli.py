@@ -1,6 +1,6 @@
 """The command line: ``stageflow JOB DATA_DIR [options]``.
 
-Every function in ``stageflow.jobs`` is a command, and its plain keyword parameters are the command's options.
+Every job in ``stageflow.jobs`` is a command, and its plain keyword parameters are the command's options.
 """
 
 import argparse
@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 
-from stageflow import jobs
+from stageflow.jobs import JOBS
 from stageflow.session import build_session
 
 OPTION_TYPES = {
@@ -27,8 +27,7 @@ def command_line() -> argparse.ArgumentParser:
     """One subcommand per job. Unlike the functions, commands take the present as their default run time."""
     parser = argparse.ArgumentParser(prog="stageflow", description="Load, check and report on staged tickets.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name, job in sorted(JOBS.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)

@@ -1,128 +1,115 @@
-"""Every job in one place. Each takes a session and a folder of tables, and returns a DataFrame."""
+"""The warehouse's jobs by name. Each takes a session and a folder of tables, and returns a DataFrame."""
 
-from stageflow.audits.constraints import check_foreign_keys, check_keys
-from stageflow.audits.inputs import backfilled_durations, sheet_column_profile, sheet_export_diff, workbook_header_drift
-from stageflow.audits.loads import ignored_edits, load_counts, objects_missed_by_mark, tickets_held_by_quarantine
-from stageflow.audits.stored import (
-    fact_drift_audit,
-    file_completed_tickets,
-    milestone_order_violations,
-    reopened_tickets,
-    unmatched_lookups,
+from stageflow.audits import constraints, inputs, loads, stored
+from stageflow.models import forecast, odds, predictions, themes, vendors
+from stageflow.plans import (
+    amendments,
+    dimensions,
+    facts,
+    feed,
+    files,
+    intake,
+    kpi,
+    marks,
+    migration,
+    nightly,
+    recovery,
+    setup,
+    tickets,
 )
-from stageflow.models.forecast import forecast_daily_uploads
-from stageflow.models.odds import status_completion_odds
-from stageflow.models.predictions import predict_stage_duration, predict_ticket_outcome
-from stageflow.models.themes import remark_themes
-from stageflow.models.vendors import match_misspelt_files, vendor_identity_groups
-from stageflow.plans.dimensions import assign_teams, sync_dimensions
-from stageflow.plans.facts import rebuild_facts, reconcile_with_files, stage_delta_rows, update_facts
-from stageflow.plans.files import extract_file_metadata, recover_missed_objects, upsert_file_tracker
-from stageflow.plans.intake import clean_ticket_sheet, import_workbooks, read_workbook_sheet, validate_workbooks
-from stageflow.plans.kpi import export_client_reports, publish_kpi_to_database, refresh_kpi_table
-from stageflow.plans.marks import advance_marks
-from stageflow.plans.nightly import first_load_from_workbooks, replay_runs, run_etl
-from stageflow.plans.recovery import resume_stopped_run
-from stageflow.plans.setup import date_dimension, init_warehouse, seed_lookups
-from stageflow.plans.tickets import export_route_csvs, sync_tickets, upsert_partial_columns
-from stageflow.reports.dashboards import associate_kpis, client_kpis, filter_kpis, kpi_filter_cube, team_kpis
-from stageflow.reports.outcomes import completion_curve, product_yield, stage_funnel, ticket_status_history
-from stageflow.reports.sketches import approx_distinct_rollup, approx_duration_quantiles, frequent_file_vendors
-from stageflow.reports.trends import calendar_rollup, client_monthly_trend, daily_stage_backlog, monthly_top_associates
-from stageflow.reports.turnaround import open_ticket_aging, stage_bottlenecks, stage_handoffs, ticket_lead_times
-from stageflow.reports.uploads import (
-    client_file_uploads,
-    team_file_management,
-    upload_confirmation_lag,
-    vendor_file_coverage,
-)
-from stageflow.reports.workload import associate_peak_load, rebalance_open_tasks, team_workload_balance
-from stageflow.streaming.confirmations import stream_upload_confirmations
-from stageflow.streaming.files import stream_file_tracker, stream_hourly_uploads, stream_reupload_bursts
-from stageflow.streaming.tickets import stream_client_progress, stream_ticket_sync, stream_workbook_intake
+from stageflow.reports import dashboards, outcomes, sketches, trends, turnaround, uploads, workload
+from stageflow.streaming import confirmations
+from stageflow.streaming import files as file_streams
+from stageflow.streaming import tickets as ticket_streams
 
-__all__ = [
-    "advance_marks",
-    "approx_distinct_rollup",
-    "approx_duration_quantiles",
-    "assign_teams",
-    "associate_kpis",
-    "associate_peak_load",
-    "backfilled_durations",
-    "calendar_rollup",
-    "check_foreign_keys",
-    "check_keys",
-    "clean_ticket_sheet",
-    "client_file_uploads",
-    "client_kpis",
-    "client_monthly_trend",
-    "completion_curve",
-    "daily_stage_backlog",
-    "date_dimension",
-    "export_client_reports",
-    "export_route_csvs",
-    "extract_file_metadata",
-    "fact_drift_audit",
-    "file_completed_tickets",
-    "filter_kpis",
-    "first_load_from_workbooks",
-    "forecast_daily_uploads",
-    "frequent_file_vendors",
-    "ignored_edits",
-    "import_workbooks",
-    "init_warehouse",
-    "kpi_filter_cube",
-    "load_counts",
-    "match_misspelt_files",
-    "milestone_order_violations",
-    "monthly_top_associates",
-    "objects_missed_by_mark",
-    "open_ticket_aging",
-    "predict_stage_duration",
-    "predict_ticket_outcome",
-    "product_yield",
-    "publish_kpi_to_database",
-    "read_workbook_sheet",
-    "rebalance_open_tasks",
-    "rebuild_facts",
-    "reconcile_with_files",
-    "recover_missed_objects",
-    "refresh_kpi_table",
-    "remark_themes",
-    "reopened_tickets",
-    "replay_runs",
-    "resume_stopped_run",
-    "run_etl",
-    "seed_lookups",
-    "sheet_column_profile",
-    "sheet_export_diff",
-    "stage_bottlenecks",
-    "stage_delta_rows",
-    "stage_funnel",
-    "stage_handoffs",
-    "status_completion_odds",
-    "stream_client_progress",
-    "stream_file_tracker",
-    "stream_hourly_uploads",
-    "stream_reupload_bursts",
-    "stream_ticket_sync",
-    "stream_upload_confirmations",
-    "stream_workbook_intake",
-    "sync_dimensions",
-    "sync_tickets",
-    "team_file_management",
-    "team_kpis",
-    "team_workload_balance",
-    "ticket_lead_times",
-    "ticket_status_history",
-    "tickets_held_by_quarantine",
-    "unmatched_lookups",
-    "update_facts",
-    "upload_confirmation_lag",
-    "upsert_file_tracker",
-    "upsert_partial_columns",
-    "validate_workbooks",
-    "vendor_file_coverage",
-    "vendor_identity_groups",
-    "workbook_header_drift",
-]
+_ALL = (
+    amendments.extend_lookups,
+    amendments.move_associates,
+    dimensions.assign_teams,
+    dimensions.sync_dimensions,
+    facts.rebuild_facts,
+    facts.reconcile_with_files,
+    facts.stage_delta_rows,
+    facts.update_facts,
+    feed.kpi_change_feed,
+    files.extract_file_metadata,
+    files.recover_missed_objects,
+    files.upsert_file_tracker,
+    intake.clean_ticket_sheet,
+    intake.import_workbooks,
+    intake.read_workbook_sheet,
+    intake.validate_workbooks,
+    kpi.export_client_reports,
+    kpi.publish_kpi_to_database,
+    kpi.refresh_kpi_table,
+    marks.advance_marks,
+    migration.migrate_warehouse,
+    nightly.first_load_from_workbooks,
+    nightly.replay_runs,
+    nightly.run_etl,
+    recovery.resume_stopped_run,
+    setup.date_dimension,
+    setup.init_warehouse,
+    setup.seed_lookups,
+    tickets.export_route_csvs,
+    tickets.merge_workbooks,
+    tickets.sync_tickets,
+    tickets.upsert_partial_columns,
+    dashboards.associate_kpis,
+    dashboards.client_kpis,
+    dashboards.filter_kpis,
+    dashboards.kpi_filter_cube,
+    dashboards.team_kpis,
+    outcomes.completion_curve,
+    outcomes.product_yield,
+    outcomes.stage_funnel,
+    outcomes.ticket_status_history,
+    sketches.approx_distinct_rollup,
+    sketches.approx_duration_quantiles,
+    sketches.frequent_file_vendors,
+    trends.calendar_rollup,
+    trends.client_monthly_trend,
+    trends.daily_stage_backlog,
+    trends.monthly_top_associates,
+    turnaround.open_ticket_aging,
+    turnaround.stage_bottlenecks,
+    turnaround.stage_handoffs,
+    turnaround.ticket_lead_times,
+    uploads.client_file_uploads,
+    uploads.team_file_management,
+    uploads.upload_confirmation_lag,
+    uploads.vendor_file_coverage,
+    workload.associate_peak_load,
+    workload.rebalance_open_tasks,
+    workload.team_workload_balance,
+    constraints.check_foreign_keys,
+    constraints.check_keys,
+    inputs.backfilled_durations,
+    inputs.sheet_column_profile,
+    inputs.sheet_export_diff,
+    inputs.workbook_header_drift,
+    loads.ignored_edits,
+    loads.load_counts,
+    loads.objects_missed_by_mark,
+    loads.tickets_held_by_quarantine,
+    stored.fact_drift_audit,
+    stored.file_completed_tickets,
+    stored.milestone_order_violations,
+    stored.reopened_tickets,
+    stored.unmatched_lookups,
+    confirmations.stream_upload_confirmations,
+    file_streams.stream_file_tracker,
+    file_streams.stream_hourly_uploads,
+    file_streams.stream_reupload_bursts,
+    ticket_streams.stream_client_progress,
+    ticket_streams.stream_ticket_sync,
+    ticket_streams.stream_workbook_intake,
+    forecast.forecast_daily_uploads,
+    odds.status_completion_odds,
+    predictions.predict_stage_duration,
+    predictions.predict_ticket_outcome,
+    themes.remark_themes,
+    vendors.match_misspelt_files,
+    vendors.vendor_identity_groups,
+)
+JOBS = {job.__name__: job for job in _ALL}

@@ -4,8 +4,8 @@ from datetime import datetime
 
 import pytest
 
-from stageflow import jobs
 from stageflow.cli import command_line, main
+from stageflow.jobs import JOBS
 from stageflow.plans.marks import read_marks
 from stageflow.schemas import FACTS, TICKET_TABLES
 from stageflow.sources.warehouse import Warehouse
@@ -13,7 +13,7 @@ from stageflow.sources.warehouse import Warehouse
 
 def test_every_job_has_help(capsys):
     parser = command_line()
-    assert all(name in parser.format_help() for name in jobs.__all__)
+    assert all(name in parser.format_help() for name in JOBS)
     with pytest.raises(SystemExit):
         parser.parse_args(["run_etl", "--help"])
     assert "--warehouse-dir" in capsys.readouterr().out

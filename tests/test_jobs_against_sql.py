@@ -14,12 +14,14 @@ from stageflow.audits.stored import (
     unmatched_lookups,
 )
 from stageflow.plans import sql as plan_sql
+from stageflow.plans.amendments import move_associates
 from stageflow.plans.dimensions import assign_teams, sync_dimensions
 from stageflow.plans.facts import rebuild_facts, reconcile_with_files, stage_delta_rows, update_facts
 from stageflow.plans.files import extract_file_metadata, recover_missed_objects, upsert_file_tracker
 from stageflow.plans.intake import clean_ticket_sheet
 from stageflow.plans.kpi import export_client_reports, publish_kpi_to_database, refresh_kpi_table
 from stageflow.plans.marks import advance_marks
+from stageflow.plans.migration import migrate_warehouse
 from stageflow.plans.setup import date_dimension, init_warehouse, seed_lookups
 from stageflow.plans.tickets import export_route_csvs, sync_tickets, upsert_partial_columns
 from stageflow.reports import sql as report_sql
@@ -57,6 +59,8 @@ STATEMENTS = {
     assign_teams: plan_sql.ASSIGN_TEAMS,
     reconcile_with_files: plan_sql.RECONCILE_WITH_FILES,
     advance_marks: plan_sql.ADVANCE_MARKS,
+    migrate_warehouse: plan_sql.MIGRATION_OUTCOMES,
+    move_associates: plan_sql.FACTS_AFTER_TRANSFERS,
     load_counts: audit_sql.LOAD_COUNTS,
     check_keys: audit_sql.CHECK_KEYS,
     check_foreign_keys: audit_sql.CHECK_FOREIGN_KEYS,

@@ -4,11 +4,13 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stageflow.operators.cleaning import clean_rows
 from stageflow.plans import nightly, sql
 from stageflow.plans.dimensions import sync_dimensions
 from stageflow.plans.facts import load_facts, rebuild_facts, stage_delta_rows, update_facts
+from stageflow.plans.feed import kpi_change_feed
 from stageflow.plans.files import extract_file_metadata, upsert_file_tracker
 from stageflow.plans.intake import QUARANTINED_ROWS, SNAPSHOT, sheet_intake
 from stageflow.plans.kpi import refresh_kpi_table
@@ -48,7 +50,17 @@ from stageflow.sources.warehouse import Warehouse, open_target, read_table
 from stageflow.workflow import DEFAULT_RUN_TIME, INITIAL_MARK
 from tests.support.awkward_data import EXPORT_TIMES
 from tests.support.sql_warehouse import KPI_WITHOUT_IDS, OPEN_IDS, SqlWarehouse
-from tests.support.tables import add_rows, assert_matches_sql, rows_of, sheet_of, sql_over, table_of, write_tables
+from tests.support.tables import (
+    add_rows,
+    assert_matches_sql,
+    in_order,
+    listed,
+    rows_of,
+    sheet_of,
+    sql_over,
+    table_of,
+    write_tables,
+)
 from tests.support.workbooks import workbook_bytes
 
 WHEREABOUTS = """
@@ -113,12 +125,12 @@ def test_new_members_do_not_inherit_orphaned_facts(loaded):
 
 def test_a_run_accounts_for_every_sheet_row_and_exports_all_columns(spark, awkward_dir, loaded):
     sheet, connection = read_table(spark, awkward_dir, SHEET), sql_over(awkward_dir)
-    snapshot = read_csv(spark, *loaded.folders(SNAPSHOT), clean_rows(sheet).schema)
+    snapshot = read_csv(spark, *loaded.paths(SNAPSHOT), clean_rows(sheet).schema)
     assert_matches_sql(snapshot, connection, sql.CLEANED_ROWS)
     assert 0 < loaded.read(QUARANTINED_ROWS).count() == sheet.count() - snapshot.count()
     for table, export in ROUTE_EXPORTS.items():
         routed = f"SELECT {', '.join(TICKET_COLUMNS)} FROM ({sql.ROUTED_BATCH}) WHERE table_name = '{table}'"
-        assert_matches_sql(read_csv(spark, *loaded.folders(export), TICKET_SCHEMA), connection, routed)
+        assert_matches_sql(read_csv(spark, *loaded.paths(export), TICKET_SCHEMA), connection, routed)
 
 
 def test_the_team_map_holds_the_first_line_of_each_known_associate(awkward_dir, loaded):
@@ -129,10 +141,59 @@ def test_the_team_map_holds_the_first_line_of_each_known_associate(awkward_dir,
     )
 
 
-def test_running_again_changes_no_row_but_warns_of_the_stale_run_time(spark, awkward_dir, loaded, caplog):
-    run_etl(spark, awkward_dir, loaded.root)
-    assert "may not reach them" in caplog.text
-    assert contents(Warehouse(spark, loaded.root)) == contents(loaded)
+def test_running_again_changes_no_row_and_rewrites_no_table(spark, awkward_dir, loaded):
+    before = contents(loaded)
+    assert kpi_change_feed(spark, awkward_dir, loaded.root).isEmpty()
+    after = Warehouse(spark, loaded.root)
+    assert contents(after) == before
+    assert list(map(after.paths, ALL_TABLES)) == list(map(loaded.paths, ALL_TABLES))
+
+
+def test_the_change_feed_turns_the_old_kpi_table_into_the_new(spark, awkward_dir, loaded, tmp_path):
+    old = {row.fact_id: row for row in refresh_kpi_table(spark, awkward_dir).collect()}
+    new = loaded.read(KPI)
+    changed = [(row, old.get(row.fact_id)) for row in new.collect() if row != old.get(row.fact_id)]
+    expected = [
+        (row.ticket_id, row.fact_id, "update", ",".join(name for name in new.columns if row[name] != was[name]))
+        if was
+        else (row.ticket_id, None, "insert", None)
+        for row, was in changed
+    ]
+    shown = kpi_change_feed(spark, awkward_dir, tmp_path)
+    assert rows_of(shown, "ticket_id", "stored_fact_id", "change", "changed_columns") == in_order(expected)
+    delivered = spark.read.parquet(f"{tmp_path}/published/kpi_changes")
+    assert rows_of(delivered, *new.columns) == in_order(tuple(row) for row, _ in changed)
+    assert rows_of(spark.read.parquet(f"{tmp_path}/published/kpi_table")) == rows_of(new)
+
+
+def test_a_second_night_loses_no_column_no_ticket_and_no_team(spark, tmp_path):
+    """Its workbooks have different columns, its run time is that of the first night and its roster is empty."""
+    narrow = ["No", "Ticket ID", "Ticket Status"]
+    wide = [*narrow, "Client", "Catalogue Associate", "No. of Products (S)"]
+    roster = [{"line_no": 1, "associate_name": "Ann", "team_name": "North"}]
+    first = {"a": [wide, [1, "T1", "To Do", "Mart", "Ann", 10], [2, "T2", "To Do", "Mart", "Ann", 20]]}
+    second = {"a": [narrow, [1, "T1", "On Hold"], [2, "T9", "To Do"]], "b": [[*narrow, "Client"], [1, "T2", "On Hold"]]}
+    for night, (sheets, lines) in {tmp_path / "first": (first, roster), tmp_path / "second": (second, [])}.items():
+        write_tables(night, team_roster=lines)
+        for name, sheet in sheets.items():
+            (night / f"{name}.xlsx").write_bytes(workbook_bytes(sheet))
+        kpi = run_etl(spark, night, tmp_path / "warehouse", workbook_dir=night).where("stage_order = 1")
+    assert rows_of(kpi, "ticket_id", "ticket_status", "client_name", "team_name", "no_of_products") == [
+        ("T1", "On Hold", "Mart", "North", 10),
+        ("T2", "On Hold", None, "North", 20),
+        ("T9", "To Do", None, None, None),
+    ]
+
+
+def test_a_file_that_lands_between_a_failure_and_the_restart_is_not_passed(spark, tmp_path):
+    early, late, root = datetime(2025, 6, 1), datetime(2025, 6, 2), tmp_path / "warehouse"
+    tables = write_tables(tmp_path / "tables", bucket_objects=[listed("Success_1/A.xlsx", early)])
+    with pytest.raises(RunStopped):
+        run_nightly(Warehouse(spark, root), read_inputs(spark, tables), late, partial(stop_after, "sources"))
+    add_rows(tables, OBJECTS, [listed("Success_1/Z.xlsx", late)])
+    run_etl(spark, tables, root, late)
+    assert stored_marks(Warehouse(spark, root))[TRACKER] == early
+    assert rows_of(upsert_file_tracker(spark, tables, root), "filename") == [("A",), ("Z",)]
 
 
 def test_reports_read_a_loaded_warehouse(spark, loaded):
@@ -183,10 +244,15 @@ def test_a_failed_replay_goes_on_after_its_last_finished_run(spark, awkward_dir,
     monkeypatch.setattr(nightly, "load_facts", fail_third_load)
     with pytest.raises(OSError, match="storage went away"):
         replay_runs(spark, awkward_dir, tmp_path)
+    expected, stopped = SqlWarehouse(awkward_dir), Warehouse(spark, tmp_path)
+    for run_time in expected.times()[:2]:
+        expected.run(run_time)
+    assert_matches_sql(stopped.read(KPI).drop(*OPEN_IDS), expected.connection, KPI_WITHOUT_IDS)
+    assert all(map(stopped.has, (SNAPSHOT, *ROUTE_EXPORTS.values())))
+
     kpi = replay_runs(spark, awkward_dir, tmp_path)
     assert fact_loads == [*EXPORT_TIMES[:3], *EXPORT_TIMES[2:]]
-    expected = SqlWarehouse(awkward_dir)
-    for run_time in expected.times():
+    for run_time in expected.times()[2:]:
         expected.run(run_time)
     assert_matches_sql(kpi.drop(*OPEN_IDS), expected.connection, KPI_WITHOUT_IDS)
 
@@ -207,7 +273,7 @@ def test_one_ticket_through_its_whole_life(spark, tmp_path):
         row, run_time = row | edit, datetime(2025, 1, day)
         intake = sheet_intake(table_of(spark, SHEET, sheet_of(run_time, row)))
         inputs = RunInputs(intake, table_of(spark, OBJECTS, []), table_of(spark, ROSTER, []))
-        run_nightly(warehouse, inputs, run_time, deliver=False)
+        run_nightly(warehouse, inputs, run_time)
         changed = [[stored.insert_date.day for stored in warehouse.read(name).collect()] for name in TICKET_TABLES]
         facts = warehouse.read(FACTS)
         assert changed == [completed, in_progress]
@@ -235,19 +301,20 @@ def test_a_missing_mark_stops_the_job(spark, tmp_path, job):
 def test_a_job_whose_last_write_fails_changes_nothing(
     spark, awkward_dir, loaded, tmp_path, monkeypatch, job, last_table
 ):
-    tables, write = (*ALL_TABLES, KPI), Warehouse.write
+    tables, write = (*ALL_TABLES, KPI), DataFrameWriter.parquet
     before = open_target(spark, awkward_dir, tmp_path, *LOADED_TABLES)
+    before.declare(TEAM_MAP)
     before.adopt(loaded, *tables)
 
-    def fail_on_last_table(warehouse, name, rows):
-        if name == last_table:
+    def fail_on_last_table(writer, folder):
+        if folder.startswith(f"{before.root}/{last_table}/"):
             raise OSError("storage went away")
-        return write(warehouse, name, rows)
+        write(writer, folder)
 
-    monkeypatch.setattr(Warehouse, "write", fail_on_last_table)
+    monkeypatch.setattr(DataFrameWriter, "parquet", fail_on_last_table)
     with pytest.raises(OSError, match="storage went away"):
         job(spark, awkward_dir, tmp_path)
-    assert list(map(Warehouse(spark, tmp_path).folders, tables)) == list(map(before.folders, tables))
+    assert list(map(Warehouse(spark, tmp_path).paths, tables)) == list(map(before.paths, tables))
 
 
 def test_empty_input_leaves_tables_and_marks_alone_but_replaces_the_exports(spark, awkward_dir, empty_dir, tmp_path):
@@ -255,9 +322,9 @@ def test_empty_input_leaves_tables_and_marks_alone_but_replaces_the_exports(spar
     sync_tickets(spark, empty_dir, tmp_path)
     upsert_file_tracker(spark, empty_dir, tmp_path)
     after = Warehouse(spark, tmp_path)
-    assert list(map(after.folders, LOADED_TABLES)) == list(map(before.folders, LOADED_TABLES))
+    assert list(map(after.paths, LOADED_TABLES)) == list(map(before.paths, LOADED_TABLES))
     for export in ROUTE_EXPORTS.values():
-        assert rows_of(spark.read.text(after.folders(export))) == [(",".join(TICKET_COLUMNS),)]
+        assert rows_of(spark.read.text(after.paths(export))) == [(",".join(TICKET_COLUMNS),)]
 
 
 def test_initializing_adds_only_what_is_absent(spark, tmp_path):
@@ -267,8 +334,8 @@ def test_initializing_adds_only_what_is_absent(spark, tmp_path):
         STAGE_LOOKUP, table_of(spark, STAGE_LOOKUP, [{"stage": "S", "stage_order": 1, "stage_color": "pink"}])
     )
     assert initialize(warehouse) == set(ALL_TABLES) - {MARKS, STAGE_LOOKUP}
-    folders = list(map(warehouse.folders, ALL_TABLES))
+    folders = list(map(warehouse.paths, ALL_TABLES))
     assert initialize(warehouse) == set()
-    assert list(map(warehouse.folders, ALL_TABLES)) == folders
+    assert list(map(warehouse.paths, ALL_TABLES)) == folders
     assert stored_marks(warehouse) == dict.fromkeys(TICKET_TABLES, INITIAL_MARK) | {TRACKER: kept, "other_source": kept}
     assert rows_of(warehouse.read(STAGE_LOOKUP), "stage_color") == [("black",), ("blue",), ("pink",), ("purple",)]

@@ -5,25 +5,44 @@ import re
 from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from stageflow import jobs
+from stageflow.jobs import JOBS
 from stageflow.operators.cleaning import clean_rows
-from stageflow.operators.merge import apply_upserts
+from stageflow.operators.merge import changes_among
 from stageflow.operators.tickets import ticket_batch, ticket_upserts
 from stageflow.plans.facts import stage_delta_rows
 from stageflow.plans.files import extract_file_metadata
 from stageflow.plans.kpi import current_kpi_rows
-from stageflow.schemas import FACTS, SHEET, WORK_IN_PROGRESS
+from stageflow.reports.dashboards import KpiFilter, filter_kpis
+from stageflow.schemas import CLIENTS, FACTS, SHEET, WORK_IN_PROGRESS
 from stageflow.sources.storage import materialize
-from stageflow.sources.warehouse import Warehouse
+from stageflow.sources.warehouse import Warehouse, open_target
 from stageflow.workflow import DEFAULT_RUN_TIME
 from tests.support.tables import plan_of, session_settings
 
 READ_ONLY_JOBS = [
     job
-    for job in map(vars(jobs).get, jobs.__all__)
+    for job in JOBS.values()
     if not {"warehouse_dir", "database"} & set(inspect.signature(job).parameters) and "predict" not in job.__name__
 ]
+WRITING_JOBS = [
+    JOBS[name]
+    for name in ("kpi_change_feed", "merge_workbooks", "migrate_warehouse", "rebuild_facts", "stream_reupload_bursts")
+]
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all Parquet writes from now on, those of scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
 
 
 @pytest.fixture
@@ -32,9 +51,10 @@ def source(spark, samples) -> Iterator[Warehouse]:
         yield Warehouse(spark, samples / "sf0.001")
 
 
-@pytest.mark.parametrize("job", READ_ONLY_JOBS, ids=lambda job: job.__name__)
-def test_no_report_pairs_all_rows_or_calls_python_per_row(spark, source, job):
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(job(spark, source.root)))
+@pytest.mark.parametrize("job", READ_ONLY_JOBS + WRITING_JOBS, ids=lambda job: job.__name__)
+def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, source, written_plans, job):
+    plans = [plan_of(job(spark, source.root)), *written_plans]
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
 def test_cleaning_does_not_shuffle(source):
@@ -53,9 +73,17 @@ def test_facts_reach_the_kpi_table_without_a_shuffle(source):
     assert "Exchange" not in above_the_fact_scan
 
 
-def test_a_merge_decides_on_few_stored_columns_and_copies_the_table_without_a_shuffle(source):
+def test_a_merge_decides_on_few_stored_columns_and_copies_files_without_a_shuffle(source, tmp_path, written_plans):
     stored = source.read(WORK_IN_PROGRESS)
     proposals = ticket_upserts(stored, materialize(ticket_batch(source.read(SHEET))), DEFAULT_RUN_TIME)
     (stored_scan,) = [line for line in plan_of(proposals).splitlines() if WORK_IN_PROGRESS in line]
     assert "remarks" not in stored_scan
-    assert "Exchange hashpartitioning" not in plan_of(apply_upserts(stored, proposals, "ticket_id"))
+    target = open_target(source.spark, source.root, tmp_path, WORK_IN_PROGRESS)
+    target.upsert(WORK_IN_PROGRESS, changes_among(proposals), ["ticket_id"])
+    assert "LeftAnti" in written_plans[-1] and "Exchange hashpartitioning" not in written_plans[-1]
+
+
+def test_a_dashboard_filter_reaches_every_scan_of_the_facts(spark, source):
+    setting = KpiFilter(clients=[source.read(CLIENTS).dropna().first().client_name], teams=["Team Alder"])
+    scans = [line for line in plan_of(filter_kpis(spark, source.root, {"mine": setting})).splitlines() if FACTS in line]
+    assert scans and all(re.search(r"PushedFilters: .*EqualTo\(client_id.*In\(associate_id", scan) for scan in scans)
