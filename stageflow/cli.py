@@ -6,7 +6,7 @@ Every job in ``stageflow.jobs`` is a command, and its plain keyword parameters a
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from stageflow.jobs import JOBS
@@ -23,11 +23,11 @@ OPTION_TYPES = {
 }
 
 
-def command_line() -> argparse.ArgumentParser:
+def command_line(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job. Unlike the functions, commands take the present as their default run time."""
     parser = argparse.ArgumentParser(prog="stageflow", description="Load, check and report on staged tickets.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(JOBS.items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -41,9 +41,9 @@ def command_line() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job. Its failure is not caught, so the process ends with an error status."""
-    options = vars(command_line().parse_args(arguments))
+    options = vars(command_line(jobs).parse_args(arguments))
     job, output = options.pop("job"), options.pop("output")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("stageflow").setLevel(logging.INFO)
