@@ -117,6 +117,11 @@ def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_urls(read_table(spark, data_dir, "pages"), URL_RULES)
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as training text, with the ranges of characters to learn."""
+    return render_conversations(chat_segments(read_table(spark, data_dir, "conversations")))
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links and group, and whether it is the one ``kept`` of its group. A null id never is."""
     groups = embedding_groups(read_table(spark, data_dir, "embeddings"))
@@ -138,3 +143,18 @@ def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """The sequence and offset of every piece of every document, with a checksum in place of its ids."""
     pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return pack_best_fit(pieces.drop("ids"), SEQUENCE_TOKENS)
+
+
+_ALL = (
+    page_url_verdicts,
+    page_main_text,
+    document_toxicity,
+    document_quality,
+    simhash_duplicates,
+    embedding_duplicates,
+    benchmark_contamination,
+    document_token_counts,
+    formatted_conversations,
+    packing_layout,
+)
+JOBS = {job.__name__: job for job in _ALL}

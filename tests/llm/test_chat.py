@@ -6,9 +6,10 @@ from itertools import product
 import duckdb
 import pytest
 
+from stageflow.cli import main
 from stageflow.llm import sql
 from stageflow.llm.chat import INSTRUCT, ChatTemplate, Role, chat_segments, read_back, render_conversations
-from stageflow.llm.jobs import conversation_digests
+from stageflow.llm.jobs import JOBS, conversation_digests
 from tests.llm.corpus import table
 from tests.support.tables import assert_matches_sql, rows_of
 
@@ -71,6 +72,12 @@ def test_the_sample_reads_back_as_its_source(spark, corpus, corpus_dir):
     assert_matches_sql(digests.select(digests.columns[:5]), corpus, sql.CONVERSATION_DIGESTS)
 
 
+def test_the_command_line_writes_every_conversation(spark, corpus, corpus_dir, tmp_path):
+    main(["formatted_conversations", corpus_dir, "--output", f"{tmp_path}/chats"], JOBS)
+    expected = corpus.sql("SELECT DISTINCT conv_id FROM conversations ORDER BY conv_id").fetchall()
+    assert rows_of(spark.read.parquet(f"{tmp_path}/chats").where("text LIKE '<s>%'"), "conv_id") == expected
+
+
 ODD_TURNS = [
     *[(1, None, "assistant", "last"), (1, 0, None, "who"), (1, 1, "assistant", None), (1, -4, "user", "")],
     *[(2, 0, "user", "b"), (2, 0, "user", "a"), (2, 0, "assistant", "c"), (2, 0, "assistant", "c")],
