@@ -130,7 +130,7 @@ def fit_quality(
     pooling: float = POOLING,
     sphering: float = SPHERING,
 ) -> QualityModel:
-    """Learn from the ``labelled_examples`` of at most ``max_examples`` ids, in which label 1 is good.
+    """Learn from at most ``max_examples`` of the ``labelled_examples``, in which label 1 is good.
 
     ``pooling`` and ``sphering``, from 0 to 1, are the two degrees of shrinkage. If the examples lack one of the
     labels, every text scores the smoothed share of good examples: one half if there are none at all.

@@ -148,7 +148,7 @@ class ToxicityModel:
 def fit_toxicity(
     documents: DataFrame, labels: DataFrame, label: str = "toxic", max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
-    """Learn from the ``labelled_examples`` of at most ``max_examples`` ids, keeping at most ``MAX_TERMS`` terms.
+    """Learn from at most ``max_examples`` of the ``labelled_examples``, keeping at most ``MAX_TERMS`` terms.
 
     Chance and calibration are fitted on scans that leave the example's own counts out. If the examples lack
     one of the labels, no term is toxic and every text gets the same score: zero if there are none at all.

@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType
 from stageflow.llm.batches import per_text
 from stageflow.llm.tables import spread, whole_text
 from stageflow.llm.words import WordHasher, ngram_hashes
-from stageflow.operators.joins import lookup
 from stageflow.schemas import BIGINT
 from stageflow.sources.storage import materialize
 
@@ -32,7 +31,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, count: int) -> DataFra
 
 
 def labelled_examples(documents: DataFrame, labels: DataFrame, label: str, limit: int = MAX_EXAMPLES) -> DataFrame:
-    """The ``text`` and 0 or 1 ``label`` of the documents of at most ``limit`` labelled ids, without copies.
+    """The ``text`` and 0 or 1 ``label`` of at most ``limit`` labelled documents, without copies.
 
     Labels other than 0 and 1 and null ids are passed over, and an id with both labels has label 1. A text is
     left out if most of its shingles belong to other texts of its label, so that a much copied document
@@ -49,7 +48,8 @@ def labelled_examples(documents: DataFrame, labels: DataFrame, label: str, limit
     shingles = examples.select("label", "example", F.size("sketch").alias("size"), F.explode("sketch").alias("shingle"))
     owners = shingles.groupBy("label", "shingle").agg(F.min(F.struct("example", "size")).alias("owner"))
     originals = owners.groupBy("owner.example", "owner.size").count().where("2 * count > size").select("example")
-    return lookup(examples, originals, "example", spread_by="doc_id", how="inner").select("text", "label")
+    bounded = materialize(originals.orderBy("example").limit(limit))
+    return examples.join(F.broadcast(bounded), "example").select("text", "label")
 
 
 def _sketcher() -> Callable[[str], np.ndarray]:
