@@ -8,6 +8,7 @@ of one serial pass over the whole corpus: no room is lost to sharding.
 
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ ID_TYPE = np.dtype("<u4")
 
 # The larger a batch, the more of its pre-tokens repeat and are encoded only once.
 BATCH_BYTES = 16 * 2**20
+PIECES_PER_BATCH = 500
 LANES = 1024
 
 
@@ -120,14 +122,17 @@ def cut_into_pieces(documents: DataFrame, tokenizer_path: str, capacity: int, en
             place = {"doc_id": doc_id, "piece": number, "start": start, "length": end - start}
             yield place | {"ids": ids[start:end].tobytes()}
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def all_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         encode = tokenizer.pre_token_encoder()
         for batch in by_text_bytes(batches, BATCH_BYTES):
             distinct, indexes, bounds = split_pre_tokens(batch["text"])
-            encoded = pa.array(encode(distinct), pa.list_(pa.uint32())).take(indexes)
-            spans = zip(batch["doc_id"].to_pylist(), bounds[:-1], bounds[1:], strict=True)
-            pieces = [piece for doc_id, low, high in spans for piece in pieces_of(doc_id, encoded[low:high].flatten())]
-            yield pa.RecordBatch.from_pylist(pieces, arrow_schema)
+            encoded = encode(distinct)
+            for doc_id, (low, high) in zip(batch["doc_id"].to_pylist(), pairwise(bounds), strict=True):
+                yield from pieces_of(doc_id, encoded.take(indexes[low:high]).values)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(all_pieces(batches), PIECES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
     return spread(documents.select(F.col("doc_id").cast("long"), tokenizer.text())).mapInArrow(cut, PIECE_SCHEMA)
 

@@ -4,8 +4,9 @@ A text is cut before a space that follows a visible character, and before a comm
 that follows an ASCII letter. The ids of these pre-tokens, put end to end, are the ids of the whole text.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from string import ascii_letters
@@ -17,10 +18,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from stageflow.llm.batches import offsets_of
 from stageflow.llm.tables import whole_text
 
 Encoder = Callable[[list[str]], list[list[int]]]
+ID_LISTS = pa.list_(pa.uint32())
 
 SPACE = ord(" ")
 PRE_TOKENS_PER_CALL = 4096
@@ -42,17 +46,31 @@ class PreTokens(NamedTuple):
 
 def split_pre_tokens(texts: pa.Array) -> PreTokens:
     """Cut texts, none of them null, into pre-tokens. The cuts are new offsets into the same bytes."""
+    content, text_starts = _unpacked(texts)
+    is_cut = _safe_cuts(content)
+    is_cut[text_starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    coded = _packed(content, cuts).dictionary_encode()
+    return PreTokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+
+
+def _unpacked(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts end to end, and where each starts and the last one ends."""
     texts = texts.cast(pa.string())
     _, offsets, content = texts.buffers()
-    text_starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    first, end = int(text_starts[0]), int(text_starts[-1])
-    padded = np.concatenate((np.zeros(3, np.uint8), np.frombuffer(content, np.uint8)[first:end]))
-    scanned = [_may_cut(padded[at : at + SCAN_BYTES + 3]) for at in range(0, end - first, SCAN_BYTES)]
-    is_cut = np.concatenate([*scanned, [True]])
-    is_cut[text_starts - first] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32) + first
-    coded = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content).dictionary_encode()
-    return PreTokens(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(cuts, text_starts))
+    starts = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(content, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
+
+
+def _packed(content: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+
+
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether a cut may come before it."""
+    padded = np.concatenate((np.zeros(3, np.uint8), content))
+    scanned = [_may_cut(padded[at : at + SCAN_BYTES + 3]) for at in range(0, len(content), SCAN_BYTES)]
+    return np.concatenate([*scanned, [True]])
 
 
 def _may_cut(content: np.ndarray) -> np.ndarray:
@@ -81,8 +99,8 @@ class TokenizerFile:
         """Read a local file. Raises ``ValueError`` if the tokenizer is seen to join tokens across our cuts."""
         tokenizer = cls(Path(path).read_bytes(), Path(path).suffix == ".model")
         distinct, indexes, _ = split_pre_tokens(pa.array([tokenizer._lead + PROBE]))
-        by_parts = chain.from_iterable(tokenizer.pre_token_encoder()(distinct.take(indexes)))
-        if [list(by_parts)] != tokenizer._encoder()([PROBE]):
+        by_parts = tokenizer.pre_token_encoder()(distinct).take(indexes).flatten()
+        if [by_parts.to_pylist()] != _plain_encoder(tokenizer._load())([PROBE]):
             raise ValueError(f"{path} does not encode a text word by word")
         return tokenizer
 
@@ -90,28 +108,65 @@ class TokenizerFile:
         """The ``text`` column, ready to be cut: SentencePiece reads a space before any text that is not empty."""
         return F.when(F.col("text") != "", F.concat(F.lit(self._lead), whole_text())).otherwise("").alias("text")
 
-    def pre_token_encoder(self) -> Callable[[pa.Array], Iterator[list[int]]]:
-        """Load the tokenizer, and return a function that gives the ids of each pre-token in turn."""
-        encode = self._encoder()
-        anchor = ANCHOR if self.is_sentencepiece else ""
-        skipped = len(encode([anchor])[0])
+    def pre_token_encoder(self) -> Callable[[pa.Array], pa.ListArray]:
+        """Load the tokenizer, and return a function from pre-tokens to the ids of each."""
+        library = self._load()
+        if _spells_out_bytes(library):
+            encode = partial(_encode_joined, library, _token_bytes(library))
+        else:
+            encode = partial(_encode_singly, _plain_encoder(library), ANCHOR if self.is_sentencepiece else "")
 
-        def encode_each(pre_tokens: pa.Array) -> Iterator[list[int]]:
-            for start in range(0, len(pre_tokens), PRE_TOKENS_PER_CALL):
-                some = pre_tokens[start : start + PRE_TOKENS_PER_CALL].to_numpy(zero_copy_only=False)
-                yield from (ids[skipped:] for ids in encode([anchor + pre_token for pre_token in some]))
+        def encode_all(pre_tokens: pa.Array) -> pa.ListArray:
+            calls = range(0, len(pre_tokens), PRE_TOKENS_PER_CALL)
+            encoded = [encode(pre_tokens[start : start + PRE_TOKENS_PER_CALL]) for start in calls]
+            return pa.chunked_array(encoded, ID_LISTS).combine_chunks()
 
-        return encode_each
+        return encode_all
 
     @property
     def _lead(self) -> str:
         return " " if self.is_sentencepiece else ""
 
-    def _encoder(self) -> Encoder:
+    def _load(self) -> SentencePieceProcessor | Tokenizer:
         if self.is_sentencepiece:
-            processor = SentencePieceProcessor(model_proto=self.content)
-            return lambda texts: processor.encode(texts, num_threads=1)
+            return SentencePieceProcessor(model_proto=self.content)
         tokenizer = Tokenizer.from_buffer(self.content)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        return lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        return tokenizer
+
+
+def _plain_encoder(library: SentencePieceProcessor | Tokenizer) -> Encoder:
+    if isinstance(library, SentencePieceProcessor):
+        return lambda texts: library.encode(texts, num_threads=1)
+    # A batch of one is encoded in the calling thread, and without the cost of offsets.
+    return lambda texts: [library.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+
+
+def _encode_singly(encode: Encoder, anchor: str, pre_tokens: pa.Array) -> pa.ListArray:
+    of_anchor, *encoded = encode([anchor, *(anchor + text for text in pre_tokens.to_numpy(zero_copy_only=False))])
+    return pa.array([ids[len(of_anchor) :] for ids in encoded], ID_LISTS)
+
+
+def _encode_joined(library: Tokenizer, token_bytes: np.ndarray, pre_tokens: pa.Array) -> pa.ListArray:
+    """A call costs as much as a word, so pre-tokens are joined at safe cuts, and told apart again by their bytes."""
+    content, starts = _unpacked(pre_tokens)
+    breaks = np.append(starts[~_safe_cuts(content)[starts]], starts[-1])
+    ids = np.fromiter(chain.from_iterable(_plain_encoder(library)(_packed(content, breaks).to_pylist())), np.uint32)
+    return pa.ListArray.from_arrays(np.searchsorted(offsets_of(token_bytes[ids]), starts), ids)
+
+
+def _spells_out_bytes(library: SentencePieceProcessor | Tokenizer) -> bool:
+    """Whether the tokens of any text stand for exactly its bytes."""
+    if not isinstance(library, Tokenizer) or library.normalizer or not isinstance(library.pre_tokenizer, ByteLevel):
+        return False
+    strips = any(added.lstrip or added.rstrip for added in library.get_added_tokens_decoder().values())
+    return not (strips or library.pre_tokenizer.add_prefix_space)
+
+
+def _token_bytes(library: Tokenizer) -> np.ndarray:
+    """The length of each token by id. A byte-level vocabulary writes one character for each byte."""
+    lengths = np.array([len(library.id_to_token(number)) for number in range(library.get_vocab_size())])
+    for number, added in library.get_added_tokens_decoder().items():
+        lengths[number] = len(added.content.encode())
+    return lengths

@@ -54,7 +54,7 @@ def _piece_count(tokenizer: TokenizerFile) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encode = tokenizer.pre_token_encoder()
         for pre_tokens in batches:
-            yield pa.array(map(len, encode(pre_tokens)), pa.int64())
+            yield encode(pre_tokens).value_lengths().cast(pa.int64())
 
     return count("pre_token").alias("pieces")
 

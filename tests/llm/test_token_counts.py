@@ -1,5 +1,5 @@
 from functools import cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -41,7 +41,7 @@ def test_the_ids_of_the_pre_tokens_are_those_of_the_whole_text(name):
     def check(texts):
         led = [f" {text}" if text and name.endswith(".model") else text for text in texts]
         distinct, indexes, bounds = split_pre_tokens(pa.array(["skipped", *led])[1:])
-        ids = [list(chain(*encode(distinct.take(indexes[low:high])))) for low, high in pairwise(bounds)]
+        ids = [encode(distinct).take(indexes[low:high]).flatten().to_pylist() for low, high in pairwise(bounds)]
         assert ids == [library_encoder(name)(text) for text in texts]
 
     check()
