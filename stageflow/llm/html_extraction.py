@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stageflow.llm.html_outline import CONTAINERS, ROOT, Block, Outline
+from stageflow.llm.html_outline import CONTAINERS, ROOT, Block, Element, Outline
 from stageflow.llm.html_templates import deduce_templates, hosted
 from stageflow.operators.joins import lookup
 from stageflow.sources.storage import materialize
@@ -61,10 +61,10 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def main_text(page: Outline, template: dict[int, Part]) -> str:
-    """The headline and the blocks of the main slot, of the article around it and of the slots that continue it."""
+    """The data in the main slot's region, in the slot of the headline, and between the two."""
     parts, elements = _own_parts(page) | template, page.elements
     shown = [block for block in page.blocks if not elements[block.element].is_furniture]
-    data = [block for block in shown if _is_data(block, parts[elements[block.element].token], template)]
+    data = [block for block in shown if _is_data(block, elements[block.element], parts, template)]
     headline = next((block for block in shown if _is_headline(block, page, template)), None)
     slots, weights = _weigh_slots(page, parts, data, template)
     if not weights:
@@ -81,6 +81,8 @@ def main_text(page: Outline, template: dict[int, Part]) -> str:
     kinds = {elements[block.element].token for block in data if slots[block.element] == main}
     alike = {slots[block.element] for block in data if elements[block.element].token in kinds}
     inside = _region(page, main, heavy & alike)
+    if headline and (beside_headline := slots[headline.element]) != ROOT:
+        inside = [is_inside or slot == beside_headline for is_inside, slot in zip(inside, slots, strict=True)]
     lead = range(first if start is None else start, first)
     return " ".join(block.text for at, block in enumerate(blocks) if inside[block.element] or at in lead)
 
@@ -98,11 +100,16 @@ def _own_parts(page: Outline) -> dict[int, Part]:
     }
 
 
-def _is_data(block: Block, around: Part, template: dict[int, Part]) -> bool:
-    """Fixed text in an element that otherwise holds data is a line that articles share, and is data too."""
+def _is_data(block: Block, element: Element, parts: dict[int, Part], template: dict[int, Part]) -> bool:
+    """Whether a block is neither the template's own text nor an entry of a list of links.
+
+    Fixed text in an element that otherwise holds data is a line that articles share, and is data too.
+    """
+    around = parts[element.token]
     if block.token in template and not around.prose:
         return False
-    return 2 * block.linked <= len(block.text) or around.linked <= around.prose
+    is_link = 2 * block.linked > len(block.text) and around.linked > around.prose
+    return not is_link or element.in_article and element.tag == "p"
 
 
 def _is_headline(block: Block, page: Outline, template: dict[int, Part]) -> bool:

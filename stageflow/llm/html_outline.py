@@ -31,6 +31,10 @@ FURNITURE_WORDS = frozenset(
     "contentinfo cookie cookies copyright footer masthead menu modal nav navbar navigation newsletter notice "
     "pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe".split()
 )
+# Words that declare the article. A header in or of one holds its headline, and is no furniture.
+ARTICLE_WORDS = frozenset(("article", "entry", "post", "story"))
+# A class such as "has-comments" describes its element without saying what it is.
+MODIFIER_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -141,11 +145,12 @@ class Outline:
         self._end_block()
         parent = self.elements[self._open[-1][1]]
         labels = [label for name in ("class", "id", "role") for label in attributes.get(name, "").split()]
-        words = {tag, *map(str.lower, LETTERS.findall(" ".join(labels)))}
+        declared = " ".join(label for label in labels if not label.startswith(MODIFIER_PREFIXES))
+        words = {tag, *map(str.lower, LETTERS.findall(declared))}
         is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) or _is_hidden(attributes)
-        is_furniture |= "header" in words and not parent.in_article
+        in_article = parent.in_article or tag == "main" or not words.isdisjoint(ARTICLE_WORDS)
+        is_furniture |= "header" in words and not in_article
         name = "".join(LETTERS.findall(labels[0])) if labels else ""
-        in_article = parent.in_article or tag in ("article", "main")
         token = token_of(f"<{tag}\n{name}", parent.token)
         element = Element(token, self._open[-1][1], tag, name, is_furniture, in_article)
         self.elements.append(element)
@@ -153,8 +158,10 @@ class Outline:
         return len(self.elements) - 1
 
     def _settle_furniture(self) -> None:
-        """All that is in furniture is furniture. But a wrapper of the headline and most of the text is none."""
-        chars, has_landmark = Counter(), [element.tag in ("h1", "main") for element in self.elements]
+        """All that is in furniture is furniture. But a wrapper of a landmark and most of the text is none."""
+        first_article = next((element for element in self.elements if element.tag == "article"), None)
+        has_landmark = [element.tag in ("h1", "main") or element is first_article for element in self.elements]
+        chars = Counter()
         for block in self.blocks:
             chars[block.element] += len(block.text) - block.linked
         for number in reversed(range(1, len(self.elements))):

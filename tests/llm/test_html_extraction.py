@@ -19,7 +19,8 @@ LAYOUTS = {
     "{body}<div class=share>{teaser}</div></article><section id=comments>{comments}</section></main>"
     "<aside>{teaser}</aside><form><label>Mail</label></form><footer>{notice}</footer>",
     "named": "<div class='page has-sidebar'><div id=mainNav>{menu}</div><div class=cookie-bar>{notice}</div>"
-    "<div class=story><h1>{title}</h1><div class=story-text>{body}</div></div><div class=sidebar>{teaser}</div></div>",
+    "<div class=story><div class=story-header><h1>{title}</h1></div><div class=story-text>{body}</div></div>"
+    "<div class=sidebar>{teaser}</div></div>",
     "opaque": "<div class=qa>{menu}</div><div class=qb><p>{notice}</p><p>{teaser}</p></div><div class=qc>"
     "<h2>{title}</h2>{body}<div class=qd>{notice}</div>{menu}</div><div class=qe>{comments}</div>",
     "bare": "<div>{menu}</div><div><p>{notice}</p></div><div><h1>{title}</h1>{body}</div><div>{comments}</div>",
@@ -91,10 +92,12 @@ def test_copies_and_shared_lines_are_not_taken_for_the_template(spark):
         ("<script>x='</p>'</script><!-- <p>no --><p title='a>b'>yes<style>p{}", "yes"),
         ("<p>shown <span hidden>not</span><button>Go</button> too and <a href=x>linked</a>", "shown too and linked"),
         ("<nav>only a menu</nav><p>cut <a href='x", "cut"),
+        ("<form><article class=has-comments><p><a href=x>a link</a><p>more</article></form>", "a link more"),
+        ("<div><h1>Title</h1><div class=text><p>the long middle</div><blockquote>end", "Title the long middle end"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
     ],
-    ids=["references", "inline", "code", "hidden", "truncated", "overlong", "deep"],
+    ids=["references", "inline", "code", "hidden", "truncated", "wrapped", "around", "overlong", "deep"],
 )
 def test_markup_is_read_leniently(markup, text):
     assert main_text(Outline(markup, ""), {}) == text
