@@ -17,7 +17,7 @@ from stageflow.functions.object_names import (
     folder_status,
     normalize_person_name,
 )
-from stageflow.functions.statuses import associate_key, route, status_id
+from stageflow.functions.statuses import associate_key, route
 from stageflow.functions.text import normalize_header, strip_white_space, title_case
 from stageflow.schemas import DATE, TEXT, TIMESTAMP, WORK_COMPLETED, WORK_IN_PROGRESS, schema_of
 from stageflow.sources.literals import literal_table
@@ -62,7 +62,6 @@ TEXT_CASES = {
     },
     associate_key: {None: "Unassigned", "  ": "Unassigned", " Bob ": "Bob", "Bob\xa0": "Bob\xa0"},
     route: {"Completed": WORK_COMPLETED, **dict.fromkeys([None, "completed", "Rejected"], WORK_IN_PROGRESS)},
-    status_id: {"Completed": 5, "To Do (Mapping)": 9, "completed": None, None: None},
 }
 
 

@@ -214,3 +214,10 @@ def test_files_complete_tickets_by_the_vendor_name_in_their_facts(spark, tmp_pat
     assert rows_of(file_completed_tickets(spark, folder)) == [
         ("renamed since", None, "Acme", "On Hold", 1, date(2025, 1, 1), True)
     ]
+
+
+def test_only_a_status_spelled_as_listed_gets_its_id(spark, tmp_path):
+    ids = {"Completed": 5, "To Do (Mapping)": 9, "completed": None, None: None}
+    tickets = [{"ticket_id": str(status), "ticket_status": status, "insert_date": RUN_TIME} for status in ids]
+    facts = stage_delta_rows(spark, write_tables(tmp_path, work_in_progress=tickets))
+    assert dict(rows_of(facts, "ticket_id", "ticstatus_id")) == {str(status): code for status, code in ids.items()}
