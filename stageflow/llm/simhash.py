@@ -81,8 +81,10 @@ def drop_near_duplicates(
     preference = F.struct(F.col("doc_id").isNull(), "key")
     groups = _grouped(documents, shingle_words, max_distance).groupBy("root")
     key = unused_name(documents, "key")
-    chosen = groups.agg(F.min(preference)["key"].alias(key)).select(key)
-    return documents.withColumn(key, document_key()).dropDuplicates([key]).join(chosen, key, "left_semi").drop(key)
+    # As text, the key has one type on both sides, so the join reuses the shuffle that drops repeated rows.
+    chosen = groups.agg(F.min(preference)["key"].cast("string").alias(key)).select(key)
+    distinct = documents.withColumn(key, document_key().cast("string")).dropDuplicates([key])
+    return distinct.join(chosen, key, "left_semi").drop(key)
 
 
 def link_fingerprints(fingerprints: DataFrame, max_distance: int, list_rows: int = LIST_ROWS) -> DataFrame:

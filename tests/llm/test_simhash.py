@@ -12,7 +12,7 @@ from stageflow.llm.simhash import drop_near_duplicates, link_fingerprints, simha
 from stageflow.llm.tiles import with_component_id
 from tests.llm.brute_force import least_reachable
 from tests.llm.corpus import documents_of, odd_documents, prose, table
-from tests.support.tables import in_order, rows_of
+from tests.support.tables import in_order, plan_of, rows_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -66,11 +66,12 @@ def test_odd_rows_are_linked_by_their_texts(spark, unhelpful_session):
     assert {(9003, 9001), (2, 1), (4, 4), (9004, 5), (None, None)} <= {(row[0], row[2]) for row in groups}
 
 
-def test_one_row_of_each_group_stays_with_all_its_columns(spark):
+def test_one_row_of_each_group_stays_with_all_its_columns_after_one_shuffle(spark, unhelpful_session):
     rows = [(7, prose(1)), (3, prose(1)), (3, prose(1)), (None, prose(1)), (3, prose(2)), (None, prose(3)), (8, None)]
     documents = documents_of(spark, [*rows, (9, "")])
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
+    assert plan_of(kept).split("LocalTableScan")[0].count("Exchange") == 1
     assert rows_of(kept, "doc_id", "text") == in_order([(3, prose(1)), (3, prose(2)), (None, prose(3)), (8, None)])
 
 
