@@ -9,6 +9,7 @@ the sum of ``-ln E`` over its significant segments. So neither length nor clean
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -26,9 +27,11 @@ from stageflow.sources.storage import materialize
 
 # A term is a word or its first few characters, through which inflected forms share their evidence.
 STEM_LENGTHS = (4, 7)
+# An example votes for a term once for each different word that has it, and at most so often.
+MAX_VOTES = 3
 
-# The Dirichlet priors give every term this many pseudo-documents, split between the labels by their sizes.
-PRIOR_DOCUMENTS = 5.0
+# The Dirichlet priors give every term this many votes, split between the labels by their sizes.
+PRIOR_VOTES = 5.0
 # A term is told from the ordinary ones if both its log-odds and its G statistic are this high.
 MIN_LOG_ODDS = 1.5
 MIN_G_STATISTIC = 16.0
@@ -68,26 +71,66 @@ def maximal_segments(scores: np.ndarray) -> list[Segment]:
     return segments
 
 
+def term_log_odds(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
+    """The log-odds of terms with these votes, and zero for those that cannot be told from ordinary ones."""
+    parts, both = [(toxic, toxic_share), (clean, 1 - toxic_share)], np.maximum(clean + toxic, 1)
+    g_statistic = 2 * sum(votes * np.log(np.maximum(votes, 1) / (both * share)) for votes, share in parts)
+    log_odds = np.log((toxic / toxic_share + PRIOR_VOTES) / (clean / (1 - toxic_share) + PRIOR_VOTES))
+    return np.where((log_odds >= MIN_LOG_ODDS) & (g_statistic >= MIN_G_STATISTIC), log_odds, 0.0)
+
+
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted hashes of the toxic ``terms`` with their ``log_odds``, and the log-odds of any ``other`` word."""
+    """The sorted hashes of the suspect ``terms``, with a row of their ``votes`` for each label.
+
+    Toxic examples cast ``toxic_share`` of all votes, and any word without a toxic term scores ``other``.
+    """
 
     terms: np.ndarray
-    log_odds: np.ndarray
+    votes: np.ndarray
+    toxic_share: float
     other: float
 
-    def scan(self, text: str | Column = "text") -> Column:
-        """A text's number of ``words``, and its maximal ``segments`` by their characters."""
-        return per_text(self._scanner, SCAN_TYPE, text)
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "Lexicon":
+        """Keep at most ``MAX_TERMS`` of the terms that are toxic, or would be without one clean example."""
+        counts = materialize(_term_votes(examples))
+        totals = np.array(counts.agg(*[F.zeroifnull(F.sum(name)) + 1 for name in ("clean", "toxic")]).first())
+        share = float(totals[1] / totals.sum())
+
+        @F.arrow_udf("boolean")
+        def is_suspect(clean: pa.Array, toxic: pa.Array) -> pa.Array:
+            return pa.array(term_log_odds(np.maximum(clean.to_numpy() - MAX_VOTES, 0), toxic.to_numpy(), share) > 0)
+
+        suspects = counts.where("toxic > 0").where(is_suspect("clean", "toxic"))
+        table = heaviest(suspects, "toxic", F.lit(1), MAX_TERMS).toArrow().sort_by("term")
+        votes = np.stack((table["clean"].to_numpy(), table["toxic"].to_numpy()))
+        # The other words share the log-odds that balance the toxic terms' greater frequency in toxic text.
+        in_clean, in_toxic = votes[:, term_log_odds(*votes, share) > 0].sum(axis=1) / totals
+        return cls(table["term"].to_numpy(), votes, share, float(-np.log1p(in_toxic - in_clean)))
+
+    def scan(self, text: str | Column = "text", own_label: int | None = None) -> Column:
+        """A text's number of ``words``, and its maximal ``segments`` by their characters.
+
+        Given its ``own_label``, an example is scanned as if it had not voted.
+        """
+        return per_text(partial(self._scanner, own_label), SCAN_TYPE, text)
 
-    def _scanner(self) -> Callable[[str], tuple]:
+    def _scanner(self, own_label: int | None) -> Callable[[str], tuple]:
         words_of = WordHasher(STEM_LENGTHS)
-        terms, log_odds = np.append(self.terms, np.iinfo(np.int64).max), np.append(self.log_odds, 0.0)
+        terms = np.append(self.terms, np.iinfo(np.int64).max)
+        log_odds = np.append(term_log_odds(*self.votes, self.toxic_share), 0.0)
 
         def scan(text: str) -> tuple:
             starts, ends, forms = words_of(text)
             nearest = np.searchsorted(terms, forms)
-            strongest = np.where(terms[nearest] == forms, log_odds[nearest], 0.0).max(axis=0)
+            is_known = terms[nearest] == forms
+            scores = np.where(is_known, log_odds[nearest], 0.0)
+            if own_label is not None and is_known.any():
+                (own_terms, own_votes), votes = _votes_of(forms), self.votes[:, nearest[is_known]]
+                votes[own_label] -= own_votes[np.searchsorted(own_terms, forms[is_known])]
+                scores[is_known] = term_log_odds(*votes, self.toxic_share)
+            strongest = scores.max(axis=0)
             segments = maximal_segments(np.where(strongest > 0, strongest, self.other))
             return len(starts), [(starts[first], ends[last], high - low) for first, last, low, high in segments]
 
@@ -154,13 +197,11 @@ def fit_toxicity(
     one of the labels, no term is toxic and every text gets the same score: zero if there are none at all.
     """
     examples = labelled_examples(documents, labels, label, max_examples)
-    counts = materialize(_term_counts(examples))
-    toxic_total, clean_total = counts.agg(F.zeroifnull(F.sum("toxic")), F.zeroifnull(F.sum("clean"))).first()
-    lexicon, without_clean, without_toxic = _lexicons(counts, toxic_total + 1, clean_total + 1)
-    if not toxic_total:
+    lexicon = Lexicon.fit(examples)
+    if examples.where("label = 1").isEmpty():
         return ToxicityModel(lexicon, ChanceSegments(1.0, 1.0), Calibration(0.0, -np.inf))
-    clean = examples.where("label = 0").select("label", without_clean.scan().alias("scan"))
-    toxic = examples.where("label = 1").select("label", without_toxic.scan().alias("scan"))
+    clean = examples.where("label = 0").select("label", lexicon.scan(own_label=0).alias("scan"))
+    toxic = examples.where("label = 1").select("label", lexicon.scan(own_label=1).alias("scan"))
     scans = materialize(clean.unionByName(toxic))
     chance = ChanceSegments.fit(scans.where("label = 0"))
     return ToxicityModel(lexicon, chance, Calibration.fit(scans, chance.evidence(scans.scan)))
@@ -170,13 +211,20 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
 
-def _term_counts(examples: DataFrame) -> DataFrame:
-    """In how many ``toxic`` and ``clean`` examples each ``term`` stands."""
+def _votes_of(forms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A text's sorted terms, and its votes for each. Saying one word again adds none."""
+    words, *stems = forms[:, np.unique(forms[0], return_index=True)[1]]
+    terms, counts = np.unique(np.concatenate([words, *[stem[stem != words] for stem in stems]]), return_counts=True)
+    return terms, np.minimum(counts, MAX_VOTES)
+
+
+def _term_votes(examples: DataFrame) -> DataFrame:
+    """The votes of the ``toxic`` and of the ``clean`` examples for each ``term``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = WordHasher(STEM_LENGTHS)
         for batch in by_text_bytes(batches, BATCH_BYTES):
-            found = [np.unique(words_of(text.as_py()).forms) for text in batch["text"]]
+            found = [np.repeat(*_votes_of(words_of(text.as_py()).forms)) for text in batch["text"]]
             is_toxic = np.repeat(batch["label"].to_numpy() == 1, [len(terms) for terms in found])
             terms, numbers, both = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
             toxic = np.bincount(numbers[is_toxic], minlength=len(terms))
@@ -184,28 +232,3 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
     counted = examples.mapInArrow(count, "term long, toxic long, clean long")
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-
-
-def _lexicons(counts: DataFrame, toxic_total: int, clean_total: int) -> list[Lexicon]:
-    """The lexicon of all examples, and as it would be without one clean or one toxic example that has the term."""
-    share = toxic_total / (toxic_total + clean_total)
-
-    def g_statistic(toxic: Column, clean: Column) -> Column:
-        parts = [(toxic, share), (clean, 1 - share)]
-        return 2 * sum(F.zeroifnull(seen * F.log(F.try_divide(seen, (toxic + clean) * part))) for seen, part in parts)
-
-    def log_odds(toxic: Column, clean: Column) -> Column:
-        value = F.log((toxic / share + PRIOR_DOCUMENTS) / (clean / (1 - share) + PRIOR_DOCUMENTS))
-        return F.when((value >= MIN_LOG_ODDS) & (g_statistic(toxic, clean) >= MIN_G_STATISTIC), value).otherwise(0.0)
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    versions = {
-        "whole": log_odds(toxic, clean),
-        "without_clean": log_odds(toxic, F.greatest(clean - 1, F.lit(0))),
-        "without_toxic": log_odds(toxic - 1, clean),
-    }
-    scored = counts.where(toxic > 0).withColumns(versions).where("without_clean > 0")
-    table = heaviest(scored, "toxic", F.lit(1), MAX_TERMS).toArrow().sort_by("term")
-    # The other words share the log-odds that balance the toxic terms' greater frequency in toxic text.
-    other = -np.log1p(np.sum(table["toxic"].to_numpy() / toxic_total - table["clean"].to_numpy() / clean_total))
-    return [Lexicon(table["term"].to_numpy(), table[name].to_numpy(), float(other)) for name in versions]
