@@ -9,8 +9,9 @@ from xxhash import xxh64_intdigest
 
 # HTML's elements by the part that they play here. Any other is inline and leaves its text in place.
 CONTAINERS = frozenset("article aside center details dialog div footer form header main nav section td".split())
-TEXT_BLOCKS = frozenset(
-    "address blockquote caption dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup "
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TEXT_BLOCKS = HEADINGS | frozenset(
+    "address blockquote caption dd dl dt fieldset figcaption figure hgroup "
     "li menu ol p pre summary table tbody tfoot th thead tr ul".split()
 )
 CONTROLS = frozenset("audio button canvas label object select svg template video".split())
@@ -144,7 +145,9 @@ class Outline:
     def _add_element(self, tag: str, attributes: dict[str, str]) -> int:
         self._end_block()
         parent = self.elements[self._open[-1][1]]
-        labels = [label for name in ("class", "id", "role") for label in attributes.get(name, "").split()]
+        # A heading's id is an anchor made from its words, and says nothing about its part in the page.
+        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        labels = [label for name in naming for label in attributes.get(name, "").split()]
         declared = " ".join(label for label in labels if not label.startswith(MODIFIER_PREFIXES))
         words = {tag, *map(str.lower, LETTERS.findall(declared))}
         is_furniture = tag in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS) or _is_hidden(attributes)

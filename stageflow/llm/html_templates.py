@@ -31,6 +31,8 @@ MIN_SHARE = 0.1
 MIN_ORDERED = 0.9
 # Pages that have more of their prose than this in common are copies of one page, not fillings of a template.
 MAX_FIXED_PROSE = 0.95
+# So are the pages of an optional class whose text in the slots of other classes is this share of their prose.
+COPIED_PROSE = 0.5
 
 OCCURRENCE_TYPE = schema_of(token=BIGINT, parent=BIGINT, is_text=BOOLEAN, count=BIGINT, prose=BIGINT, linked=BIGINT)
 
@@ -49,9 +51,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     copies of one, have no template.
     """
     outlined = hosted(pages).where("host != ''").select("host", _occurrences().alias("occurrences"))
-    numbered = outlined.withColumn("page", F.monotonically_increasing_id())
-    listed = numbered.select("host", "page", F.posexplode_outer("occurrences"))
-    occurrences = materialize(listed.select("host", "page", "pos", "col.*"))
+    page_prose = F.expr("aggregate(occurrences, 0L, (so_far, found) -> so_far + IF(found.is_text, found.prose, 0))")
+    numbered = outlined.withColumns({"page": F.monotonically_increasing_id(), "page_prose": page_prose})
+    listed = numbered.select("host", "page", "page_prose", F.posexplode_outer("occurrences"))
+    occurrences = materialize(listed.select("host", "page", "page_prose", "pos", "col.*"))
 
     tokens = materialize(_frequent_tokens(occurrences, min_pages, min_share))
     classes = _nest(tokens.join(_order_by_class(occurrences, tokens), "vector"))
@@ -110,6 +113,7 @@ def _frequent_tokens(occurrences: DataFrame, min_pages: int, min_share: float) -
         F.avg("pos").alias("position"),
         F.sum("prose").alias("prose"),
         F.sum("linked").alias("linked"),
+        F.sum("page_prose").alias("page_prose"),
     )
     tokens = materialize(tokens.where(F.col("pages") >= min_pages))
     hosts = tokens.where("token = parent").select("host", F.col("pages").alias("host_pages"))
@@ -130,15 +134,19 @@ def _nest(tokens: DataFrame) -> DataFrame:
     """Keep the tokens of valid classes, and name each one's ``class_id`` and ``parent_class``.
 
     A class is valid if it is ordered and has elements, which all lie within a single other class. Any other falls
-    apart into its elements, each with the text that always comes with it, and its remaining text is data.
+    apart into its elements, each with the text that always comes with it, and its remaining text is data. The copies
+    of one article form a class too, all of whose text is data.
     """
     is_text, vector = F.col("is_text"), F.col("vector")
     in_vector, in_class = Window.partitionBy("host", "vector"), Window.partitionBy("host", "class_id")
     outer_vector = F.when(~is_text, F.nullif("parent_vector", vector))
     is_nested = F.min(outer_vector).over(in_vector).eqNullSafe(F.max(outer_vector).over(in_vector))
-    is_valid = F.col("is_ordered") & is_nested & F.bool_or(~is_text).over(in_vector)
+    in_outer_slots = F.sum(F.when(is_text & (F.col("parent_vector") != vector), F.col("prose")).otherwise(0))
+    is_optional = F.col("pages") < F.col("host_pages")
+    is_copied = is_optional & (in_outer_slots.over(in_vector) > COPIED_PROSE * F.col("page_prose"))
+    is_valid = F.col("is_ordered") & is_nested & F.bool_or(~is_text).over(in_vector) & ~is_copied
     class_id = F.when(is_valid, F.min("token").over(in_vector)).when(~is_text, F.col("token"))
-    class_id = class_id.when(F.col("parent_vector") == vector, F.col("parent"))
+    class_id = class_id.when((F.col("parent_vector") == vector) & ~is_copied, F.col("parent"))
     classed = materialize(_with_parents(tokens, "vector").withColumn("class_id", class_id).dropna(subset="class_id"))
     outer_class = F.max(F.when(~is_text, F.nullif("parent_class_id", "class_id"))).over(in_class)
     return _with_parents(classed, "class_id").withColumn("parent_class", outer_class)

@@ -84,6 +84,15 @@ def test_copies_and_shared_lines_are_not_taken_for_the_template(spark):
     assert rows_of(extract_main_text(pages_of(spark, rows)), "page_id", "text") == in_order(expected)
 
 
+def test_a_much_copied_article_keeps_the_kinds_of_block_that_only_it_has(spark):
+    cases = [page_of("opaque", seed) for seed in range(1, 21)]
+    markup, article = page_of("opaque", 23)
+    last, quote = prose(2303, 40), prose(77, 9)
+    cases += [(markup.replace(f"{last}</p>", f"{last}</p><blockquote>{quote}</blockquote>"), f"{article} {quote}")] * 10
+    pages = pages_of(spark, [(at, "http://copied.test/", markup) for at, (markup, _) in enumerate(cases)])
+    assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(article for _, article in cases))
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
@@ -94,10 +103,11 @@ def test_copies_and_shared_lines_are_not_taken_for_the_template(spark):
         ("<nav>only a menu</nav><p>cut <a href='x", "cut"),
         ("<form><article class=has-comments><p><a href=x>a link</a><p>more</article></form>", "a link more"),
         ("<div><h1>Title</h1><div class=text><p>the long middle</div><blockquote>end", "Title the long middle end"),
+        ("<article><h2 id=related-work>Related work</h2><p>text<h2 class=share>Share</h2>", "Related work text"),
         ("&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
         ("<div><b>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
     ],
-    ids=["references", "inline", "code", "hidden", "truncated", "wrapped", "around", "overlong", "deep"],
+    ids=["references", "inline", "code", "hidden", "truncated", "wrapped", "around", "anchor", "overlong", "deep"],
 )
 def test_markup_is_read_leniently(markup, text):
     assert main_text(Outline(markup, ""), {}) == text
