@@ -29,6 +29,8 @@ SEED_WORDS = 3
 # An n-gram is rare if it is in at most this share of the documents, or in at most this many.
 RARE_SHARE = 1e-4
 RARE_DOCUMENTS = 4
+# An n-gram in more different items than this is the test's own formula, such as an instruction.
+RARE_ITEMS = 16
 # Two seeds agree if they put the start of the item at most this many words apart.
 MAX_DRIFT = 16
 
@@ -48,6 +50,7 @@ class LeakRule:
     """A copy must score as much as ``share`` of its item's words, but from ``fewest`` to ``most`` words.
 
     An item shorter than ``fewest`` must be there whole. One with no more words than a seed is never reported.
+    Wording that many items share is no leak by itself, unless an item has next to no other.
     """
 
     share: float = 0.5
@@ -164,14 +167,30 @@ def _analysed(items: DataFrame, rule: LeakRule) -> DataFrame:
     return materialize(hashed.withColumns(extras).where(F.size("words") > SEED_WORDS))
 
 
+def _telling_grams(items: DataFrame) -> DataFrame:
+    """Each item's n-grams, without those of a formula if it has two neighbouring ones of its own.
+
+    A formula would join every passage that holds it to all the items that do.
+    """
+    sized = items.withColumns({"size": F.size("grams"), "wording": F.xxhash64("words")})
+    grams = sized.select("item", "words_needed", "size", "wording", F.posexplode("grams").alias("item_at", "gram"))
+    sharing = grams.groupBy("gram").agg(F.count_distinct("wording").alias("items"))
+    marked = lookup(grams, sharing.where(F.col("items") > RARE_ITEMS), "gram", spread_by="item")
+    is_own, in_item = F.col("items").isNull(), Window.partitionBy("item")
+    paired = marked.withColumn("is_paired", is_own & F.lag(is_own, default=False).over(in_item.orderBy("item_at")))
+    is_trimmed = F.bool_or("is_paired").over(in_item) & ~F.bool_and(is_own).over(in_item)
+    kept = paired.withColumn("is_trimmed", is_trimmed).where(is_own | ~F.col("is_trimmed"))
+    return materialize(kept.select("item", "words_needed", "size", "is_trimmed", "item_at", "gram"))
+
+
 def _seeds(texts: DataFrame, items: DataFrame, rare_documents: float) -> DataFrame:
     """The ``gram`` at ``item_at`` of an ``item`` is a seed if it is rare, or one of the two rarest of its stretch.
 
     Stretches are so short that any exact copy long enough to be reported holds a whole one. So an item is
-    found even if it has leaked into so many documents that none of its n-grams is rare any more.
+    found even if it has leaked into so many documents that none of its n-grams is rare any more. The remainder
+    after the last whole stretch counts only for an item with a formula, whose own words may all stand there.
     """
-    grams = items.select("item", "words_needed", F.size("grams").alias("size"), F.posexplode("grams"))
-    grams = grams.withColumnsRenamed({"pos": "item_at", "col": "gram"})
+    grams = _telling_grams(items)
     known = GramFilter.of(grams)
 
     def finder() -> Callable[[str], np.ndarray]:
@@ -188,7 +207,8 @@ def _seeds(texts: DataFrame, items: DataFrame, rare_documents: float) -> DataFra
     stretched = grams.join(frequencies, "gram").withColumn("span", F.expr(f"(words_needed - {SEED_WORDS - 2}) div 2"))
     stretch = F.expr("item_at div greatest(span, 1)")
     rarity = F.row_number().over(Window.partitionBy("item", stretch).orderBy("count", "item_at"))
-    is_seed = (F.col("count") <= rare_documents) | (rarity <= 2) & ((stretch + 1) * F.col("span") <= F.col("size"))
+    is_whole = (stretch + 1) * F.col("span") <= F.col("size")
+    is_seed = (F.col("count") <= rare_documents) | (rarity <= 2) & (is_whole | F.col("is_trimmed"))
     return stretched.withColumn("is_seed", is_seed).where("is_seed").select("gram", "item", "item_at")
 
 

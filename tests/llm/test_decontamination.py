@@ -65,6 +65,22 @@ def test_an_item_is_located_anywhere_however_often_it_has_leaked(spark):
     assert rows_of(leaks, "key.doc_id", "similarity", "start", "end") == expected
 
 
+def test_an_instruction_that_many_items_share_is_no_leak(spark):
+    instruction = prose(3, 21)
+    items = [(at, f"{instruction} task{at} {prose(100 + at, 20)}") for at in range(40)]
+    items += [(50, f"{instruction} very short"), *[(at, ITEM) for at in range(60, 100)]]
+    cases = [(instruction, None), (items[7][1], 7), (ITEM, 99), *[(items[40][1], 50)] * 6]
+    rows = [(at, f"{prose(at + 10)} begin {text} end") for at, (text, _) in enumerate(cases)]
+    flags = flag_contaminated(documents_of(spark, rows), items_of(spark, items))
+    assert rows_of(flags, "doc_id", "item_id") == list(enumerate(item for _, item in cases))
+
+
+def test_an_item_with_hardly_any_wording_of_its_own_is_still_found(spark):
+    items = [(at, f"{ITEM} {at}") for at in range(40)]
+    flags = flag_contaminated(documents_of(spark, [(1, items[5][1])]), items_of(spark, items))
+    assert rows_of(flags, "item_id", "similarity") == [(5, 1.0)]
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark, unhelpful_session):
     clean, leaked = [*odd_documents(), (1, "yes or no")], [(9007, ITEM), (None, ITEM), (None, ITEM), (2, "a b c d")]
     items = items_of(spark, [(1, None), (2, ""), (3, "yes or no"), (None, ITEM), (None, ITEM), (4, "A b, c d.")])
