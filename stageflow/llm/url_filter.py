@@ -3,23 +3,20 @@
 The addresses that the rules allow and those that they block each train a variable-order Markov model of
 characters, with Witten-Bell smoothing. An address without a rule is scored by the difference of its two
 log-likelihoods per character, which held-out addresses calibrate to a probability of being allowed.
+
+The models are tables, and they are applied by joins, so they can grow with the corpus.
 """
 
-import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 from string import ascii_lowercase, ascii_uppercase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
-from stageflow.llm.batches import per_text
-from stageflow.llm.tables import heaviest, whole_text
+from stageflow.llm.tables import whole_text
 from stageflow.llm.training import Calibration
+from stageflow.operators.joins import lookup
 from stageflow.sources.storage import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -28,12 +25,13 @@ HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Neither sign can stand in a host or a path, so they mark the two ends of an address.
 START, END = "#", "?"
 MAX_ORDER = 5
-# A context is as long as the data supports: n-grams seen less often, or beyond this many, back off to shorter ones.
+# A context is as long as the data supports: n-grams seen less often back off to shorter ones.
 MIN_COUNT = 2
-MAX_GRAMS = 400_000
 # One in so many of the ruled addresses is kept out of the models, to calibrate them.
 HOLD_OUT = 5
-CACHED_GRAMS = 2**17
+MODELS = ("allowed", "blocked")
+# Logarithms are added as whole numbers of these steps, so that the order of adding cannot change a score.
+STEPS_PER_NAT = 10**9
 
 
 @dataclass(frozen=True)
@@ -55,33 +53,6 @@ class UrlRule:
         return ((host == self.host) | host.endswith(f".{self.host}")) & path.startswith(self.path)
 
 
-class MarkovModel:
-    """The probability of a character after its context, from the counts of n-grams of all orders.
-
-    A context passes on to the next shorter one a weight of one for each character that it has seen, plus the
-    counts of its pruned n-grams. Below the empty context, all characters of the ``alphabet`` are equally likely.
-    """
-
-    def __init__(self, counts: Mapping[str, int], alphabet: int):
-        self._counts, self._alphabet = counts, alphabet
-        self._kept, self._kinds = Counter(), Counter()
-        for gram, count in counts.items():
-            if count and gram != START:
-                self._kept[gram[:-1]] += count
-                self._kinds[gram[:-1]] += 1
-
-    def probability(self, gram: str) -> float:
-        """Of the n-gram's last character, after its others."""
-        estimate = 1 / self._alphabet
-        for start in reversed(range(len(gram))):
-            context = gram[start:-1]
-            if not (kept := self._kept[context]):
-                break
-            passed_on = self._kinds[context] + self._counts.get(context, kept) - kept
-            estimate = (self._counts.get(gram[start:], 0) + passed_on * estimate) / (kept + passed_on)
-        return estimate
-
-
 def url_host(url: str | Column = "url") -> Column:
     """What follows the first ``://`` up to the path, query or fragment, with A to Z lower-cased."""
     return F.translate(F.regexp_extract(whole_text(url), HOST_AND_PATH, 1), ascii_uppercase, ascii_lowercase)
@@ -104,33 +75,30 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def filter_urls(
-    pages: DataFrame,
-    rules: Sequence[UrlRule],
-    min_probability: float = 0.5,
-    max_order: int = MAX_ORDER,
-    max_grams: int = MAX_GRAMS,
+    pages: DataFrame, rules: Sequence[UrlRule], min_probability: float = 0.5, max_order: int = MAX_ORDER
 ) -> DataFrame:
     """``apply_rules``, with every row's ``log_ratio`` and ``allow_probability``, and a verdict for all rows.
 
     Those without a rule are allowed from ``min_probability`` up. The models count each distinct ruled address
-    once, and keep the ``max_grams`` commonest n-grams. Unless the rules both allow and block something there is
-    nothing to learn, and the probability is one half.
+    once. Unless the rules both allow and block something there is nothing to learn, and the probability is one half.
 
     A null or malformed URL is judged as the empty address, and a long one whole. Rows are judged one by one,
     even if repeated; other columns are ignored, and no pages give no rows.
     """
-    ruled, address = apply_rules(pages, rules), F.concat("host", "path")
-    label = (F.col("verdict") == ALLOW).cast("int").alias("label")
-    examples = materialize(ruled.where(F.col("rule").isNotNull()).select(address.alias("text"), label).distinct())
-    is_held_out = F.pmod(F.xxhash64("text"), F.lit(HOLD_OUT)) == 0
-    grams = heaviest(count_grams(examples.where(~is_held_out), max_order), "both", F.lit(1), max_grams).toArrow()
-
-    if examples.where(is_held_out).select("label").distinct().count() == 2:
-        calibration = Calibration.fit(examples.where(is_held_out), _log_ratio(grams, "text"))
+    ruled = materialize(apply_rules(pages, rules).withColumn("row", F.monotonically_increasing_id()))
+    address, has_rule = F.concat("host", "path"), F.col("rule").isNotNull()
+    example = address.alias("text"), (F.col("verdict") == ALLOW).cast("int").alias("label")
+    is_held_out = F.pmod(F.xxhash64(address), F.lit(HOLD_OUT)) == 0
+    counts = materialize(count_grams(ruled.where(has_rule & ~is_held_out).select(*example).distinct(), max_order))
+    ratios = materialize(log_ratios(ruled.select("row", address.alias("text")), counts, max_order))
+    scored = ruled.join(ratios, "row").drop("row")
+
+    held_out = scored.where(has_rule & is_held_out).select(*example, "log_ratio").distinct()
+    if ruled.where(has_rule & is_held_out).select("verdict").distinct().count() == 2:
+        calibration = Calibration.fit(held_out, F.col("log_ratio"))
     else:
         calibration = Calibration(slope=1.0, intercept=0.0)
-    scored = ruled.withColumn("log_ratio", _log_ratio(grams, address))
-    scored = scored.withColumn("allow_probability", calibration(scored.log_ratio))
+    scored = scored.withColumn("allow_probability", calibration(F.col("log_ratio")))
     by_model = F.when(scored.allow_probability >= min_probability, ALLOW).otherwise(BLOCK)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model))
 
@@ -149,27 +117,62 @@ def count_grams(examples: DataFrame, max_order: int) -> DataFrame:
     return totals.where(F.col("both") >= MIN_COUNT).withColumn("blocked", F.col("both") - F.col("allowed"))
 
 
-def _log_ratio(grams: pa.Table, address: str | Column) -> Column:
-    if not (grams["allowed"].to_numpy().any() and grams["blocked"].to_numpy().any()):
-        return F.lit(0.0)
+def log_ratios(addresses: DataFrame, counts: DataFrame, max_order: int) -> DataFrame:
+    """For each ``row``, the ``log_ratio`` per character of its ``text``. It is zero if a model has no counts.
 
-    def scorer() -> Callable[[str], float]:
-        known = grams["gram"].to_pylist()
-        order, alphabet = max(map(len, known)), sum(len(gram) == 1 for gram in known)
-        allowed, blocked = (
-            MarkovModel(dict(zip(known, grams[name].to_pylist(), strict=True)), alphabet)
-            for name in ("allowed", "blocked")
-        )
+    The models are evaluated once for each distinct n-gram, and the results are joined to where it stands.
+    """
+    if not all(counts.agg(*map(F.sum, MODELS)).first()):
+        return addresses.select("row", F.lit(0.0).alias("log_ratio"))
+    padded = F.concat(F.lit(START * (max_order - 1)), "text", F.lit(END))
+    at_each_place = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{max_order}}}))."), 1)
+    places = addresses.select("row", F.explode(at_each_place).alias("gram"))
+    estimates = character_probabilities(places.select("gram").distinct(), counts)
+    steps = (F.log(F.col("allowed") / F.col("blocked")) * STEPS_PER_NAT).cast("long").alias("steps")
+    rated = lookup(places, materialize(estimates.select("gram", steps)), "gram", spread_by="row")
+    return rated.groupBy("row").agg((F.sum("steps") / F.count("*") / STEPS_PER_NAT).alias("log_ratio"))
+
+
+def character_probabilities(grams: DataFrame, counts: DataFrame) -> DataFrame:
+    """For each distinct ``gram``, how likely its last character is after its others, if ``allowed`` and ``blocked``.
+
+    Below the empty context, all known characters and one for the unknown are equally likely. Each longer context
+    blends its own counts with the estimate of the one before it, and one that was never seen changes nothing.
+    """
+    alphabet = counts.where(F.length("gram") == 1).count()
+    suffixes = grams.withColumn("order", F.explode(F.sequence(F.lit(1), F.length("gram"))))
+    suffixes = suffixes.withColumn("suffix", F.right("gram", "order")).withColumn("context", _context_of("suffix"))
+    counted = lookup(suffixes, counts.select(F.col("gram").alias("suffix"), *MODELS), "suffix", spread_by="gram")
+    known = lookup(counted, _contexts(counts), "context", spread_by="gram", keys_from=suffixes)
 
-        @lru_cache(CACHED_GRAMS)
-        def of_gram(gram: str) -> float:
-            return math.log(allowed.probability(gram) / blocked.probability(gram))
+    def blend(shorter: Column, step: Column) -> Column:
+        blended = (step["count"] + step["passed_on"] * shorter) / (step["kept"] + step["passed_on"])
+        return F.when(step["kept"] > 0, blended).otherwise(shorter)
 
-        def per_character(text: str) -> float:
-            marked = START + text + END
-            ends = range(2, len(marked) + 1)
-            return sum(of_gram(marked[max(end - order, 0) : end]) for end in ends) / len(ends)
+    def estimate(model: str) -> Column:
+        weights = f"{model}_weights.kept", f"{model}_weights.passed_on"
+        step = F.struct("order", F.zeroifnull(model).alias("count"), *weights)
+        return F.aggregate(F.sort_array(F.collect_list(step)), F.lit(1 / alphabet), blend).alias(model)
+
+    return known.groupBy("gram").agg(*map(estimate, MODELS))
+
+
+def _context_of(gram: str) -> Column:
+    return F.left(gram, F.length(gram) - 1)
+
+
+def _contexts(counts: DataFrame) -> DataFrame:
+    """The weight that each ``context`` has ``kept`` for its own n-grams, and that ``passed_on`` to the next shorter.
+
+    It passes on one for each character that it has seen, plus the counts of its n-grams that were too rare to keep.
+    """
+    followers = counts.where(F.col("gram") != START).groupBy(_context_of("gram").alias("context"))
+    kept = [F.sum(model).alias(f"{model}_kept") for model in MODELS]
+    kinds = [F.count_if(F.col(model) > 0).alias(f"{model}_kinds") for model in MODELS]
+    contexts = followers.agg(*kept, *kinds).join(counts.withColumnRenamed("gram", "context"), "context", "left")
 
-        return per_character
+    def weights(model: str) -> Column:
+        passed_on = F.col(f"{model}_kinds") + F.zeroifnull(F.col(model) - F.col(f"{model}_kept"))
+        return F.struct(F.col(f"{model}_kept").alias("kept"), passed_on.alias("passed_on")).alias(f"{model}_weights")
 
-    return per_text(scorer, DoubleType(), address)
+    return contexts.select("context", *map(weights, MODELS))

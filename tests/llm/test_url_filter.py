@@ -1,12 +1,25 @@
 """All hosts and addresses here are made up."""
 
 import math
+from collections import Counter
 
 import pytest
 
 from stageflow.llm import sql
 from stageflow.llm.jobs import URL_RULES, page_url_verdicts
-from stageflow.llm.url_filter import ALLOW, BLOCK, END, MarkovModel, UrlRule, apply_rules, count_grams, filter_urls
+from stageflow.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    END,
+    START,
+    UrlRule,
+    apply_rules,
+    character_probabilities,
+    count_grams,
+    filter_urls,
+    log_ratios,
+)
+from stageflow.sources.storage import materialize
 from tests.llm.corpus import VOCABULARY, table
 from tests.support.tables import assert_matches_sql, rows_of
 
@@ -27,6 +40,19 @@ def pages_of(spark, rows):
     return table(spark, "page_id long, url string", rows)
 
 
+def plain_log_likelihood(text: str, counts: Counter, alphabet: int, order: int) -> float:
+    """Per character, working through every context of every character."""
+    marked, total = START + text + END, 0.0
+    for at in range(1, len(marked)):
+        estimate = 1 / alphabet
+        for context in (marked[start:at] for start in range(at, max(at - order, -1), -1)):
+            if seen := [count for gram, count in counts.items() if count and gram != START and gram[:-1] == context]:
+                passed_on = len(seen) + (counts[context] - sum(seen) if context else 0)
+                estimate = (counts[context + marked[at]] + passed_on * estimate) / (sum(seen) + passed_on)
+        total += math.log(estimate)
+    return total / (len(marked) - 1)
+
+
 def test_the_longest_fitting_rule_wins(spark):
     ruled = apply_rules(pages_of(spark, enumerate(case[0] for case in RULED)), URL_RULES)
     assert rows_of(ruled) == [(at, *case[1:]) for at, case in enumerate(RULED)]
@@ -41,12 +67,25 @@ def test_the_sample_follows_the_rules_and_every_url_has_a_verdict(spark, corpus,
 
 def test_the_smoothed_probabilities_add_up_to_one_after_any_context(spark):
     examples = table(spark, "text string, label int", [(f"{word}.test/{word}", 1) for word in VOCABULARY[:300]])
-    counts = dict(rows_of(count_grams(examples, 4), "gram", "allowed"))
+    counted = materialize(count_grams(examples, 4))
+    counts = dict(rows_of(counted, "gram", "allowed"))
     alphabet = [gram for gram in counts if len(gram) == 1 and gram != "#"] + ["~"]
     assert END in alphabet and counts[".tes"] == 300
-    model = MarkovModel(counts, len(alphabet))
-    for context in ("", "#", "#ba", "tes", "e.t", "~~~"):
-        assert math.isclose(sum(model.probability(context + character) for character in alphabet), 1)
+    contexts = ("", "#", "#ba", "tes", "e.t", "~~~")
+    grams = table(spark, "gram string", [(context + character,) for context in contexts for character in alphabet])
+    probabilities = dict(rows_of(character_probabilities(grams.select("gram"), counted), "gram", "allowed"))
+    for context in contexts:
+        assert math.isclose(sum(probabilities[context + character] for character in alphabet), 1)
+
+
+def test_models_too_large_to_broadcast_score_as_a_walk_through_each_address(spark, unhelpful_session):
+    examples = [(f"{word}.{'ab'[at % 2]}/🙂{word}", at % 2) for at, word in enumerate(VOCABULARY[:80])]
+    counts = materialize(count_grams(table(spark, "text string, label int", examples), 4))
+    allowed, blocked = (Counter(dict(rows_of(counts, "gram", model))) for model in ("allowed", "blocked"))
+    size, texts = sum(len(gram) == 1 for gram in allowed), ["", "b", "bade.a/🙂fi", "~é.b/🙂🙂go", "bade.a/🙂fi"]
+    expected = [plain_log_likelihood(t, allowed, size, 4) - plain_log_likelihood(t, blocked, size, 4) for t in texts]
+    ratios = rows_of(log_ratios(table(spark, "row long, text string", enumerate(texts)), counts, 4))
+    assert [ratio for _, ratio in ratios] == pytest.approx(expected, abs=1e-8)
 
 
 def test_urls_without_a_rule_fare_like_those_that_they_resemble(spark):
