@@ -1,8 +1,8 @@
 """Test items that have leaked into training documents, as they are or edited.
 
-The word n-grams of the items are counted over the whole corpus, and the rare ones become seeds. Seeds join
-passages of the documents to items, and wherever two seeds agree on the place of an item, a Smith-Waterman
-alignment of the words scores the copy. Case, punctuation and spacing play no part.
+The word n-grams of the items are seeds, in however many documents they stand: an item's own leaks make its
+n-grams common. Seeds join passages of the documents to items, and wherever two seeds agree on the place of an
+item, a Smith-Waterman alignment of the words scores the copy. Case, punctuation and spacing play no part.
 """
 
 import math
@@ -26,9 +26,6 @@ from stageflow.sources.storage import materialize
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 SEED_WORDS = 3
-# An n-gram is rare if it is in at most this share of the documents, or in at most this many.
-RARE_SHARE = 1e-4
-RARE_DOCUMENTS = 4
 # An n-gram in more different items than this is the test's own formula, such as an instruction.
 RARE_ITEMS = 16
 # Two seeds agree if they put the start of the item at most this many words apart.
@@ -74,7 +71,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_
     texts, on either side, match nothing. Repeated rows count once, and other columns are ignored.
     """
     texts, items = spread(documents.select("doc_id", "text")), _analysed(items, rule)
-    seeds = materialize(_seeds(texts, items, max(RARE_SHARE * documents.count(), RARE_DOCUMENTS)))
+    seeds = materialize(_telling_grams(items))
     passages = texts.select(document_key().alias("key"), _passages(GramFilter.of(seeds)).alias("passages"))
     passages = passages.select("key", F.inline_outer("passages")).where(F.col("text").isNotNull())
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
@@ -172,44 +169,14 @@ def _telling_grams(items: DataFrame) -> DataFrame:
 
     A formula would join every passage that holds it to all the items that do.
     """
-    sized = items.withColumns({"size": F.size("grams"), "wording": F.xxhash64("words")})
-    grams = sized.select("item", "words_needed", "size", "wording", F.posexplode("grams").alias("item_at", "gram"))
+    grams = items.select("item", F.xxhash64("words").alias("wording"), F.posexplode("grams").alias("item_at", "gram"))
     sharing = grams.groupBy("gram").agg(F.count_distinct("wording").alias("items"))
     marked = lookup(grams, sharing.where(F.col("items") > RARE_ITEMS), "gram", spread_by="item")
     is_own, in_item = F.col("items").isNull(), Window.partitionBy("item")
     paired = marked.withColumn("is_paired", is_own & F.lag(is_own, default=False).over(in_item.orderBy("item_at")))
     is_trimmed = F.bool_or("is_paired").over(in_item) & ~F.bool_and(is_own).over(in_item)
     kept = paired.withColumn("is_trimmed", is_trimmed).where(is_own | ~F.col("is_trimmed"))
-    return materialize(kept.select("item", "words_needed", "size", "is_trimmed", "item_at", "gram"))
-
-
-def _seeds(texts: DataFrame, items: DataFrame, rare_documents: float) -> DataFrame:
-    """The ``gram`` at ``item_at`` of an ``item`` is a seed if it is rare, or one of the two rarest of its stretch.
-
-    Stretches are so short that any exact copy long enough to be reported holds a whole one. So an item is
-    found even if it has leaked into so many documents that none of its n-grams is rare any more. The remainder
-    after the last whole stretch counts only for an item with a formula, whose own words may all stand there.
-    """
-    grams = _telling_grams(items)
-    known = GramFilter.of(grams)
-
-    def finder() -> Callable[[str], np.ndarray]:
-        words_of = WordHasher()
-
-        def known_grams(text: str) -> np.ndarray:
-            found = ngram_hashes(words_of(text).hashes, SEED_WORDS)
-            return np.unique(found[known.passing(found)])
-
-        return known_grams
-
-    found = texts.select(per_text(finder, ArrayType(BIGINT)).alias("grams"))
-    frequencies = found.select(F.explode_outer("grams").alias("gram")).groupBy("gram").count()
-    stretched = grams.join(frequencies, "gram").withColumn("span", F.expr(f"(words_needed - {SEED_WORDS - 2}) div 2"))
-    stretch = F.expr("item_at div greatest(span, 1)")
-    rarity = F.row_number().over(Window.partitionBy("item", stretch).orderBy("count", "item_at"))
-    is_whole = (stretch + 1) * F.col("span") <= F.col("size")
-    is_seed = (F.col("count") <= rare_documents) | (rarity <= 2) & (is_whole | F.col("is_trimmed"))
-    return stretched.withColumn("is_seed", is_seed).where("is_seed").select("gram", "item", "item_at")
+    return kept.select("gram", "item", "item_at")
 
 
 def _passages(seeds: GramFilter) -> Column:

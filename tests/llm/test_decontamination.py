@@ -81,6 +81,16 @@ def test_an_item_with_hardly_any_wording_of_its_own_is_still_found(spark):
     assert rows_of(flags, "item_id", "similarity") == [(5, 1.0)]
 
 
+@pytest.mark.parametrize("verbatim", [4, 30])
+def test_edited_copies_are_found_beside_verbatim_ones(spark, verbatim):
+    # The edits are made up for the test.
+    edited = " ".join("other" if at % 5 == 4 else word for at, word in enumerate(ITEM.split()))
+    cases = [(ITEM, 80)] * verbatim + [(edited, 57)] * 3
+    rows = [(at, f"{prose(at + 10)} begin {text} end") for at, (text, _) in enumerate(cases)]
+    flags = flag_contaminated(documents_of(spark, rows), items_of(spark, [(1, ITEM)]))
+    assert rows_of(flags, "doc_id", "score") == list(enumerate(score for _, score in cases))
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark, unhelpful_session):
     clean, leaked = [*odd_documents(), (1, "yes or no")], [(9007, ITEM), (None, ITEM), (None, ITEM), (2, "a b c d")]
     items = items_of(spark, [(1, None), (2, ""), (3, "yes or no"), (None, ITEM), (None, ITEM), (4, "A b, c d.")])
