@@ -20,13 +20,13 @@ from stageflow.llm.batches import per_text
 from stageflow.llm.tables import document_key, spread, unused_name
 from stageflow.llm.words import WordHasher, ngram_hashes
 from stageflow.operators.joins import lookup
-from stageflow.schemas import BIGINT, TEXT, schema_of
+from stageflow.schemas import BIGINT, BOOLEAN, TEXT, schema_of
 from stageflow.sources.storage import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 SEED_WORDS = 3
-# An n-gram in more different items than this is the test's own formula, such as an instruction.
+# An n-gram in more different items than this is shared wording: an instruction, or a text that they all ask about.
 RARE_ITEMS = 16
 # Two seeds agree if they put the start of the item at most this many words apart.
 MAX_DRIFT = 16
@@ -39,7 +39,7 @@ MAX_FILTER_BITS = 2**28
 
 ITEM_TYPE = schema_of(words=ArrayType(BIGINT), grams=ArrayType(BIGINT))
 PASSAGE_TYPE = schema_of(offset=BIGINT, text=TEXT, hits=ArrayType(schema_of(gram=BIGINT, at=BIGINT)))
-ALIGNMENT_TYPE = schema_of(score=BIGINT, start=BIGINT, end=BIGINT)
+ALIGNMENT_TYPE = schema_of(score=BIGINT, start=BIGINT, end=BIGINT, is_telling=BOOLEAN)
 
 
 @dataclass(frozen=True)
@@ -47,17 +47,25 @@ class LeakRule:
     """A copy must score as much as ``share`` of its item's words, but from ``fewest`` to ``most`` words.
 
     An item shorter than ``fewest`` must be there whole. One with no more words than a seed is never reported.
-    Wording that many items share is no leak by itself, unless an item has next to no other.
+
+    Wording that many items share is test content like any other if it has ``content_words`` words, or makes up
+    ``content_share`` of those items on average. Less is taken for an instruction, which is no leak by itself
+    unless an item has next to no other wording.
     """
 
     share: float = 0.5
     fewest: int = 8
     most: int = 13
+    content_share: float = 0.75
+    content_words: int = 64
 
     def words_needed(self, item_words: Column) -> Column:
         wanted = F.greatest(F.ceil(item_words * self.share), F.lit(self.fewest))
         return F.least(wanted, F.lit(self.most), item_words)
 
+    def shared_words_needed(self, mean_item_words: Column) -> Column:
+        return F.least(F.ceil(mean_item_words * self.content_share), F.lit(self.content_words))
+
 
 DEFAULT_RULE = LeakRule()
 
@@ -70,8 +78,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_
     in overlapping passages; a copy longer than the overlap may be scored by only a part of it. Null and empty
     texts, on either side, match nothing. Repeated rows count once, and other columns are ignored.
     """
-    texts, items = spread(documents.select("doc_id", "text")), _analysed(items, rule)
-    seeds = materialize(_telling_grams(items))
+    texts, items = spread(documents.select("doc_id", "text")), _represented(_analysed(items, rule), rule)
+    seeds = materialize(_seeds(items))
     passages = texts.select(document_key().alias("key"), _passages(GramFilter.of(seeds)).alias("passages"))
     passages = passages.select("key", F.inline_outer("passages")).where(F.col("text").isNotNull())
     passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
@@ -81,13 +89,11 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_
     agree = F.filter("starts", lambda start, index: F.get("starts", index + 1) - start <= MAX_DRIFT)
     candidates = hits.groupBy("passage", "item").agg(starts).where(F.size(agree) > 0).select("passage", "item")
 
-    pairs = materialize(candidates).join(passages.drop("hits"), "passage")
-    pairs = lookup(pairs, items.drop("grams"), "item", spread_by="passage", how="inner")
-    score = F.col("aligned.score")
-    leak = F.struct(score, (score / (MATCH * F.size("words"))).alias("similarity"), "aligned.start", "aligned.end")
-    best = F.max(F.when(score >= MATCH * F.col("words_needed"), leak)).alias("best")
-    leaks = pairs.withColumn("aligned", _alignment()).groupBy("key", "item_id").agg(best)
-    return leaks.where(F.col("best").isNotNull()).select("key", "item_id", "best.*")
+    pairs = materialize(candidates.join(passages.drop("hits"), "passage").withColumn("passage", F.xxhash64("text")))
+    copies = pairs.drop("text").join(_copies(pairs, items), ["passage", "item"])
+    span = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
+    best = F.max(F.struct("score", "similarity", *span)).alias("best")
+    return copies.groupBy("key", "item_id").agg(best).select("key", "item_id", "best.*")
 
 
 def flag_contaminated(documents: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_RULE) -> DataFrame:
@@ -164,19 +170,85 @@ def _analysed(items: DataFrame, rule: LeakRule) -> DataFrame:
     return materialize(hashed.withColumns(extras).where(F.size("words") > SEED_WORDS))
 
 
-def _telling_grams(items: DataFrame) -> DataFrame:
-    """Each item's n-grams, without those of a formula if it has two neighbouring ones of its own.
+def _shared_grams(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Each ``gram`` of shared wording, the words ``needed`` for it to be content, and whether it ``is_content``.
+
+    N-grams that stand in exactly the same items are one piece of wording.
+    """
+    wordings = items.select(F.xxhash64("words").alias("wording"), F.size("words").alias("size"), "grams")
+    grams = wordings.dropDuplicates(["wording"]).withColumn("gram", F.explode(F.array_distinct("grams")))
+    needed = rule.shared_words_needed(F.avg("size")).alias("needed")
+    counted = grams.groupBy("gram").agg(F.count("*").alias("items"), F.bit_xor("wording").alias("holders"), needed)
+    is_content = F.count("*").over(Window.partitionBy("holders")) + SEED_WORDS - 1 >= F.col("needed")
+    return counted.where(F.col("items") > RARE_ITEMS).select("gram", "needed", is_content.alias("is_content"))
+
+
+def _represented(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """Add each item's ``shared`` n-grams, and the ``representative`` of all items that have them in like places.
+
+    The ``telling`` n-grams are its own and those of shared content. A copy without two of them must score
+    ``shared_needed`` words, which is null if all the item's shared wording is too short to be content.
+    """
+    grams = items.select("item", F.posexplode("grams").alias("at", "gram"))
+    marked = lookup(grams, _shared_grams(items, rule), "gram", spread_by="item", how="inner")
+    sharing = marked.groupBy("item").agg(
+        F.sort_array(F.collect_list(F.struct("at", "gram"))).alias("places"),
+        F.collect_set(F.when(~F.col("is_content"), F.col("gram"))).alias("formula"),
+        F.median("needed").alias("needed"),
+    )
+    none, places = F.array().cast(ArrayType(BIGINT)), F.col("places.at")
+    formula = F.coalesce("formula", none)
+    neighbours = F.transform("grams", lambda gram, at: F.array(gram, F.get("grams", at + 1)))
+    is_paired = F.exists(neighbours, lambda pair: pair[1].isNotNull() & ~F.arrays_overlap(pair, formula))
+    covered = F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.sequence(at, at + SEED_WORDS - 1)))))
+    extras = {
+        "shared": F.coalesce("places.gram", none),
+        "telling": F.array_except("grams", formula),
+        "shared_needed": F.when(~is_paired, 0).when(covered >= F.col("needed"), F.col("needed")),
+    }
+    is_represented = F.col("shared_needed") > 0
+    is_represented |= F.arrays_overlap("shared", "telling")
+    spacing = F.transform(places, lambda at: at - places[0])
+    kind = F.when(is_represented, F.xxhash64("shared", spacing, "words_needed")).otherwise(F.col("item"))
+    roles = {"representative": F.min("item").over(Window.partitionBy(kind))}
+    described = items.join(sharing, "item", "left").withColumns(extras).withColumns(roles)
+    return materialize(described.select(*items.columns, *extras, *roles))
+
+
+def _seeds(items: DataFrame) -> DataFrame:
+    """Each ``gram`` at ``item_at`` of an ``item``. Shared wording is seeded once, under its representative.
+
+    Wording that cannot be a leak by itself needs no seed, since a leak then holds two of the item's own.
+    """
+    may_leak = F.col("shared_needed").isNotNull() | F.arrays_overlap("shared", "telling")
+    seeds_shared = may_leak & (F.col("item") == F.col("representative"))
+    own = F.transform("grams", lambda gram: F.when(~F.array_contains("shared", gram), gram))
+    seeded = F.when(seeds_shared, F.col("grams")).otherwise(own)
+    return items.select("item", F.posexplode(seeded).alias("item_at", "gram")).dropna(subset="gram")
+
+
+def _copies(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The leaks in each distinct ``passage``: of the ``item`` that it is paired with, and of those that it represents.
 
-    A formula would join every passage that holds it to all the items that do.
+    The represented items are aligned only where their representative comes at least half way to a leak.
     """
-    grams = items.select("item", F.xxhash64("words").alias("wording"), F.posexplode("grams").alias("item_at", "gram"))
-    sharing = grams.groupBy("gram").agg(F.count_distinct("wording").alias("items"))
-    marked = lookup(grams, sharing.where(F.col("items") > RARE_ITEMS), "gram", spread_by="item")
-    is_own, in_item = F.col("items").isNull(), Window.partitionBy("item")
-    paired = marked.withColumn("is_paired", is_own & F.lag(is_own, default=False).over(in_item.orderBy("item_at")))
-    is_trimmed = F.bool_or("is_paired").over(in_item) & ~F.bool_and(is_own).over(in_item)
-    kept = paired.withColumn("is_trimmed", is_trimmed).where(is_own | ~F.col("is_trimmed"))
-    return kept.select("gram", "item", "item_at")
+
+    def aligned(rows: DataFrame) -> DataFrame:
+        rows = lookup(rows, items.drop("grams", "shared"), "item", spread_by="passage", how="inner")
+        return rows.withColumns({"aligned": _alignment(), "size": F.size("words")}).drop("words", "telling")
+
+    is_telling = F.col("aligned.is_telling")
+    shared_needed = F.when(F.col("shared_needed").isNotNull(), F.greatest("words_needed", "shared_needed"))
+    score, enough = F.col("aligned.score"), MATCH * F.when(is_telling, F.col("words_needed")).otherwise(shared_needed)
+    tasks = pairs.sparkSession.sparkContext.defaultParallelism
+
+    distinct = pairs.select("passage", "item", "text").distinct().withColumn("paired", F.col("item"))
+    direct = materialize(aligned(distinct.repartition(tasks)))
+    represented = items.where("item != representative").select(F.col("representative").alias("paired"), "item")
+    further = direct.where(2 * score >= enough).select("passage", "paired", "text").join(represented, "paired")
+    leaks = direct.unionByName(aligned(further.repartition(tasks))).where(score >= enough)
+    similarity = (score / (MATCH * F.col("size"))).alias("similarity")
+    return materialize(leaks.select("passage", F.col("paired").alias("item"), "item_id", similarity, "aligned.*"))
 
 
 def _passages(seeds: GramFilter) -> Column:
@@ -201,20 +273,36 @@ def _passages(seeds: GramFilter) -> Column:
     return per_text(cutter, ArrayType(PASSAGE_TYPE))
 
 
+def _two_agree(item: np.ndarray, passage: np.ndarray, grams: np.ndarray) -> bool:
+    """Whether two of the n-grams put the start of the item at about the same word of the passage."""
+    in_item, in_passage = ngram_hashes(item, SEED_WORDS), ngram_hashes(passage, SEED_WORDS)
+    near = set()
+    for at in np.flatnonzero(np.isin(in_passage, grams)):
+        for start in (at - np.flatnonzero(in_item == in_passage[at])).tolist():
+            if start in near:
+                return True
+            near.update(range(start - MAX_DRIFT, start + MAX_DRIFT + 1))
+    return False
+
+
 def _alignment() -> Column:
-    """The best alignment of an item's ``words`` with a passage's ``text``, by the characters of its document."""
+    """The best alignment of an item's ``words`` with a ``text``, by characters.
+
+    The text ``is_telling`` if two of the item's ``telling`` n-grams agree on a place in it.
+    """
     arrow_type = to_arrow_type(ALIGNMENT_TYPE)
 
     @F.arrow_udf(ALIGNMENT_TYPE)
     def align(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         words_of = WordHasher()
 
-        def in_characters(text: pa.Scalar, item: pa.Scalar, offset: pa.Scalar) -> tuple[int, int, int]:
+        def in_characters(text: pa.Scalar, item: pa.Scalar, telling: pa.Scalar) -> tuple[int, int, int, bool]:
             starts, ends, (words,) = words_of(text.as_py())
-            score, first, end = smith_waterman(item.values.to_numpy(), words)
-            return score, offset.as_py() + starts[first], offset.as_py() + ends[end - 1]
+            item_words = item.values.to_numpy()
+            score, first, end = smith_waterman(item_words, words)
+            return score, starts[first], ends[end - 1], _two_agree(item_words, words, telling.values.to_numpy())
 
         for columns in batches:
             yield pa.array(list(map(in_characters, *columns)), arrow_type)
 
-    return align("text", "words", "offset")
+    return align("text", "words", "telling")

@@ -91,6 +91,20 @@ def test_edited_copies_are_found_beside_verbatim_ones(spark, verbatim):
     assert rows_of(flags, "doc_id", "score") == list(enumerate(score for _, score in cases))
 
 
+@pytest.mark.parametrize("sharing", [16, 17])
+def test_a_reading_passage_leaks_however_many_items_share_it(spark, sharing):
+    instruction, words = prose(3, 21), prose(4, 200).split()
+    items = [(at, f"{instruction} {' '.join(words)} task{at} {prose(100 + at, 9)}") for at in range(sharing)]
+    items += [(at, f"{instruction} task{at} {prose(100 + at, 20)}") for at in range(50, 70)]
+    # The edits are made up for the test.
+    edited = ["other" if at % 5 == 2 else word for at, word in enumerate(words)]
+    cases = [(" ".join(words), 400), (" ".join(edited), 280), (" ".join(words[50:70]), 40), (instruction, None)]
+    rows = [(at, f"begin {text} end") for at, (text, _) in enumerate(cases)]
+    leaks = find_leaks(documents_of(spark, rows), items_of(spark, items))
+    expected = [(at, item, score) for at, (_, score) in enumerate(cases) if score for item in range(sharing)]
+    assert rows_of(leaks, "key.doc_id", "item_id", "score") == expected
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark, unhelpful_session):
     clean, leaked = [*odd_documents(), (1, "yes or no")], [(9007, ITEM), (None, ITEM), (None, ITEM), (2, "a b c d")]
     items = items_of(spark, [(1, None), (2, ""), (3, "yes or no"), (None, ITEM), (None, ITEM), (4, "A b, c d.")])
