@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from stageflow.llm.batches import per_text
-from stageflow.llm.tables import document_key, spread, unused_name
+from stageflow.llm.tables import document_key, spread, unused_name, whole_text
 from stageflow.llm.words import WordHasher, ngram_hashes
 from stageflow.operators.joins import lookup
 from stageflow.schemas import BIGINT, BOOLEAN, TEXT, schema_of
@@ -31,14 +31,16 @@ RARE_ITEMS = 16
 # Two seeds agree if they put the start of the item at most this many words apart.
 MAX_DRIFT = 16
 
-PASSAGE_WORDS = 512
-PASSAGE_STRIDE = 384
+# Matches pay for gaps, so an alignment covers at most this many words of a text for each word of its item.
+MAX_STRETCH = 1 + MATCH // -GAP
 
 FILTER_BITS_PER_GRAM = 4096
+FILTER_BITS_PER_TEXT = 256
 MAX_FILTER_BITS = 2**28
 
 ITEM_TYPE = schema_of(words=ArrayType(BIGINT), grams=ArrayType(BIGINT))
-PASSAGE_TYPE = schema_of(offset=BIGINT, text=TEXT, hits=ArrayType(schema_of(gram=BIGINT, at=BIGINT)))
+HIT_TYPE = schema_of(gram=BIGINT, at=BIGINT)
+PASSAGE_TYPE = schema_of(item=BIGINT, offset=BIGINT, text=TEXT)
 ALIGNMENT_TYPE = schema_of(score=BIGINT, start=BIGINT, end=BIGINT, is_telling=BOOLEAN)
 
 
@@ -74,22 +76,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, rule: LeakRule = DEFAULT_
     """Each pair of a document, by its ``document_key`` as ``key``, and an ``item_id`` that has leaked into it.
 
     The pair's best alignment gives its ``score``, its ``similarity`` as a share of the item's greatest possible
-    score, and the document's characters from ``start`` up to ``end``. Texts of any length are searched whole,
-    in overlapping passages; a copy longer than the overlap may be scored by only a part of it. Null and empty
-    texts, on either side, match nothing. Repeated rows count once, and other columns are ignored.
+    score, and the document's characters from ``start`` up to ``end``. Texts and items of any length are searched
+    and aligned whole. Null and empty texts, on either side, match nothing. Repeated rows count once, and other
+    columns are ignored.
     """
     texts, items = spread(documents.select("doc_id", "text")), _represented(_analysed(items, rule), rule)
-    seeds = materialize(_seeds(items))
-    passages = texts.select(document_key().alias("key"), _passages(GramFilter.of(seeds)).alias("passages"))
-    passages = passages.select("key", F.inline_outer("passages")).where(F.col("text").isNotNull())
-    passages = materialize(passages.withColumn("passage", F.monotonically_increasing_id()))
-
-    hits = lookup(passages.select("passage", F.inline("hits")), seeds, "gram", spread_by="passage", how="inner")
-    starts = F.sort_array(F.collect_list(F.col("at") - F.col("item_at"))).alias("starts")
-    agree = F.filter("starts", lambda start, index: F.get("starts", index + 1) - start <= MAX_DRIFT)
-    candidates = hits.groupBy("passage", "item").agg(starts).where(F.size(agree) > 0).select("passage", "item")
-
-    pairs = materialize(candidates.join(passages.drop("hits"), "passage").withColumn("passage", F.xxhash64("text")))
+    texts = texts.select(document_key().alias("key"), "text")
+    pairs = materialize(_passages(texts, _candidates(texts, items)).withColumn("passage", F.xxhash64("text")))
     copies = pairs.drop("text").join(_copies(pairs, items), ["passage", "item"])
     span = [(F.col("offset") + F.col(name)).alias(name) for name in ("start", "end")]
     best = F.max(F.struct("score", "similarity", *span)).alias("best")
@@ -143,9 +136,9 @@ class GramFilter:
     shift: int
 
     @classmethod
-    def of(cls, grams: DataFrame) -> "GramFilter":
+    def of(cls, grams: DataFrame, bits_each: int = FILTER_BITS_PER_GRAM) -> "GramFilter":
         """Set a bit for every ``gram``. Spark assembles the map, so no n-gram is collected."""
-        size = min(2 ** math.ceil(math.log2(FILTER_BITS_PER_GRAM * max(grams.count(), 1))), MAX_FILTER_BITS)
+        size = min(2 ** math.ceil(math.log2(bits_each * max(grams.count(), 1))), MAX_FILTER_BITS)
         shift = 65 - size.bit_length()
         places = grams.select(F.shiftrightunsigned("gram", shift).alias("place"))
         cells = places.groupBy(F.expr("place div 64 AS cell")).agg(F.expr("bit_or(shiftleft(1L, place % 64)) AS bits"))
@@ -188,6 +181,7 @@ def _represented(items: DataFrame, rule: LeakRule) -> DataFrame:
 
     The ``telling`` n-grams are its own and those of shared content. A copy without two of them must score
     ``shared_needed`` words, which is null if all the item's shared wording is too short to be content.
+    The ``longest`` item with the same representative has so many words.
     """
     grams = items.select("item", F.posexplode("grams").alias("at", "gram"))
     marked = lookup(grams, _shared_grams(items, rule), "gram", spread_by="item", how="inner")
@@ -210,7 +204,8 @@ def _represented(items: DataFrame, rule: LeakRule) -> DataFrame:
     is_represented |= F.arrays_overlap("shared", "telling")
     spacing = F.transform(places, lambda at: at - places[0])
     kind = F.when(is_represented, F.xxhash64("shared", spacing, "words_needed")).otherwise(F.col("item"))
-    roles = {"representative": F.min("item").over(Window.partitionBy(kind))}
+    alike = Window.partitionBy(kind)
+    roles = {"representative": F.min("item").over(alike), "longest": F.max(F.size("words")).over(alike)}
     described = items.join(sharing, "item", "left").withColumns(extras).withColumns(roles)
     return materialize(described.select(*items.columns, *extras, *roles))
 
@@ -224,7 +219,68 @@ def _seeds(items: DataFrame) -> DataFrame:
     seeds_shared = may_leak & (F.col("item") == F.col("representative"))
     own = F.transform("grams", lambda gram: F.when(~F.array_contains("shared", gram), gram))
     seeded = F.when(seeds_shared, F.col("grams")).otherwise(own)
-    return items.select("item", F.posexplode(seeded).alias("item_at", "gram")).dropna(subset="gram")
+    return items.select("item", "longest", F.posexplode(seeded).alias("item_at", "gram")).dropna(subset="gram")
+
+
+def _candidates(texts: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``key``, its ``candidates``: the items on whose ``starts`` in the text two seeds agree."""
+    seeds = materialize(_seeds(items))
+    known = GramFilter.of(seeds)
+
+    def finder() -> Callable[[str], list[tuple]]:
+        words_of = WordHasher()
+
+        def hits_in(text: str) -> list[tuple]:
+            grams = ngram_hashes(words_of(text).hashes, SEED_WORDS)
+            places = known.passing(grams)
+            return list(zip(grams[places].tolist(), places.tolist(), strict=True)) if len(places) > 1 else []
+
+        return hits_in
+
+    found = texts.select("key", per_text(finder, ArrayType(HIT_TYPE)).alias("hits"))
+    hits = materialize(found.select("key", F.inline_outer("hits")).dropna(subset="gram").distinct())
+    hits = lookup(hits, seeds, "gram", spread_by="key", how="inner")
+    starts = F.sort_array(F.collect_list(F.col("at") - F.col("item_at"))).alias("starts")
+    agree = F.filter("starts", lambda start, index: F.get("starts", index + 1) - start <= MAX_DRIFT)
+    placed = hits.groupBy("key", "item", "longest").agg(starts).withColumn("starts", F.array_distinct(agree))
+    candidates = F.collect_list(F.struct("item", "longest", "starts")).alias("candidates")
+    return materialize(placed.where(F.size("starts") > 0).groupBy("key").agg(candidates))
+
+
+def _windows(starts: list[int], longest: int) -> Iterator[tuple[int, int]]:
+    """Disjoint ranges of words that hold every alignment through a seed, given the seeds' ascending ``starts``."""
+    before, after = MAX_STRETCH * longest, (MAX_STRETCH + 1) * longest + MAX_DRIFT
+    for near in np.split(starts, np.flatnonzero(np.diff(starts) > before + after) + 1):
+        yield max(near[0] - before, 0), near[-1] + after
+
+
+def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each ``key`` and candidate ``item``, the ``text`` around its seeds, at the character ``offset``."""
+    arrow_type = to_arrow_type(ArrayType(PASSAGE_TYPE))
+    wanted = GramFilter.of(candidates.select(F.col("key.text_hash").alias("gram")), FILTER_BITS_PER_TEXT)
+
+    @F.arrow_udf(BOOLEAN)
+    def is_wanted(hashes: pa.Array) -> pa.Array:
+        return pa.array(np.isin(np.arange(len(hashes)), wanted.passing(hashes.to_numpy())))
+
+    @F.arrow_udf(ArrayType(PASSAGE_TYPE))
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        words_of = WordHasher()
+
+        def passages_of(text: str, found: list[dict]) -> Iterator[tuple]:
+            starts, ends, _ = words_of(text)
+            for candidate in found:
+                for first, end in _windows(candidate["starts"], candidate["longest"]):
+                    yield candidate["item"], starts[first], text[starts[first] : ends[:end][-1]]
+
+        for columns in batches:
+            rows = zip(*columns, strict=True)
+            yield pa.array([list(passages_of(text.as_py(), found.as_py())) for text, found in rows], arrow_type)
+
+    # The bit map keeps the texts without candidates out of the join's shuffle.
+    matched = texts.where(is_wanted("key.text_hash")).join(candidates, "key")
+    passages = matched.select("key", cut(whole_text(), "candidates").alias("passages"))
+    return passages.select("key", F.inline_outer("passages"))
 
 
 def _copies(pairs: DataFrame, items: DataFrame) -> DataFrame:
@@ -251,28 +307,6 @@ def _copies(pairs: DataFrame, items: DataFrame) -> DataFrame:
     return materialize(leaks.select("passage", F.col("paired").alias("item"), "item_id", similarity, "aligned.*"))
 
 
-def _passages(seeds: GramFilter) -> Column:
-    """The passages of a text that may hold two seeds, each with its ``hits`` by word and its ``offset``."""
-
-    def cutter() -> Callable[[str], list[tuple]]:
-        words_of = WordHasher()
-
-        def cut(text: str) -> Iterator[tuple]:
-            starts, ends, (words,) = words_of(text)
-            grams = ngram_hashes(words, SEED_WORDS)
-            hits = seeds.passing(grams)
-            for first in range(0, len(words) if len(hits) > 1 else 0, PASSAGE_STRIDE):
-                end = min(first + PASSAGE_WORDS, len(words))
-                inside = hits[slice(*np.searchsorted(hits, (first, end - SEED_WORDS + 1)))]
-                if len(inside) > 1:
-                    located = list(zip(grams[inside].tolist(), inside.tolist(), strict=True))
-                    yield starts[first], text[starts[first] : ends[end - 1]], located
-
-        return lambda text: list(cut(text))
-
-    return per_text(cutter, ArrayType(PASSAGE_TYPE))
-
-
 def _two_agree(item: np.ndarray, passage: np.ndarray, grams: np.ndarray) -> bool:
     """Whether two of the n-grams put the start of the item at about the same word of the passage."""
     in_item, in_passage = ngram_hashes(item, SEED_WORDS), ngram_hashes(passage, SEED_WORDS)

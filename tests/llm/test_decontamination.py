@@ -105,6 +105,19 @@ def test_a_reading_passage_leaks_however_many_items_share_it(spark, sharing):
     assert rows_of(leaks, "key.doc_id", "item_id", "score") == expected
 
 
+def test_a_long_copy_is_scored_and_located_whole(spark):
+    items = [(1, prose(5, 1000)), (2, prose(6, 300))]
+    words = items[0][1].split()
+    # The insertion is made up for the test.
+    interrupted = " ".join([*words[:500], *["other"] * 600, *words[500:]])
+    cases = [(1, items[0][1], 1.0), (2, items[1][1], 1.0), (1, interrupted, 0.7)]
+    before = f"{prose(8, 300)} "
+    rows = [(at, f"{before}{text} {prose(9)}") for at, (_, text, _) in enumerate(cases)]
+    leaks = find_leaks(documents_of(spark, rows), items_of(spark, items))
+    expected = [(at, item, share, len(before), len(before + text) - 1) for at, (item, text, share) in enumerate(cases)]
+    assert rows_of(leaks, "key.doc_id", "item_id", "similarity", "start", "end") == expected
+
+
 def test_odd_rows_are_judged_by_their_own_texts(spark, unhelpful_session):
     clean, leaked = [*odd_documents(), (1, "yes or no")], [(9007, ITEM), (None, ITEM), (None, ITEM), (2, "a b c d")]
     items = items_of(spark, [(1, None), (2, ""), (3, "yes or no"), (None, ITEM), (None, ITEM), (4, "A b, c d.")])
