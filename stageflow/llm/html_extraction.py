@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stageflow.llm.html_outline import CONTAINERS, ROOT, Block, Element, Outline
-from stageflow.llm.html_templates import deduce_templates, hosted
+from stageflow.llm.html_templates import ANY_LAYOUT, deduce_templates, hosted
 from stageflow.operators.joins import lookup
 from stageflow.sources.storage import materialize
 
@@ -38,7 +38,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     The templates are deduced from the pages themselves unless earlier ones are given. Fixed text of the template,
     lists of links and what the markup declares as furniture are left out. References are decoded, and white space
-    in and between blocks becomes one space. A page without a template is read as its own only sample.
+    in and between blocks becomes one space. A page takes the template of its layout, or else that of its whole
+    host. Without either, it is read as its own only sample.
 
     Null, empty or article-less HTML gives an empty text; broken HTML is read as far as it goes, and long HTML
     whole. Rows are extracted one by one, even if repeated; other columns are ignored, and no pages give no rows.
@@ -50,12 +51,15 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
             by_host, texts = {}, []
             for html, host, tokens in zip(htmls, hosts.to_pylist(), parts, strict=True):
                 if host not in by_host:
-                    by_host[host] = {row.pop("token"): Part(**row) for row in tokens.as_py() or []}
-                texts.append(main_text(Outline(html.as_py(), host), by_host[host]))
+                    by_host[host] = _by_layout(tokens.as_py() or [])
+                page, by_layout = Outline(html.as_py(), host), by_host[host]
+                texts.append(main_text(page, by_layout.get(page.layout(), by_layout[ANY_LAYOUT])))
             yield pa.array(texts, pa.string())
 
     templates = deduce_templates(pages) if templates is None else templates
-    gathered = templates.groupBy("host").agg(F.collect_list(F.struct("token", *Part._fields)).alias("parts"))
+    if "layout" not in templates.columns:
+        templates = templates.withColumn("layout", F.lit(ANY_LAYOUT))
+    gathered = templates.groupBy("host").agg(F.collect_list(F.struct("layout", "token", *Part._fields)).alias("parts"))
     matched = lookup(hosted(pages), materialize(gathered), "host", spread_by="page_id")
     return matched.select("page_id", "url", extract("html", "host", "parts").alias("text"))
 
@@ -87,6 +91,13 @@ def main_text(page: Outline, template: dict[int, Part]) -> str:
     return " ".join(block.text for at, block in enumerate(blocks) if inside[block.element] or at in lead)
 
 
+def _by_layout(rows: list[dict]) -> dict[int, dict[int, Part]]:
+    templates = {ANY_LAYOUT: {}}
+    for row in rows:
+        templates.setdefault(row["layout"], {})[row["token"]] = Part(*map(row.get, Part._fields))
+    return templates
+
+
 def _own_parts(page: Outline) -> dict[int, Part]:
     """What the page alone says about its elements."""
     counts, prose, linked = Counter(element.token for element in page.elements), Counter(), Counter()

@@ -1,7 +1,7 @@
 """One page as its block elements and its blocks of text, read leniently and in linear time."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 
@@ -101,6 +101,19 @@ class Outline:
         self._end_block()
         self._settle_furniture()
 
+    def layout(self) -> int:
+        """A hash of the kinds of top-level container, and of those inside any that wraps all but the furniture."""
+        children = defaultdict(list)
+        for number, element in enumerate(self.elements[1:], start=1):
+            if element.tag in CONTAINERS or element.tag in ("table", "tbody", "tr"):
+                children[element.parent].append(number)
+        tokens, wrappers = {self.elements[ROOT].token}, [ROOT]
+        while len(wrappers) == 1:
+            inside = children[wrappers[0]]
+            tokens.update(self.elements[number].token for number in inside)
+            wrappers = [number for number in inside if not self.elements[number].is_furniture]
+        return token_of(str(sorted(tokens)), 0)
+
     def _add_text(self, raw: str) -> None:
         self._chunks.append(text := _decoded(raw))
         if self._open_tags["a"]:

@@ -23,8 +23,8 @@ from stageflow.operators.joins import lookup
 from stageflow.schemas import BIGINT, BOOLEAN, schema_of
 from stageflow.sources.storage import materialize
 
-# A class must be on this many pages and this share of its host's. The share bounds a template by a multiple of
-# the host's average page.
+# A class must be on this many pages and this share of those that its template is for. The share bounds a template
+# by a multiple of their average page.
 MIN_PAGES = 3
 MIN_SHARE = 0.1
 # The share of its pages on which a class must keep its order.
@@ -34,7 +34,12 @@ MAX_FIXED_PROSE = 0.95
 # So are the pages of an optional class whose text in the slots of other classes is this share of their prose.
 COPIED_PROSE = 0.5
 
-OCCURRENCE_TYPE = schema_of(token=BIGINT, parent=BIGINT, is_text=BOOLEAN, count=BIGINT, prose=BIGINT, linked=BIGINT)
+# The layout of the template that all pages of a host give together.
+ANY_LAYOUT = 0
+
+OCCURRENCE_TYPE = schema_of(
+    layout=BIGINT, token=BIGINT, parent=BIGINT, is_text=BOOLEAN, count=BIGINT, prose=BIGINT, linked=BIGINT
+)
 
 
 def hosted(pages: DataFrame) -> DataFrame:
@@ -43,7 +48,9 @@ def hosted(pages: DataFrame) -> DataFrame:
 
 
 def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """One row per ``host`` and ``token`` of its template, with its ``class_id`` and the ``parent_class`` around it.
+    """One row per ``host``, ``layout`` and ``token``, with its ``class_id`` and the ``parent_class`` around it.
+
+    A host has a template for ``ANY_LAYOUT``. If it has several layouts, each with ``min_pages`` also has its own.
 
     ``is_steady`` says that a token is equally often on all its ``pages``, and ``is_record`` that it is part of a
     repeated class of several elements. An element's ``prose`` and ``linked`` are the characters of data, outside
@@ -55,6 +62,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     numbered = outlined.withColumns({"page": F.monotonically_increasing_id(), "page_prose": page_prose})
     listed = numbered.select("host", "page", "page_prose", F.posexplode_outer("occurrences"))
     occurrences = materialize(listed.select("host", "page", "page_prose", "pos", "col.*"))
+    occurrences = _by_template(occurrences, min_pages)
 
     tokens = materialize(_frequent_tokens(occurrences, min_pages, min_share))
     classes = _nest(tokens.join(_order_by_class(occurrences, tokens), "vector"))
@@ -68,22 +76,39 @@ def deduce_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: fl
     spare_prose = F.sum(F.when(is_text, -1).otherwise(MAX_FIXED_PROSE) * F.col("prose"))
     extras = {
         "is_record": ~F.col("is_steady") & (F.count_if(~is_text).over(in_class) > 1),
-        "is_template": spare_prose.over(Window.partitionBy("host")) >= 0,
+        "is_template": spare_prose.over(Window.partitionBy("host", "layout")) >= 0,
     }
-    columns = "host", "class_id", "parent_class", "token", "is_text", "pages", "is_steady", "is_record", *data
+    ids = [_toggle_layout(name).alias(name) for name in ("class_id", "parent_class", "token")]
+    columns = "host", "layout", *ids, "is_text", "pages", "is_steady", "is_record", *data
     return classes.withColumns(data | extras).where("is_template").select(*columns)
 
 
+def _toggle_layout(name: str) -> Column:
+    """Mix the layout into an id, so that no two templates have it in common, or take it out again."""
+    return F.col(name).bitwiseXOR(F.col("layout"))
+
+
+def _by_template(occurrences: DataFrame, min_pages: int) -> DataFrame:
+    """The occurrences under ``ANY_LAYOUT``, and again under their own if that is one of several and has the pages."""
+    layouts = occurrences.where("token = parent").groupBy("host", "layout").count()
+    mixed_hosts = layouts.groupBy("host").count().where("count > 1").select("host")
+    own = layouts.where(F.col("count") >= min_pages).join(mixed_hosts, "host").select("host", "layout")
+    again = lookup(occurrences, materialize(own), ["host", "layout"], spread_by="page", how="inner")
+    again = again.withColumns({name: _toggle_layout(name) for name in ("page", "token", "parent")})
+    return occurrences.withColumn("layout", F.lit(ANY_LAYOUT).cast(BIGINT)).unionByName(again)
+
+
 def _occurrences() -> Column:
     """A page's distinct tokens in order of appearance. An element has the characters of its own blocks."""
     arrow_type = to_arrow_type(ArrayType(OCCURRENCE_TYPE))
 
     def of_page(html: pa.Scalar, host: pa.Scalar) -> list[dict]:
         outline, found = Outline(html.as_py(), host.as_py()), {}
+        blank = dict(layout=outline.layout(), count=0, prose=0, linked=0)
         for part in outline.sequence:
             is_text = isinstance(part, Block)
             around = outline.elements[part.element if is_text else part.parent]
-            fresh = dict(token=part.token, parent=around.token, is_text=is_text, count=0, prose=0, linked=0)
+            fresh = dict(blank, token=part.token, parent=around.token, is_text=is_text)
             found.setdefault(part.token, fresh)["count"] += 1
             if is_text and not around.is_furniture:
                 for token in (part.token, around.token):
@@ -106,7 +131,7 @@ def _frequent_tokens(occurrences: DataFrame, min_pages: int, min_share: float) -
     """
     is_steady = F.min("count") == F.max("count")
     vector = F.when(is_steady, F.bit_xor(F.xxhash64("page"))).otherwise(F.bit_xor(F.xxhash64("page", "count")))
-    tokens = occurrences.groupBy("host", "token", "parent", "is_text").agg(
+    tokens = occurrences.groupBy("host", "layout", "token", "parent", "is_text").agg(
         F.count("*").alias("pages"),
         vector.alias("vector"),
         is_steady.alias("is_steady"),
@@ -116,8 +141,9 @@ def _frequent_tokens(occurrences: DataFrame, min_pages: int, min_share: float) -
         F.sum("page_prose").alias("page_prose"),
     )
     tokens = materialize(tokens.where(F.col("pages") >= min_pages))
-    hosts = tokens.where("token = parent").select("host", F.col("pages").alias("host_pages"))
-    return lookup(tokens, hosts, "host", spread_by="token").where(F.col("pages") >= min_share * F.col("host_pages"))
+    hosts = tokens.where("token = parent").select("host", "layout", F.col("pages").alias("all_pages"))
+    tokens = lookup(tokens, hosts, ["host", "layout"], spread_by="token")
+    return tokens.where(F.col("pages") >= min_share * F.col("all_pages"))
 
 
 def _order_by_class(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -142,7 +168,7 @@ def _nest(tokens: DataFrame) -> DataFrame:
     outer_vector = F.when(~is_text, F.nullif("parent_vector", vector))
     is_nested = F.min(outer_vector).over(in_vector).eqNullSafe(F.max(outer_vector).over(in_vector))
     in_outer_slots = F.sum(F.when(is_text & (F.col("parent_vector") != vector), F.col("prose")).otherwise(0))
-    is_optional = F.col("pages") < F.col("host_pages")
+    is_optional = F.col("pages") < F.col("all_pages")
     is_copied = is_optional & (in_outer_slots.over(in_vector) > COPIED_PROSE * F.col("page_prose"))
     is_valid = F.col("is_ordered") & is_nested & F.bool_or(~is_text).over(in_vector) & ~is_copied
     class_id = F.when(is_valid, F.min("token").over(in_vector)).when(~is_text, F.col("token"))

@@ -62,6 +62,14 @@ def test_the_article_is_found_in_every_layout(spark):
     assert rows_of(texts) == [(at, url, article) for at, (url, _, article) in enumerate(cases)]
 
 
+def test_a_layout_on_few_of_a_hosts_pages_has_its_own_template(spark):
+    cases = [page_of("semantic", seed) for seed in range(30, 280)] + [page_of("opaque", seed) for seed in range(1, 25)]
+    wrappers = {"http://mixed.test/": "<body>", "http://wrapped.test/": "<body><div id=app>"}
+    cases = [(url, markup.replace("<body>", body), text) for url, body in wrappers.items() for markup, text in cases]
+    texts = extract_main_text(pages_of(spark, [(at, url, markup) for at, (url, markup, _) in enumerate(cases)]))
+    assert rows_of(texts) == [(at, url, article) for at, (url, _, article) in enumerate(cases)]
+
+
 def test_classes_nest_and_a_template_serves_later_pages(spark):
     pages = [(seed, "http://opaque.test/", page_of("opaque", seed)[0]) for seed in range(1, 25)]
     templates = deduce_templates(pages_of(spark, pages[:-1]))
