@@ -277,8 +277,9 @@ def _passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
             rows = zip(*columns, strict=True)
             yield pa.array([list(passages_of(text.as_py(), found.as_py())) for text, found in rows], arrow_type)
 
-    # The bit map keeps the texts without candidates out of the join's shuffle.
-    matched = texts.where(is_wanted("key.text_hash")).join(candidates, "key")
+    # The bit map keeps the texts without candidates out of the join's shuffle. A broadcast join would put
+    # both functions in one task, and so double an executor's Python workers.
+    matched = texts.where(is_wanted("key.text_hash")).join(candidates.hint("merge"), "key")
     passages = matched.select("key", cut(whole_text(), "candidates").alias("passages"))
     return passages.select("key", F.inline_outer("passages"))
 
