@@ -1,6 +1,7 @@
 """Key and foreign-key rules, checked after the fact because files enforce none."""
 
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,20 @@ from stageflow.schemas import (
     TICKET_TABLES,
     TRACKER,
 )
+from stageflow.session import session_with
+from stageflow.sources.literals import literal_table
 from stageflow.sources.warehouse import Warehouse, open_target
 
 KEY_VIOLATIONS = "key_violations"
 
+# A key packs into a few bytes in a file or a shuffle, but takes about a hundred while it is counted. Tasks of
+# Spark's usual size in bytes would therefore hold a gigabyte of keys each.
+KEYS_PER_TASK = 500_000
+COUNTING_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+}
+
 # Each rule's tables, and the columns that must be filled and unique across them.
 KEY_RULES = {
     "sheet_ticket": ([SHEET], ["exported_at", "ticket_id"]),
@@ -71,12 +82,21 @@ def key_violations(keys: DataFrame) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Sum up each key rule, and store the keys that break one. Values compare exactly as stored."""
-    source, target = Warehouse(spark, data_dir), open_target(spark, data_dir, warehouse_dir)
+    """Sum up each key rule, and store the keys that break one. Values compare exactly as stored.
+
+    The number of tasks follows the number of rows, so a task's memory does not grow with the tables.
+    """
+    counting = session_with(spark, COUNTING_SETTINGS)
+    source, target = Warehouse(counting, data_dir), open_target(spark, data_dir, warehouse_dir)
     keys = {
         rule: reduce(DataFrame.union, [source.read(name).select(*columns) for name in tables])
         for rule, (tables, columns) in KEY_RULES.items()
     }
+    counts = union_labelled({rule: rows.agg(F.count("*").alias("checked_rows")) for rule, rows in keys.items()}, "rule")
+    sizes = dict(counts.collect())
+    tasks = max(spark.sparkContext.defaultParallelism, ceil(max(sizes.values()) / KEYS_PER_TASK))
+    counting.conf.set("spark.sql.shuffle.partitions", tasks)
+    counting.conf.unset("spark.sql.adaptive.coalescePartitions.initialPartitionNum")
     violations = union_labelled({rule: key_violations(rows) for rule, rows in keys.items()}, "rule")
     has_null = F.col("has_null")
     faults = (
@@ -88,9 +108,9 @@ def check_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
             (total("row_count", where=~has_null) - F.count_if(~has_null)).alias("surplus_rows"),
         )
     )
-    sizes = union_labelled({rule: rows.agg(F.count("*").alias("checked_rows")) for rule, rows in keys.items()}, "rule")
+    checked = literal_table(spark, counts.schema, sizes.items())
     passed = (F.col("null_rows") == 0) & (F.col("repeated_keys") == 0)
-    return sizes.join(faults, "rule", "left").fillna(0).withColumn("passed", passed)
+    return checked.join(faults, "rule", "left").fillna(0).withColumn("passed", passed)
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

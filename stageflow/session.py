@@ -27,6 +27,14 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A second session on the same executors, with these settings over those of the first, which stays as it is."""
+    session = spark.newSession()
+    for name, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
     return spark.sparkContext.master.split("[")[0] == "local"

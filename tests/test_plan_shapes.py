@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from stageflow.audits import constraints
 from stageflow.jobs import JOBS
 from stageflow.operators.cleaning import clean_rows
 from stageflow.operators.merge import changes_among
@@ -19,7 +20,7 @@ from stageflow.schemas import CLIENTS, FACTS, SHEET, WORK_IN_PROGRESS
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target
 from stageflow.workflow import DEFAULT_RUN_TIME
-from tests.support.tables import plan_of, session_settings
+from tests.support.tables import plan_of, rows_of, session_settings
 
 READ_ONLY_JOBS = [
     job
@@ -57,6 +58,20 @@ def test_no_job_pairs_all_rows_or_calls_python_per_row(spark, source, written_pl
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join(plans))
 
 
+def test_keys_are_counted_in_bounded_shares_however_few_tasks_the_session_asks_for(spark, empty_dir, tmp_path):
+    tables = {name for names, _ in constraints.KEY_RULES.values() for name in names}
+    stored = open_target(spark, empty_dir, tmp_path / "source", *tables)
+    stored.write(FACTS, spark.range(2_000_000).selectExpr("id DIV 2 AS fact_id"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        before = spark.conf.getAll
+        summary = constraints.check_keys(spark, stored.root, tmp_path / "target")
+        assert spark.conf.getAll == before and summary.sparkSession is spark
+    assert rows_of(summary.where("rule = 'fact_id'")) == [("fact_id", 2_000_000, 0, 1_000_000, 1_000_000, False)]
+    repeated = Warehouse(spark, tmp_path / "target").read(constraints.KEY_VIOLATIONS).where("rule = 'fact_id'")
+    (most_in_one_task,) = max(rows_of(repeated.groupBy("_metadata.file_path").count(), "count"))
+    assert most_in_one_task <= 500_000
+
+
 def test_cleaning_does_not_shuffle(source):
     assert "Exchange" not in plan_of(clean_rows(source.read(SHEET)))
 
