@@ -5,7 +5,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
+
+from stageflow.operators.joins import fits_broadcast
 
 
 class ConstraintError(ValueError):
@@ -33,8 +35,28 @@ def conform_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*casts)
 
 
+def surplus_by_block(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each block of keys, its ``surplus``: the rows that repeat a key or have a null in its last column.
+
+    Where that column is a whole number, 64 neighbouring values share a block and take one bit of it each, so
+    ids and stages shrink many times before the shuffle. Any other key is a block of its own.
+    """
+    *leading, last = keys
+    block, distinct = F.col(last), F.least(F.count(last), F.lit(1))
+    if isinstance(rows.schema[last].dataType, IntegralType):
+        block = F.shiftright(last, 6)
+        distinct = F.zeroifnull(F.bit_count(F.bit_or(F.expr(f"shiftleft(1L, CAST(`{last}` & 63 AS INT))"))))
+    return rows.groupBy(*leading, block).agg((F.count("*") - distinct).alias("surplus"))
+
+
+def _has_surplus(rows: DataFrame, keys: Sequence[str]) -> bool:
+    return bool(surplus_by_block(rows, keys).agg(F.max("surplus")).first()[0])
+
+
 def require_unique_key(rows: DataFrame, key: str, table: str) -> None:
     """Raise if a value of the key column is null or occurs twice."""
+    if not _has_surplus(rows, [key]):
+        return
     offenders = rows.groupBy(key).count().where(F.col(key).isNull() | (F.col("count") > 1))
     number, example = offenders.agg(F.count("*"), F.min(key)).first()
     if number:
@@ -49,6 +71,9 @@ def require_no_new_repeats(
     Tables that were taken over may repeat a key already, and that must not stop every later load.
     """
     neighbours = kept.join(written.select(*keys), list(keys), "left_semi")
+    rivals = neighbours if fits_broadcast(written) else kept
+    if not _has_surplus(rivals.select(*keys).union(written.select(*keys)).dropna(), keys):
+        return
     parts = [(neighbours, 1, 1), (replaced, 1, 0), (written, 0, 1)]
     rows = [part.selectExpr(*keys, f"{before} AS before", f"{after} AS after") for part, before, after in parts]
     is_worse = (F.sum("after") > F.greatest(F.sum("before"), F.lit(1))).alias("is_worse")

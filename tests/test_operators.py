@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stageflow.operators.components import connected_components
+from stageflow.operators.constraints import surplus_by_block
 from stageflow.operators.dedupe import keep_last
 from stageflow.operators.joins import lookup
 from stageflow.operators.merge import insert_if_absent
@@ -61,6 +62,14 @@ def test_keep_last_shuffles_one_row_per_key_and_input_partition(spark):
     assert rows_of(latest, "key", "row_id") == in_order({key: row_id for row_id, key in rows}.items())
 
 
+def test_whole_number_keys_are_checked_in_blocks_that_miss_no_repeat_and_no_null(spark):
+    assert rows_of(surplus_by_block(spark.range(-640, 640), ["id"]), "surplus") == [(0,)] * 20
+    distinct = list(product([-(2**63), -65, -64, -1, 0, 31, 32, 63, 64, 2**32, 2**63 - 1], "ab"))
+    for faults in ([], [(63, "a")], [(-1, "b"), (-1, "b"), (None, "a")]):
+        rows = literal_table(spark, KEYED, distinct + faults)
+        assert surplus_by_block(rows, ["key", "row_id"]).agg(F.sum("surplus")).first()[0] == len(faults)
+
+
 def test_insert_if_absent_adds_a_null_key_only_once(spark):
     batch = literal_table(spark, KEYED, [(2, "a"), (3, None)])
     once = insert_if_absent(literal_table(spark, KEYED, [(1, "a")]), batch, ["key"])
