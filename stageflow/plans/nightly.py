@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stageflow.functions.dates import as_utc, timestamp_literal
 from stageflow.operators.files import workbook_objects
+from stageflow.operators.tickets import clean_ticket_keys
 from stageflow.plans.dimensions import load_dimensions
 from stageflow.plans.facts import advance_ticket_marks, load_facts
 from stageflow.plans.files import advance_file_mark, new_objects, track_files
@@ -18,7 +19,7 @@ from stageflow.plans.intake import Intake, record_intake, sheet_intake, workbook
 from stageflow.plans.kpi import refresh_kpi
 from stageflow.plans.setup import ALL_TABLES, complete_tables
 from stageflow.plans.tickets import load_tickets
-from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, WORKBOOKS
+from stageflow.schemas import KPI, OBJECTS, ROSTER, SHEET, TICKET_TABLES, WORKBOOKS
 from stageflow.sources.listing import list_objects
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target, read_tables
@@ -30,6 +31,9 @@ log = logging.getLogger(__name__)
 UNFINISHED_RUN = "unfinished_run"
 REPLAYED_THROUGH = "replayed_through"
 
+# Setting the active tickets apart copies their tables once, which pays from this many exports on.
+MIN_EXPORTS_TO_SET_APART = 3
+
 
 class RunInputs(NamedTuple):
     """What one run loads."""
@@ -102,10 +106,18 @@ def run_nightly(
     warehouse.record(UNFINISHED_RUN, {})
 
 
+def set_active_tickets_apart(warehouse: Warehouse, pending: DataFrame) -> None:
+    """Give the tickets that the pending exports name files of their own, so that no run copies all the others."""
+    if pending.select("exported_at").distinct().count() >= MIN_EXPORTS_TO_SET_APART:
+        active = materialize(clean_ticket_keys(pending.select("ticket_id")).distinct())
+        warehouse.together(*[partial(warehouse.set_apart, name, active) for name in TICKET_TABLES])
+
+
 def replay(warehouse: Warehouse, sheet: DataFrame, listing: DataFrame, roster: DataFrame) -> None:
     """Do one whole run per export or listing time, oldest first, going on after the last one that finished."""
     times = materialize(sheet.select(F.col("exported_at").alias("at")).union(listing.select("listed_at")).distinct())
     run_time = datetime.fromisoformat(warehouse.progress(REPLAYED_THROUGH, datetime.min.isoformat()))
+    set_active_tickets_apart(warehouse, sheet.where(F.col("exported_at") > timestamp_literal(run_time)))
     while run_time := times.where(F.col("at") > timestamp_literal(run_time)).agg(F.min("at")).first()[0]:
         export = sheet.where(F.col("exported_at") == timestamp_literal(run_time))
         listed = listing.where(F.col("listed_at") == timestamp_literal(run_time))

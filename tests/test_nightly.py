@@ -228,6 +228,28 @@ def test_replay_carries_tables_and_marks_from_run_to_run(spark, samples):
     assert_matches_sql(replay_runs(spark, samples / "sf0.01").drop(*OPEN_IDS), expected.connection, KPI_WITHOUT_IDS)
 
 
+def test_catching_up_does_not_copy_the_idle_tickets_in_every_run(spark, tmp_path, monkeypatch):
+    stored = [{"ticket_id": ticket, "insert_date": datetime(2024, 1, 1)} for ticket in ("idle", "active")]
+    statuses = dict(enumerate(["To Do", "On Hold", "In-progress"], start=1))
+    sheet = [
+        row
+        for day, status in statuses.items()
+        for row in sheet_of(datetime(2025, 6, day), {"ticket_id": " active", "ticket_status": status})
+    ]
+    idle_files, active_statuses = set(), []
+
+    def note_tickets(warehouse, run_time):
+        tickets = warehouse.read(WORK_IN_PROGRESS).select("ticket_id", "ticket_status", "_metadata.file_path")
+        (_, status, _), (_, _, idle_file) = rows_of(tickets)
+        active_statuses.append(status)
+        idle_files.add(idle_file)
+
+    monkeypatch.setattr(nightly, "load_facts", note_tickets)
+    replay_runs(spark, write_tables(tmp_path, work_in_progress=stored, ticket_sheet=sheet))
+    assert active_statuses == list(statuses.values())
+    assert len(idle_files) == 1
+
+
 def test_replay_with_nothing_missed_still_gives_a_kpi_table(spark, empty_dir):
     assert replay_runs(spark, empty_dir).count() == 0
 
