@@ -18,9 +18,12 @@ MEMBER_LANES = 256
 
 
 def distinct_associates(tickets: DataFrame) -> DataFrame:
-    """The people named on tickets. No name means ``Unassigned``; one without an ASCII letter is a placeholder."""
-    names = tickets.select(F.explode(F.array(*PERSON_COLUMNS)).alias("associate_name")).fillna(UNASSIGNED)
-    return names.where(F.col("associate_name").rlike("[A-Za-z]")).distinct()
+    """The people named on tickets. No name means ``Unassigned``; one without an ASCII letter is a placeholder.
+
+    The distinct names are written out first, or Spark would push tests and joins down to every single mention.
+    """
+    names = materialize(tickets.select(F.explode(F.array(*PERSON_COLUMNS)).alias("associate_name")).distinct())
+    return names.fillna(UNASSIGNED).where(F.col("associate_name").rlike("[A-Za-z]")).distinct()
 
 
 def distinct_clients(tickets: DataFrame) -> DataFrame:

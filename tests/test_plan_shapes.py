@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from stageflow.audits import constraints
 from stageflow.jobs import JOBS
 from stageflow.operators.cleaning import clean_rows
+from stageflow.operators.dimensions import distinct_associates
 from stageflow.operators.merge import changes_among
 from stageflow.operators.tickets import ticket_batch, ticket_upserts
 from stageflow.plans.facts import stage_delta_rows
@@ -20,7 +21,7 @@ from stageflow.schemas import CLIENTS, FACTS, SHEET, WORK_IN_PROGRESS
 from stageflow.sources.storage import materialize
 from stageflow.sources.warehouse import Warehouse, open_target
 from stageflow.workflow import DEFAULT_RUN_TIME
-from tests.support.tables import plan_of, rows_of, session_settings
+from tests.support.tables import plan_of, rows_of, session_settings, write_tables
 
 READ_ONLY_JOBS = [
     job
@@ -102,3 +103,12 @@ def test_a_dashboard_filter_reaches_every_scan_of_the_facts(spark, source):
     setting = KpiFilter(clients=[source.read(CLIENTS).dropna().first().client_name], teams=["Team Alder"])
     scans = [line for line in plan_of(filter_kpis(spark, source.root, {"mine": setting})).splitlines() if FACTS in line]
     assert scans and all(re.search(r"PushedFilters: .*EqualTo\(client_id.*In\(associate_id", scan) for scan in scans)
+
+
+def test_a_name_is_tested_once_and_not_at_every_mention(spark, tmp_path):
+    people = {"catalogue_associate": "Ann", "assignee_c": "Unassigned", "assignee_u": "-"}
+    tickets = [{"ticket_id": ticket, "insert_date": DEFAULT_RUN_TIME} | people for ticket in ("T1", "T2")]
+    stored = Warehouse(spark, write_tables(tmp_path, work_in_progress=tickets))
+    names = distinct_associates(stored.read(WORK_IN_PROGRESS))
+    assert "explode" not in plan_of(names)
+    assert rows_of(names) == [("Ann",), ("Unassigned",)]
