@@ -14,6 +14,9 @@ from stageflow.sources.storage import estimated_bytes, file_size, materialize
 HOT_SHARE = 0.005
 SALTS_PER_CORE = 8
 
+# A bitmap of hashed keys has at most this many 64-bit words, so it can be broadcast however many the keys are.
+BITMAP_WORDS = 2**19
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
@@ -67,6 +70,19 @@ def _salted_join(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def split_roughly(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of these keys, and the others, which surely have none. No row is shuffled.
+
+    The keys are kept as one bit per hash, so each million of them draws about 3% of the other rows to the first part.
+    """
+    word = F.pmod(F.xxhash64(*keys.columns), F.lit(BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(*keys.columns), F.lit(64)))
+    bitmap = materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    marked = rows.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    may_match = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(may_match).select(*rows.columns), marked.where(~may_match).select(*rows.columns)
+
+
 def first_on_or_after(rows: DataFrame, events: DataFrame, key: str, day: str, spread_by: str) -> DataFrame:
     """Add to each row, as the struct ``match``, its key's first event on or after its day.
 

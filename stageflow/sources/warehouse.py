@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stageflow.operators.constraints import conform_to_schema, require_no_new_repeats, require_unique_key
+from stageflow.operators.joins import split_roughly
 from stageflow.schemas import KPI, KPI_CHANGES, NATURAL_KEYS, PRIMARY_KEYS, SCHEMAS
 from stageflow.session import concurrently
 from stageflow.sources import storage
@@ -167,17 +168,16 @@ class Warehouse:
         return rows
 
     def set_apart(self, name: str, keys: DataFrame) -> None:
-        """Store the rows that have these keys apart from the rest, which upserts of them then leave alone.
+        """Store the rows that have these keys apart from most others, which upserts of them then leave alone.
 
         No row changes, and a missing table stays missing.
         """
-        if not self._paths_or_none(name):
+        if not (replaced := self._paths_or_none(name)):
             return
-        table = self.read(name)
-        parts = {self._new_folder(name): table.join(keys, keys.columns, how) for how in ("left_anti", "left_semi")}
-        writes = [partial(rows.select(*table.columns).write.parquet, folder) for folder, rows in parts.items()]
-        concurrently(self.spark, writes)
-        self._set_paths(name, list(parts), is_published=False)
+        chosen, rest = split_roughly(self.read(name), keys)
+        with self.transaction():
+            self._store(name, rest, [], replaced)
+            self._store(name, chosen, self.paths(name), replaced)
 
     def export(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Replace a CSV export. Its fixed folder holds nothing of earlier ones."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from stageflow.audits import constraints
 from stageflow.jobs import JOBS
 from stageflow.operators.cleaning import clean_rows
+from stageflow.operators.constraints import ConstraintError
 from stageflow.operators.dimensions import distinct_associates
 from stageflow.operators.merge import changes_among
 from stageflow.operators.tickets import ticket_batch, ticket_upserts
@@ -105,6 +106,27 @@ def test_a_dashboard_filter_reaches_every_scan_of_the_facts(spark, source):
     assert scans and all(re.search(r"PushedFilters: .*EqualTo\(client_id.*In\(associate_id", scan) for scan in scans)
 
 
+def test_rows_are_set_apart_without_shuffling_their_table(spark, tmp_path, unhelpful_session, written_plans):
+    warehouse = Warehouse(spark, tmp_path)
+    notes = warehouse.write("notes", spark.range(500).selectExpr("id * 2 AS remark", "string(id) AS note_id"))
+    written_plans.clear()
+    warehouse.set_apart("notes", spark.range(100).selectExpr("string(id) AS note_id"))
+    copies = [plan for plan in written_plans if "remark" in plan]
+    assert copies and not any("Exchange hashpartitioning" in plan for plan in copies)
+    rest, chosen = map(spark.read.parquet, warehouse.paths("notes"))
+    assert rows_of(chosen) == rows_of(notes.where("remark < 200"))
+    assert rows_of(rest) == rows_of(notes.where("remark >= 200"))
+
+
+def test_rows_that_are_set_apart_have_their_keys_checked(spark, tmp_path):
+    tickets = [{"ticket_id": ticket, "insert_date": DEFAULT_RUN_TIME} for ticket in ("idle", "idle", "active")]
+    warehouse = Warehouse(spark, write_tables(tmp_path, work_in_progress=tickets), enforce_keys=True)
+    before = warehouse.paths(WORK_IN_PROGRESS)
+    with pytest.raises(ConstraintError, match="idle"):
+        warehouse.set_apart(WORK_IN_PROGRESS, spark.sql("SELECT 'active' AS ticket_id"))
+    assert warehouse.paths(WORK_IN_PROGRESS) == before
+
+
 def test_a_name_is_tested_once_and_not_at_every_mention(spark, tmp_path):
     people = {"catalogue_associate": "Ann", "assignee_c": "Unassigned", "assignee_u": "-"}
     tickets = [{"ticket_id": ticket, "insert_date": DEFAULT_RUN_TIME} | people for ticket in ("T1", "T2")]
